@@ -22,8 +22,13 @@ Day = Column | str | dt.date
 
 
 def _as_date(day: Day) -> Column:
-    column = F.lit(f"{day:%Y-%m-%d}") if isinstance(day, dt.date) else as_column(day)
-    return column.cast("date")
+    return F.lit(day) if isinstance(day, dt.date) else as_column(day).cast("date")
+
+
+def _checked(unit: str) -> str:
+    if unit not in _MONTHS_IN | _DAYS_IN:
+        raise ValueError(f"Unknown period {unit!r}: use year, month, week or day")
+    return unit
 
 
 def day_of_week(day: Day) -> Column:
@@ -40,9 +45,7 @@ def day_type(day: Day) -> Column:
 
 def period_start(day: Day, unit: str) -> Column:
     """The first date of the year, month, week or day that holds a date or a timestamp."""
-    if unit not in _MONTHS_IN | _DAYS_IN:
-        raise ValueError(f"Unknown period {unit!r}: use year, month, week or day")
-    return _as_date(day) if unit == "day" else F.trunc(_as_date(day), unit)
+    return _as_date(day) if unit == "day" else F.trunc(_as_date(day), _checked(unit))
 
 
 def shift_period(day: Day, unit: str, steps: int) -> Column:
@@ -74,7 +77,17 @@ def enclosing_periods(day: Day) -> Column:
     return F.inline(F.array(*periods))
 
 
-def days_of_previous_month(as_of: dt.date) -> list[dt.date]:
-    """Every date of the last complete month before `as_of`."""
-    last = as_of.replace(day=1) - dt.timedelta(days=1)
-    return [last.replace(day=number) for number in range(1, last.day + 1)]
+def previous_dates(as_of: dt.date, unit: str) -> tuple[dt.date, dt.date]:
+    """`previous_period` for a run date, as the constants that filters need."""
+    end = _first_date(as_of, unit)
+    return _first_date(end - dt.timedelta(days=1), unit), end
+
+
+def _first_date(day: dt.date, unit: str) -> dt.date:
+    elapsed = {"year": day.timetuple().tm_yday - 1, "month": day.day - 1, "week": day.weekday(), "day": 0}
+    return day - dt.timedelta(days=elapsed[_checked(unit)])
+
+
+def dates_between(first: dt.date, end: dt.date) -> list[dt.date]:
+    """Every date from `first` until before `end`."""
+    return [first + dt.timedelta(days=offset) for offset in range((end - first).days)]

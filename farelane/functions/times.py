@@ -35,8 +35,10 @@ def every_hour() -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(23)))
 
 
-def midnight(day: Column | str) -> Column:
+def midnight(day: Column | str | dt.date) -> Column:
     """The first instant of a date."""
+    if isinstance(day, dt.date):
+        return F.expr(f"TIMESTAMP_NTZ '{day.year:04d}-{day:%m-%d} 00:00:00'")
     return as_column(day).cast("timestamp_ntz")
 
 
@@ -52,5 +54,5 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def time_slice(time: Column | str = EVENT_TIME, width: dt.timedelta = HOUR) -> Column:
     """The number of the `width`-long stretch of time that holds a timestamp; it grows with time."""
-    seconds = (as_column(time) - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")).cast("bigint")
+    seconds = (as_column(time) - midnight(dt.date.min)).cast("bigint")
     return F.floor(seconds / width.total_seconds())

@@ -39,7 +39,7 @@ def load_route_catalog(
         rejected = _report_rejected(sheets, table.sibling("rejected"))
         chosen = sheets
         if current_on is not None:
-            chosen = versions.current_sheets(sheets.where(F.col("modificado") < midnight(F.lit(current_on))))
+            chosen = versions.current_sheets(sheets.where(F.col("modificado") < midnight(current_on)))
         return CatalogLoad(overwrite_table(versions.catalog_rows(chosen), table), rejected)
 
 

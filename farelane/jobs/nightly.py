@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.functions.times import DAY, WEEK
+from farelane.functions.periods import previous_dates
+from farelane.functions.times import DAY
 from farelane.jobs.catalog import load_route_catalog
 from farelane.jobs.regularity import publish_regularity_report
 from farelane.jobs.services import publish_daily_services
@@ -47,7 +48,7 @@ class Targets:
 
 def report_days(as_of: dt.date) -> list[dt.date]:
     """One day of each day type to report on: last week's Monday, Saturday and Sunday."""
-    monday = as_of - as_of.weekday() * DAY - WEEK
+    monday, _ = previous_dates(as_of, "week")
     return [monday, monday + 5 * DAY, monday + 6 * DAY]
 
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.functions.periods import day_type
+from farelane.functions.periods import dates_between, day_type
 from farelane.functions.times import DAY, WEEK, every_hour
 from farelane.operators.activity import count_devices
 from farelane.operators.filters import device_sightings, filter_dates
@@ -73,7 +73,7 @@ def _recent(counts: DataFrame, first_day: dt.date) -> DataFrame:
 
 
 def _every_day(routes: DataFrame, first_day: dt.date) -> DataFrame:
-    return routes.withColumn("fecha", F.explode(F.lit([first_day + offset * DAY for offset in range(7)])))
+    return routes.withColumn("fecha", F.explode(F.lit(dates_between(first_day, first_day + WEEK))))
 
 
 def _forecast(grid: DataFrame, counts: DataFrame, route: str, within_day: Sequence[str], first_day: dt.date) -> DataFrame:

@@ -14,7 +14,9 @@ from farelane.operators.filters import filter_day_type, timed_validations
 from farelane.workspace import materialize
 
 _HOURS = range(24)
-_SEEDS = (1, 2, 3)
+
+# K-means can end with an empty cluster; it is then started again from another seed.
+_ATTEMPTS = 10
 
 # Seeding samples partition by partition, so a repeatable fit needs a fixed layout of the profiles.
 _PARTITIONS = 8
@@ -53,8 +55,10 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
     laid_out = points.repartition(_PARTITIONS, "route").sortWithinPartitions("route").cache()
     try:
         kmeans = KMeans(k=clusters, predictionCol="cluster_id", initSteps=5, maxIter=100, tol=0)
-        models = [kmeans.fit(laid_out, {kmeans.seed: seed}) for seed in _SEEDS]
-        best = min(models, key=lambda model: round(model.summary.trainingCost, 9))
+        for seed in range(_ATTEMPTS):
+            model = kmeans.fit(laid_out, {kmeans.seed: seed})
+            if all(model.summary.clusterSizes):
+                break
     finally:
         laid_out.unpersist()
-    return best.transform(points).drop("features")
+    return model.transform(points).drop("features")

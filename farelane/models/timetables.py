@@ -10,8 +10,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.functions.periods import day_type, period_start, shift_period
-from farelane.functions.times import DAY, HOUR, event_date, interval, midnight, seconds_between
+from farelane.functions.periods import day_type, previous_dates
+from farelane.functions.times import DAY, HOUR, WEEK, event_date, interval, midnight, seconds_between
 from farelane.operators.filters import filter_dates
 from farelane.operators.joins import catalogued_routes
 from farelane.operators.lookups import join_lookup
@@ -29,13 +29,13 @@ FREQUENCIES = {"frequent": 15, "regular": 30, "hourly": 60, "sparse": 180}
 _TIMETABLE = ["route", "tipo_dia"]
 
 
-def scheduled_runs(tx: DataFrame, routes: DataFrame, first_day: Column, end_day: Column) -> DataFrame:
+def scheduled_runs(tx: DataFrame, routes: DataFrame, first_day: dt.date, end_day: dt.date) -> DataFrame:
     """Runs on catalogued routes by timetable day, `fecha`, from `first_day` until before `end_day`.
 
     `minute` is the departure in minutes after that day's midnight, and `minutes` the running time,
     null for a run seen at a single instant.
     """
-    runs = device_runs(filter_dates(tx, (first_day, F.date_add(end_day, 1))))
+    runs = device_runs(filter_dates(tx, (first_day, end_day + DAY)))
     fecha = event_date(F.col("started") - interval(DAY_BEGINS * HOUR))
     dated = join_lookup(runs, catalogued_routes(routes), ["route"], "inner").select(
         "route",
@@ -55,7 +55,8 @@ def infer_route_timetables(tx: DataFrame, routes: DataFrame, as_of: dt.date, wee
     the route's usual `first_departure`, `last_departure` and `running_minutes`, all medians, and on how
     many of the `service_days` it ran, which tells how far the figures can be trusted.
     """
-    runs = materialize(scheduled_runs(tx, routes, shift_period(as_of, "week", -weeks), period_start(as_of, "week")))
+    _, monday = previous_dates(as_of, "week")
+    runs = materialize(scheduled_runs(tx, routes, monday - weeks * WEEK, monday))
     network_days = runs.groupBy("tipo_dia").agg(F.count_distinct("fecha").alias("service_days"))
     hours = (
         runs.groupBy(*_TIMETABLE, "fecha")
@@ -108,7 +109,7 @@ def timetable_adherence(tx: DataFrame, routes: DataFrame, as_of: dt.date) -> Dat
     yesterday = as_of - DAY
     bands = infer_route_timetables(tx, routes, yesterday).where(F.col("tipo_dia") == day_type(yesterday))
     made = (
-        scheduled_runs(tx, routes, F.lit(yesterday), F.lit(as_of))
+        scheduled_runs(tx, routes, yesterday, as_of)
         .groupBy("route", F.floor(F.col("minute") / 60).alias("hour"))
         .agg(F.count("*").alias("departures"))
     )

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelane.functions.periods import PERIOD_LABELS, day_type, previous_period
+from farelane.functions.periods import PERIOD_LABELS, day_type, previous_dates
 from farelane.functions.times import event_date
 from farelane.operators.activity import count_devices, daily_activity, observed_dates
 from farelane.operators.filters import filter_present, filter_previous_period, operating_events
@@ -30,8 +30,8 @@ def truncated_average(devices: str = "devices", days: str = "observed_days") ->
 def assign_cells(dated: DataFrame, units: Sequence[str], as_of: dt.date) -> DataFrame:
     """Repeat each row for every cell that holds its `fecha`, adding `periodo` and `tipo_dia`."""
     fecha = F.col("fecha")
-    bounds = {PERIOD_LABELS[unit]: previous_period(as_of, unit) for unit in units}
-    labels = [F.when((fecha >= each["lo"]) & (fecha < each["hi"]), label) for label, each in bounds.items()]
+    bounds = {PERIOD_LABELS[unit]: previous_dates(as_of, unit) for unit in units}
+    labels = [F.when((fecha >= first) & (fecha < end), label) for label, (first, end) in bounds.items()]
     periodo = F.explode(F.array(*labels).cast("array<string>")).alias("periodo")
     return filter_present(dated.select("*", periodo, day_type(fecha).alias("tipo_dia")), "periodo")
 

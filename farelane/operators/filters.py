@@ -71,40 +71,37 @@ def reported_validations(tx: DataFrame) -> DataFrame:
 
 def filter_previous_day(tx: DataFrame, as_of: dt.date) -> DataFrame:
     """Events from yesterday's midnight to today's, both included."""
-    day = periods.previous_period(as_of, "day")
-    events = tx.where(F.col(EVENT_TIME).between(midnight(day["lo"]), midnight(day["hi"])))
-    return _prune(events, F.col("fecha").between(day["lo"], day["hi"]))
+    yesterday, today = periods.previous_dates(as_of, "day")
+    events = tx.where(F.col(EVENT_TIME).between(midnight(yesterday), midnight(today)))
+    return _prune(events, F.col("fecha").between(yesterday, today))
 
 
 def filter_calendar_days(tx: DataFrame, days: Sequence[dt.date]) -> DataFrame:
     """Events from 00:00:00 to 23:59:59 sharp, both included, of each given day."""
-    starts = (midnight(F.lit(day)) for day in days)
-    length = interval(_REPORT_DAY_END)
-    events = tx.where(_any([F.col(EVENT_TIME).between(start, start + length) for start in starts]))
-    return _prune(events, F.col("fecha").isin(*days))
+    time, length = F.col(EVENT_TIME), interval(_REPORT_DAY_END)
+    events = tx.where(_any([time.between(start, start + length) for start in map(midnight, days)]))
+    return _prune(events, F.col("fecha").isin(list(days)))
 
 
-def filter_dates(df: DataFrame, *ranges: tuple[Column | dt.date, Column | dt.date]) -> DataFrame:
+def filter_dates(df: DataFrame, *ranges: tuple[dt.date, dt.date]) -> DataFrame:
     """Events, or rows with a `fecha`, in any of the `(first day, day after the last)` ranges."""
-    bounds = [(F.lit(lo), F.lit(hi)) for lo, hi in ranges]
-    on_dates = _any([(F.col("fecha") >= lo) & (F.col("fecha") < hi) for lo, hi in bounds])
-    if EVENT_TIME not in df.columns:
-        return df.where(on_dates)
-    time = F.col(EVENT_TIME)
-    at_times = _any([(time >= midnight(lo)) & (time < midnight(hi)) for lo, hi in bounds])
-    return _prune(df.where(at_times), on_dates)
+    time, fecha, columns = F.col(EVENT_TIME), F.col("fecha"), df.columns
+    if EVENT_TIME in columns:
+        df = df.where(_any([(time >= midnight(first)) & (time < midnight(end)) for first, end in ranges]))
+    if "fecha" in columns or EVENT_TIME not in columns:
+        df = df.where(_any([(fecha >= first) & (fecha < end) for first, end in ranges]))
+    return df
 
 
-def filter_before(tx: DataFrame, day: Column | dt.date) -> DataFrame:
+def filter_before(tx: DataFrame, day: dt.date) -> DataFrame:
     """Events dated before `day`, however old."""
-    return _prune(tx.where(F.col(EVENT_TIME) < midnight(F.lit(day))), F.col("fecha") < F.lit(day))
+    return _prune(tx.where(F.col(EVENT_TIME) < midnight(day)), F.col("fecha") < day)
 
 
 def filter_previous_period(df: DataFrame, unit: str | Iterable[str], as_of: dt.date) -> DataFrame:
     """Rows of the last complete year, month or week; given several units, of any of them."""
     units = [unit] if isinstance(unit, str) else unit
-    bounds = (periods.previous_period(as_of, each) for each in units)
-    return filter_dates(df, *((period["lo"], period["hi"]) for period in bounds))
+    return filter_dates(df, *(periods.previous_dates(as_of, each) for each in units))
 
 
 def filter_day_type(df: DataFrame, day_type: str) -> DataFrame:
@@ -116,7 +113,7 @@ def filter_day_type(df: DataFrame, day_type: str) -> DataFrame:
 
 def split_at(df: DataFrame, time: str, cutoffs: Sequence[dt.date]) -> list[DataFrame]:
     """Cut a table into consecutive loads at the given dates. Rows without a time go in the first."""
-    starts = [midnight(F.lit(day)) for day in sorted(cutoffs)]
+    starts = [midnight(day) for day in sorted(cutoffs)]
     after = [F.lit(True), *(F.col(time) >= start for start in starts)]
     before = [*(F.col(time).isNull() | (F.col(time) < start) for start in starts), F.lit(True)]
     return [df.where(begun & not_ended) for begun, not_ended in zip(after, before, strict=True)]

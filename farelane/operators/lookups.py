@@ -11,7 +11,7 @@ from pyspark.sql.types import MapType
 from farelane.functions.codes import as_column
 
 BROADCAST_LIMIT_SETTING = "spark.farelane.broadcastLimitBytes"
-_DEFAULT_BROADCAST_LIMIT = 64 << 20
+_DEFAULT_BROADCAST_LIMIT = 32 << 20
 _SALTS = 4096
 
 

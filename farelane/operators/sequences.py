@@ -8,15 +8,36 @@ must never decrease along the row order.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.functions.codes import as_column
+from farelane.functions.times import interval, time_slice
 from farelane.workspace import materialize
 
 
+def with_recent(
+    rows: DataFrame, name: str, value: Column | str, *, keys: Sequence[str], order: Sequence[str], within: dt.timedelta
+) -> DataFrame:
+    """Add `name`: the `value` of the key's previous row if that is at most `within` earlier, else null.
+
+    `order` starts with a timestamp. The end of each slice is repeated in the next, so one window does
+    it all. The result keeps its `slice` column and is partitioned by the keys and that.
+    """
+    time, reach, width = F.col(order[0]), interval(within), max(3 * within, dt.timedelta(minutes=1))
+    slices = F.sequence(time_slice(time, width), time_slice(time + reach, width))
+    window = Window.partitionBy(*keys, "slice").orderBy(*order)
+    return (
+        rows.select("*", F.posexplode(slices).alias("_repeat", "slice"))
+        .withColumn(name, F.when(time - F.lag(time).over(window) <= reach, F.lag(value).over(window)))
+        .where(F.col("_repeat") == 0)
+        .drop("_repeat")
+    )
+
+
 def with_neighbour(
     rows: DataFrame,
     name: str,
@@ -27,7 +48,7 @@ def with_neighbour(
     slices: Sequence[Column],
     following: bool = False,
 ) -> DataFrame:
-    """Add `name`: the `value` of the key's previous row, or of its next one if `following`.
+    """Add `name`: the `value` of the key's previous row, however far off, or its next if `following`.
 
     `order` must be unique within a key. `slices` runs from fine to coarse: the first and last row of
     each slice go on to the next level, and finally to a window over the whole key.

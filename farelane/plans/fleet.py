@@ -45,7 +45,7 @@ def rolling_route_fleet(tx: DataFrame, spans: Sequence[int] = (7, 28)) -> DataFr
 
 def fleet_turnover(tx: DataFrame, as_of: dt.date) -> DataFrame:
     """The devices each route kept, gained and lost from one complete month to the next."""
-    this_month = period_start(as_of, "month")
+    this_month = as_of.replace(day=1)
     now, before = F.col("now"), F.col("before")
     return (
         device_sightings(filter_before(tx, this_month))

@@ -15,20 +15,26 @@ from farelane.operators.joins import catalogued_routes
 from farelane.operators.lookups import join_lookup
 from farelane.operators.sequences import with_neighbour
 from farelane.schemas import ARRIVAL_TIME, EVENT_COLUMNS, EVENT_TIME
+from farelane.workspace import materialize
 
 DOUBLE_TAP = dt.timedelta(seconds=60)
 USABLE = "ok"
 
 
 def event_key_conflicts(tx: DataFrame) -> DataFrame:
-    """Event keys that stand for several versions of an event, with the columns that disagree."""
+    """Event keys that stand for several versions of an event, with the columns that disagree.
+
+    Most keys have one row. A narrow pass over hashed keys rules those out before any row is compared.
+    """
 
     def differs(name: str) -> Column:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
     differing = F.concat_ws(",", *(F.when(differs(name), name) for name in sorted(EVENT_COLUMNS)))
+    keyed = filter_present(tx, "idsam", "consecutivoevento", "serialmediopago").withColumn("hash", F.xxhash64(event_key()))
+    repeated = materialize(keyed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
     return (
-        count_copies(filter_present(tx, "idsam", "consecutivoevento", "serialmediopago"))
+        count_copies(join_lookup(keyed, repeated, ["hash"], "inner"))
         .groupBy(event_key().alias("evento"))
         .agg(F.count("*").alias("versions"), F.sum("copies").alias("copies"), differing.alias("differing_columns"))
         .where(F.col("versions") > 1)

@@ -11,7 +11,7 @@ from farelane.functions.times import event_date, interval, seconds_between, time
 from farelane.operators.filters import filter_present, timed_validations
 from farelane.operators.graphs import page_rank
 from farelane.operators.lookups import join_lookup
-from farelane.operators.sequences import with_neighbour, with_running
+from farelane.operators.sequences import with_recent, with_running
 from farelane.schemas import EVENT_TIME
 from farelane.workspace import materialize
 
@@ -29,16 +29,9 @@ def _tap_rows(tx: DataFrame) -> DataFrame:
 
 def transfers(tx: DataFrame, window: dt.timedelta = TRANSFER_WINDOW) -> DataFrame:
     """Consecutive taps of a `card` on different routes at most `window` apart, with their `seconds`."""
-    taps = with_neighbour(
-        _tap_rows(tx).distinct(),
-        "before",
-        F.struct("time", "route"),
-        keys=["card"],
-        order=["time", "route"],
-        slices=[time_slice("time")],
-    )
-    changed = (F.col("route") != F.col("before.route")) & (F.col("time") - F.col("before.time") <= interval(window))
-    return taps.where(changed).select(
+    order = ["time", "route"]
+    taps = with_recent(_tap_rows(tx).distinct(), "before", F.struct(*order), keys=["card"], order=order, within=window)
+    return taps.where(F.col("route") != F.col("before.route")).select(
         "card",
         F.col("before.route").alias("from_route"),
         F.col("route").alias("to_route"),

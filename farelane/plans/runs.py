@@ -14,71 +14,49 @@ from pyspark.sql import functions as F
 from farelane.functions.codes import normalize_route
 from farelane.functions.times import HOUR, event_date, interval, seconds_between, time_slice
 from farelane.operators.filters import device_sightings, filter_present, operating_events
-from farelane.operators.sequences import with_neighbour
+from farelane.operators.sequences import with_recent, with_running
 from farelane.schemas import EVENT_TIME
+from farelane.workspace import materialize
 
 RUN_PAUSE = dt.timedelta(minutes=30)
 SHIFT_PAUSE = dt.timedelta(minutes=120)
 
 
-def _positions(tx: DataFrame) -> DataFrame:
-    """The distinct `time` and `route` at which each device was seen."""
-    columns = F.col(EVENT_TIME).alias("time"), normalize_route().alias("route")
-    return device_sightings(tx).select("idsam", *columns).distinct()
-
-
-def _begins_run(before: Column, here: Column, pause: dt.timedelta) -> Column:
-    return before.isNull() | (here["route"] != before["route"]) | (here["time"] - before["time"] > interval(pause))
+def _positions(tx: DataFrame, pause: dt.timedelta) -> DataFrame:
+    """The distinct `time` and `route` at which each device was seen, and whether a run `begins` there."""
+    seen = device_sightings(tx).select("idsam", F.col(EVENT_TIME).alias("time"), normalize_route().alias("route"))
+    ordered = with_recent(seen.distinct(), "before", "route", keys=["idsam"], order=["time", "route"], within=pause)
+    return ordered.withColumn("begins", ~F.col("before").eqNullSafe(F.col("route"))).drop("before")
 
 
 def device_runs(tx: DataFrame, pause: dt.timedelta = RUN_PAUSE) -> DataFrame:
-    """Each device's numbered runs: stretches on one route with no silence longer than `pause`."""
-    here = F.struct("time", "route")
-    in_slice = Window.partitionBy("idsam", "slice").orderBy("time", "route")
-    pieces = (
-        _positions(tx)
-        .withColumn("slice", time_slice("time"))
-        .withColumn("begins", _begins_run(F.lag(here).over(in_slice), here, pause))
-        .withColumn("piece_no", F.count_if("begins").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
+    """Each device's numbered runs: stretches on one route with no silence longer than `pause`.
+
+    Each slice is first reduced to pieces of runs, of which piece 0 continues a run of the slice before.
+    """
+    so_far = Window.partitionBy("idsam", "slice").orderBy("time", "route").rowsBetween(Window.unboundedPreceding, 0)
+    pieces = materialize(
+        _positions(tx, pause)
+        .withColumn("piece_no", F.count_if("begins").over(so_far))
         .groupBy("idsam", "slice", "piece_no", "route")
         .agg(F.min("time").alias("started"), F.max("time").alias("ended"), F.count("*").alias("instants"))
     )
-    by_slice = Window.partitionBy("idsam").orderBy("slice")
-    continued = ~_begins_run(F.lag("last").over(by_slice), F.col("first"), pause)
-    runs_so_far = F.sum(F.col("pieces") - F.col("continued")).over(by_slice)
-    offsets = (
-        pieces.groupBy("idsam", "slice")
-        .agg(
-            F.count("*").alias("pieces"),
-            F.min(F.struct(F.col("started").alias("time"), "route")).alias("first"),
-            F.max(F.struct(F.col("ended").alias("time"), "route")).alias("last"),
-        )
-        .withColumn("continued", continued.cast("int"))
-        .select("idsam", "slice", (runs_so_far - F.col("pieces")).alias("offset"))
-    )
+    begins = (F.col("piece_no") > 0).cast("int")
     return (
-        pieces.join(offsets.hint("merge"), ["idsam", "slice"])
-        .groupBy("idsam", (F.col("offset") + F.col("piece_no")).alias("run_no"), "route")
+        with_running(pieces, "run_no", F.sum, begins, keys=["idsam"], order=["piece_no"], slice_by=F.col("slice"))
+        .groupBy("idsam", "run_no", "route")
         .agg(F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("instants").alias("instants"))
     )
 
 
-def departures(tx: DataFrame, pause: dt.timedelta = RUN_PAUSE) -> DataFrame:
-    """The device, `time` and `route` at which each run begins."""
-    here = F.struct("time", "route")
-    ordered = with_neighbour(
-        _positions(tx), "before", here, keys=["idsam"], order=["time", "route"], slices=[time_slice("time")]
-    )
-    return ordered.where(_begins_run(F.col("before"), here, pause)).drop("before")
-
-
 def route_headways(tx: DataFrame, pause: dt.timedelta = RUN_PAUSE) -> DataFrame:
-    """Per route and day, the seconds between departures and the wait of a rider who comes at random."""
+    """Per route and day, the seconds between the starts of runs and the wait of a rider who comes at random."""
     in_hour = Window.partitionBy("route", "fecha", "hora").orderBy("time")
     by_hour = Window.partitionBy("route", "fecha").orderBy("hora")
     span = seconds_between(F.min("first"), F.max("last")).cast("double")
     return (
-        departures(tx, pause)
+        _positions(tx, pause)
+        .where("begins")
         .groupBy("route", "time")
         .agg(F.count("*").alias("departures"))
         .withColumns({"fecha": event_date("time"), "hora": F.hour("time")})

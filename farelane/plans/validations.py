@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.functions.periods import day_type, days_of_previous_month, period_start
+from farelane.functions.periods import dates_between, day_type, period_start, previous_dates
 from farelane.functions.times import event_date, event_hour
 from farelane.operators.activity import count_validations, observed_dates
 from farelane.operators.filters import (
@@ -56,7 +56,7 @@ def validation_report(
 
 def validation_month_matrix(tx: DataFrame, as_of: dt.date) -> DataFrame:
     """Last month's validations with a row per route, a column per day and a `total`."""
-    days = days_of_previous_month(as_of)
+    days = dates_between(*previous_dates(as_of, "month"))
     matrix = align_daily_counts(daily_validations(filter_previous_period(tx, "month", as_of)), days)
     counts = F.array_compact(F.array(*map(day_column, days)))
     return matrix.withColumn("total", F.aggregate(counts, F.lit(0).cast("bigint"), lambda total, day: total + day))

@@ -38,6 +38,10 @@ class Database:
     def properties(self) -> dict[str, str]:
         return _DEFAULT_OPTIONS | {name: str(value) for name, value in self.options.items()}
 
+    @property
+    def connections(self) -> int:
+        return int(self.properties["numPartitions"])
+
 
 @dataclass(frozen=True)
 class JdbcQuery:
@@ -50,7 +54,7 @@ class JdbcQuery:
     def read(self, spark: SparkSession) -> DataFrame:
         url, properties = self.database.url, self.database.properties
         rows = spark.read.jdbc(url, f"({self.sql}) extracted", predicates=self.slices or None, properties=properties)
-        return rows.coalesce(int(properties["numPartitions"]))
+        return rows.coalesce(self.database.connections)
 
 
 def time_slices(column: str, start: dt.datetime, end: dt.datetime, count: int) -> list[str]:

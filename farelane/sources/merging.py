@@ -1,4 +1,8 @@
-"""Folding new rows into a stored table. Only the partitions they belong to are read or rewritten."""
+"""Folding new rows into a stored table. Only the partitions they belong to are read or rewritten.
+
+Finding those partitions takes a pass of its own over the new rows, so they must come from a source
+that does not change meanwhile, such as files.
+"""
 
 from __future__ import annotations
 
@@ -12,30 +16,35 @@ from farelane.workspace import scratch_table
 
 
 def merge_into(
-    table: ParquetTable, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load: Load | None = None
+    table: ParquetTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load: Load | None = None
 ) -> None:
-    """Replace the partitions that `rows` touch by `combine(stored, rows)`; a replayed `load` does nothing."""
-    if load is not None and table.includes(load):
-        return
+    """Replace the partitions that `rows` touch by `combine` of their stored and new rows together.
+
+    A `load` that has been applied before changes nothing.
+    """
     if not table.exists():
         table.append(rows, load)
-        return
-    with scratch_table(rows) as incoming:
-        touched = table.partitions_in(incoming)
-        table.update(combine(table.read(touched), incoming), replacing=touched, load=load)
+    elif load is None or not table.includes(load):
+        touched = table.partitions_in(rows)
+        table.update(combine(table.read(touched).unionByName(rows)), replacing=touched, load=load)
 
 
 def upsert(table: ParquetTable, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Insert `rows`, replacing stored rows with the same keys. The keys must determine the partition."""
+    """Insert `rows`, replacing stored rows with the same keys. The keys must determine the partition.
 
-    def replace(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return join_null_safe(stored, incoming.select(*keys), keys, "left_anti").unionByName(incoming)
-
-    merge_into(table, rows, replace)
+    This evaluates `rows` exactly once, as the output of a streaming aggregation requires.
+    """
+    if not table.exists():
+        table.append(rows)
+        return
+    with scratch_table(rows) as incoming:
+        touched = table.partitions_in(incoming)
+        kept = join_null_safe(table.read(touched), incoming.select(*keys), keys, "left_anti")
+        table.update(kept.unionByName(incoming), replacing=touched)
 
 
 def missing_from(table: ParquetTable, rows: DataFrame) -> DataFrame:
-    """The `rows` that no stored row equals in their columns. They are read twice, so store them first."""
+    """The `rows` that no stored row equals in their columns."""
     if not table.exists():
         return rows
     stored = table.read(table.partitions_in(rows)).select(*rows.columns)

@@ -45,9 +45,21 @@ class Version:
     """The contents of a table at one time, and the last load of each source that they include."""
 
     schema: dict
+    partition_by: str | None
     folders: list[str]
     loads: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def column_types(self) -> dict[str, str]:
+        return {column.name: column.dataType.simpleString() for column in StructType.fromJson(self.schema)}
+
+    def folders_of(self, partitions: Iterable[object] | None) -> list[str]:
+        """The folders that hold the given partitions; all of them for None."""
+        if partitions is None:
+            return self.folders
+        names = {f"{self.partition_by}={_NULL_PARTITION if value is None else value}" for value in partitions}
+        return [folder for folder in self.folders if folder.partition("/")[2] in names]
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -88,9 +100,7 @@ class ParquetTable:
         live = self._latest().live
         if live is None:
             raise MissingTableError(f"{self} holds no table")
-        if partitions is not None:
-            live = replace(live, folders=self._folders_of(live, partitions))
-        return self.read_version(live)
+        return self.read_version(replace(live, folders=live.folders_of(partitions)))
 
     def read_backup(self) -> DataFrame:
         return self.read_version(self._backup_of(self._latest()))
@@ -98,7 +108,8 @@ class ParquetTable:
     def read_version(self, version: Version) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         if not version.folders:
-            return self.spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+            return self.spark.range(0).select(*nulls)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         rows = reader.parquet(*(f"{self.path}/data/{folder}" for folder in version.folders))
         return rows.select(*map(as_column, schema.names))
@@ -109,12 +120,13 @@ class ParquetTable:
         path = f"{self.path}/data/{folder}"
         if self.partition_by is None:
             df.write.parquet(path)
-            return Version(df.schema.jsonValue(), [folder])
+            return Version(df.schema.jsonValue(), None, [folder])
         if not isinstance(df.schema[self.partition_by].dataType, DateType | IntegralType):
             raise TypeError(f"{self} can only be divided by a date or an integer")
         # Rebalancing gives a small partition one file and splits a large one between tasks.
         df.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(path)
-        return Version(df.schema.jsonValue(), [f"{folder}/{name}" for name in self._storage.names(path)])
+        partitions = [f"{folder}/{name}" for name in self._storage.names(path)]
+        return Version(df.schema.jsonValue(), self.partition_by, partitions)
 
     def promote(self, version: Version) -> None:
         """Make a staged version the table, and the rows it replaces the backup."""
@@ -131,17 +143,17 @@ class ParquetTable:
         before = self._latest()
         self._commit(before, live=self.stage(df))
 
-    def update(self, df: DataFrame, replacing: Collection[object] | None, load: Load | None = None) -> None:
-        """In one step, drop the partitions `replacing` (all rows if None), add `df` and note `load`."""
+    def update(self, rows: DataFrame | Version, replacing: Collection[object] | None, load: Load | None = None) -> None:
+        """In one step, drop the partitions `replacing` (all if None), add `rows` and note `load`."""
         before = self._latest()
-        old = before.live or Version(df.schema.jsonValue(), [])
-        dropped = set(old.folders if replacing is None else self._folders_of(old, replacing))
+        new = rows if isinstance(rows, Version) else self.stage(rows)
+        old = before.live or replace(new, folders=[])
+        dropped = set(old.folders_of(replacing))
         kept = [folder for folder in old.folders if folder not in dropped]
-        if kept and _column_types(StructType.fromJson(old.schema)) != _column_types(df.schema):
-            raise ValueError(f"The new rows do not have the columns of {self}")
-        new = self.stage(df)
+        if kept and (old.column_types, old.partition_by) != (new.column_types, new.partition_by):
+            raise ValueError(f"The new rows do not have the columns and partitions of {self}")
         loads = old.loads | ({load.source: load.number} if load else {})
-        self._commit(before, live=Version(new.schema, kept + new.folders, loads))
+        self._commit(before, live=replace(new, folders=kept + new.folders, loads=loads))
 
     def append(self, df: DataFrame, load: Load | None = None) -> None:
         """Add rows, unless they are those of a load that has been applied already."""
@@ -185,10 +197,6 @@ class ParquetTable:
                 folders.append(write)
         return [f"{self.path}/data/{folder}" for folder in folders if folder not in used]
 
-    def _folders_of(self, version: Version, partitions: Iterable[object]) -> list[str]:
-        names = {f"{self.partition_by}={_NULL_PARTITION if value is None else value}" for value in partitions}
-        return [folder for folder in version.folders if folder.partition("/")[2] in names]
-
     def _backup_of(self, commit: _Commit) -> Version:
         if commit.backup is None:
             raise MissingBackupError(f"{self} has no backup")
@@ -205,7 +213,3 @@ class ParquetTable:
     def _commit(self, before: _Commit, **changes: Version | None) -> None:
         commit = replace(before, number=before.number + 1, **changes)
         self._storage.create_text(f"{self.path}/commits/{commit.number:010d}.json", json.dumps(asdict(commit)))
-
-
-def _column_types(schema: StructType) -> dict[str, str]:
-    return {column.name: column.dataType.simpleString() for column in schema}

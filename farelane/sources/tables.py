@@ -14,6 +14,7 @@ from farelane.sources.errors import MissingTableError, TableExistsError
 from farelane.sources.jdbc import JdbcQuery, JdbcTable
 from farelane.sources.parquet import ParquetTable
 from farelane.sources.storage import Storage
+from farelane.sources.workbooks import workbook_files
 
 
 @dataclass(frozen=True)
@@ -23,9 +24,16 @@ class CatalogTable:
     name: str
 
 
+@dataclass(frozen=True)
+class WorkbookFolder:
+    """A folder of .xlsx files, as a source with one row per file."""
+
+    path: str
+
+
 Table = ParquetTable | JdbcTable
 Target = Table | str | PathLike
-Source = Target | JdbcQuery | CatalogTable | DataFrame
+Source = Target | JdbcQuery | CatalogTable | WorkbookFolder | DataFrame
 
 
 def open_table(spark: SparkSession, target: Target) -> Table:
@@ -42,6 +50,8 @@ def read_source(spark: SparkSession, source: Source, schema: StructType | None =
         rows = _read_path(spark, str(source), schema)
     elif isinstance(source, CatalogTable):
         rows = spark.table(source.name)
+    elif isinstance(source, WorkbookFolder):
+        rows = workbook_files(spark, source.path)
     elif isinstance(source, JdbcQuery):
         rows = source.read(spark)
     else:

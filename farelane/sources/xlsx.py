@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import io
-import math
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from decimal import Decimal
 from typing import BinaryIO
 from xml.etree import ElementTree
-from xml.sax.saxutils import escape, quoteattr
+from xml.etree.ElementTree import Element
+from xml.sax.saxutils import quoteattr
 
 SHEET_ROWS = 1_048_576
 SHEET_COLUMNS = 16_384
@@ -23,11 +23,13 @@ Cell = tuple[str, str]
 
 # Built-in number formats that show a date or a time.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(45, 48)}
-_DAY_ZERO = dt.datetime(1899, 12, 30)
-_DAY_ZERO_1904 = dt.datetime(1904, 1, 1)
 
+# Dates are stored as days since one of these.
+DAY_ZERO = dt.date(1899, 12, 30)
+_DAY_ZERO_1904 = dt.date(1904, 1, 1)
+
+_LOOKUPS = ("sharedStrings", "styles")
 _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
-_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f￾￿]|_(?=x[0-9A-Fa-f]{4})")
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
 
 
@@ -37,17 +39,9 @@ def read_first_sheet(content: bytes) -> dict[int, dict[int, Cell]]:
         book_path = dict(_links(archive, "").values())["officeDocument"]
         book, links = ElementTree.fromstring(archive.read(book_path)), _links(archive, book_path)
         tabs = (links[value] for tab in book.find("{*}sheets") for key, value in tab.items() if key.endswith("}id"))
-        sheet_path = next(path for kind, path in tabs if kind == "worksheet")
-        parts = {
-            kind: ElementTree.fromstring(archive.read(path))
-            for kind, path in links.values()
-            if kind in ("sharedStrings", "styles")
-        }
-        strings = [_rich_text(item) for item in parts.get("sharedStrings", ())]
-        date_styles = _date_styles(parts["styles"]) if "styles" in parts else set()
-        from_1904 = any(item.get("date1904") in ("1", "true") for item in book.iterfind("{*}workbookPr"))
-        with archive.open(sheet_path) as sheet:
-            return _read_rows(sheet, strings, date_styles, _DAY_ZERO_1904 if from_1904 else _DAY_ZERO)
+        parts = {kind: ElementTree.fromstring(archive.read(path)) for kind, path in links.values() if kind in _LOOKUPS}
+        with archive.open(next(path for kind, path in tabs if kind == "worksheet")) as sheet:
+            return _SheetReader(book, *(parts.get(kind, Element(kind)) for kind in _LOOKUPS)).rows(sheet)
 
 
 def _links(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
@@ -60,54 +54,60 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
     return links
 
 
-def _date_styles(styles: ElementTree.Element) -> set[str]:
-    formats = set(_DATE_FORMAT_IDS)
-    for custom in styles.iterfind("{*}numFmts/{*}numFmt"):
-        if re.search("[dmyhs]", _FORMAT_LITERALS.sub("", custom.get("formatCode")), re.IGNORECASE):
-            formats.add(int(custom.get("numFmtId")))
-    numbered = enumerate(styles.iterfind("{*}cellXfs/{*}xf"))
-    return {str(number) for number, style in numbered if int(style.get("numFmtId", 0)) in formats}
-
-
-def _read_rows(
-    sheet: BinaryIO, strings: Sequence[str], date_styles: set[str], day_zero: dt.datetime
-) -> dict[int, dict[int, Cell]]:
-    rows: dict[int, dict[int, Cell]] = {}
-    row_no = 0
-    for _, row in ElementTree.iterparse(sheet):
-        if not row.tag.endswith("}row"):
-            continue
-        row_no, column_no = int(row.get("r", row_no + 1)), 0
-        for cell in row.iterfind("{*}c"):
-            column_no = _column_number(cell.get("r", "")) or column_no + 1
-            kind, text = _read_cell(cell, strings, day_zero if cell.get("s", "0") in date_styles else None)
-            if text:
-                rows.setdefault(row_no, {})[column_no] = (kind, text)
-        row.clear()
-    return rows
-
-
-def _read_cell(cell: ElementTree.Element, strings: Sequence[str], day_zero: dt.datetime | None) -> Cell:
-    stored_as, value = cell.get("t", "n"), cell.findtext("{*}v", "")
-    if stored_as == "inlineStr":
-        return "text", "".join(map(_rich_text, cell.iterfind("{*}is")))
-    if not value or stored_as in ("str", "e"):
-        return "text", _decode(value)
-    if stored_as == "s":
-        return "text", strings[int(value)]
-    if stored_as == "b":
-        return "boolean", "true" if value in ("1", "true") else "false"
-    if stored_as == "d":
-        return "date", value
-    number = Decimal(value) if value.lstrip("-").isdigit() else Decimal(repr(float(value)))
-    if day_zero and 0 <= number < (dt.datetime.max - day_zero).days:
-        moment = day_zero + dt.timedelta(seconds=round(number * 86_400))
-        return "date", moment.isoformat(" ").removesuffix(" 00:00:00")
-    return ("whole", str(int(number))) if number == number.to_integral_value() else ("fraction", f"{number:f}")
-
-
-def _rich_text(item: ElementTree.Element) -> str:
-    return _decode("".join(run.text or "" for run in (*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t"))))
+class _SheetReader:
+    """Reads cells with their workbook's shared strings, number formats and date system."""
+
+    def __init__(self, book: Element, strings: Element, styles: Element):
+        namespace = book.tag.removesuffix("workbook")
+        self._row, self._value, self._text, self._run = (namespace + name for name in ("row", "v", "t", "r"))
+        self._strings = [self._rich_text(item) for item in strings]
+        formats = set(_DATE_FORMAT_IDS)
+        for custom in styles.iterfind("{*}numFmts/{*}numFmt"):
+            if re.search("[dmyhs]", _FORMAT_LITERALS.sub("", custom.get("formatCode")), re.IGNORECASE):
+                formats.add(int(custom.get("numFmtId")))
+        numbered = enumerate(styles.iterfind("{*}cellXfs/{*}xf"))
+        self._date_styles = {str(number) for number, style in numbered if int(style.get("numFmtId", 0)) in formats}
+        from_1904 = any(item.get("date1904") in ("1", "true") for item in book.iterfind("{*}workbookPr"))
+        self._day_zero = dt.datetime.combine(_DAY_ZERO_1904 if from_1904 else DAY_ZERO, dt.time())
+
+    def rows(self, sheet: BinaryIO) -> dict[int, dict[int, Cell]]:
+        rows: dict[int, dict[int, Cell]] = {}
+        row_no = 0
+        for _, row in ElementTree.iterparse(sheet):
+            if row.tag != self._row:
+                continue
+            row_no, column_no = int(row.get("r", row_no + 1)), 0
+            for element in row:
+                column_no = _column_number(element.get("r", "")) or column_no + 1
+                cell = self._cell(element)
+                if cell[1]:
+                    rows.setdefault(row_no, {})[column_no] = cell
+            row.clear()
+        return rows
+
+    def _cell(self, cell: Element) -> Cell:
+        stored_as, value = cell.get("t"), cell.findtext(self._value, "")
+        if stored_as == "inlineStr":
+            return "text", "".join(map(self._rich_text, cell))
+        if not value or stored_as in ("str", "e"):
+            return "text", _decode(value)
+        if stored_as == "s":
+            return "text", self._strings[int(value)]
+        if stored_as == "b":
+            return "boolean", "true" if value in ("1", "true") else "false"
+        if stored_as == "d":
+            return "date", value
+        number = int(value) if value.lstrip("-").isdigit() else Decimal(repr(float(value)))
+        if cell.get("s", "0") in self._date_styles and 0 <= number < (dt.datetime.max - self._day_zero).days + 1:
+            moment = self._day_zero + dt.timedelta(seconds=round(number * 86_400))
+            return "date", moment.isoformat(" ").removesuffix(" 00:00:00")
+        return ("whole", str(int(number))) if number == int(number) else ("fraction", f"{number:f}")
+
+    def _rich_text(self, item: Element) -> str:
+        text = item.findtext(self._text, "")
+        for run in item.findall(self._run):
+            text += run.findtext(self._text, "")
+        return _decode(text)
 
 
 def _decode(text: str) -> str:
@@ -125,11 +125,7 @@ def _column_number(address: str) -> int:
     return number
 
 
-def _column_letters(number: int) -> str:
-    rest, last = divmod(number - 1, 26)
-    return (_column_letters(rest) if rest else "") + chr(ord("A") + last)
-
-
+_PROLOGUE = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
 _LINK = f"{_SCHEMAS}/officeDocument/2006/relationships"
@@ -165,35 +161,17 @@ _FIXED_PARTS = {
 }
 
 
-def write_sheet(file: BinaryIO, name: str, rows: Iterable[Sequence[object]], first_row: int = 1) -> int:
-    """Stream `rows` into a workbook with one sheet, from sheet row `first_row`; return their number."""
+def write_sheet(file: BinaryIO, name: str, rows: Iterable[str]) -> None:
+    """Stream pieces of `<row>` markup into a workbook with one sheet."""
     book = (
         f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINK}">'
         f'<sheets><sheet name={quoteattr(name)} sheetId="1" r:id="rId1"/></sheets></workbook>'
     )
-    written, letters = 0, []
     with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED, compresslevel=3) as archive:
         for path, part in (_FIXED_PARTS | {"xl/workbook.xml": book}).items():
-            archive.writestr(path, part)
-        with io.TextIOWrapper(archive.open("xl/worksheets/sheet1.xml", "w"), "utf-8", newline="") as sheet:
-            sheet.write(f'<worksheet xmlns="{_MAIN}"><sheetData>')
-            for row_no, row in enumerate(rows, first_row):
-                letters += map(_column_letters, range(len(letters) + 1, len(row) + 1))
-                cells = (_write_cell(f"{at}{row_no}", value) for at, value in zip(letters, row) if value is not None)
-                sheet.write(f'<row r="{row_no}">{"".join(cells)}</row>')
-                written += 1
-            sheet.write("</sheetData></worksheet>")
-    return written
-
-
-def _write_cell(address: str, value: object) -> str:
-    if isinstance(value, bool):
-        return f'<c r="{address}" t="b"><v>{value:d}</v></c>'
-    if isinstance(value, (int, float, Decimal)) and math.isfinite(value):
-        return f'<c r="{address}"><v>{value}</v></c>'
-    if isinstance(value, dt.datetime):
-        return f'<c r="{address}" s="2"><v>{(value.replace(tzinfo=None) - _DAY_ZERO) / dt.timedelta(1)}</v></c>'
-    if isinstance(value, dt.date):
-        return f'<c r="{address}" s="1"><v>{(value - _DAY_ZERO.date()).days}</v></c>'
-    text = escape(_NEEDS_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", str(value)))
-    return f'<c r="{address}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
+            archive.writestr(path, _PROLOGUE + part)
+        with archive.open("xl/worksheets/sheet1.xml", "w") as sheet:
+            sheet.write(f'{_PROLOGUE}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
+            for piece in rows:
+                sheet.write(piece.encode())
+            sheet.write(b"</sheetData></worksheet>")

@@ -41,7 +41,7 @@ def device_board(status: DataFrame, day: dt.date) -> DataFrame:
 
     A device falls silent by sending nothing, so the mark is set when the board is read.
     """
-    return status.withColumn("silent", F.col("last_seen") < midnight(F.lit(day)))
+    return status.withColumn("silent", F.col("last_seen") < midnight(day))
 
 
 def start_device_shifts(

@@ -26,15 +26,15 @@ def start_hourly_services(
 ) -> StreamingQuery:
     """Add each device-hour, with its route details, as soon as its first event arrives.
 
-    The table also keeps `route_as_written`, which tells a new device-hour from a known one.
+    The table also keeps `route_as_written`, which tells a new device-hour from a known one. Rows keep
+    the details they were published with; restart the stream to use a newer catalogue for later ones.
     """
     table = ParquetTable(events.sparkSession, path, "week_start")
 
     def apply(batch: DataFrame, load: Load) -> None:
         hours = hourly_activity(batch).withColumnRenamed("idrutaestacion", "route_as_written")
-        with scratch_table(hours.withColumn("week_start", period_start("fecha", "week"))) as incoming:
-            new = missing_from(table, incoming).withColumn("idrutaestacion", F.col("route_as_written"))
-            table.append(with_route_details(new, routes), load)
+        new = missing_from(table, hours.withColumn("week_start", period_start("fecha", "week")))
+        table.append(with_route_details(new.withColumn("idrutaestacion", F.col("route_as_written")), routes), load)
 
     return start_batches(filter_present(operating_events(events), EVENT_TIME), path, apply, every)
 
@@ -44,27 +44,29 @@ def start_sliding_fleet(
 ) -> StreamingQuery:
     """Keep the exact number of `devices` on each route in every window of `length`, one per `step`.
 
-    `<path>/members` records which devices a window has counted. It is written last, so a batch that
+    `<path>/members` records which devices a window has counted. It is committed last, so a batch that
     comes again still finds its newcomers, and the counts know the load and ignore it.
     """
     table = ParquetTable(events.sparkSession, path, "week_start")
     members = ParquetTable(events.sparkSession, f"{path}/members", "week_start")
     window = ["route", "window_start", "window_end", "week_start"]
 
-    def add(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return stored.unionByName(incoming).groupBy(*window).agg(F.sum("devices").alias("devices"))
+    def add_up(both: DataFrame) -> DataFrame:
+        return both.groupBy(*window).agg(F.sum("devices").alias("devices"))
 
     def apply(batch: DataFrame, load: Load) -> None:
         seen = (
             batch.select(normalize_route().alias("route"), F.window(EVENT_TIME, length, step), "idsam")
-            .select("route", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "idsam")
+            .select("route", "window.*", "idsam")
+            .withColumnsRenamed({"start": "window_start", "end": "window_end"})
             .distinct()
             .withColumn("week_start", period_start("window_start", "week"))
         )
-        with scratch_table(seen) as incoming:
-            newcomers = missing_from(members, incoming)
-            merge_into(table, newcomers.groupBy(*window).agg(F.count("*").alias("devices")), add, load)
-            members.append(newcomers, load)
+        if not members.includes(load):
+            newcomers = members.stage(missing_from(members, seen))
+            counts = members.read_version(newcomers).groupBy(*window).agg(F.count("*").alias("devices"))
+            merge_into(table, counts, add_up, load)
+            members.update(newcomers, replacing=(), load=load)
 
     return start_batches(device_sightings(events), path, apply, every)
 
