@@ -36,7 +36,13 @@ class Database:
 
     @property
     def properties(self) -> dict[str, str]:
-        return _DEFAULT_OPTIONS | {name: str(value) for name, value in self.options.items()}
+        # Spark stores text in Derby as CLOB, which Derby cannot compare, so Spark filters it instead.
+        dialect = {"pushDownPredicate": "false"} if self.is_derby else {}
+        return _DEFAULT_OPTIONS | dialect | {name: str(value) for name, value in self.options.items()}
+
+    @property
+    def is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
 
     @property
     def connections(self) -> int:
@@ -152,7 +158,7 @@ class JdbcTable:
         connection = dialect.createConnectionFactory(options).apply(-1)
         try:
             connection.setAutoCommit(False)
-            yield _Tables(connection)
+            yield _Tables(connection, self.database)
             connection.commit()
         except BaseException:
             connection.rollback()
@@ -164,8 +170,9 @@ class JdbcTable:
 class _Tables:
     """DDL on one connection. Names are unquoted, as `table` or `schema.table`."""
 
-    def __init__(self, connection: JavaObject):
+    def __init__(self, connection: JavaObject, database: Database):
         self._connection = connection
+        self._rename = "RENAME TABLE {} TO {}" if database.is_derby else "ALTER TABLE {} RENAME TO {}"
 
     def exists(self, name: str) -> bool:
         metadata = self._connection.getMetaData()
@@ -188,9 +195,7 @@ class _Tables:
         """Rename `source` to `target`, replacing any table of that name."""
         if self.exists(target):
             self.drop(target)
-        derby = self._connection.getMetaData().getDatabaseProductName() == "Apache Derby"
-        rename = "RENAME TABLE {} TO {}" if derby else "ALTER TABLE {} RENAME TO {}"
-        self._execute(rename.format(source, target.rpartition(".")[2]))
+        self._execute(self._rename.format(source, target.rpartition(".")[2]))
 
     def _execute(self, sql: str) -> None:
         statement = self._connection.createStatement()

@@ -44,6 +44,7 @@ class Load(NamedTuple):
 class Version:
     """The contents of a table at one time, and the last load of each source that they include."""
 
+    number: int
     schema: dict
     partition_by: str | None
     folders: list[str]
@@ -107,53 +108,49 @@ class ParquetTable:
 
     def read_version(self, version: Version) -> DataFrame:
         schema = StructType.fromJson(version.schema)
-        if not version.folders:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-            return self.spark.range(0).select(*nulls)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         rows = reader.parquet(*(f"{self.path}/data/{folder}" for folder in version.folders))
         return rows.select(*map(as_column, schema.names))
 
     def stage(self, df: DataFrame) -> Version:
-        """Write `df` beside the table without making it visible."""
-        folder = f"write={self._latest().number + 1:010d}-{uuid.uuid4().hex}"
-        path = f"{self.path}/data/{folder}"
+        """Write `df` beside the table without making it visible. It can go live only as the next change."""
+        number = self._latest().number + 1
+        folders = [f"{_write_prefix(number)}{uuid.uuid4().hex}"]
+        path = f"{self.path}/data/{folders[0]}"
         if self.partition_by is None:
             df.write.parquet(path)
-            return Version(df.schema.jsonValue(), None, [folder])
-        if not isinstance(df.schema[self.partition_by].dataType, DateType | IntegralType):
+        elif isinstance(df.schema[self.partition_by].dataType, DateType | IntegralType):
+            # Rebalancing gives a small partition one file and splits a large one between tasks.
+            df.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(path)
+            folders = [f"{folders[0]}/{name}" for name in self._storage.names(path)]
+        else:
             raise TypeError(f"{self} can only be divided by a date or an integer")
-        # Rebalancing gives a small partition one file and splits a large one between tasks.
-        df.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(path)
-        partitions = [f"{folder}/{name}" for name in self._storage.names(path)]
-        return Version(df.schema.jsonValue(), self.partition_by, partitions)
+        return Version(number, df.schema.jsonValue(), self.partition_by, folders)
 
-    def promote(self, version: Version) -> None:
+    def promote(self, staged: Version) -> None:
         """Make a staged version the table, and the rows it replaces the backup."""
-        before = self._latest()
-        self._commit(before, live=version, backup=before.live)
+        self._commit(staged.number, live=staged, backup=self._latest().live)
 
     def publish(self, df: DataFrame) -> None:
         """Replace rows and schema, keeping the version just before as the backup."""
-        before = self._latest()
-        self._commit(before, live=self.stage(df), backup=before.live)
+        self.promote(self.stage(df))
 
     def overwrite(self, df: DataFrame) -> None:
         """Replace rows and schema, leaving any backup as it is."""
-        before = self._latest()
-        self._commit(before, live=self.stage(df))
+        staged = self.stage(df)
+        self._commit(staged.number, live=staged, backup=self._latest().backup)
 
     def update(self, rows: DataFrame | Version, replacing: Collection[object] | None, load: Load | None = None) -> None:
         """In one step, drop the partitions `replacing` (all if None), add `rows` and note `load`."""
-        before = self._latest()
         new = rows if isinstance(rows, Version) else self.stage(rows)
+        before = self._latest()
         old = before.live or replace(new, folders=[])
         dropped = set(old.folders_of(replacing))
         kept = [folder for folder in old.folders if folder not in dropped]
         if kept and (old.column_types, old.partition_by) != (new.column_types, new.partition_by):
             raise ValueError(f"The new rows do not have the columns and partitions of {self}")
         loads = old.loads | ({load.source: load.number} if load else {})
-        self._commit(before, live=replace(new, folders=kept + new.folders, loads=loads))
+        self._commit(new.number, live=replace(new, folders=kept + new.folders, loads=loads), backup=before.backup)
 
     def append(self, df: DataFrame, load: Load | None = None) -> None:
         """Add rows, unless they are those of a load that has been applied already."""
@@ -163,7 +160,7 @@ class ParquetTable:
     def restore(self) -> None:
         """Put the backup in place of the table. Raises `MissingBackupError` if there is none."""
         before = self._latest()
-        self._commit(before, live=self._backup_of(before), backup=None)
+        self._commit(before.number + 1, live=self._backup_of(before), backup=None)
 
     def recover(self) -> None:
         """Discard what a stopped run wrote but never committed.
@@ -171,11 +168,11 @@ class ParquetTable:
         Taking that run's commit number also keeps it from publishing, should it ever wake up.
         """
         latest = self._latest()
-        prefix = f"write={latest.number + 1:010d}-"
+        prefix = _write_prefix(latest.number + 1)
         unfinished = [name for name in self._storage.names(f"{self.path}/data") if name.startswith(prefix)]
         if unfinished:
             log.warning("Discarding unfinished writes of %s: %s", self, ", ".join(unfinished))
-            self._commit(latest)
+            self._commit(latest.number + 1, latest.live, latest.backup)
 
     def partitions_in(self, df: DataFrame) -> list[str | None] | None:
         """The partitions that the rows of `df` belong to; None if the table is undivided."""
@@ -193,7 +190,7 @@ class ParquetTable:
         for write in self._storage.names(f"{self.path}/data"):
             if write in partly_used:
                 folders += [f"{write}/{name}" for name in self._storage.names(f"{self.path}/data/{write}")]
-            elif write < f"write={latest.number + 1:010d}":
+            elif write < _write_prefix(latest.number + 1):
                 folders.append(write)
         return [f"{self.path}/data/{folder}" for folder in folders if folder not in used]
 
@@ -210,6 +207,11 @@ class ParquetTable:
         live, backup = (record[role] and Version(**record[role]) for role in ("live", "backup"))
         return _Commit(record["number"], live, backup)
 
-    def _commit(self, before: _Commit, **changes: Version | None) -> None:
-        commit = replace(before, number=before.number + 1, **changes)
-        self._storage.create_text(f"{self.path}/commits/{commit.number:010d}.json", json.dumps(asdict(commit)))
+    def _commit(self, number: int, live: Version | None, backup: Version | None) -> None:
+        """Record change `number`. Raises `FileExistsError` if another writer has taken it."""
+        record = json.dumps(asdict(_Commit(number, live, backup)))
+        self._storage.create_text(f"{self.path}/commits/{number:010d}.json", record)
+
+
+def _write_prefix(number: int) -> str:
+    return f"write={number:010d}-"
