@@ -11,7 +11,18 @@ from farelane.models import clocks, day_types, device_faults, device_routes, for
 from farelane.operators import activity
 from farelane.operators.filters import operating_events
 from farelane.operators.staleness import recompute_stale
-from farelane.plans import catalog, estimates, fleet, integrity, regularity, riders, runs, services, validations, versions
+from farelane.plans import (
+    catalog,
+    estimates,
+    fleet,
+    integrity,
+    regularity,
+    riders,
+    runs,
+    services,
+    validations,
+    versions,
+)
 from farelane.sources.inputs import Inputs
 from farelane.sources.tables import Target, publish_table
 from farelane.sources.workbooks import profile_columns, read_sheets
@@ -38,6 +49,7 @@ ANALYSES: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
     "approx_delay_quantiles": (estimates.approx_delay_quantiles, ("received",)),
     "approx_heavy_cards": (estimates.approx_heavy_cards, ("events",)),
     "approx_route_devices": (estimates.approx_route_devices, ("events", "date")),
+    "attribute_missing_routes": (device_routes.attribute_missing_routes, ("events", "routes")),
     "card_journeys": (riders.card_journeys, ("events",)),
     "catalog_faults": (catalog.catalog_faults, ("events", "routes", "companies", "associations")),
     "catalog_version_changes": (versions.catalog_version_changes, ("sheets",)),

@@ -5,7 +5,8 @@ before it than any upload takes. The faulty readings between the same two sound
 device's counter form an *episode* and move together, which keeps their spacing. An episode must end
 before it arrived and before the next sound reading, and start after the previous one. Within those
 bounds a reset clock moves by whole days and a clock that is ahead by whole hours, as wrong dates and
-wrong time zones do; if no such step fits, the episode goes as late as it can.
+wrong time zones do. If no such step fits, or the clock has merely drifted by a few minutes, the
+episode goes as late as it can.
 
 A clock that is ahead by less than its upload delay leaves no such evidence and is not repaired.
 """
@@ -20,11 +21,12 @@ from pyspark.sql import functions as F
 from farelane.functions.times import DAY, HOUR, interval, seconds_between
 from farelane.operators.filters import filter_present
 from farelane.operators.lookups import join_lookup
-from farelane.operators.sequences import with_running
+from farelane.operators.sequences import in_ranges, with_running
 from farelane.schemas import ARRIVAL_TIME, EVENT_TIME
 from farelane.workspace import materialize
 
 LONGEST_DELAY = dt.timedelta(days=90)
+LONGEST_DRIFT = dt.timedelta(minutes=5)
 
 _COUNTER = "consecutivoevento"
 _READING = ["idsam", _COUNTER, EVENT_TIME, "unplaced_arrival"]
@@ -49,11 +51,11 @@ def repair_device_clocks(received: DataFrame, longest_delay: dt.timedelta = LONG
     rows = received.withColumn("unplaced_arrival", F.when(unplaced, F.col(ARRIVAL_TIME)))
     faulty = materialize(_faulty_readings(rows, longest_delay))
     shifts = materialize(_episode_shifts(faulty))
-    repairs = join_lookup(faulty, shifts, _EPISODE).select(*_READING, "clock_fault", "repaired_from", "shift")
-    repaired = F.col(EVENT_TIME) + F.make_dt_interval(secs=F.col("shift"))
+    repaired = F.greatest(F.col(EVENT_TIME) + F.make_dt_interval(secs=F.col("shift")), "before.time").alias("repaired")
+    repairs = join_lookup(faulty, shifts, _EPISODE).select(*_READING, "clock_fault", "repaired_from", repaired)
     return (
         join_lookup(rows, materialize(repairs), _READING)
-        .withColumns({"device_time": F.col(EVENT_TIME), EVENT_TIME: F.coalesce(repaired, EVENT_TIME)})
+        .withColumns({"device_time": F.col(EVENT_TIME), EVENT_TIME: F.coalesce("repaired", EVENT_TIME)})
         .select(*received.columns, "device_time", "clock_fault", "repaired_from")
     )
 
@@ -70,11 +72,10 @@ def _faulty_readings(rows: DataFrame, longest_delay: dt.timedelta) -> DataFrame:
         .agg(F.min(ARRIVAL_TIME).alias(ARRIVAL_TIME))
         .withColumn("clock_fault", clock_fault(longest_delay))
     )
-    readings = materialize(filter_present(readings, ARRIVAL_TIME))
-    sound = F.when(F.col("clock_fault").isNull(), F.struct(_COUNTER, F.col(EVENT_TIME).alias("time"), ARRIVAL_TIME))
-    stretch = F.shiftright(_COUNTER, 16)
-    placed = readings.where(F.col("unplaced_arrival").isNull())
     forward, backward = [_COUNTER, EVENT_TIME], [F.desc(_COUNTER), F.desc(EVENT_TIME)]
+    readings = in_ranges(filter_present(readings, ARRIVAL_TIME), keys=["idsam"], order=forward)
+    sound = F.when(F.col("clock_fault").isNull(), F.struct(_COUNTER, F.col(EVENT_TIME).alias("time"), ARRIVAL_TIME))
+    placed, stretch = _with_whole_uploads_ahead(readings.where(F.col("unplaced_arrival").isNull())), F.col("range_no")
     placed = with_running(placed, "before", F.max, sound, keys=["idsam"], order=forward, slice_by=stretch)
     placed = with_running(placed, "after", F.min, sound, keys=["idsam"], order=backward, slice_by=-stretch)
 
@@ -84,7 +85,20 @@ def _faulty_readings(rows: DataFrame, longest_delay: dt.timedelta) -> DataFrame:
         .where(F.col("clock_fault").isNotNull())
         .withColumn("before", F.when(F.col("before.time").between(earliest, arrival), F.col("before")))
         .withColumn("after", F.when(F.col("after.time") >= F.coalesce("before.time", earliest), F.col("after")))
-        .withColumn("days_off", F.floor(seconds_between(EVENT_TIME, ARRIVAL_TIME) / DAY.total_seconds()))
+        .withColumn("days_off", (seconds_between(EVENT_TIME, ARRIVAL_TIME) / DAY.total_seconds()).cast("int"))
+    )
+
+
+def _with_whole_uploads_ahead(readings: DataFrame) -> DataFrame:
+    """Also mark the early readings of an upload that ends ahead, unless the clock jumped after them."""
+    time, ahead = F.col(EVENT_TIME), F.col("clock_fault") == "ahead"
+    jump = seconds_between(F.max(F.when(F.col("clock_fault").isNull(), time)), F.min(F.when(ahead, time)))
+    lead = F.max(seconds_between(ARRIVAL_TIME, time))
+    uploads = readings.groupBy("idsam", ARRIVAL_TIME).agg((jump < lead).alias("all_ahead")).where("all_ahead")
+    return (
+        join_lookup(readings, materialize(uploads), ["idsam", ARRIVAL_TIME])
+        .withColumn("clock_fault", F.coalesce("clock_fault", F.when(F.col("all_ahead"), "ahead")))
+        .drop("all_ahead")
     )
 
 
@@ -100,6 +114,7 @@ def _episode_shifts(faulty: DataFrame) -> DataFrame:
     latest, earliest = F.floor(F.col("most") / step) * step, F.ceil(F.col("least") / step) * step
     # If the previous reading sat in the same backlog, the arrival says nothing and the counter decides.
     same_backlog = is_reset & (seconds_between("started", F.col(f"before.{ARRIVAL_TIME}")) >= latest)
-    shift = F.when(earliest > latest, F.col("most")).when(same_backlog, earliest).otherwise(latest)
+    drifted = ~is_reset & (-F.col("most") <= LONGEST_DRIFT.total_seconds())
+    shift = F.when(drifted | (earliest > latest), F.col("most")).when(same_backlog, earliest).otherwise(latest)
     evidence = F.when(F.coalesce("before", "after").isNull(), "arrival").otherwise("neighbours")
     return episodes.select(*_EPISODE, evidence.alias("repaired_from"), shift.cast("decimal(18,6)").alias("shift"))

@@ -50,8 +50,8 @@ def score_faulty_devices(received: DataFrame) -> DataFrame:
 
     The score is the length of the device's excesses over all signals, in standard deviations.
     """
-    counts = fault_counts(received)
-    rates = materialize(counts.select("idsam", "events", *((counts[s] / counts.events).alias(f"{s}_rate") for s in SIGNALS)))
+    per_event = ((F.col(signal) / F.col("events")).alias(f"{signal}_rate") for signal in SIGNALS)
+    rates = materialize(fault_counts(received).select("idsam", "events", *per_event))
     excesses = _excesses(rates)
     worst = F.array_max(F.array(*(F.struct(z.alias("z"), F.lit(s).alias("signal")) for s, z in excesses.items())))
     scored = rates.withColumns(

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.functions.times import event_date
-from farelane.operators.filters import device_sightings, filter_present
+from farelane.functions.codes import loose_route
+from farelane.functions.times import event_date, interval
+from farelane.operators.filters import device_sightings, filter_present, operating_events
 from farelane.operators.joins import catalogued_routes
 from farelane.operators.lookups import join_lookup
+from farelane.operators.sequences import overlapping_slices
+from farelane.plans.runs import SHIFT_PAUSE
+from farelane.schemas import EVENT_TIME
 from farelane.workspace import materialize
 
 # A day of service counts half as much as one this many days later.
@@ -59,3 +63,39 @@ def _most_favoured(favourites: DataFrame, known: DataFrame) -> str | None:
     devices = favourites.groupBy(F.col("usual_route").alias("route")).count()
     best = known.join(devices, "route", "left").orderBy(F.desc_nulls_last("count"), "route").first()
     return best.route if best else None
+
+
+def attribute_missing_routes(tx: DataFrame, routes: DataFrame, within: dt.timedelta = SHIFT_PAUSE) -> DataFrame:
+    """The operating events whose code is missing or uncatalogued, each with the `route` it likely ran on.
+
+    `basis` is `spelling` if the code is a catalogued one but for spaces and leading zeros. Otherwise it
+    is `neighbour` if the device was seen on a catalogued route at most `within` before or after; the
+    nearer sighting wins, the earlier on a tie. With neither, both are null.
+    """
+    known = catalogued_routes(routes)
+    spellings = known.groupBy(loose_route("route").alias("loose")).agg(F.min("route").alias("respelled"))
+    coded = join_lookup(operating_events(tx).withColumn("code", F.upper("idrutaestacion")), known, {"code": "route"})
+    lost = coded.where(F.col("route").isNull()).drop("route").withColumn("loose", loose_route("code"))
+    lost = join_lookup(lost, filter_present(spellings, "loose"), ["loose"])
+    lost = join_lookup(lost, materialize(_nearest_routes(device_sightings(coded), within)), ["idsam", EVENT_TIME])
+    basis = F.when(F.col("respelled").isNotNull(), "spelling").when(F.col("nearest").isNotNull(), "neighbour")
+    return lost.select(*tx.columns, F.coalesce("respelled", "nearest").alias("route"), basis.alias("basis"))
+
+
+def _nearest_routes(sightings: DataFrame, within: dt.timedelta) -> DataFrame:
+    """For each device and time with an event that lacks a `route`, the device's `nearest` route in time."""
+    time = F.col(EVENT_TIME)
+    instants = sightings.groupBy("idsam", EVENT_TIME).agg(
+        F.min("route").alias("route"), F.bool_or(F.col("route").isNull()).alias("lacking")
+    )
+    in_slice = Window.partitionBy("idsam", "slice").rowsBetween(Window.unboundedPreceding, 0)
+    latest_known = F.last(F.when(F.col("route").isNotNull(), F.struct(time.alias("time"), "route")), ignorenulls=True)
+    since, until, reach = time - F.col("before.time"), F.col("after.time") - time, interval(within)
+    nearest = F.when(since <= F.least(until, reach), F.col("before.route")).when(until <= reach, F.col("after.route"))
+    return (
+        overlapping_slices(instants, EVENT_TIME, back=within, ahead=within)
+        .withColumn("before", latest_known.over(in_slice.orderBy(time)))
+        .withColumn("after", latest_known.over(in_slice.orderBy(time.desc())))
+        .where(F.col("at_home") & F.col("lacking"))
+        .select("idsam", EVENT_TIME, nearest.alias("nearest"))
+    )

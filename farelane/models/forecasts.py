@@ -76,7 +76,9 @@ def _every_day(routes: DataFrame, first_day: dt.date) -> DataFrame:
     return routes.withColumn("fecha", F.explode(F.lit(dates_between(first_day, first_day + WEEK))))
 
 
-def _forecast(grid: DataFrame, counts: DataFrame, route: str, within_day: Sequence[str], first_day: dt.date) -> DataFrame:
+def _forecast(
+    grid: DataFrame, counts: DataFrame, route: str, within_day: Sequence[str], first_day: dt.date
+) -> DataFrame:
     """Add `actual` and `predicted` to each route and moment of `grid`."""
     slot = ["tipo_dia", *within_day]
     days = materialize(_weighted_days(counts, first_day))

@@ -80,15 +80,16 @@ def _clock(minutes: Column) -> Column:
 
 
 def _bands(runs: DataFrame, network_days: DataFrame) -> DataFrame:
+    """Consecutive hours of one frequency class. `network_days` has a row per day type, so three at most."""
     headway = 60 * F.col("service_days") / F.col("departures")
-    frequency = F.coalesce(*(F.when(headway <= limit, name) for name, limit in FREQUENCIES.items()), F.lit("occasional"))
+    earned = (F.when(headway <= limit, name) for name, limit in FREQUENCIES.items())
     alike = Window.partitionBy(*_TIMETABLE, "frequency").orderBy("hour")
     rate = F.sum("departures") / F.count("*") / F.col("service_days")
     return (
         runs.groupBy(*_TIMETABLE, F.floor(F.col("minute") / 60).cast("int").alias("hour"))
         .agg(F.count("*").alias("departures"))
         .join(F.broadcast(network_days), "tipo_dia")
-        .withColumn("frequency", frequency)
+        .withColumn("frequency", F.coalesce(*earned, F.lit("occasional")))
         .withColumn("band", F.col("hour") - F.row_number().over(alike))
         .groupBy(*_TIMETABLE, "service_days", "frequency", "band")
         .agg(

@@ -19,22 +19,31 @@ from farelane.functions.times import interval, time_slice
 from farelane.workspace import materialize
 
 
+def overlapping_slices(rows: DataFrame, time: str, back: dt.timedelta, ahead: dt.timedelta) -> DataFrame:
+    """Give each row a `slice` that also holds all rows up to `back` earlier and `ahead` later.
+
+    Rows near the edge of their slice are repeated in the neighbouring one, with `at_home` false.
+    """
+    moment, width = F.col(time), max(3 * (back + ahead), dt.timedelta(minutes=1))
+    home = time_slice(moment, width)
+    first = time_slice(moment - interval(ahead), width) if ahead else home
+    slices = F.explode(F.sequence(first, time_slice(moment + interval(back), width))).alias("slice")
+    return rows.select("*", slices).withColumn("at_home", F.col("slice") == home)
+
+
 def with_recent(
     rows: DataFrame, name: str, value: Column | str, *, keys: Sequence[str], order: Sequence[str], within: dt.timedelta
 ) -> DataFrame:
     """Add `name`: the `value` of the key's previous row if that is at most `within` earlier, else null.
 
-    `order` starts with a timestamp. The end of each slice is repeated in the next, so one window does
-    it all. The result keeps its `slice` column and is partitioned by the keys and that.
+    `order` starts with a timestamp. The result has a `slice` column and is partitioned by the keys and that.
     """
-    time, reach, width = F.col(order[0]), interval(within), max(3 * within, dt.timedelta(minutes=1))
-    slices = F.sequence(time_slice(time, width), time_slice(time + reach, width))
-    window = Window.partitionBy(*keys, "slice").orderBy(*order)
+    time, window = F.col(order[0]), Window.partitionBy(*keys, "slice").orderBy(*order)
     return (
-        rows.select("*", F.posexplode(slices).alias("_repeat", "slice"))
-        .withColumn(name, F.when(time - F.lag(time).over(window) <= reach, F.lag(value).over(window)))
-        .where(F.col("_repeat") == 0)
-        .drop("_repeat")
+        overlapping_slices(rows, order[0], back=within, ahead=dt.timedelta(0))
+        .withColumn(name, F.when(time - F.lag(time).over(window) <= interval(within), F.lag(value).over(window)))
+        .where("at_home")
+        .drop("at_home")
     )
 
 
@@ -104,13 +113,17 @@ def with_running(
     )
 
 
-def with_position(rows: DataFrame, name: str, *, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Add `name`: the row's position within its key, from 1, for an order with no natural slices.
+def in_ranges(rows: DataFrame, *, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Store the rows with `range_no`: even slices for an order that has no natural ones.
 
-    Range partitions serve as slices. Their bounds are sampled, so they are stored before use.
+    They are range partitions. Their bounds are sampled, so they must be stored to stay the same.
     """
+    return materialize(rows.repartitionByRange(*keys, *order).withColumn("range_no", F.spark_partition_id()))
+
+
+def with_position(rows: DataFrame, name: str, *, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Add `name`: the row's position within its key, from 1."""
     total_order = [*order, F.xxhash64(*map(as_column, rows.columns))]
-    ranged = rows.repartitionByRange(*keys, *total_order).withColumn("_range", F.spark_partition_id())
-    return with_running(
-        materialize(ranged), name, F.sum, F.lit(1), keys=keys, order=total_order, slice_by=F.col("_range")
-    ).drop("_range")
+    ranged = in_ranges(rows, keys=keys, order=total_order)
+    numbered = with_running(ranged, name, F.sum, F.lit(1), keys=keys, order=total_order, slice_by=F.col("range_no"))
+    return numbered.drop("range_no")

@@ -31,10 +31,11 @@ def event_key_conflicts(tx: DataFrame) -> DataFrame:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
     differing = F.concat_ws(",", *(F.when(differs(name), name) for name in sorted(EVENT_COLUMNS)))
-    keyed = filter_present(tx, "idsam", "consecutivoevento", "serialmediopago").withColumn("hash", F.xxhash64(event_key()))
-    repeated = materialize(keyed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    keyed = filter_present(tx, "idsam", "consecutivoevento", "serialmediopago")
+    hashed = keyed.withColumn("hash", F.xxhash64(event_key()))
+    repeated = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
     return (
-        count_copies(join_lookup(keyed, repeated, ["hash"], "inner"))
+        count_copies(join_lookup(hashed, repeated, ["hash"], "inner"))
         .groupBy(event_key().alias("evento"))
         .agg(F.count("*").alias("versions"), F.sum("copies").alias("copies"), differing.alias("differing_columns"))
         .where(F.col("versions") > 1)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,18 +17,25 @@ from farelane.functions.periods import (
     shift_period,
 )
 from farelane.functions.times import event_date, midnight
-from farelane.operators.activity import count_devices, observed_dates
+from farelane.operators.activity import count_devices, daily_activity, observed_dates
 from farelane.operators.averages import (
     CELL,
     ROUTE_CELL,
+    assign_cells,
     cell_events,
     count_device_days,
-    count_observed_days,
     operating_average,
     truncated_average,
     with_observed_days,
 )
-from farelane.operators.filters import OPERATING_TYPES, filter_before, filter_present, operating_events
+from farelane.operators.filters import (
+    OPERATING_TYPES,
+    device_sightings,
+    filter_before,
+    filter_present,
+    filter_previous_period,
+    operating_events,
+)
 from farelane.operators.joins import attach_hierarchy, route_hierarchy
 from farelane.operators.lookups import join_lookup
 from farelane.operators.rollups import roll_up
@@ -173,20 +179,18 @@ def regularity_shortfall(tx: DataFrame, as_of: dt.date) -> DataFrame:
     """Routes that ran fewer devices per day last week than last month, ranked within each day type."""
     units = ("week", "month")
 
-    def per_unit(measure: str) -> list[Column]:
-        return [
-            F.sum(F.when(F.col("periodo") == PERIOD_LABELS[unit], F.col(measure)).otherwise(0)).alias(f"{unit}_{measure}")
-            for unit in units
-        ]
+    def rows_per_unit(name: str) -> list[Column]:
+        return [F.count_if(F.col("periodo") == PERIOD_LABELS[unit]).alias(f"{unit}_{name}") for unit in units]
 
-    activity = filter_present(cell_events(tx, units, as_of), "idsam").distinct().withColumn("device_days", F.lit(1))
-    days = count_observed_days(tx, units, as_of).withColumnRenamed("observed_days", "days")
+    events = filter_previous_period(tx, units, as_of)
+    activity = assign_cells(daily_activity(device_sightings(events)), units, as_of)
+    three_day_types = assign_cells(observed_dates(events), units, as_of).groupBy("tipo_dia").agg(*rows_per_unit("days"))
     # All routes of a day type share both divisors, so the integer `deficit` orders them exactly.
     deficit = F.col("month_device_days") * F.col("week_days") - F.col("week_device_days") * F.col("month_days")
     short = (
         activity.groupBy("idrutaestacion", "tipo_dia")
-        .agg(*per_unit("device_days"))
-        .join(F.broadcast(days.groupBy("tipo_dia").agg(*per_unit("days"))), "tipo_dia")
+        .agg(*rows_per_unit("device_days"))
+        .join(F.broadcast(three_day_types), "tipo_dia")
         .withColumn("deficit", deficit)
         .where(F.col("deficit") > 0)
     )

@@ -23,7 +23,9 @@ TAPS_PER_TASK = 50_000
 
 def _tap_rows(tx: DataFrame) -> DataFrame:
     return filter_present(timed_validations(tx), "serialmediopago", "idrutaestacion").select(
-        F.col("serialmediopago").alias("card"), F.col(EVENT_TIME).alias("time"), F.upper("idrutaestacion").alias("route")
+        F.col("serialmediopago").alias("card"),
+        F.col(EVENT_TIME).alias("time"),
+        F.upper("idrutaestacion").alias("route"),
     )
 
 

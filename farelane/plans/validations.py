@@ -101,10 +101,10 @@ def top_routes_per_company(tx: DataFrame, routes: DataFrame, places: int = 3) ->
 def hourly_demand_profile(tx: DataFrame) -> DataFrame:
     """How each route's validations spread over the hours of each day type, and which is the peak."""
     hour = ["idrutaestacion", day_type(EVENT_TIME).alias("tipo_dia"), event_hour().alias("hora")]
-    days = observed_dates(tx).groupBy(day_type("fecha").alias("tipo_dia")).agg(F.count("*").alias("days"))
+    three_day_types = observed_dates(tx).groupBy(day_type("fecha").alias("tipo_dia")).agg(F.count("*").alias("days"))
     profile = Window.partitionBy("idrutaestacion", "tipo_dia")
     counts = count_validations(timed_validations(tx), hour)
-    return counts.join(F.broadcast(days), "tipo_dia").select(
+    return counts.join(F.broadcast(three_day_types), "tipo_dia").select(
         *counts.columns,
         (F.col("validaciones") / F.col("days")).alias("per_day"),
         (F.col("validaciones") / F.sum("validaciones").over(profile)).alias("share"),

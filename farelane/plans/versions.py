@@ -146,10 +146,10 @@ def validations_by_catalog_version(tx: DataFrame, sheets: DataFrame) -> DataFram
     """
     changes = _trunk_changes(sheets)
     changing = changes.select("route", time_slice("valid_from").alias("hour"), F.lit(True).alias("changing"))
-    taps = timed_validations(tx).select(F.upper("idrutaestacion").alias("route"), time_slice().alias("hour"), EVENT_TIME)
+    taps = timed_validations(tx).select(F.upper("idrutaestacion").alias("route"), EVENT_TIME)
     hour_start = midnight(event_date()) + interval(HOUR) * event_hour()
     counts = (
-        join_lookup(taps, changing.distinct(), ["route", "hour"])
+        join_lookup(taps.withColumn("hour", time_slice()), changing.distinct(), ["route", "hour"])
         .groupBy("route", F.when(F.col("changing"), F.col(EVENT_TIME)).otherwise(hour_start).alias("time"))
         .agg(F.count("*").alias("validaciones"))
     )

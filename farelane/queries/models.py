@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from farelane.models import clocks, day_types, device_faults, device_routes, forecasts, route_clusters, timetables
-from farelane.queries.common import RUN_DATE
+from farelane.queries.common import CATALOGUED, EVENT_FIELDS, RUN_DATE, WITH_EVENTS
 from farelane.sources.inputs import Inputs
 
 # The models learn from the days before these dates and are applied from them on.
@@ -36,6 +36,28 @@ def predict_device_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return device_routes.predict_device_routes(inputs.events(), inputs.routes(), FORECAST_FROM)
 
 
+def attribute_missing_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The operating events without a catalogued route, each with the route it likely ran on."""
+    inputs = Inputs.from_folder(spark, data_dir)
+    return device_routes.attribute_missing_routes(inputs.events(), inputs.routes())
+
+
+ATTRIBUTE_MISSING_ROUTES_SQL = f"""{WITH_EVENTS}, {CATALOGUED},
+known AS (FROM e WHERE sighting AND upper(idrutaestacion) IN (FROM catalogued)),
+guessed AS (
+    SELECT {EVENT_FIELDS},
+           (SELECT min(c.route) FROM catalogued c
+            WHERE nullif(ltrim(trim(c.route, ' '), '0'), '') = ltrim(trim(upper(idrutaestacion), ' '), '0')) AS spelled,
+           (SELECT k.route FROM known k WHERE k.idsam = e.idsam AND abs(epoch_us(k.t) - epoch_us(e.t)) <= 7200e6
+            ORDER BY abs(epoch_us(k.t) - epoch_us(e.t)), k.t, k.route LIMIT 1) AS nearest
+    FROM e ANTI JOIN catalogued ON catalogued.route = upper(idrutaestacion) WHERE operating
+)
+SELECT {EVENT_FIELDS}, coalesce(spelled, nearest) AS route,
+       CASE WHEN spelled IS NOT NULL THEN 'spelling' WHEN nearest IS NOT NULL THEN 'neighbour' END AS basis
+FROM guessed
+"""
+
+
 def classify_day_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """What kind of day each recent date's traffic looks like, which reveals holidays."""
     return day_types.classify_day_types(Inputs.from_folder(spark, data_dir).events(), CLASSIFY_FROM)

@@ -32,7 +32,8 @@ def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_and_backup(live: DataFrame, backup: DataFrame) -> DataFrame:
     """The rows of a table and of its backup, told apart by `stored_as`."""
-    return live.select(F.lit("live").alias("stored_as"), "*").unionByName(backup.withColumn("stored_as", F.lit("backup")))
+    labelled = live.select(F.lit("live").alias("stored_as"), "*")
+    return labelled.unionByName(backup.withColumn("stored_as", F.lit("backup")))
 
 
 def read_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +130,7 @@ placed AS (
     SELECT month_start, CAST((row_number() OVER (PARTITION BY month_start) - 1) // 1048566 + 1 AS INTEGER) AS file_no
     FROM (SELECT DISTINCT month_start, idrutaestacion FROM e WHERE validation AND t IS NOT NULL)
 )
-SELECT month_start, file_no, count(*) AS row_count, concat('month_start=', month_start, '-', file_no, '.xlsx') AS file_name
+SELECT month_start, file_no, count(*) AS row_count,
+       concat('month_start=', month_start, '-', file_no, '.xlsx') AS file_name
 FROM placed GROUP BY ALL
 """

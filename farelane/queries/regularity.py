@@ -242,6 +242,7 @@ c AS ({weekly_averages_sql("fecharecepcion IS NULL OR fecharecepcion < week_star
 SELECT f.week_start, f.tipo_dia, f.idrutaestacion, c.devices AS closing_devices, f.devices AS final_devices,
        c.promedio AS closing_promedio, f.promedio AS final_promedio
 FROM f LEFT JOIN c
-    ON c.week_start = f.week_start AND c.tipo_dia = f.tipo_dia AND c.idrutaestacion IS NOT DISTINCT FROM f.idrutaestacion
+    ON c.week_start = f.week_start AND c.tipo_dia = f.tipo_dia
+    AND c.idrutaestacion IS NOT DISTINCT FROM f.idrutaestacion
 WHERE c.devices IS DISTINCT FROM f.devices OR c.promedio IS DISTINCT FROM f.promedio
 """

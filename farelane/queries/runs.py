@@ -51,7 +51,8 @@ def service_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SERVICE_GAPS_SQL = f"""{WITH_EVENTS}
 SELECT *, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_seconds
-FROM (SELECT route, lag(t) OVER (PARTITION BY route, fecha ORDER BY t) AS gap_start, t AS gap_end FROM e WHERE operating)
+FROM (SELECT route, lag(t) OVER (PARTITION BY route, fecha ORDER BY t) AS gap_start, t AS gap_end
+      FROM e WHERE operating)
 WHERE gap_seconds > 3600
 """
 

@@ -270,7 +270,7 @@ FROM measures
 def sort_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yesterday's device-hours in the order of their company's name."""
     inputs = Inputs.from_folder(spark, data_dir)
-    named = with_route_details(yesterdays_activity(inputs.events(), RUN_DATE), inputs.routes().select("eot", "ruta_hex"))
+    named = with_route_details(yesterdays_activity(inputs.events(), RUN_DATE), inputs.routes())
     return ordering.sort_by_company(named.select("eot", "idsam", "idrutaestacion", "fecha", "hora"))
 
 

@@ -151,10 +151,11 @@ class JdbcTable:
 
     @contextmanager
     def _transaction(self) -> Iterator[_Tables]:
-        jvm = self.spark._jvm
-        settings = jvm.PythonUtils.toScalaMap(self.database.properties)
-        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(self.database.url, self.name, settings)
-        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.database.url)
+        # Connect the way Spark's reader does, so that the same options and jars apply.
+        sql = self.spark._jvm.org.apache.spark.sql
+        settings = self.spark._jvm.PythonUtils.toScalaMap(self.database.properties)
+        options = sql.execution.datasources.jdbc.JDBCOptions(self.database.url, self.name, settings)
+        dialect = sql.jdbc.JdbcDialects.get(self.database.url)
         connection = dialect.createConnectionFactory(options).apply(-1)
         try:
             connection.setAutoCommit(False)

@@ -13,10 +13,9 @@ from farelane.functions.times import interval, midnight
 from farelane.operators.filters import device_sightings
 from farelane.plans.runs import SHIFT_PAUSE, join_legs, shift_legs, summarize_shifts
 from farelane.schemas import EVENT_TIME
-from farelane.sources.merging import upsert
+from farelane.sources.merging import merge_into, upsert
 from farelane.sources.parquet import Load, ParquetTable
 from farelane.streaming.runner import start_batches
-from farelane.workspace import scratch_table
 
 
 def start_device_status(events: DataFrame, path: str, every: dt.timedelta | None = None) -> StreamingQuery:
@@ -50,33 +49,31 @@ def start_device_shifts(
     """Keep each device's shifts, extending and joining them when late events fill a pause.
 
     `<path>/legs` holds each shift's events per route, from which its distinct routes can be recounted.
-    Both tables are divided by the week in which a shift starts.
+    Both tables are divided by the week in which a shift starts. The few rows of `<path>/spans` say
+    which weeks those shifts run into, so a batch finds the shifts it can change without a scan.
     """
     table = ParquetTable(events.sparkSession, path, "week_start")
     legs = ParquetTable(events.sparkSession, f"{path}/legs", "week_start")
+    spans = ParquetTable(events.sparkSession, f"{path}/spans")
     week_start = period_start("started", "week")
 
     def apply(batch: DataFrame, load: Load) -> None:
-        with scratch_table(shift_legs(batch, pause).withColumn("week_start", week_start)) as incoming:
-            weeks = _weeks_within_reach(legs, incoming, pause)
-            if not legs.includes(load):
-                known = legs.read(weeks).unionByName(incoming) if legs.exists() else incoming
-                legs.update(join_legs(known, pause).withColumn("week_start", week_start), weeks, load)
-        table.update(summarize_shifts(legs.read(weeks)).withColumn("week_start", week_start), weeks)
-
-    return start_batches(events, path, apply, every)
-
-
-def _weeks_within_reach(legs: ParquetTable, incoming: DataFrame, pause: dt.timedelta) -> list[str | None] | None:
-    """The weeks that the incoming legs come near, and the start weeks of shifts that run into those."""
-
-    def weeks(first: Column | str, last: Column | str) -> Column:
-        return F.explode(F.sequence(period_start(first, "week"), period_start(last, "week"), F.expr("INTERVAL 7 DAYS")))
-
-    reach = weeks(F.col("started") - interval(pause), F.col("ended") + interval(pause))
-    near = incoming.select(reach.alias("week")).distinct()
-    touched = near.toDF("week_start")
-    if legs.exists():
-        spans = legs.read().select("week_start", weeks("week_start", "ended").alias("week")).distinct()
-        touched = touched.union(spans.join(near, "week").select("week_start"))
-    return legs.partitions_in(touched)
+        time, reach = F.col(EVENT_TIME), interval(pause)
+        near = batch.select(_each_week(time - reach, time + reach).alias("week")).distinct()
+        touched = near.union(spans.read().join(near, "week").select("week_start")) if spans.exists() else near
+        weeks = legs.partitions_in(touched.toDF("week_start"))
+        if not legs.includes(load):
+            incoming = shift_legs(batch, pause)
+            known = legs.read(weeks).drop("week_start").unionByName(incoming) if legs.exists() else incoming
+            legs.update(join_legs(known, pause).withColumn("week_start", week_start), weeks, load)
+        shifts = summarize_shifts(legs.read(weeks)).withColumn("week_start", week_start)
+        table.update(shifts, replacing=weeks)
+        covered = shifts.select("week_start", _each_week("started", "ended").alias("week")).distinct()
+        merge_into(spans, covered, DataFrame.distinct)
+
+    return start_batches(device_sightings(events), path, apply, every)
+
+
+def _each_week(first: Column | str, last: Column | str) -> Column:
+    """A generator of the Mondays of the weeks from one time to another."""
+    return F.explode(F.sequence(period_start(first, "week"), period_start(last, "week"), F.expr("INTERVAL 7 DAYS")))

@@ -40,7 +40,11 @@ def start_hourly_services(
 
 
 def start_sliding_fleet(
-    events: DataFrame, path: str, every: dt.timedelta | None = None, length: str = "60 minutes", step: str = "15 minutes"
+    events: DataFrame,
+    path: str,
+    every: dt.timedelta | None = None,
+    length: str = "60 minutes",
+    step: str = "15 minutes",
 ) -> StreamingQuery:
     """Keep the exact number of `devices` on each route in every window of `length`, one per `step`.
 

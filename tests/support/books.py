@@ -19,7 +19,7 @@ def raw_workbook(sheet: str, strings: str = "", formats: str = "", styles: str =
     """A workbook whose first tab, stored second, has the given `<row>` elements. Style 1 is a date."""
     links = {"b": ("worksheet", "/xl/b.xml"), "a": ("worksheet", "a.xml")}
     links |= {"s": ("sharedStrings", "s.xml"), "f": ("styles", "f.xml")}
-    listed = "".join(f'<Relationship Id="{i}" Type="{_TYPES}/{kind}" Target="{to}"/>' for i, (kind, to) in links.items())
+    listed = "".join(f'<Relationship Id="{i}" Type="{_TYPES}/{of}" Target="{to}"/>' for i, (of, to) in links.items())
     parts = {
         "_rels/.rels": f'<Relationships {_LINKS}><Relationship Id="w" Type="{_TYPES}/officeDocument"'
         ' Target="xl/workbook.xml"/></Relationships>',

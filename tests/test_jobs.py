@@ -87,8 +87,9 @@ def test_a_refresh_carries_fresh_periods_forward_and_writes_only_when_one_is_sta
     regularity.refresh_regularity(with_late_rows, day("2024-07-07"), tmp_path)
     assert file_times(tmp_path) == written
 
+    broken = replacing(known, gremios=failing(inputs.associations()))
     with pytest.raises(Exception, match="broken on purpose"):
-        regularity.refresh_regularity(replacing(known, gremios=failing(inputs.associations())), day("2024-07-08"), tmp_path)
+        regularity.refresh_regularity(broken, day("2024-07-08"), tmp_path)
     assert bag(read_source(spark, tmp_path)) == first
 
     refreshed = regularity.refresh_regularity(with_late_rows, day("2024-07-08"), tmp_path)

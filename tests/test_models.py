@@ -10,6 +10,7 @@ from farelane.functions.periods import dates_between
 from farelane.functions.times import DAY, HOUR, event_date, midnight
 from farelane.models import clocks, day_types, device_faults, device_routes, forecasts, route_clusters, timetables
 from farelane.operators.filters import filter_before, filter_present
+from farelane.operators.joins import catalogued_routes
 from farelane.queries import models
 from farelane.queries.common import RUN_DATE, WITH_EVENTS
 from farelane.sources.inputs import Inputs
@@ -50,7 +51,8 @@ def test_fleet_forecasts_beat_last_week_and_nothing(spark, history_dir):
     sql = f"""{WITH_EVENTS},
         counts AS (SELECT route, fecha, hora, count(DISTINCT idsam) AS n FROM e WHERE sighting GROUP BY ALL),
         grid AS (
-            SELECT DISTINCT route, DATE '2024-07-01' + CAST(h // 24 AS INTEGER) AS fecha, CAST(h % 24 AS INTEGER) AS hora
+            SELECT DISTINCT route, DATE '2024-07-01' + CAST(h // 24 AS INTEGER) AS fecha,
+                   CAST(h % 24 AS INTEGER) AS hora
             FROM counts, range(168) hours(h) WHERE counts.fecha BETWEEN '2024-06-01' AND '2024-06-30')
         SELECT grid.*, coalesce(a.n, 0) AS actual, coalesce(b.n, 0) AS baseline
         FROM grid LEFT JOIN counts a USING (route, fecha, hora)
@@ -87,6 +89,15 @@ def test_route_predictions_favour_recent_days_and_cover_new_devices(spark):
     }
 
 
+def test_hidden_routes_are_mostly_recovered(history):
+    # Deliberately blank a fiftieth of the known routes, keeping the true one aside.
+    known = history.events().join(catalogued_routes(history.routes()), F.upper("idrutaestacion") == F.col("route"))
+    hidden = F.pmod(F.xxhash64("idsam", "consecutivoevento"), F.lit(50)) == 0
+    damaged = known.withColumnRenamed("route", "truth").withColumn("idrutaestacion", F.when(~hidden, F.col("truth")))
+    outcomes = bag(device_routes.attribute_missing_routes(damaged, history.routes()), F.col("route") == F.col("truth"))
+    assert outcomes.total() > 1_000 and outcomes[True] >= 0.85 * outcomes.total()
+
+
 def test_day_types_are_recognised_and_a_holiday_stands_out(spark, history_dir):
     rows = models.classify_day_types(spark, history_dir).toPandas().set_index("fecha")
     busy = rows[rows["events"] >= 200]
@@ -151,6 +162,12 @@ def test_clocks_are_repaired_from_neighbours_and_arrivals(spark):
         ("backlog", 2, "2023-01-01 08:30", "2024-04-20 12:00", "2024-04-01 08:30"),
         ("ahead", 1, "2024-04-16 00:30", "2024-04-15 22:00", "2024-04-15 21:30"),
         ("ahead", 2, "2024-04-16 00:55", "2024-04-15 22:00", "2024-04-15 21:55"),
+        ("partly ahead", 1, "2024-04-15 11:50", "2024-04-15 12:00", "2024-04-15 10:50"),
+        ("partly ahead", 2, "2024-04-15 12:10", "2024-04-15 12:00", "2024-04-15 11:10"),
+        ("partly ahead", 3, "2024-04-15 12:40", "2024-04-15 12:00", "2024-04-15 11:40"),
+        ("jumped", 1, "2024-04-15 11:00", "2024-04-15 12:00", "2024-04-15 11:00"),
+        ("jumped", 2, "2024-04-15 14:30", "2024-04-15 12:00", "2024-04-15 11:30"),
+        ("drifted", 1, "2024-04-15 12:01", "2024-04-15 12:00", "2024-04-15 12:00"),
         ("restart", 1, "2024-04-15 10:00", "2024-04-15 12:00", "2024-04-15 10:00"),
         ("restart", 2, "2000-01-01 00:00", "2024-04-15 12:00", "2024-04-15 10:20"),
         ("restart", 3, "2000-01-01 00:10", "2024-04-15 12:00", "2024-04-15 10:30"),

@@ -36,7 +36,8 @@ def test_reports_scan_few_columns_few_times_without_python(inputs, capsys, repor
 
 @pytest.mark.parametrize("report", REPORTS)
 def test_reports_read_only_their_days_of_the_event_store(spark, inputs, tmp_path, capsys, report):
-    rows = events(spark, *map(event, ["2020-01-01", "2023-12-31 23:59", "2024-06-24", "2024-07-02", "2024-07-03", None]))
+    times = ["2020-01-01", "2023-12-31 23:59", "2024-06-24", "2024-07-02", "2024-07-03", None]
+    rows = events(spark, *map(event, times))
     land_events(rows, tmp_path / "store", tmp_path / "untimed")
     raw, landed = (Inputs(spark, inputs.sources | {"c_transacciones": each}) for each in (rows, tmp_path / "store"))
     result = REPORTS[report](landed)

@@ -44,7 +44,8 @@ def test_overlapping_slices_find_exactly_the_recent_neighbours(readings):
     within = dt.timedelta(minutes=30)
     found = sequences.with_recent(readings, "other", "time", keys=["key"], order=["time"], within=within)
     before = F.lag("time").over(by_time())
-    assert bag(found.drop("slice")) == bag(readings.withColumn("other", F.when(F.col("time") - before <= within, before)))
+    expected = readings.withColumn("other", F.when(F.col("time") - before <= within, before))
+    assert bag(found.drop("slice")) == bag(expected)
 
 
 @pytest.mark.parametrize("aggregate", [F.sum, F.min])

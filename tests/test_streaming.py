@@ -6,7 +6,6 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from farelane.queries import live
 from farelane.queries.events import DISTINCT_EVENTS_SQL
@@ -36,14 +35,17 @@ def hourly_services(stream, path, details):
         pytest.param(event_streams.start_validation_counts, live.STREAM_VALIDATION_COUNTS_SQL, id="validation_counts"),
         pytest.param(devices.start_device_shifts, live.STREAM_DEVICE_SHIFTS_SQL, id="device_shifts"),
         pytest.param(
-            devices.start_device_status, f"SELECT * EXCLUDE (silent) FROM ({live.STREAM_DEVICE_STATUS_SQL})", id="status"
+            devices.start_device_status,
+            f"SELECT * EXCLUDE (silent) FROM ({live.STREAM_DEVICE_STATUS_SQL})",
+            id="device_status",
         ),
     ],
 )
 def test_a_batch_that_fails_after_its_first_commit_is_applied_once(
     spark, inputs, data_dir, tmp_path, monkeypatch, start, sql
 ):
-    rows = [row for row in awkward_events(1_200, seed=2) if (row["fechahoraevento"] or at("2025-01-01")) > at("2024-06-01")]
+    june = at("2024-06-01")
+    rows = [row for row in awkward_events(1_200, seed=2) if (row["fechahoraevento"] or june) >= june]
     random.Random(2).shuffle(rows)
     inbox, path = str(tmp_path / "inbox"), str(tmp_path / "table")
     if start is hourly_services:

@@ -53,8 +53,8 @@ def parse(name, folder, saved, content):
 @pytest.fixture(scope="module")
 def files(duck):
     """Every file, oldest first."""
-    stored = duck.sql("SELECT archivo, carpeta, modificado, contenido FROM libros_catalogo ORDER BY modificado, archivo")
-    return [parse(*file) for file in stored.fetchall()]
+    sql = "SELECT archivo, carpeta, modificado, contenido FROM libros_catalogo ORDER BY modificado, archivo"
+    return [parse(*file) for file in duck.sql(sql).fetchall()]
 
 
 @pytest.fixture(scope="module")
