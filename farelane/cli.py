@@ -121,8 +121,13 @@ def _snapshot(spark: SparkSession, settings: Settings, args: argparse.Namespace)
 
 
 def _restore(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
-    """Undo the last publish of a result table."""
-    restore_table(spark, settings.target(args.table))
+    """Undo the last publish of a result table, or go back to a snapshot of it."""
+    restore_table(spark, settings.target(args.table), args.snapshot and settings.target(args.snapshot))
+
+
+def _compact(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
+    """Merge the many small files of a live table, while its stream is stopped."""
+    ParquetTable(spark, settings.path(args.table)).compact()
 
 
 def _unused(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
@@ -154,7 +159,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("company-workbooks", _company_workbooks)
     extract = command("extract", _extract)
     extract.add_argument("--database", default="ticketing", help="its name in the settings (default: %(default)s)")
-    extract.add_argument("--days-back", type=int, default=1, help="days before the run date (default: %(default)s)")
+    extract.add_argument("--days-back", type=int, required=True, help="how far back to go; events can be weeks late")
     command("land-events", _land_events)
     command("quarantine", _quarantine)
     analyse = command("analyse", _analyse)
@@ -166,7 +171,10 @@ def build_parser() -> argparse.ArgumentParser:
     snapshot = command("snapshot", _snapshot)
     snapshot.add_argument("table")
     snapshot.add_argument("copy")
-    command("restore", _restore).add_argument("table")
+    restore = command("restore", _restore)
+    restore.add_argument("table")
+    restore.add_argument("--snapshot", metavar="COPY", help="the target of an earlier snapshot")
+    command("compact", _compact).add_argument("table")
     command("unused", _unused).add_argument("table")
     return parser
 

@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 from farelane.sources.inputs import TABLE_NAMES, Inputs
 from farelane.sources.jdbc import Database, JdbcQuery, JdbcTable
 from farelane.sources.tables import CatalogTable, Source, Target, WorkbookFolder
+from farelane.sources.views import CatalogView
 
 
 class SettingsError(ValueError):
@@ -54,12 +55,15 @@ class Settings:
 
     def target(self, name: str) -> Target:
         """The result `name` at its own entry, or else at `<folder>/<name>`."""
-        entry = self._targets.get(name)
-        if isinstance(entry, Mapping):
-            return self._database_table(entry)
-        if entry is None and "folder" not in self._targets:
-            raise SettingsError(f"[targets] needs a folder or an entry for {name}")
-        return _expanded(entry or f"{self._targets['folder']}/{name}")
+        match self._targets.get(name):
+            case None:
+                return self._default_path(name)
+            case str(path):
+                return _expanded(path)
+            case {"catalog_view": view}:
+                return CatalogView(self._spark, _expanded(view), self._default_path(name))
+            case entry:
+                return self._database_table(entry)
 
     def path(self, name: str) -> str:
         """Like `target`, for results that can only be files."""
@@ -68,6 +72,11 @@ class Settings:
             raise SettingsError(f"The target {name} must be a path")
         return target
 
+    def _default_path(self, name: str) -> str:
+        if "folder" not in self._targets:
+            raise SettingsError(f"[targets] needs a folder for {name}")
+        return _expanded(f"{self._targets['folder']}/{name}")
+
     def _source(self, entry: str | Mapping) -> Source:
         match entry:
             case str():

@@ -23,7 +23,7 @@ def merge_into(
     A `load` that has been applied before changes nothing.
     """
     if not table.exists():
-        table.append(rows, load)
+        table.append(combine(rows), load)
     elif load is None or not table.includes(load):
         touched = table.partitions_in(rows)
         table.update(combine(table.read(touched).unionByName(rows)), replacing=touched, load=load)

@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
@@ -88,6 +89,10 @@ class ParquetTable:
     def exists(self) -> bool:
         return self._latest().live is not None
 
+    def writes(self) -> list[str]:
+        """The folders of all writes so far, finished or not."""
+        return [name for name in self._storage.names(f"{self.path}/data") if name.startswith("write=")]
+
     def has_backup(self) -> bool:
         return self._latest().backup is not None
 
@@ -98,9 +103,7 @@ class ParquetTable:
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later writes do not affect the result."""
-        live = self._latest().live
-        if live is None:
-            raise MissingTableError(f"{self} holds no table")
+        live = self._live()
         return self.read_version(replace(live, folders=live.folders_of(partitions)))
 
     def read_backup(self) -> DataFrame:
@@ -157,6 +160,14 @@ class ParquetTable:
         if load is None or not self.includes(load):
             self.update(df, replacing=(), load=load)
 
+    def compact(self, max_folders: int = 8) -> None:
+        """Rewrite each partition that appends have spread over more than `max_folders` folders."""
+        live = self._live()
+        folders = Counter(folder.partition("/")[2].partition("=")[2] for folder in live.folders)
+        if scattered := [value for value, count in folders.items() if count > max_folders]:
+            partitions = scattered if live.partition_by else None
+            ParquetTable(self.spark, self.path, live.partition_by).update(self.read(partitions), partitions)
+
     def restore(self) -> None:
         """Put the backup in place of the table. Raises `MissingBackupError` if there is none."""
         before = self._latest()
@@ -169,7 +180,7 @@ class ParquetTable:
         """
         latest = self._latest()
         prefix = _write_prefix(latest.number + 1)
-        unfinished = [name for name in self._storage.names(f"{self.path}/data") if name.startswith(prefix)]
+        unfinished = [name for name in self.writes() if name.startswith(prefix)]
         if unfinished:
             log.warning("Discarding unfinished writes of %s: %s", self, ", ".join(unfinished))
             self._commit(latest.number + 1, latest.live, latest.backup)
@@ -187,13 +198,19 @@ class ParquetTable:
         used = {folder for version in (latest.live, latest.backup) if version for folder in version.folders}
         partly_used = {folder.partition("/")[0] for folder in used} - used
         folders = []
-        for write in self._storage.names(f"{self.path}/data"):
+        for write in self.writes():
             if write in partly_used:
                 folders += [f"{write}/{name}" for name in self._storage.names(f"{self.path}/data/{write}")]
             elif write < _write_prefix(latest.number + 1):
                 folders.append(write)
         return [f"{self.path}/data/{folder}" for folder in folders if folder not in used]
 
+    def _live(self) -> Version:
+        live = self._latest().live
+        if live is None:
+            raise MissingTableError(f"{self} holds no table")
+        return live
+
     def _backup_of(self, commit: _Commit) -> Version:
         if commit.backup is None:
             raise MissingBackupError(f"{self} has no backup")

@@ -5,14 +5,19 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+# By default a file stream ignores files dated a week before the newest it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 class Storage:
     """The file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._system = spark._jvm.java.lang.System
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -30,6 +35,13 @@ class Storage:
         found = (status.getPath().getName() for status in self._files.listStatus(self._path(folder)))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def require_visible_names(self, folder: str) -> None:
+        """Raise if Spark would silently miss files: outside a UTF-8 locale it cannot list accented local names."""
+        scheme, _, local = self.qualified(folder).partition(":")
+        if scheme == "file" and self._system.getProperty("sun.jnu.encoding") != "UTF-8":
+            if hidden := next((path for path in Path(local).rglob("*") if not str(path).isascii()), None):
+                raise RuntimeError(f"Spark cannot see {hidden}: start it in a UTF-8 locale, such as LC_ALL=C.UTF-8")
+
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
         try:

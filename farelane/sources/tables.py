@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelane.schemas import require_columns
-from farelane.sources.errors import MissingTableError, TableExistsError
+from farelane.sources.errors import MissingBackupError, TableExistsError
 from farelane.sources.jdbc import JdbcQuery, JdbcTable
 from farelane.sources.parquet import ParquetTable
 from farelane.sources.storage import Storage
@@ -65,10 +65,9 @@ def read_source(spark: SparkSession, source: Source, schema: StructType | None =
 
 
 def _read_path(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
-    try:
-        return ParquetTable(spark, path).read()
-    except MissingTableError:
-        pass
+    table = ParquetTable(spark, path)
+    if table.exists() or table.writes():
+        return table.read()
     rows = spark.read.parquet(path)
     if schema is None:
         return rows
@@ -82,8 +81,8 @@ def source_exists(spark: SparkSession, source: Source) -> bool:
     if isinstance(source, CatalogTable):
         return spark.catalog.tableExists(source.name)
     if isinstance(source, str | PathLike):
-        plain = set(Storage(spark, str(source)).names(str(source))) - {"data", "commits"}
-        return bool(plain) or open_table(spark, source).exists()
+        table = ParquetTable(spark, str(source))
+        return table.exists() or (not table.writes() and bool(Storage(spark, table.path).names(table.path)))
     return source.exists() if isinstance(source, Table) else True
 
 
@@ -101,10 +100,18 @@ def publish_table(df: DataFrame, target: Target) -> DataFrame:
     return table.read()
 
 
-def restore_table(spark: SparkSession, target: Target) -> DataFrame:
-    """Undo the last publish, using up the backup. Without one, raise and change nothing."""
+def restore_table(spark: SparkSession, target: Target, snapshot: Target | None = None) -> DataFrame:
+    """Undo the last publish, using up the backup, or go back to a `snapshot`, which is kept.
+
+    If there is nothing to go back to, raise `MissingBackupError` and change nothing.
+    """
     table = open_table(spark, target)
-    table.restore()
+    if snapshot is None:
+        table.restore()
+    elif source_exists(spark, snapshot):
+        table.overwrite(read_source(spark, snapshot))
+    else:
+        raise MissingBackupError(f"There is no snapshot at {snapshot}")
     return table.read()
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from farelane.sources import xlsx
-from farelane.sources.storage import Storage
+from farelane.sources.storage import ANY_FILE_AGE, Storage
 from farelane.workspace import materialize, task_count
 
 # Tasks carry the cell codec with them, so executors need not have this package installed.
@@ -49,16 +49,19 @@ _INFERRED_TYPES = {
 def workbook_files(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """One row per .xlsx file at or below `path`, or a stream of them as they appear.
 
-    `archivo` is the path below `path`, and `carpeta` its first folder, which names the sender.
+    `archivo` is the path below `path`, and `carpeta` its first folder, which names the sender. Like
+    every Spark file source, this passes over files of no bytes and names that start with `_` or `.`.
     """
+    storage = Storage(spark, str(path))
+    storage.require_visible_names(str(path))
     reader = spark.readStream if streaming else spark.read
     files = (
         reader.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS][xX]", maxFileAge="36500d")
+        .options(recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS][xX]", maxFileAge=ANY_FILE_AGE)
         .load(str(path))
     )
-    root = Storage(spark, str(path)).qualified(str(path))
+    root = storage.qualified(str(path))
     below = F.substr("path", F.lit(len(root) + 2))
     archivo = F.when(below == "", F.substring_index("path", "/", -1)).otherwise(below)
     return files.select(

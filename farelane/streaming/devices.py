@@ -16,6 +16,7 @@ from farelane.schemas import EVENT_TIME
 from farelane.sources.merging import merge_into, upsert
 from farelane.sources.parquet import Load, ParquetTable
 from farelane.streaming.runner import start_batches
+from farelane.workspace import scratch_table
 
 
 def start_device_status(events: DataFrame, path: str, every: dt.timedelta | None = None) -> StreamingQuery:
@@ -58,20 +59,20 @@ def start_device_shifts(
     week_start = period_start("started", "week")
 
     def apply(batch: DataFrame, load: Load) -> None:
-        time, reach = F.col(EVENT_TIME), interval(pause)
-        near = batch.select(_each_week(time - reach, time + reach).alias("week")).distinct()
-        touched = near.union(spans.read().join(near, "week").select("week_start")) if spans.exists() else near
-        weeks = legs.partitions_in(touched.toDF("week_start"))
-        if not legs.includes(load):
-            incoming = shift_legs(batch, pause)
-            known = legs.read(weeks).drop("week_start").unionByName(incoming) if legs.exists() else incoming
-            legs.update(join_legs(known, pause).withColumn("week_start", week_start), weeks, load)
+        with scratch_table(shift_legs(batch, pause)) as incoming:
+            reach = _each_week(F.col("started") - interval(pause), F.col("ended") + interval(pause))
+            near = incoming.select(reach.alias("week")).distinct()
+            touched = near.union(spans.read().join(near, "week").select("week_start")) if spans.exists() else near
+            weeks = legs.partitions_in(touched.toDF("week_start"))
+            if not legs.includes(load):
+                known = legs.read(weeks).drop("week_start").unionByName(incoming) if legs.exists() else incoming
+                legs.update(join_legs(known, pause).withColumn("week_start", week_start), weeks, load)
         shifts = summarize_shifts(legs.read(weeks)).withColumn("week_start", week_start)
         table.update(shifts, replacing=weeks)
         covered = shifts.select("week_start", _each_week("started", "ended").alias("week")).distinct()
         merge_into(spans, covered, DataFrame.distinct)
 
-    return start_batches(device_sightings(events), path, apply, every)
+    return start_batches(events, path, apply, every)
 
 
 def _each_week(first: Column | str, last: Column | str) -> Column:

@@ -1,13 +1,15 @@
 """The rules that decide a reported value, each on a few rows with a result worked out by hand."""
 
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
+from farelane.functions.periods import PERIOD_LABELS, UNITS
 from farelane.operators import activity, averages, columns, filters, joins, ordering, staleness
 from farelane.plans.services import daily_services
-from farelane.plans.validations import validation_report
+from farelane.plans.validations import daily_validations, validation_report
 from farelane.schemas import ASSOCIATIONS, COMPANIES, REFRESH_STAMPS
 from tests.support.frames import at, bag, day, event, events, frame, routes
 
@@ -87,6 +89,26 @@ def test_fresh_periods_read_no_events(spark, inputs):
     assert bag(result, "idrutaestacion", "promedio", "recomputed") == {(None, None, False): 9}
 
 
+@pytest.mark.parametrize("stale", [stale for size in range(4) for stale in combinations(UNITS, size)], ids="+".join)
+def test_any_mix_of_stale_and_fresh_periods_is_labelled(spark, stale):
+    state = frame(spark, REFRESH_STAMPS, [tuple(None if unit in stale else RUN_DATE for unit in UNITS)])
+    result = staleness.recompute_stale(events(spark, event("2023-05-05"), event("2024-06-24")), state, RUN_DATE)
+    assert bag(result, "periodo", "promedio", "recomputed") == {
+        (label, 1, True) if unit in stale else (label, None, False): 1 if unit in stale else 3
+        for unit, label in PERIOD_LABELS.items()
+    }
+
+
+def test_repeating_all_events_doubles_validations_and_changes_nothing_else(inputs):
+    once, twice = inputs.events(), inputs.events().union(inputs.events())
+    assert bag(daily_services(twice, inputs.routes(), RUN_DATE)) == bag(daily_services(once, inputs.routes(), RUN_DATE))
+    assert bag(averages.operating_average(twice, UNITS, RUN_DATE)) == bag(
+        averages.operating_average(once, UNITS, RUN_DATE)
+    )
+    doubled = daily_validations(once).withColumn("validaciones", 2 * F.col("validaciones"))
+    assert bag(daily_validations(twice)) == bag(doubled)
+
+
 def test_without_a_state_every_period_is_recomputed(spark):
     tx = events(spark, event("2023-05-05"), event("2024-06-24"))
     result = staleness.recompute_stale(tx, None, RUN_DATE)

@@ -89,6 +89,24 @@ def test_a_late_event_joins_two_shifts_across_the_end_of_a_week(spark, tmp_path)
     }
 
 
+def test_a_file_with_an_old_date_is_still_read(spark, tmp_path):
+    inbox, path = tmp_path / "inbox", str(tmp_path / "table")
+    for saved in ("2024-07-01", "2024-01-01"):
+        known = set(inbox.glob("*.parquet"))
+        events(spark, event()).write.mode("append").parquet(str(inbox))
+        for file in set(inbox.glob("*.parquet")) - known:
+            os.utime(file, (at(saved).timestamp(),) * 2)
+        event_streams.start_validation_counts(read_inbox(spark, inbox), path).awaitTermination()
+    assert bag(read_source(spark, path), "validaciones") == {2: 1}
+
+
+def test_a_table_without_its_progress_is_not_continued(spark, tmp_path):
+    stream = read_inbox(spark, tmp_path)
+    ParquetTable(spark, tmp_path / "table").overwrite(events(spark, event()))
+    with pytest.raises(RuntimeError, match="progress"):
+        event_streams.start_distinct_events(stream, tmp_path / "table")
+
+
 def test_only_a_newer_sound_workbook_replaces_a_companys_routes(spark, tmp_path):
     inbox, path = tmp_path / "inbox", str(tmp_path / "catalog")
 

@@ -12,6 +12,7 @@ from farelane.sources.errors import MissingBackupError, MissingTableError, Table
 from farelane.sources.inputs import Inputs
 from farelane.sources.jdbc import Database, JdbcQuery, JdbcTable, time_slices
 from farelane.sources.parquet import Load, ParquetTable
+from farelane.sources.views import CatalogView
 from tests.support.frames import at, bag, day, failing, frame
 
 
@@ -71,6 +72,28 @@ def test_an_existing_snapshot_is_left_alone(spark, table):
     assert bag(tables.snapshot_table(spark, table, copy)) == {"first": 1}
     with pytest.raises(TableExistsError):
         tables.snapshot_table(spark, table, copy, if_not_exists=False)
+    with pytest.raises(MissingBackupError):
+        tables.restore_table(spark, table, table.sibling("absent"))
+    assert bag(tables.restore_table(spark, table, copy)) == bag(copy.read())
+
+
+def test_a_catalog_view_follows_every_publish_and_restore(spark, tmp_path):
+    view = CatalogView(spark, "published_result", tmp_path / "año con blancos")
+    tables.publish_table(version(spark, "first"), view)
+    tables.publish_table(spark.range(2), view)
+    assert bag(spark.table(view.name), "id") == {0: 1, 1: 1}
+    tables.restore_table(spark, view)
+    assert bag(spark.table(view.name), "name") == {"first": 1}
+    tables.publish_table(version(spark, "not yet shown"), view.path)
+    view.recover()
+    assert bag(spark.table(view.name)) == {"not yet shown": 1}
+
+
+def test_an_unfinished_first_write_is_not_mistaken_for_plain_parquet(spark, tmp_path):
+    ParquetTable(spark, tmp_path).stage(version(spark, "unfinished"))
+    assert not tables.source_exists(spark, tmp_path)
+    with pytest.raises(MissingTableError):
+        tables.read_source(spark, tmp_path)
 
 
 def test_an_update_replaces_only_the_named_partitions(spark, tmp_path):
@@ -98,6 +121,17 @@ def test_a_load_is_appended_once(spark, tmp_path):
     assert bag(table.read()) == {"a": 2, "b": 1}
 
 
+@pytest.mark.parametrize(("partition_by", "folders"), [("fecha", 3), (None, 1)])
+def test_compacting_keeps_rows_and_loads(spark, tmp_path, partition_by, folders):
+    table = ParquetTable(spark, tmp_path, partition_by)
+    for number, date in enumerate(["2024-01-01", "2024-01-01", "2024-01-02"]):
+        table.append(dated(spark, (date, "a"), (None, "b")), Load("stream", number))
+    before = bag(table.read())
+    ParquetTable(spark, tmp_path).compact(max_folders=1)
+    assert bag(table.read()) == before and table.includes(Load("stream", 2))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == folders
+
+
 def test_an_empty_divided_table_keeps_its_schema(spark, tmp_path):
     table = ParquetTable(spark, tmp_path, "fecha")
     with pytest.raises(MissingTableError):

@@ -83,6 +83,16 @@ def test_a_folder_becomes_one_table_with_an_inferred_schema(spark, tmp_path):
     }
 
 
+def test_a_locale_that_would_hide_accented_files_is_refused(spark, tmp_path):
+    folder, system = save(tmp_path, {"x/Líneas.xlsx": workbook(["eot"])}), spark._jvm.java.lang.System
+    encoding = system.setProperty("sun.jnu.encoding", "ANSI_X3.4-1968")
+    try:
+        with pytest.raises(RuntimeError, match="Líneas.xlsx.*UTF-8 locale"):
+            ingest_workbooks(spark, folder)
+    finally:
+        system.setProperty("sun.jnu.encoding", encoding)
+
+
 def test_the_catalogue_load_keeps_further_columns_and_reports_bad_files(spark, tmp_path):
     ids = [7, -7, "007", "-7", " 7", "7\n", 7.5, True, "9" * 30]
     good = workbook(["RUTA_DEC", "Ruta_Hex", "Km"], *([value, 120, 3] for value in ids))
