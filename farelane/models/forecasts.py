@@ -102,7 +102,10 @@ def _forecast(
 
 
 def _weighted_days(counts: DataFrame, first_day: dt.date) -> DataFrame:
-    """The ordinary training days: their `weight`, their day type's `exposure` and the weighted traffic."""
+    """The ordinary training days: their `weight`, their day type's `exposure` and the weighted traffic.
+
+    There are no more of them than days in `TRAINING_WEEKS`.
+    """
     like_days = Window.partitionBy("tipo_dia")
     age = F.floor((F.datediff(F.lit(first_day), "fecha") - 1) / 7)
     days = (

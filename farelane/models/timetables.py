@@ -50,53 +50,64 @@ def scheduled_runs(tx: DataFrame, routes: DataFrame, first_day: dt.date, end_day
 def infer_route_timetables(tx: DataFrame, routes: DataFrame, as_of: dt.date, weeks: int = TRAINING_WEEKS) -> DataFrame:
     """One row per route, day type and band of consecutive hours with the same `frequency`.
 
-    A band runs from `from_hour` until before `to_hour`, with its mean `departures_per_hour` and
-    `headway_minutes` over the network's service days in the last complete `weeks`. Every row also has
-    the route's usual `first_departure`, `last_departure` and `running_minutes`, all medians, and on how
-    many of the `service_days` it ran, which tells how far the figures can be trusted.
+    It is learned from the last complete `weeks`. The service hours, `first_departure` to
+    `last_departure`, hold on four in five of the days the route ran. The bands cover those hours, each
+    from `from_hour` until before `to_hour`, with its mean `departures_per_hour` and `headway_minutes`.
+    `running_minutes` is the median run. `days_run` out of the network's `service_days` tells how far
+    the figures can be trusted.
     """
     _, monday = previous_dates(as_of, "week")
     runs = materialize(scheduled_runs(tx, routes, monday - weeks * WEEK, monday))
-    network_days = runs.groupBy("tipo_dia").agg(F.count_distinct("fecha").alias("service_days"))
-    hours = (
+    three_day_types = runs.groupBy("tipo_dia").agg(F.count_distinct("fecha").alias("service_days"))
+    # An exact percentile keeps one count per distinct value, and whole minutes have few.
+    running = runs.groupBy(*_TIMETABLE).agg(F.median("minutes").alias("running_minutes"))
+    timetables = (
         runs.groupBy(*_TIMETABLE, "fecha")
-        .agg(F.min("minute").alias("first"), F.max("minute").alias("last"))
+        .agg(F.min("minute").alias("earliest"), F.max("minute").alias("latest"))
         .groupBy(*_TIMETABLE)
         .agg(
+            F.expr("int(percentile_disc(0.2) WITHIN GROUP (ORDER BY earliest))").alias("first_departure"),
+            F.expr("int(percentile_disc(0.8) WITHIN GROUP (ORDER BY latest))").alias("last_departure"),
             F.count("*").alias("days_run"),
-            _clock(F.median("first")).alias("first_departure"),
-            _clock(F.median("last")).alias("last_departure"),
         )
+        .join(F.broadcast(three_day_types), "tipo_dia")
+        .join(running, _TIMETABLE)
     )
-    # The median keeps one count per distinct value, and whole minutes have few.
-    running = runs.groupBy(*_TIMETABLE).agg(F.median("minutes").alias("running_minutes"))
-    bands = _bands(runs, network_days)
-    return hours.join(running, _TIMETABLE).join(bands, _TIMETABLE)
+    return _bands(timetables, runs).withColumns({end: _clock(end) for end in ("first_departure", "last_departure")})
+
+
+def _hour(minute: str) -> Column:
+    return F.floor(F.col(minute) / 60).cast("int")
 
 
-def _clock(minutes: Column) -> Column:
-    whole = F.floor(minutes)
-    return F.format_string("%02d:%02d", F.floor(whole / 60), whole % 60)
+def _clock(minute: str) -> Column:
+    return F.format_string("%02d:%02d", _hour(minute), F.col(minute) % 60)
 
 
-def _bands(runs: DataFrame, network_days: DataFrame) -> DataFrame:
-    """Consecutive hours of one frequency class. `network_days` has a row per day type, so three at most."""
-    headway = 60 * F.col("service_days") / F.col("departures")
-    earned = (F.when(headway <= limit, name) for name, limit in FREQUENCIES.items())
-    alike = Window.partitionBy(*_TIMETABLE, "frequency").orderBy("hour")
-    rate = F.sum("departures") / F.count("*") / F.col("service_days")
+def _hourly_departures(runs: DataFrame) -> DataFrame:
+    return runs.groupBy(*_TIMETABLE, _hour("minute").alias("hour")).agg(F.count("*").alias("departures"))
+
+
+def _bands(timetables: DataFrame, runs: DataFrame) -> DataFrame:
+    """Cut the service hours into bands. An hour is classed by the median of itself and its neighbours."""
+    by_hour = Window.partitionBy(*_TIMETABLE).orderBy("hour")
+    around = [F.coalesce(F.lag("departures", step).over(by_hour), "departures") for step in (-1, 0, 1)]
+    typical = F.sort_array(F.array(*around))[1]
+    earned = (F.when(typical * limit >= 60 * F.col("service_days"), name) for name, limit in FREQUENCIES.items())
+    rate = F.avg("departures") / F.col("service_days")
     return (
-        runs.groupBy(*_TIMETABLE, F.floor(F.col("minute") / 60).cast("int").alias("hour"))
-        .agg(F.count("*").alias("departures"))
-        .join(F.broadcast(network_days), "tipo_dia")
+        timetables.withColumn("hour", F.explode(F.sequence(_hour("first_departure"), _hour("last_departure"))))
+        .join(_hourly_departures(runs), [*_TIMETABLE, "hour"], "left")
+        .fillna(0, ["departures"])
         .withColumn("frequency", F.coalesce(*earned, F.lit("occasional")))
-        .withColumn("band", F.col("hour") - F.row_number().over(alike))
-        .groupBy(*_TIMETABLE, "service_days", "frequency", "band")
+        .withColumn("changes", F.col("frequency") != F.lag("frequency").over(by_hour))
+        .withColumn("band", F.count_if("changes").over(by_hour))
+        .groupBy(*timetables.columns, "frequency", "band")
         .agg(
             F.min("hour").alias("from_hour"),
             (F.max("hour") + 1).alias("to_hour"),
             rate.alias("departures_per_hour"),
-            (60 / rate).alias("headway_minutes"),
+            F.try_divide(F.lit(60), rate).alias("headway_minutes"),
         )
         .drop("band")
     )
@@ -109,14 +120,10 @@ def timetable_adherence(tx: DataFrame, routes: DataFrame, as_of: dt.date) -> Dat
     """
     yesterday = as_of - DAY
     bands = infer_route_timetables(tx, routes, yesterday).where(F.col("tipo_dia") == day_type(yesterday))
-    made = (
-        scheduled_runs(tx, routes, yesterday, as_of)
-        .groupBy("route", F.floor(F.col("minute") / 60).alias("hour"))
-        .agg(F.count("*").alias("departures"))
-    )
+    made = _hourly_departures(scheduled_runs(tx, routes, yesterday, as_of))
     return (
         bands.withColumn("hour", F.explode(F.sequence("from_hour", F.col("to_hour") - 1)))
-        .join(made, ["route", "hour"], "left")
+        .join(made, [*_TIMETABLE, "hour"], "left")
         .groupBy("route", F.lit(yesterday).alias("fecha"), "from_hour", "to_hour", "frequency")
         .agg(
             (F.max("departures_per_hour") * F.count("*")).alias("expected"),

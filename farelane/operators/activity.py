@@ -11,7 +11,12 @@ from farelane.functions.codes import event_key
 from farelane.functions.periods import day_of_week
 from farelane.functions.times import event_date, event_hour
 from farelane.operators.filters import filter_present, is_validation
-from farelane.schemas import EVENT_COLUMNS, EVENT_TIME
+from farelane.schemas import EVENT_COLUMNS
+
+
+def date_of(tx: DataFrame) -> Column:
+    """The events' `fecha`. An event store has it in its folder names, which spares reading the times."""
+    return F.col("fecha") if "fecha" in tx.columns else event_date().alias("fecha")
 
 
 def distinct_events(tx: DataFrame) -> DataFrame:
@@ -36,13 +41,13 @@ def hourly_activity(events: DataFrame) -> DataFrame:
 
 def daily_activity(events: DataFrame) -> DataFrame:
     """One row per device, route as written and `fecha` with an event; `dia_semana` is 0 on Sunday."""
-    days = events.select("idsam", "idrutaestacion", event_date().alias("fecha")).distinct()
+    days = events.select("idsam", "idrutaestacion", date_of(events)).distinct()
     return days.withColumn("dia_semana", day_of_week("fecha"))
 
 
 def observed_dates(tx: DataFrame) -> DataFrame:
     """Each `fecha` with an event of any kind."""
-    return filter_present(tx, EVENT_TIME).select(event_date().alias("fecha")).distinct()
+    return filter_present(tx.select(date_of(tx)), "fecha").distinct()
 
 
 def count_validations(tx: DataFrame, by: Sequence[Column | str]) -> DataFrame:

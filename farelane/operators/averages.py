@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.periods import PERIOD_LABELS, day_type, previous_dates
-from farelane.functions.times import event_date
-from farelane.operators.activity import count_devices, daily_activity, observed_dates
+from farelane.operators.activity import count_devices, daily_activity, date_of, observed_dates
 from farelane.operators.filters import filter_present, filter_previous_period, operating_events
 
 CELL = ["periodo", "tipo_dia"]
@@ -39,7 +38,7 @@ def assign_cells(dated: DataFrame, units: Sequence[str], as_of: dt.date) -> Data
 def cell_events(tx: DataFrame, units: Sequence[str], as_of: dt.date) -> DataFrame:
     """The device, route and date of each operating event, once for every cell it lies in."""
     events = operating_events(filter_previous_period(tx, units, as_of))
-    return assign_cells(events.select("idsam", "idrutaestacion", event_date().alias("fecha")), units, as_of)
+    return assign_cells(events.select("idsam", "idrutaestacion", date_of(events)), units, as_of)
 
 
 def count_observed_days(tx: DataFrame, units: Sequence[str], as_of: dt.date) -> DataFrame:

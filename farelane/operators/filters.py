@@ -1,8 +1,8 @@
 """Which events count, and for which days.
 
 Time filters compare the raw timestamp with constants, so they reach the scan. Parquet cannot skip
-row groups by a zone-less timestamp, so they also constrain the event date `fecha` where the input
-has it: over a store divided by date, only the folders of those days are read.
+row groups by a zone-less timestamp, so where the input has the event date `fecha` they use that:
+over a store divided by date, only the folders of those days are read.
 """
 
 from __future__ import annotations
@@ -85,17 +85,15 @@ def filter_calendar_days(tx: DataFrame, days: Sequence[dt.date]) -> DataFrame:
 
 def filter_dates(df: DataFrame, *ranges: tuple[dt.date, dt.date]) -> DataFrame:
     """Events, or rows with a `fecha`, in any of the `(first day, day after the last)` ranges."""
-    time, fecha, columns = F.col(EVENT_TIME), F.col("fecha"), df.columns
-    if EVENT_TIME in columns:
-        df = df.where(_any([(time >= midnight(first)) & (time < midnight(end)) for first, end in ranges]))
-    if "fecha" in columns or EVENT_TIME not in columns:
-        df = df.where(_any([(fecha >= first) & (fecha < end) for first, end in ranges]))
-    return df
+    if "fecha" in df.columns:
+        return df.where(_any([(F.col("fecha") >= first) & (F.col("fecha") < end) for first, end in ranges]))
+    time = F.col(EVENT_TIME)
+    return df.where(_any([(time >= midnight(first)) & (time < midnight(end)) for first, end in ranges]))
 
 
 def filter_before(tx: DataFrame, day: dt.date) -> DataFrame:
     """Events dated before `day`, however old."""
-    return _prune(tx.where(F.col(EVENT_TIME) < midnight(day)), F.col("fecha") < day)
+    return tx.where(F.col("fecha") < day if "fecha" in tx.columns else F.col(EVENT_TIME) < midnight(day))
 
 
 def filter_previous_period(df: DataFrame, unit: str | Iterable[str], as_of: dt.date) -> DataFrame:

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.functions.periods import period_start
-from farelane.functions.times import event_date
-from farelane.operators.activity import daily_activity
+from farelane.operators.activity import daily_activity, date_of
 from farelane.operators.filters import device_sightings, filter_before, filter_present, filter_previous_period
 from farelane.operators.graphs import linked_groups
 from farelane.operators.joins import catalogued_routes
@@ -70,7 +69,7 @@ def device_service_streaks(tx: DataFrame) -> DataFrame:
     by_date = Window.partitionBy("idsam").orderBy("fecha")
     return (
         device_sightings(tx)
-        .select("idsam", event_date().alias("fecha"))
+        .select("idsam", date_of(tx))
         .distinct()
         .withColumns(
             {
@@ -102,7 +101,7 @@ def devices_across_companies(tx: DataFrame, routes: DataFrame) -> DataFrame:
         .where(F.col("company") == F.col("last_company"))
         .drop("last_company")
     )
-    served = device_sightings(tx).select("idsam", event_date().alias("fecha"), F.upper("idrutaestacion").alias("route"))
+    served = device_sightings(tx).select("idsam", date_of(tx), F.upper("idrutaestacion").alias("route"))
     return (
         join_lookup(served, owners, ["route"], "inner")
         .select("idsam", "fecha", "company")

@@ -101,8 +101,8 @@ def regularity_history(tx: DataFrame, as_of: dt.date) -> DataFrame:
     """The averages of every year, month and week that was complete on `as_of`."""
     past = filter_before(tx, as_of)
     complete = F.col("period_end") <= as_of
-    activity = operating_events(past).select("idsam", "idrutaestacion", event_date().alias("fecha"))
-    devices = count_devices(_in_every_period(activity.distinct()).where(complete), [*_DATED_CELL, "idrutaestacion"])
+    activity = daily_activity(operating_events(past))
+    devices = count_devices(_in_every_period(activity).where(complete), [*_DATED_CELL, "idrutaestacion"])
     days = _in_every_period(observed_dates(past)).groupBy(*_DATED_CELL).agg(F.count("*").alias("observed_days"))
     return devices.join(days, _DATED_CELL).withColumn("promedio", truncated_average())
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from farelane import schemas
 from farelane.sources.errors import MissingTableError
-from farelane.sources.tables import Source, read_source, source_exists
+from farelane.sources.parquet import ParquetTable
+from farelane.sources.tables import Source, open_table, read_source, source_exists
 
 TABLE_NAMES = (
     "c_transacciones",
@@ -34,9 +36,15 @@ class Inputs:
         return cls(spark, {name: f"{folder}/{name}.parquet" for name in TABLE_NAMES})
 
     def events(self) -> DataFrame:
-        """Card events, one row per copy received, with `fecha` if the store is divided by it."""
-        rows = self._read("c_transacciones", schemas.EVENTS)
-        return rows.select(*schemas.EVENT_COLUMNS, *(["fecha"] if ("fecha", "date") in rows.dtypes else []))
+        """Card events, one row per copy received.
+
+        From an event store they also have `fecha`, the event date it is divided by. A column of that
+        name in any other source could mean anything, and is left out.
+        """
+        rows, source = self._read("c_transacciones", schemas.EVENTS), self.sources["c_transacciones"]
+        at_path = isinstance(source, str | PathLike | ParquetTable)
+        landed = at_path and open_table(self.spark, source).divided_by() == "fecha"
+        return rows.select(*schemas.EVENT_COLUMNS, *(["fecha"] if landed else []))
 
     def received_events(self) -> DataFrame:
         """Card events with the time at which each copy reached the database."""

@@ -26,6 +26,8 @@ log = logging.getLogger(__name__)
 # `numPartitions` bounds the connections that one read or write opens at the same time.
 _DEFAULT_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000", "numPartitions": "16"}
 
+_STAGING_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Database:
@@ -141,13 +143,14 @@ class JdbcTable:
             raise MissingBackupError(f"{self} has no backup")
 
     def _stage(self, df: DataFrame) -> None:
-        """Fill the staging table, and check that no task committed its rows twice."""
+        """Fill the staging table. An executor lost just after its commit doubles rows; then start again."""
+        count = JdbcQuery(self.database, f"SELECT COUNT(*) AS row_total FROM {self._staging}")
         with scratch_table(df) as rows:
-            rows.write.jdbc(self.database.url, self._staging, "overwrite", self.database.properties)
-            sent = rows.count()
-        stored = JdbcQuery(self.database, f"SELECT COUNT(*) AS row_total FROM {self._staging}").read(self.spark)
-        if stored.first()[0] != sent:
-            raise RuntimeError(f"{self._staging} does not hold the rows that were sent; {self} is unchanged")
+            for _ in range(_STAGING_ATTEMPTS):
+                rows.write.jdbc(self.database.url, self._staging, "overwrite", self.database.properties)
+                if count.read(self.spark).first()[0] == rows.count():
+                    return
+        raise RuntimeError(f"{self._staging} does not hold the rows that were sent; {self} is unchanged")
 
     @contextmanager
     def _transaction(self) -> Iterator[_Tables]:

@@ -93,6 +93,11 @@ class ParquetTable:
         """The folders of all writes so far, finished or not."""
         return [name for name in self._storage.names(f"{self.path}/data") if name.startswith("write=")]
 
+    def divided_by(self) -> str | None:
+        """The column by which the stored rows are divided, if any."""
+        live = self._latest().live
+        return live and live.partition_by
+
     def has_backup(self) -> bool:
         return self._latest().backup is not None
 

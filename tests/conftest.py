@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from farelane.operators.lookups import BROADCAST_LIMIT_SETTING
 from farelane.sources.inputs import Inputs
 from farelane.sources.jdbc import Database
 from tests.support.awkward import write_awkward_tables
@@ -54,14 +53,14 @@ def duck(data_dir):
 
 
 @pytest.fixture
-def without_broadcasts(spark):
-    """Makes every join take the path meant for tables too large to broadcast."""
-    limits = (BROADCAST_LIMIT_SETTING, "spark.sql.autoBroadcastJoinThreshold")
-    for limit in limits:
-        spark.conf.set(limit, "-1")
-    yield
-    for limit in limits:
-        spark.conf.unset(limit)
+def configure(spark, request):
+    """Changes a session setting until the test ends."""
+
+    def change(setting, value):
+        spark.conf.set(setting, value)
+        request.addfinalizer(lambda: spark.conf.unset(setting))
+
+    return change
 
 
 @pytest.fixture

@@ -73,9 +73,10 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(df: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
+def assert_matches_sql(rows: DataFrame | pa.Table, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
     """Same column names, types and rows, in any order; floating-point values to eleven digits."""
-    found, expected = df.toArrow(), connection.sql(sql).to_arrow_table()
+    found = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    expected = connection.sql(sql).to_arrow_table()
     assert [(c.name, c.type) for c in found.schema] == [(c.name, c.type) for c in expected.schema]
     assert found.num_rows == expected.num_rows
     order = [(c.name, "ascending") for c in sorted(found.schema, key=lambda c: pa.types.is_floating(c.type))]

@@ -218,16 +218,18 @@ def test_a_regular_service_is_learned_and_a_missed_peak_is_noticed(spark):
 
     learned = timetables.infer_route_timetables(tx, catalog, RUN_DATE)
     assert bag(learned, "tipo_dia", "first_departure", "last_departure", "running_minutes", "days_run") == {
-        ("lun_vie", "06:00", "24:30", 25.0, 5): 3
+        ("lun_vie", "06:00", "24:30", 25.0, 5): 4
     }
     assert bag(learned, "from_hour", "to_hour", "frequency", "headway_minutes") == {
         (6, 8, "frequent", 10.0): 1,
         (8, 10, "hourly", 60.0): 1,
+        (10, 24, "occasional", None): 1,
         (24, 25, "hourly", 60.0): 1,
     }
     judged = timetables.timetable_adherence(tx, catalog, RUN_DATE)
     assert bag(judged, "from_hour", "expected", "departures", "under_served") == {
         (6, 12.0, 0, True): 1,
         (8, 2.0, 2, False): 1,
+        (10, 0.0, 0, False): 1,
         (24, 1.0, 1, False): 1,
     }

@@ -3,12 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from farelane.jobs.events import land_events
 from farelane.plans import regularity, services, validations
 from farelane.queries.common import REPORT_DAYS, RUN_DATE
 from farelane.sources.inputs import Inputs
-from tests.support.frames import bag, event, events
+from tests.support.frames import bag, day, event, events
 
 REPORTS = {
     "services": lambda inputs: services.daily_services(inputs.events(), inputs.routes(), RUN_DATE),
@@ -41,6 +42,12 @@ def test_reports_read_only_their_days_of_the_event_store(spark, inputs, tmp_path
     land_events(rows, tmp_path / "store", tmp_path / "untimed")
     raw, landed = (Inputs(spark, inputs.sources | {"c_transacciones": each}) for each in (rows, tmp_path / "store"))
     result = REPORTS[report](landed)
-    scans = event_scans(explained(result, capsys))
+    scans = [node for node in explained(result, capsys).split("\n\n") if re.search(r"Output.*write#", node)]
+    assert all(("fechahoraevento" in scan) == (report != "regularity") for scan in scans)
     assert scans and all(re.search(r"PartitionFilters: .*fecha#\d+ (>=|IN)", scan) for scan in scans)
     assert bag(result) == bag(REPORTS[report](raw))
+
+
+def test_a_foreign_column_called_fecha_is_not_taken_for_the_event_date(spark, inputs, tmp_path):
+    events(spark, event()).withColumn("fecha", F.lit(day("2020-01-01"))).write.parquet(str(tmp_path), "append", "fecha")
+    assert REPORTS["services"](Inputs(spark, inputs.sources | {"c_transacciones": tmp_path})).count() > 0

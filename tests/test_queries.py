@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -17,7 +18,17 @@ def queries_with_sql():
                 yield pytest.param(query, members[f"{name.upper()}_SQL"], id=name)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries, run a few at a time: on small tables one query leaves most cores idle."""
+    selected = [test.callspec.params["query"] for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_query_matches_its_sql(spark, data_dir, duck, query, sql):
-    assert duck.sql(sql).limit(1).fetchall(), "the tables must give the query something to find"
-    assert_matches_sql(query(spark, data_dir), duck, sql)
+def test_query_matches_its_sql(results, duck, query, sql):
+    rows = results[query].result()
+    assert rows.num_rows > 0, "the tables must give the query something to find"
+    assert_matches_sql(rows, duck, sql)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from farelane.functions.times import DAY, HOUR, time_slice
 from farelane.operators import graphs, sequences
-from farelane.operators.lookups import join_lookup
+from farelane.operators.lookups import BROADCAST_LIMIT_SETTING, join_lookup
 from farelane.plans import riders
 from farelane.queries.riders import CARD_JOURNEYS_SQL, ROUTE_TRANSFERS_SQL, route_transfer_rank
+from farelane.sources.parquet import ParquetTable
 from tests.support.frames import assert_matches_sql, at, bag, event, events, frame
 
 
@@ -56,19 +57,17 @@ def test_sliced_running_aggregates_equal_a_plain_window(readings, aggregate):
     assert bag(found) == bag(readings.withColumn("so_far", aggregate("value").over(by_time())))
 
 
-def test_positions_continue_across_range_partitions(spark, readings):
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    try:
-        found = sequences.with_position(readings, "place", keys=["key"], order=[F.asc("time")])
-    finally:
-        spark.conf.unset(setting)
+def test_positions_continue_across_range_partitions(readings, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    found = sequences.with_position(readings, "place", keys=["key"], order=[F.asc("time")])
     assert len(found.inputFiles()) > 4
     assert bag(found) == bag(readings.withColumn("place", F.row_number().over(by_time())))
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_a_lookup_too_large_to_broadcast_is_salted(spark, readings, without_broadcasts, capsys, how):
+def test_a_lookup_too_large_to_broadcast_is_salted(spark, readings, configure, capsys, how):
+    configure(BROADCAST_LIMIT_SETTING, "50")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     lookup = frame(spark, "code string, label string", [("hot", "a"), ("hot", "a"), (None, "b"), ("unused", "c")])
     found = join_lookup(readings, lookup, {"key": "code"}, how)
     found.explain()
@@ -77,6 +76,14 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, readings, without_broa
     assert bag(found) == bag(readings.join(lookup, F.col("key").eqNullSafe(F.col("code")), how))
 
 
+def test_a_hot_partition_is_written_by_many_tasks_and_a_small_one_by_one(spark, configure, tmp_path):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    table, bucket = ParquetTable(spark, tmp_path, "bucket"), F.when(F.col("id") % 1_000 == 0, 2).otherwise(0)
+    table.overwrite(spark.range(200_000, numPartitions=8).withColumn("bucket", bucket))
+    assert len(table.read([0]).inputFiles()) > 4
+    assert len(table.read([2]).inputFiles()) == 1
+
+
 def test_components_span_blocks_along_long_chains_and_through_hubs(spark):
     chain = [f"c{number:03d}" for number in random.Random(5).sample(range(300), 300)]
     edges = [*zip(chain, chain[1:], strict=False), *(("hub", f"s{n}") for n in range(100)), ("y", "x"), ("z", "z")]

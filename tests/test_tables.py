@@ -4,6 +4,7 @@ import datetime as dt
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from farelane.schemas import ASSOCIATIONS, MissingColumnsError
@@ -169,6 +170,18 @@ def test_a_database_table_is_recovered_from_a_half_done_swap(spark, database):
     assert not table.sibling("staging").exists()
 
 
+def test_rows_doubled_by_a_retried_task_are_not_published(spark, database, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice(writer, url, name, mode, properties):
+        monkeypatch.undo()
+        write(writer, url, name, mode, properties)
+        write(writer, url, name, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+    assert bag(tables.publish_table(version(spark, "once"), JdbcTable(spark, database, "results"))) == {"once": 1}
+
+
 def test_every_kind_of_source_is_checked_and_typed(spark, tmp_path, database):
     rows = frame(spark, "GRE_ID int, GRE_NOMBRE string", [(1, "One")])
     rows.write.parquet(str(tmp_path / "plain"))
