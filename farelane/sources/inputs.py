@@ -24,11 +24,16 @@ TABLE_NAMES = (
 
 
 class Inputs:
-    """Sources by table name. Each method reads one with its declared schema, or refuses it."""
+    """Sources by table name. Each method reads one with its declared schema, or refuses it.
+
+    Make one per run: a folder of plain Parquet is listed only once, so all jobs see the same files.
+    Published tables are opened anew each time, so a job sees what the one before it stored.
+    """
 
     def __init__(self, spark: SparkSession, sources: Mapping[str, Source]):
         self.spark = spark
         self.sources = dict(sources)
+        self._listed: dict[tuple[str, StructType], DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Inputs:
@@ -41,9 +46,8 @@ class Inputs:
         From an event store they also have `fecha`, the event date it is divided by. A column of that
         name in any other source could mean anything, and is left out.
         """
-        rows, source = self._read("c_transacciones", schemas.EVENTS), self.sources["c_transacciones"]
-        at_path = isinstance(source, str | PathLike | ParquetTable)
-        landed = at_path and open_table(self.spark, source).divided_by() == "fecha"
+        rows, store = self._read("c_transacciones", schemas.EVENTS), self._parquet_table("c_transacciones")
+        landed = store is not None and store.divided_by() == "fecha"
         return rows.select(*schemas.EVENT_COLUMNS, *(["fecha"] if landed else []))
 
     def received_events(self) -> DataFrame:
@@ -80,7 +84,17 @@ class Inputs:
     def _read(self, name: str, schema: StructType) -> DataFrame:
         if name not in self.sources:
             raise MissingTableError(f"No source is given for {name}")
-        return read_source(self.spark, self.sources[name], schema)
+        if (name, schema) in self._listed:
+            return self._listed[name, schema]
+        rows, table = read_source(self.spark, self.sources[name], schema), self._parquet_table(name)
+        if table is not None and not table.exists():
+            self._listed[name, schema] = rows
+        return rows
+
+    def _parquet_table(self, name: str) -> ParquetTable | None:
+        """The published table that is, or could be, at the source; None if that is not a path."""
+        source = self.sources[name]
+        return open_table(self.spark, source) if isinstance(source, str | PathLike | ParquetTable) else None
 
     def _declared(self, name: str, schema: StructType) -> DataFrame:
         return self._read(name, schema).select(*schema.names)
