@@ -11,9 +11,11 @@ from pyspark.sql import SparkSession
 
 from farelane.functions.times import DAY
 from farelane.jobs import analyses, catalog, events, nightly, regularity, services, validations
+from farelane.plans.estimates import approx_cards_rollup
+from farelane.schemas import EVENTS
 from farelane.settings import Settings
 from farelane.sources.parquet import ParquetTable
-from farelane.sources.tables import restore_table, snapshot_table
+from farelane.sources.tables import publish_table, read_source, restore_table, snapshot_table
 from farelane.sources.workbooks import workbook_files
 from farelane.streaming.catalog import start_catalog_workbooks
 from farelane.streaming.devices import start_device_shifts, start_device_status
@@ -49,9 +51,18 @@ def _load_catalog(spark: SparkSession, settings: Settings, args: argparse.Namesp
     catalog.load_route_catalog(spark, settings.inputs().workbooks(), settings.target("catalogo_rutas"), current_on)
 
 
+def _merge_catalog(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
+    """Merge the submitted workbooks into the master catalogue of every route ever listed."""
+    catalog.upsert_route_catalog(settings.inputs().workbooks(), settings.target("master_catalog"))
+
+
 def _daily_services(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Publish which devices ran on which route in each hour of yesterday."""
-    services.publish_daily_services(settings.inputs(), args.run_date, settings.target("servicios_diarios"))
+    inputs, target = settings.inputs(), settings.target("servicios_diarios")
+    if args.from_workbooks:
+        services.publish_services_from_workbooks(inputs, args.run_date, settings.target("catalogo_rutas"), target)
+    else:
+        services.publish_daily_services(inputs, args.run_date, target)
 
 
 def _backfill_services(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
@@ -91,6 +102,19 @@ def _land_events(spark: SparkSession, settings: Settings, args: argparse.Namespa
     events.land_events(settings.inputs().received_events(), settings.path("events"), settings.target("untimed_events"))
 
 
+def _merge_load(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
+    """Merge a numbered load of received rows into the distinct events and the daily validations."""
+    rows = read_source(spark, args.folder, EVENTS)
+    events.merge_received_events(rows, args.number, settings.path("merged_events"))
+    validations.upsert_daily_validations(rows, args.number, settings.path("daily_validations"))
+
+
+def _riders(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
+    """Store the daily card sketches, and publish the distinct riders estimated from them."""
+    sketches = validations.store_card_sketches(settings.inputs().events(), settings.path("card_sketches"), args.month)
+    publish_table(approx_cards_rollup(sketches), settings.target("approx_cards_rollup"))
+
+
 def _quarantine(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Store usable events apart from those that the reports would lose or misplace."""
     inputs, usable, quarantine = settings.inputs(), settings.target("usable_events"), settings.target("quarantine")
@@ -151,7 +175,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("nightly", _nightly).add_argument("--stop-after", choices=nightly.JOBS, default=nightly.JOBS[-1])
     load = command("load-catalog", _load_catalog)
     load.add_argument("--current", action="store_true", help="load only each company's newest sound file")
-    command("daily-services", _daily_services)
+    command("merge-catalog", _merge_catalog)
+    daily = command("daily-services", _daily_services)
+    daily.add_argument("--from-workbooks", action="store_true", help="load the current workbooks as the catalogue")
     command("backfill-services", _backfill_services).add_argument("--day", type=date, help="rerun only this day")
     command("regularity", _regularity).add_argument("--full", action="store_true", help="recompute fresh periods too")
     report = command("validation-report", _validation_report)
@@ -161,6 +187,10 @@ def build_parser() -> argparse.ArgumentParser:
     extract.add_argument("--database", default="ticketing", help="its name in the settings (default: %(default)s)")
     extract.add_argument("--days-back", type=int, required=True, help="how far back to go; events can be weeks late")
     command("land-events", _land_events)
+    merge = command("merge-load", _merge_load)
+    merge.add_argument("number", type=int, help="a load whose number has been merged before is ignored")
+    merge.add_argument("folder", help="the load's Parquet files")
+    command("riders", _riders).add_argument("--month", type=date, help="redo only the month that holds this date")
     command("quarantine", _quarantine)
     analyse = command("analyse", _analyse)
     analyse.add_argument("names", nargs="+", choices=analyses.ANALYSES, metavar="NAME", help="%(choices)s")

@@ -33,7 +33,6 @@ _ARGUMENTS: dict[str, Callable[[Inputs, dt.date], object]] = {
     "events": lambda inputs, _: inputs.events(),
     "operating": lambda inputs, _: operating_events(inputs.events()),
     "received": lambda inputs, _: inputs.received_events(),
-    "sketches": lambda inputs, _: estimates.card_sketches(inputs.events()),
     "routes": lambda inputs, _: inputs.routes(),
     "companies": lambda inputs, _: inputs.companies(),
     "associations": lambda inputs, _: inputs.associations(),
@@ -45,7 +44,6 @@ _ARGUMENTS: dict[str, Callable[[Inputs, dt.date], object]] = {
 # Each analysis's plan and the arguments it takes.
 ANALYSES: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
     "abnormal_route_days": (validations.abnormal_route_days, ("events",)),
-    "approx_cards_rollup": (estimates.approx_cards_rollup, ("sketches",)),
     "approx_delay_quantiles": (estimates.approx_delay_quantiles, ("received",)),
     "approx_heavy_cards": (estimates.approx_heavy_cards, ("events",)),
     "approx_route_devices": (estimates.approx_route_devices, ("events", "date")),

@@ -26,7 +26,7 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left or anti join on shared column names in which null matches null."""
+    """An inner, left, semi or anti join on shared column names in which null matches null."""
     twins = {key: f"_right_{key}" for key in keys}
     match = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     return left.join(right.withColumnsRenamed(twins), match, how).drop(*twins.values())

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelane.jobs.validations import store_card_sketches
 from farelane.plans import estimates
 from farelane.queries.common import RUN_DATE, WITH_EVENTS
 from farelane.sources.inputs import Inputs
-from farelane.sources.tables import overwrite_table
 from farelane.workspace import new_folder
 
 
@@ -18,8 +18,8 @@ def approx_route_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_cards_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily sketches of the cards on each route, and estimate the riders of every period from them."""
-    sketches = estimates.card_sketches(Inputs.from_folder(spark, data_dir).events())
-    return estimates.approx_cards_rollup(overwrite_table(sketches, new_folder(spark, "card-sketches")))
+    events = Inputs.from_folder(spark, data_dir).events()
+    return estimates.approx_cards_rollup(store_card_sketches(events, new_folder(spark, "card-sketches")))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,16 +30,20 @@ def merge_into(
 
 
 def upsert(table: ParquetTable, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Insert `rows`, replacing stored rows with the same keys. The keys must determine the partition.
+    """Insert `rows`, replacing stored rows with the same keys.
 
-    This evaluates `rows` exactly once, as the output of a streaming aggregation requires.
+    Unless the partition column is among the keys, the stored keys are scanned for rows that move out
+    of their partition. `rows` is evaluated exactly once, as a streaming aggregation requires.
     """
     if not table.exists():
         table.append(rows)
         return
     with scratch_table(rows) as incoming:
-        touched = table.partitions_in(incoming)
-        kept = join_null_safe(table.read(touched), incoming.select(*keys), keys, "left_anti")
+        changed, affected = incoming.select(*keys), incoming
+        if table.partition_by not in keys:
+            affected = incoming.unionByName(join_null_safe(table.read(), changed, keys, "left_semi"))
+        touched = table.partitions_in(affected)
+        kept = join_null_safe(table.read(touched), changed, keys, "left_anti")
         table.update(kept.unionByName(incoming), replacing=touched)
 
 

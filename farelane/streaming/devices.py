@@ -20,8 +20,11 @@ from farelane.workspace import scratch_table
 
 
 def start_device_status(events: DataFrame, path: str, every: dt.timedelta | None = None) -> StreamingQuery:
-    """Keep one row per device: when it was first and last seen, its latest route and its `events`."""
-    table = ParquetTable(events.sparkSession, path)
+    """Keep one row per device: when it was first and last seen, its latest route and its `events`.
+
+    The table is divided by the month of the last sighting, so retired devices are not rewritten.
+    """
+    table = ParquetTable(events.sparkSession, path, "month_start")
     latest = F.max(F.struct(EVENT_TIME, "consecutivoevento", "idrutaestacion"))
     status = (
         device_sightings(events)
@@ -32,6 +35,7 @@ def start_device_status(events: DataFrame, path: str, every: dt.timedelta | None
             latest["idrutaestacion"].alias("idrutaestacion"),
             F.count("*").alias("events"),
         )
+        .withColumn("month_start", period_start("last_seen", "month"))
     )
     return start_batches(status, path, lambda batch, _: upsert(table, batch, ["idsam"]), every, "update")
 
@@ -41,7 +45,7 @@ def device_board(status: DataFrame, day: dt.date) -> DataFrame:
 
     A device falls silent by sending nothing, so the mark is set when the board is read.
     """
-    return status.withColumn("silent", F.col("last_seen") < midnight(day))
+    return status.drop("month_start").withColumn("silent", F.col("last_seen") < midnight(day))
 
 
 def start_device_shifts(

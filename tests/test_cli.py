@@ -58,6 +58,14 @@ def test_a_stream_catches_up_with_its_inbox_and_stops(spark, run, tmp_path):
     assert bag(read_source(spark, tmp_path / "live_validation_counts"), "validaciones") == {2: 1}
 
 
+def test_a_load_is_merged_into_both_stores_once(spark, run, tmp_path):
+    events(spark, event(), event()).write.parquet(str(tmp_path / "load"))
+    for number in ("7", "7", "8"):
+        run("merge-load", number, str(tmp_path / "load"))
+    assert bag(read_source(spark, tmp_path / "merged_events"), "copies", "first_load") == {(4, 7): 1}
+    assert bag(read_source(spark, tmp_path / "daily_validations"), "validaciones", "last_load") == {(4, 8): 1}
+
+
 def test_the_example_settings_name_every_kind_of_source(spark, monkeypatch):
     settings = Settings.load(spark, EXAMPLE)
     monkeypatch.delenv("MONITORING_USER", raising=False)

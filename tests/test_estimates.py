@@ -6,10 +6,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from farelane.jobs.validations import store_card_sketches
 from farelane.plans import estimates
 from farelane.queries import estimates as queries
 from farelane.queries.common import IN_EVERY_PERIOD, MEASURES, WITH_EVENTS
-from tests.support.frames import bag, event, events
+from tests.support.frames import bag, day, event, events
 
 
 def assert_counts_are_close(found, exact):
@@ -50,6 +51,15 @@ def test_sketches_stay_small_and_count_a_card_once_across_days(spark):
         assert cards == pytest.approx(200_000, rel=0.03)
 
 
+def test_one_month_of_sketches_can_be_redone_alone(spark, tmp_path):
+    first = [event("2024-01-31"), event("2024-02-29"), event("2024-03-01")]
+    store_card_sketches(events(spark, *first), tmp_path)
+    with_late_rows = events(spark, *first, *(row | {"serialmediopago": "late"} for row in first))
+    rollup = estimates.approx_cards_rollup(store_card_sketches(with_late_rows, tmp_path, day("2024-02-10")))
+    months = rollup.where("periodo = 'mensual' AND scope = 'network'").orderBy("period_start")
+    assert [row.cards_estimate for row in months.collect()] == [1, 2, 1]
+
+
 def test_delay_quantiles(spark, data_dir, duck):
     sql = """SELECT identidad, CAST(date_trunc('month', fecharecepcion) AS DATE),
                     list_sort(list((epoch_us(fecharecepcion) - epoch_us(fechahoraevento)) / 1e6))
