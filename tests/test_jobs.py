@@ -171,3 +171,10 @@ def test_the_nightly_run_refuses_a_bad_input_before_writing(inputs, tmp_path):
     with pytest.raises(MissingColumnsError, match="gre_id"):
         nightly.run_nightly(lacking, RUN_DATE, nightly.Targets.in_folder(tmp_path))
     assert list(tmp_path.iterdir()) == []
+
+
+def test_a_night_without_data_leaves_empty_results(spark, inputs, tmp_path):
+    empty = Inputs(spark, {name: read_source(spark, source).limit(0) for name, source in inputs.sources.items()})
+    targets = nightly.Targets.in_folder(tmp_path)
+    assert bag(nightly.run_nightly(empty, RUN_DATE, targets)) == {(job, 1, 0): 1 for job in nightly.JOBS}
+    assert table_rows(targets.validations, 1) == (("gre_nombre",), [])

@@ -13,7 +13,9 @@ from farelane.functions.times import DAY, HOUR, time_slice
 from farelane.operators import graphs, sequences
 from farelane.operators.lookups import BROADCAST_LIMIT_SETTING, join_lookup
 from farelane.plans import riders
+from farelane.queries.fleet import VEHICLE_GROUPS_SQL, vehicle_groups
 from farelane.queries.riders import CARD_JOURNEYS_SQL, ROUTE_TRANSFERS_SQL, route_transfer_rank
+from farelane.queries.services import DAILY_SERVICES_SQL, daily_services
 from farelane.sources.parquet import ParquetTable
 from tests.support.frames import assert_matches_sql, at, bag, event, events, frame
 
@@ -76,6 +78,17 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, readings, configure, c
     assert bag(found) == bag(readings.join(lookup, F.col("key").eqNullSafe(F.col("code")), how))
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [(daily_services, DAILY_SERVICES_SQL), (vehicle_groups, VEHICLE_GROUPS_SQL)],
+    ids=["daily_services", "vehicle_groups"],
+)
+def test_results_are_the_same_when_nothing_may_be_broadcast(spark, data_dir, duck, configure, query, sql):
+    configure(BROADCAST_LIMIT_SETTING, "-1")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert_matches_sql(query(spark, data_dir), duck, sql)
+
+
 def test_a_hot_partition_is_written_by_many_tasks_and_a_small_one_by_one(spark, configure, tmp_path):
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
     table, bucket = ParquetTable(spark, tmp_path, "bucket"), F.when(F.col("id") % 1_000 == 0, 2).otherwise(0)

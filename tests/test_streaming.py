@@ -1,5 +1,6 @@
 """Live tables do not depend on the order of arrival, on batch boundaries or on failures."""
 
+import datetime as dt
 import os
 import random
 from functools import partial
@@ -89,6 +90,22 @@ def test_a_late_event_joins_two_shifts_across_the_end_of_a_week(spark, tmp_path)
     }
 
 
+def test_a_running_stream_moves_a_device_to_the_month_of_its_latest_event(spark, tmp_path):
+    inbox, path = tmp_path / "inbox", str(tmp_path / "table")
+    inbox.mkdir()
+    query = devices.start_device_status(read_inbox(spark, inbox), path, every=dt.timedelta(milliseconds=200))
+    try:
+        for row in (event("2024-05-31", route="A"), event("2024-07-02", route="B")):
+            events(spark, row).write.mode("append").parquet(str(inbox))
+            # The first wait can end on a listing of the inbox that began before the file was there.
+            for _ in range(2):
+                query.processAllAvailable()
+    finally:
+        query.stop()
+    board = devices.device_board(read_source(spark, path), dt.date(2024, 7, 2))
+    assert bag(board) == {("S1", at("2024-05-31"), at("2024-07-02"), "B", 2, False): 1}
+
+
 def test_a_file_with_an_old_date_is_still_read(spark, tmp_path):
     inbox, path = tmp_path / "inbox", str(tmp_path / "table")
     for saved in ("2024-07-01", "2024-01-01"):
