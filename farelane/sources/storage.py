@@ -76,3 +76,4 @@ class Storage:
             yield path
         finally:
             self._files.delete(self._path(path), True)
+            self._files.cancelDeleteOnExit(self._path(path))
