@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,6 +13,14 @@ def as_column(column: Column | str) -> Column:
     return column
 
 
+def spare_name(df: DataFrame, stem: str) -> str:
+    """A name for a working column that no column of `df` has, in any case."""
+    taken, name = {column.lower() for column in df.columns}, f"_{stem}"
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def event_key(
     device: Column | str = "idsam",
     sequence: Column | str = "consecutivoevento",

@@ -32,10 +32,10 @@ def linked_groups(links: DataFrame, member: str, via: str, edges_per_block: int
     """
     links = materialize(filter_present(links, member).select(member, via).distinct())
     shared = filter_present(links, via)
-    hubs = shared.groupBy(via).agg(F.min(member).alias("b"))
-    edges = join_lookup(shared, hubs, [via]).select(F.col(member).alias("a"), "b")
+    hubs = materialize(shared.groupBy(via).agg(F.min(member).alias("b")))
+    edges = shared.join(hubs, via).select(F.col(member).alias("a"), "b")
     components = connected_components(edges, edges_per_block).toDF(member, "group_id")
-    return join_lookup(links, components, [member]).withColumn("group_id", F.coalesce("group_id", member))
+    return links.join(components, member, "left").withColumn("group_id", F.coalesce("group_id", member))
 
 
 def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
@@ -56,8 +56,8 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
         edges = _follow(_follow(edges, "a", leaders), "b", leaders)
     for earlier in reversed(merges):
         leaders = materialize(_follow(earlier, "leader", leaders))
-    names = leaders.groupBy("leader").agg(F.min("node").alias("component"))
-    return join_lookup(leaders, names, ["leader"]).select("node", "component")
+    names = materialize(leaders.groupBy("leader").agg(F.min("node").alias("component")))
+    return leaders.join(names, "leader").select("node", "component")
 
 
 def _choose_leaders(edges: DataFrame, blocks: int, seed: int) -> DataFrame:
@@ -75,11 +75,11 @@ def _choose_leaders(edges: DataFrame, blocks: int, seed: int) -> DataFrame:
                 leader = leader[leader]
         return pd.DataFrame({"node": nodes, "leader": nodes[leader]})
 
-    salt = F.lit(seed)
+    salt, kind = F.lit(seed), edges.schema["a"].dataType.simpleString()
     return (
         edges.withColumns({"hash_a": F.xxhash64(salt, "a"), "hash_b": F.xxhash64(salt, "b")})
         .groupBy(F.pmod(F.xxhash64("a", "b"), F.lit(blocks)).alias("block"))
-        .applyInPandas(settle, "node string, leader string")
+        .applyInPandas(settle, f"node {kind}, leader {kind}")
         .groupBy("node")
         .agg(F.min_by("leader", F.xxhash64(salt, "leader")).alias("leader"))
     )
@@ -87,7 +87,7 @@ def _choose_leaders(edges: DataFrame, blocks: int, seed: int) -> DataFrame:
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their leaders, where they have one."""
-    found = join_lookup(rows, leaders.toDF(column, "_next"), [column])
+    found = rows.join(leaders.toDF(column, "_next"), column, "left")
     return found.withColumn(column, F.coalesce("_next", column)).drop("_next")
 
 

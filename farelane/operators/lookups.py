@@ -6,13 +6,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
-from farelane.functions.codes import as_column
+from farelane.functions.codes import spare_name
 
 BROADCAST_LIMIT_SETTING = "spark.farelane.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 32 << 20
-_SALTS = 4096
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -27,7 +25,7 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on shared column names in which null matches null."""
-    twins = {key: f"_right_{key}" for key in keys}
+    twins = {key: spare_name(left, f"right_{key}") for key in keys}
     match = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     return left.join(right.withColumnsRenamed(twins), match, how).drop(*twins.values())
 
@@ -35,18 +33,13 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str] | Mapping[str, str], how: str = "left"
 ) -> DataFrame:
-    """Join a large, skewed table to one with few rows per key; null matches null.
+    """Join a large, skewed table to a stored one with few rows per key; null matches null.
 
     `on` lists shared column names, or maps columns of `rows` to differently named columns of
-    `lookup`, which are then kept too. A lookup that measures small is broadcast. Otherwise the rows
-    of each key are spread over many salts, and a lookup row is copied to the salts its key uses.
+    `lookup`, which are then kept too. A lookup that measures small is broadcast. Otherwise this is a
+    plain join, in which adaptive execution splits the partitions that it finds hot.
     """
     keys = list(on)
     if isinstance(on, Mapping):
         lookup = lookup.withColumns({key: F.col(on[key]) for key in keys})
-    if fits_broadcast(lookup):
-        return join_null_safe(rows, F.broadcast(lookup), keys, how)
-    hashable = [as_column(field.name) for field in rows.schema if not isinstance(field.dataType, MapType)]
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*hashable), F.lit(_SALTS)))
-    copies = join_null_safe(salted.select(*keys, "_salt").distinct(), lookup, keys)
-    return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
+    return join_null_safe(rows, F.broadcast(lookup) if fits_broadcast(lookup) else lookup, keys, how)

@@ -67,14 +67,14 @@ def test_positions_continue_across_range_partitions(readings, configure):
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_a_lookup_too_large_to_broadcast_is_salted(spark, readings, configure, capsys, how):
+def test_a_lookup_too_large_to_broadcast_is_one_plain_join(spark, readings, configure, capsys, how):
     configure(BROADCAST_LIMIT_SETTING, "50")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     lookup = frame(spark, "code string, label string", [("hot", "a"), ("hot", "a"), (None, "b"), ("unused", "c")])
     found = join_lookup(readings, lookup, {"key": "code"}, how)
     found.explain()
     plan = capsys.readouterr().out
-    assert "_salt" in plan and "Broadcast" not in plan
+    assert plan.count("Exchange") == 2 and "Broadcast" not in plan
     assert bag(found) == bag(readings.join(lookup, F.col("key").eqNullSafe(F.col("code")), how))
 
 
