@@ -232,7 +232,7 @@ class ParquetTable:
     def _commit(self, number: int, live: Version | None, backup: Version | None) -> None:
         """Record change `number`. Raises `FileExistsError` if another writer has taken it."""
         record = json.dumps(asdict(_Commit(number, live, backup)))
-        self._storage.create_text(f"{self.path}/commits/{number:010d}.json", record)
+        self._storage.create_file(f"{self.path}/commits/{number:010d}.json", record.encode())
 
 
 def _write_prefix(number: int) -> str:

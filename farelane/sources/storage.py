@@ -7,12 +7,32 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 # By default a file stream ignores files dated a week before the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
 
+def locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system through which a Python task reaches `path`, and the path within it."""
+    scheme, remote, rest = path.partition("://")
+    if not remote or scheme == "file":
+        return pyarrow.fs.LocalFileSystem(), rest or path.removeprefix("file:")
+    host, _, below = rest.partition("/")
+    files, root = pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}/")
+    return files, f"{root.rstrip('/')}/{below}"
+
+
+@contextmanager
+def drafted_file(path: str, drafts: str) -> Iterator[pyarrow.NativeFile]:
+    """In a task, write a file in the folder `drafts` and move it to `path` once it is whole."""
+    files, draft = locate(f"{drafts}/{uuid.uuid4().hex}")
+    with files.open_output_stream(draft, buffer_size=1 << 20) as stream:
+        yield stream
+    files.move(draft, locate(path)[1])
+
+
 class Storage:
     """The file system that holds `location`."""
 
@@ -35,6 +55,11 @@ class Storage:
         found = (status.getPath().getName() for status in self._files.listStatus(self._path(folder)))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def require_empty(self, folder: str) -> None:
+        """Raise `FileExistsError` if the folder holds anything but hidden files."""
+        if self.names(folder):
+            raise FileExistsError(f"{folder} is not empty")
+
     def require_visible_names(self, folder: str) -> None:
         """Raise if Spark would silently miss files: outside a UTF-8 locale it cannot list accented local names."""
         scheme, _, local = self.qualified(folder).partition(":")
@@ -49,12 +74,12 @@ class Storage:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
+    def create_file(self, path: str, content: bytes) -> None:
         """Make a new file appear whole or not at all. Raises `FileExistsError` if there is one."""
         draft = self._path(f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(path) or not self._files.rename(draft, self._path(path)):

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import weakref
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +17,8 @@ from farelane.sources.storage import Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_contexts_with_package: weakref.WeakSet = weakref.WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -31,14 +37,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder in the shared folder that is removed when the application ends."""
+    shared = shared_folder(spark)
+    return Storage(spark, shared).scratch_folder(shared, purpose)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into a scratch table that lasts until the application ends.
 
     Besides cutting lineage, a written table gives later joins its true size and lets each reader
     prune columns.
     """
-    shared = shared_folder(df.sparkSession)
-    return _written(df, Storage(df.sparkSession, shared).scratch_folder(shared, "scratch"))
+    return _written(df, scratch_folder(df.sparkSession, "scratch"))
 
 
 @contextmanager
@@ -49,8 +60,21 @@ def scratch_table(df: DataFrame) -> Iterator[DataFrame]:
         yield _written(df, folder)
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Hold a setting of the session at `value` until the block ends."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _written(df: DataFrame, folder: str) -> DataFrame:
-    df.write.mode("append").parquet(folder)
+    # Nothing reads the shuffles behind a stored table again, so their disk space is freed at once.
+    with session_setting(df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        df.write.mode("append").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
@@ -62,5 +86,24 @@ def task_count(spark: SparkSession) -> int:
     return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let tasks import this package where executors do not have it installed.
+
+    Nothing is sent if it runs from an archive, which `--py-files` has distributed already.
+    """
+    context, package = spark.sparkContext, Path(__file__).parent
+    if context in _contexts_with_package or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = f"{scratch_folder(spark, 'code')}/{package.name}-{uuid.uuid4().hex}.zip"
+    storage = Storage(spark, path)
+    storage.create_file(path, content.getvalue())
+    context.addPyFile(storage.qualified(path))
+    _contexts_with_package.add(context)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
