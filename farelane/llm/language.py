@@ -1,8 +1,8 @@
 """Language identification by compression.
 
-Each language is a zstandard raw-content dictionary: plain passages written in it. A text compresses
-best with the dictionary that holds the most of its words and word parts. It is compressed in short
-stretches, because a long text would soon match itself instead of the dictionary.
+Each language is a zstandard raw-content dictionary that holds its commonest words. A text compresses
+best with the dictionary that has the most of its words and word parts. A text must not match itself
+instead, so each of its words is compressed once, and in short stretches.
 """
 
 from __future__ import annotations
@@ -18,23 +18,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.llm.batches import whole_text, with_computed
+from farelane.workspace import materialize, session_setting
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
-PASSAGE_CHARS = 256
+PASSAGE_CHARS = 1024
+DICTIONARY_BYTES = 32 << 10
 
 _STRETCH_BYTES = 1024
 
+# Ends every stretch. The compressor seeks no match in its last bytes, and stores a text as it is if it gains little.
+_PADDING = b" " + bytes(40)
+
 # A byte saved multiplies a language's odds by e to this power.
 _EVIDENCE_PER_BYTE = 1.0
 
 _LETTERS_ONLY = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256))
 
 
-def _letters(texts: pa.Array) -> list[bytes]:
-    """The texts in lower case, with one space for each run of ASCII digits, punctuation and white space."""
+def _distinct_words(texts: pa.Array) -> list[bytes]:
+    """Each text's different words in lower case, with spaces between. ASCII characters but letters end a word."""
     lowered = pc.utf8_lower(texts).cast(pa.binary()).to_pylist()
-    return [b" ".join(text.translate(_LETTERS_ONLY).split()) for text in lowered]
+    return [b" ".join(dict.fromkeys(text.translate(_LETTERS_ONLY).split())) for text in lowered]
 
 
 @dataclass(frozen=True)
@@ -45,13 +50,15 @@ class LanguageModel:
 
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
+        # With a target length, the fast strategy leaves unmatched bytes uncoded, so only the dictionary saves any.
         parameters = zstandard.ZstdCompressionParameters(
-            window_log=19,
-            hash_log=17,
-            chain_log=16,
+            window_log=18,
+            hash_log=16,
+            chain_log=15,
             search_log=1,
-            min_match=4,
-            strategy=zstandard.STRATEGY_DFAST,
+            min_match=5,
+            target_length=1,
+            strategy=zstandard.STRATEGY_FAST,
             format=zstandard.FORMAT_ZSTD1_MAGICLESS,
             write_content_size=False,
         )
@@ -65,10 +72,9 @@ class LanguageModel:
     def compressed_sizes(self, texts: pa.Array) -> np.ndarray:
         """The bytes that each whole text takes in each language, the languages in sorted order."""
         stretches, owners = [], []
-        for row, text in enumerate(_letters(texts)):
+        for row, text in enumerate(_distinct_words(texts)):
             for start in range(0, len(text), _STRETCH_BYTES):
-                # The compressor looks for no match in its last eight bytes.
-                stretches.append(b" " + text[start : start + _STRETCH_BYTES] + b" " + bytes(7))
+                stretches.append(b" " + text[start : start + _STRETCH_BYTES] + _PADDING)
                 owners.append(row)
         sizes = np.zeros((len(self.dictionaries), len(texts)))
         for total, compressor in zip(sizes, self._compressors, strict=True):
@@ -91,24 +97,48 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame, rows_per_language: int = 900, seed: int = 0) -> LanguageModel:
     """Build a dictionary for each `lang` from a seeded sample of at most `rows_per_language` texts.
 
-    Each gives one passage of `PASSAGE_CHARS` characters, from a seeded place, and copies count once.
-    Rows with a null `lang` or without a letter teach nothing; if all are such, no language is known.
-    More than `MAX_LANGUAGES` languages are refused, which bounds the model.
+    A dictionary takes the language's commonest words up to `DICTIONARY_BYTES`, but not those that are
+    over twice as common in another, such as quoted licences. Rows with a null `lang` or without a
+    letter teach nothing; if all are such, no language is known. More than `MAX_LANGUAGES` languages
+    are refused, which bounds the model.
     """
-    text = whole_text()
-    place = F.pmod(F.xxhash64(F.lit(seed), "text"), F.greatest(F.length(text) - PASSAGE_CHARS + 1, F.lit(1)))
+    sample = _passages(labelled, rows_per_language, seed)
+    words = with_computed(sample, lambda texts: [_distinct_words(texts)], "words string", F.col("passage"))
+    language = Window.partitionBy("lang")
+    room = F.sum(F.octet_length("word") + 1).over(language.orderBy(F.desc("count"), F.xxhash64("word")))
+    # Near matches are the cheapest, so the commonest words come last.
+    content = F.array_join(F.sort_array(F.collect_list(F.struct("room", "word")), asc=False)["word"], " ")
+    languages = (
+        words.select("lang", F.explode(F.split("words", " ")).alias("word"))
+        .groupBy("lang", "word")
+        .count()
+        .withColumn("share", F.col("count") / F.sum("count").over(language))
+        .withColumn("top_share", F.max("share").over(Window.partitionBy("word")))
+        .where(2 * F.col("share") >= F.col("top_share"))
+        .withColumn("room", room)
+        .where(F.col("room") <= DICTIONARY_BYTES)
+        .groupBy("lang")
+        .agg(content)
+        .orderBy("lang")
+        .take(MAX_LANGUAGES + 1)
+    )
+    if len(languages) > MAX_LANGUAGES:
+        raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
+    return LanguageModel({lang: f" {found} ".encode() for lang, found in languages})
+
+
+def _passages(labelled: DataFrame, rows_per_language: int, seed: int) -> DataFrame:
+    """A `passage` of `PASSAGE_CHARS` characters, from a seeded place, of each text in the sample."""
+    text, draw = whole_text(), F.xxhash64(F.lit(seed), "doc_id", "text")
+    place = F.pmod(draw, F.greatest(F.length(text) - PASSAGE_CHARS + 1, F.lit(1))).cast("int") + 1
     passages = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
-        F.col("lang").cast("string"),
-        F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
-        F.substring(text, place.cast("int") + 1, PASSAGE_CHARS).alias("passage"),
+        F.col("lang").cast("string"), draw.alias("draw"), F.substring(text, place, PASSAGE_CHARS).alias("passage")
     )
+    # Spark applies this limit within each input partition first, so no task gets a whole language.
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "passage"))
     sample = passages.withColumn("turn", turn).where(F.col("turn") <= rows_per_language)
-    by_language = sample.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("turn", "passage")))["passage"])
-    languages = by_language.orderBy("lang").take(MAX_LANGUAGES + 1)
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
-    return LanguageModel({lang: b" ".join(dict.fromkeys(_letters(pa.array(found)))) for lang, found in languages})
+    with session_setting(sample.sparkSession, "spark.sql.optimizer.windowGroupLimitThreshold", str(rows_per_language)):
+        return materialize(sample)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_margin: float = 0.01) -> DataFrame:
