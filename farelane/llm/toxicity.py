@@ -3,11 +3,12 @@
 A sentence offends with a probability that is logistic in its words and their beginnings and endings.
 A document is toxic if any sentence offends, or with a small `leak` for no reason that the model
 knows: a noisy-or (Viola, Platt and Zhang, 2005). Maximising the likelihood of the document labels
-puts the blame on particular sentences, and one insult is not diluted by a long, clean text.
+puts the blame on particular sentences, and one plain insult convicts a text of any length.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from farelane.llm import batches
 from farelane.llm.batches import bounds_of, lists, whole_text, with_computed
+from farelane.llm.winnowing import winnow
 from farelane.workspace import materialize, task_count
 
 TOXIC_SCORE = 0.7
@@ -33,6 +35,11 @@ _INNOCENT = -16.0
 # A feature is considered if it multiplies the odds that a text is toxic by more than this.
 _MIN_LEANING = 3
 
+# Evidence, as a log-likelihood ratio, that chance hardly gives to one feature in a million.
+_SURE_EVIDENCE = 12.0
+
+_LASSO = 0.5
+_FLAT_SLOPE = 0.01
 _STEPS = 300
 
 _IN_WORD = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
@@ -88,17 +95,22 @@ class _Sentences:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """What each feature adds to a sentence's log-odds, and the chance of toxicity without an offending sentence."""
+    """What each feature adds to a sentence's log-odds, and the chance of toxicity without an offending sentence.
+
+    The odds fall with the text's words to the power `dilution`, since a long text has more occasions
+    to use a doubtful word innocently.
+    """
 
     weights: dict[int, float]
     leak: float
+    dilution: float = 0.0
 
     def judge(self, texts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
         """Each text's score, and its offending sentences."""
         sentences = _Sentences(texts)
         sentence, feature = sentences.among(self._table.index)
         odds = _INNOCENT + np.bincount(sentence, self._table.to_numpy()[feature], len(sentences.text_of))
-        hazard = np.logaddexp(0, odds)
+        hazard = np.logaddexp(0, odds - self.dilution * np.log(np.diff(sentences.words.bounds)[sentences.text_of]))
         score = 1 - (1 - self.leak) * np.exp(-np.bincount(sentences.text_of, hazard, len(texts)))
         chance = -np.expm1(-hazard)
         guilty = np.flatnonzero(chance >= OFFENDING_SCORE)
@@ -137,28 +149,30 @@ def fit_toxicity(
     clean ones, and at most `bytes_per_class` of each. Spark picks the `max_features` features most
     typical of the toxic ones, and only their occurrences are brought together for the fit.
 
-    Null flags and ids teach nothing. Of labels that contradict each other, toxic holds, and equal
-    texts count once. Without both kinds of text, every document scores the share of toxic ones.
+    Null flags and ids teach nothing. Where a document's labels disagree, toxic holds, and copies
+    count once. Without both kinds of text, every document scores the share of toxic ones.
     """
     sample, weight_of = _sample(docs, labels, rows_per_class, bytes_per_class, seed)
     if len(weight_of) < 2:
         return ToxicityModel({}, float(True in weight_of))
-    telling = _telling_features(sample, max_features)
-    features = pd.Index(telling["feature"], np.int64)
+    evidence = _telling_features(sample, max_features)
 
-    def occurrences(texts: pa.Array) -> list[pa.ListArray]:
+    def occurrences(texts: pa.Array) -> list:
         sentences = _Sentences(texts)
-        sentence, feature = sentences.among(features)
-        return [sentences.by_text(values, sentence) for values in (sentence, feature)]
+        found = sentences.among(evidence.index)
+        return [np.diff(sentences.words.bounds), *(sentences.by_text(values, found[0]) for values in found)]
 
-    bags = with_computed(sample, occurrences, "sentence array<int>, feature array<int>", F.col("text"))
-    bags = bags.select("draw", "toxic", "sentence", "feature").toArrow().sort_by("draw")
-    weights, leak = _maximise_likelihood(bags, weight_of[False] / weight_of[True], telling["evidence"].to_numpy())
-    return ToxicityModel({int(f): float(w) for f, w in zip(features, weights, strict=True) if w > 0}, leak)
+    bags = with_computed(sample, occurrences, "n_words bigint, sentence array<int>, feature array<int>", F.col("text"))
+    bags = bags.drop("text").toArrow().sort_by("draw")
+    return _maximise_likelihood(bags, weight_of[False] / weight_of[True], evidence)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, rows: int, size: int, seed: int) -> tuple[DataFrame, dict[bool, float]]:
-    """Distinct texts with their label and `draw`, and how many labelled texts one of each class stands for."""
+    """Texts with their label and `draw`, and how many labelled texts one of each class stands for.
+
+    Copies would make every word of a toxic text look telling, so of the texts whose gram of least
+    hash is the same, as it mostly is in near copies, only one is taken.
+    """
     flags = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna().groupBy("doc_id")
     flags = materialize(flags.agg(F.max("toxic").alias("toxic")).join(docs.select("doc_id"), "doc_id", "left_semi"))
     shuffled = F.xxhash64(F.lit(seed), "doc_id"), "doc_id"
@@ -166,9 +180,9 @@ def _sample(docs: DataFrame, labels: DataFrame, rows: int, size: int, seed: int)
     texts = docs.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id")
     so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy("draw"))
     sample = materialize(
-        texts.groupBy(whole_text().alias("text"))
-        .agg(F.max("toxic").alias("toxic"))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "text"))
+        texts.groupBy("toxic", F.array_min(winnow("text")["hash"]).alias("least_gram"))
+        .agg(F.min(whole_text()).alias("text"))
+        .withColumn("draw", F.xxhash64(F.lit(seed), "text", "toxic"))
         .withColumn("so_far", so_far)
         .where(F.col("so_far") <= size)
         .repartition(task_count(docs.sparkSession), "draw")
@@ -177,8 +191,8 @@ def _sample(docs: DataFrame, labels: DataFrame, rows: int, size: int, seed: int)
     return sample, {kind: labelled[kind] / count for kind, count in sampled.items()}
 
 
-def _telling_features(sample: DataFrame, limit: int) -> pd.DataFrame:
-    """The features that lean most to toxic texts, with the log-likelihood ratio of that as `evidence`."""
+def _telling_features(sample: DataFrame, limit: int) -> pd.Series:
+    """For the features that lean most to toxic texts, the evidence of that as a log-likelihood ratio."""
 
     def distinct_features(texts: pa.Array) -> list[list[np.ndarray]]:
         sentences = _Sentences(texts)
@@ -197,40 +211,46 @@ def _telling_features(sample: DataFrame, limit: int) -> pd.DataFrame:
     evidence = toxic * F.log(toxic / texts / usual) + F.coalesce(clean * F.log(clean / texts / (1 - usual)), F.lit(0))
     leaning = counts.where((toxic > 1) & (toxic * (1 - usual) > _MIN_LEANING * clean * usual))
     best = leaning.select("feature", evidence.alias("evidence")).orderBy(F.desc("evidence"), "feature").limit(limit)
-    return best.toArrow().to_pandas()
+    return best.toArrow().to_pandas().set_index("feature")["evidence"]
 
 
-def _maximise_likelihood(bags: pa.Table, clean_weight: float, evidence: np.ndarray) -> tuple[np.ndarray, float]:
-    """The feature weights and the leak under which the labels of the `bags` are likeliest.
+def _maximise_likelihood(bags: pa.Table, clean_weight: float, evidence: pd.Series) -> ToxicityModel:
+    """The model of the features in `evidence` under which the labels of the `bags` are likeliest.
 
-    This is a relaxed adaptive lasso. A penalty that falls with a feature's evidence picks the few
-    features that explain the toxic texts, and a second descent fits those almost freely.
+    Features with sure evidence start out sharing the blame for their sentences, and move only if the
+    labels object. The others must earn a place under a lasso penalty, which is then lifted.
     """
     toxic, feature = bags["toxic"].to_numpy(), pc.list_flatten(bags["feature"]).to_numpy()
     text = np.repeat(np.arange(len(toxic)), pc.list_value_length(bags["feature"]))
     sentence, names = pd.factorize(text << 32 | pc.list_flatten(bags["sentence"]).to_numpy())
-    text_of = names >> 32
+    text_of, count = names >> 32, len(evidence)
+    log_size = np.log(bags["n_words"].to_numpy()[text_of])
 
     def slopes(point: np.ndarray) -> np.ndarray:
-        """The gradient of the negative log-likelihood in the weights and, last, the leak's log-hazard."""
-        odds, leak = _INNOCENT + np.bincount(sentence, point[feature], len(names)), np.exp(point[-1])
-        own = np.logaddexp(0, odds)
+        """The gradient of the negative log-likelihood in the weights, the dilution and the leak's log-hazard."""
+        odds = _INNOCENT + np.bincount(sentence, point[feature], len(names)) - point[-2] * log_size
+        own, leak = np.logaddexp(0, odds), np.exp(point[-1])
         hazard = np.minimum(leak + np.bincount(text_of, own, len(toxic)), 50)
         pull = np.where(toxic, -1 / np.expm1(hazard), clean_weight)
-        by_sentence = pull[text_of] * np.exp(odds - own)
-        return np.append(np.bincount(feature, by_sentence[sentence], len(evidence)), pull.sum() * leak - 0.5)
+        blame = pull[text_of] * np.exp(odds - own)
+        return np.append(np.bincount(feature, blame[sentence], count), [-blame @ log_size, pull.sum() * leak - 0.5])
 
     def descend(point: np.ndarray, penalty: np.ndarray) -> np.ndarray:
-        """Resilient descent (Riedmiller and Braun, 1993), keeping the weights from going below 0."""
+        """Resilient descent (Riedmiller and Braun, 1993) within the parameters' bounds."""
         step, before = np.full(len(point), 0.05), np.zeros(len(point))
+        lowest, highest = np.append(np.zeros(count + 1), -20), np.append(np.full(count, np.inf), [1, 0])
         for _ in range(_STEPS):
-            direction = np.sign(slopes(point) + np.append(penalty, 0))
-            step = np.clip(step * np.where(direction * before < 0, 0.5, 1.2), 1e-4, 0.25)
-            point, before = point - direction * step, direction
-            point[:-1] = np.maximum(point[:-1], 0)
+            slope = slopes(point) + np.append(penalty, [0, 0])
+            direction = np.sign(slope) * (np.abs(slope) > _FLAT_SLOPE)
+            step = np.clip(step * np.where(direction * before > 0, 1.2, 0.6), 1e-3, 0.25)
+            point, before = np.clip(point - direction * step, lowest, highest), direction
         return point
 
-    penalty = 0.5 * np.minimum(1, (8 / evidence) ** 2)
-    point = descend(np.append(np.minimum(evidence, -_INNOCENT), -4.0), penalty)
-    point = descend(point, np.where(point[:-1] > 0, 0.02 * penalty, np.inf))
-    return point[:-1], float(-np.expm1(-np.exp(point[-1])))
+    sure = evidence.to_numpy() >= _SURE_EVIDENCE
+    sure_beside = np.bincount(sentence, sure[feature])[sentence]
+    share = np.bincount(feature, 1 / np.maximum(sure_beside, 1), count) / np.bincount(feature, minlength=count)
+    point = np.append(np.where(sure, -2 * _INNOCENT * share, evidence), [0.5, -4])
+    point = descend(point, np.where(sure, 0, _LASSO))
+    *weights, dilution, leak = descend(point, np.where(point[:count] > 1, 0, np.where(sure, 0, np.inf))).tolist()
+    used = {name: weight for name, weight in zip(evidence.index.tolist(), weights, strict=True) if weight > 0}
+    return ToxicityModel(used, -math.expm1(-math.exp(leak)), dilution)
