@@ -165,7 +165,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     write_warc(read_table(spark, data_dir, "pages"), folder)
 
     def records(kind: str, *columns: str) -> DataFrame:
-        found = read_warc(spark, folder, ["page_id", "record_type", *columns]).where(F.col("record_type") == kind)
+        found = read_warc(spark, folder, ["page_id", "record_type", *columns], F.col("record_type") == kind)
         return found.withColumn("page_id", F.col("page_id").cast("bigint"))
 
     described = {"payload_bytes": F.length("payload").cast("bigint"), "payload_digest": F.sha1("payload")}

@@ -19,6 +19,7 @@ from typing import BinaryIO
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -73,17 +74,19 @@ _BATCH_BYTES = 8 << 20
 
 
 def read_warc(
-    spark: SparkSession, path: str, columns: Sequence[str] = tuple(COLUMN_TYPES), report_damage: bool = False
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] = tuple(COLUMN_TYPES),
+    where: Column | str = "true",
+    report_damage: bool = False,
 ) -> DataFrame:
-    """One row per record of an archive, or of all `.warc` and `.warc.gz` files under a folder.
+    """The records that meet `where` in an archive, or in all `.warc` and `.warc.gz` files under a folder.
 
     Spark does not tell a Python source which columns a query uses, so name them in `columns`. An
     absent header field is null, and the values of a repeated one are joined by commas. The `payload`
     of an HTTP message is its body, unchunked; that of any other record is its whole block. Empty
     files and folders give no rows. A damaged file raises an error; with `report_damage` it ends
     instead with a row whose `record_type` is `damaged`.
-
-    Spark keeps pushed predicates with the loaded source, so call this anew for each different filter.
     """
     ship_package(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
@@ -91,7 +94,10 @@ def read_warc(
     schema = ", ".join(f"`{name}` {COLUMN_TYPES.get(name, 'string')}" for name in columns)
     reader = spark.read.format(WarcSource.name()).schema(schema)
     reader = reader.options(report_damage=report_damage, min_partitions=task_count(spark))
-    return reader.load(Storage(spark, str(path)).qualified(str(path)))
+    records = reader.load(Storage(spark, str(path)).qualified(str(path))).where(where)
+    # Spark 4.1 keeps pushed predicates with the loaded source, so one query's filter would also thin the
+    # next query on the same DataFrame. No later filter is pushed past one that is not deterministic.
+    return records.where(F.spark_partition_id() >= 0)
 
 
 def gzip_member(record: bytes, level: int) -> bytes:
