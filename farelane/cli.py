@@ -10,13 +10,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from farelane.functions.times import DAY
-from farelane.jobs import analyses, catalog, events, nightly, regularity, services, validations
+from farelane.jobs import analyses, catalog, events, nightly, regularity, services, syncing, validations
 from farelane.plans.estimates import approx_cards_rollup
 from farelane.schemas import EVENTS
 from farelane.settings import Settings
 from farelane.sources.parquet import ParquetTable
+from farelane.sources.submissions import workbook_files
 from farelane.sources.tables import publish_table, read_source, restore_table, snapshot_table
-from farelane.sources.workbooks import workbook_files
 from farelane.streaming.catalog import start_catalog_workbooks
 from farelane.streaming.devices import start_device_shifts, start_device_status
 from farelane.streaming.events import start_distinct_events, start_validation_counts
@@ -92,11 +92,16 @@ def _company_workbooks(spark: SparkSession, settings: Settings, args: argparse.N
 
 
 def _extract(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
-    """Copy recent days from the ticketing database into the event store, replacing them there."""
+    """Copy recent days, and any others that have gained rows, from the ticketing database into the event store."""
     first_day = args.run_date - args.days_back * DAY
     events.land_extract(spark, settings.database(args.database), first_day, args.run_date, settings.path("events"))
 
 
+def _sync(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
+    """Add to the event store whatever has reached the ticketing database since the last sync."""
+    syncing.sync_event_store(spark, settings.database(args.database), settings.path("events"))
+
+
 def _land_events(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Rebuild the event store, divided by date, from all raw events."""
     events.land_events(settings.inputs().received_events(), settings.path("events"), settings.target("untimed_events"))
@@ -150,8 +155,8 @@ def _restore(spark: SparkSession, settings: Settings, args: argparse.Namespace)
 
 
 def _compact(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
-    """Merge the many small files of a live table, while its stream is stopped."""
-    ParquetTable(spark, settings.path(args.table)).compact()
+    """Merge all small files of a table that nothing is writing. Streams keep their own tables tidy."""
+    ParquetTable(spark, settings.path(args.table)).compact(max_files=1)
 
 
 def _unused(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
@@ -185,7 +190,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("company-workbooks", _company_workbooks)
     extract = command("extract", _extract)
     extract.add_argument("--database", default="ticketing", help="its name in the settings (default: %(default)s)")
-    extract.add_argument("--days-back", type=int, required=True, help="how far back to go; events can be weeks late")
+    extract.add_argument("--days-back", type=int, default=1, help="the days to copy in any case (default: %(default)s)")
+    sync = command("sync", _sync)
+    sync.add_argument("--database", default="ticketing", help="its name in the settings (default: %(default)s)")
     command("land-events", _land_events)
     merge = command("merge-load", _merge_load)
     merge.add_argument("number", type=int, help="a load whose number has been merged before is ignored")

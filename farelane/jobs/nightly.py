@@ -16,6 +16,7 @@ from farelane.jobs.catalog import load_route_catalog
 from farelane.jobs.regularity import publish_regularity_report
 from farelane.jobs.services import publish_daily_services
 from farelane.jobs.validations import export_validation_report
+from farelane.schemas import PRESENCE_COLUMNS
 from farelane.sources.inputs import Inputs
 from farelane.sources.parquet import ParquetTable
 from farelane.sources.tables import Target
@@ -77,7 +78,7 @@ def run_nightly(inputs: Inputs, as_of: dt.date, targets: Targets, stop_after: st
 def _checked_jobs(inputs: Inputs, as_of: dt.date, targets: Targets) -> dict[str, Callable[[], DataFrame]]:
     """The jobs, each giving its `row_count`. Opening every input first refuses a bad one before any write."""
     workbooks = inputs.workbooks()
-    inputs.events()
+    inputs.require_events([*PRESENCE_COLUMNS, "idproducto"])
     inputs.dimensions()
     stored, exported = F.count("*").alias("row_count"), F.sum("row_count").alias("row_count")
     days = report_days(as_of)

@@ -49,7 +49,14 @@ def validation_report(
     tx: DataFrame, routes: DataFrame, companies: DataFrame, associations: DataFrame, days: Sequence[dt.date]
 ) -> DataFrame:
     """Validations per route with a column per day, showing idle routes and uncatalogued traffic."""
-    counts = align_daily_counts(daily_validations(filter_calendar_days(tx, days)), days)
+    return report_of_counts(daily_validations(filter_calendar_days(tx, days)), routes, companies, associations, days)
+
+
+def report_of_counts(
+    daily: DataFrame, routes: DataFrame, companies: DataFrame, associations: DataFrame, days: Sequence[dt.date]
+) -> DataFrame:
+    """The `validation_report` of validations that have been counted per route and day already."""
+    counts = align_daily_counts(daily, days)
     hierarchy = route_hierarchy(routes, companies, associations).select("gre_nombre", "eot", "ruta_hex")
     return sort_by_route(reconcile_routes(hierarchy, counts))
 

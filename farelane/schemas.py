@@ -34,6 +34,10 @@ EVENTS = _schema(
 # Two rows are copies of one event when they agree in all of these columns.
 EVENT_COLUMNS = tuple(EVENTS.names)
 
+# All that the reports need of an event: to tell who operated where, and to count validations.
+PRESENCE_COLUMNS = ("idsam", EVENT_TIME, "tipoevento", "idrutaestacion")
+VALIDATION_COLUMNS = (EVENT_TIME, "idproducto", "tipoevento", "idrutaestacion")
+
 RECEIVED_EVENTS = T.StructType([*EVENTS, T.StructField(ARRIVAL_TIME, T.TimestampNTZType())])
 
 ROUTES = _schema(
@@ -60,6 +64,10 @@ REFRESH_STAMPS = _schema(
     fecha_calculo_semanal=T.DateType(),
 )
 
+PUBLISHED_STAMPS = _schema(periodo=T.StringType(), fecha_calculo=T.DateType())
+
+HOLIDAYS = _schema(fecha=T.DateType())
+
 WORKBOOK_FILES = _schema(
     archivo=T.StringType(),
     carpeta=T.StringType(),

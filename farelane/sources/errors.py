@@ -11,3 +11,7 @@ class MissingBackupError(LookupError):
 
 class TableExistsError(RuntimeError):
     """The table was expected not to exist."""
+
+
+class UnfinishedChangeError(RuntimeError):
+    """The table's files are changing places, or were when its writer stopped."""

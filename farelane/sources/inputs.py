@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import datetime as dt
+from collections.abc import Mapping, Sequence
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,17 @@ from pyspark.sql.types import StructType
 
 from farelane import schemas
 from farelane.sources.errors import MissingTableError
+from farelane.sources.jdbc import JdbcTable
 from farelane.sources.parquet import ParquetTable
 from farelane.sources.tables import Source, open_table, read_source, source_exists
+from farelane.sources.ticketing import EventTable
+from farelane.workspace import materialize
 
 TABLE_NAMES = (
     "c_transacciones",
     "catalogo_rutas",
     "eots",
+    "feriados",
     "gremios",
     "libros_catalogo",
     "promedio_diario_operacion",
@@ -40,19 +45,42 @@ class Inputs:
         """Inputs kept as `<folder>/<table name>.parquet`."""
         return cls(spark, {name: f"{folder}/{name}.parquet" for name in TABLE_NAMES})
 
-    def events(self) -> DataFrame:
-        """Card events, one row per copy received.
+    def events(self, columns: Sequence[str] = schemas.EVENT_COLUMNS) -> DataFrame:
+        """Card events, one row per copy received. The source needs only the given `columns`.
 
         From an event store they also have `fecha`, the event date it is divided by. A column of that
-        name in any other source could mean anything, and is left out.
+        name in any other source could mean anything, and is left out. A database table is read in
+        parallel slices of time.
         """
-        rows, store = self._read("c_transacciones", schemas.EVENTS), self._parquet_table("c_transacciones")
+        if ticketing := self.ticketing():
+            return ticketing.rows(columns)
+        rows = self._read("c_transacciones", _event_schema(columns))
+        store = self._parquet_table("c_transacciones")
         landed = store is not None and store.divided_by() == "fecha"
-        return rows.select(*schemas.EVENT_COLUMNS, *(["fecha"] if landed else []))
+        return rows.select(*columns, *(["fecha"] if landed else []))
 
     def received_events(self) -> DataFrame:
         """Card events with the time at which each copy reached the database."""
-        return self._declared("c_transacciones", schemas.RECEIVED_EVENTS)
+        return self.events(schemas.RECEIVED_EVENTS.names).drop("fecha")
+
+    def require_events(self, columns: Sequence[str]) -> None:
+        """Raise unless the events have the given columns, without reading any row."""
+        self._read("c_transacciones", _event_schema(columns))
+
+    def presence(self, spans: Sequence[tuple[dt.date, dt.date]], hourly: bool = False) -> DataFrame:
+        """Events that show who operated where on each day, or in each hour, between pairs of midnights.
+
+        A database sends only the first event of each. Any other source gives all its events.
+        """
+        if ticketing := self.ticketing():
+            times = [(dt.datetime.combine(a, dt.time()), dt.datetime.combine(b, dt.time(second=1))) for a, b in spans]
+            return materialize(ticketing.presence(times, hourly))
+        return self.events(schemas.PRESENCE_COLUMNS)
+
+    def ticketing(self) -> EventTable | None:
+        """The database table that holds the events, if they come from one."""
+        source = self.sources.get("c_transacciones")
+        return EventTable(self.spark, source.database, source.name) if isinstance(source, JdbcTable) else None
 
     def routes(self) -> DataFrame:
         """The route catalogue in use."""
@@ -70,16 +98,21 @@ class Inputs:
         """Routes, companies and associations."""
         return self.routes(), self.companies(), self.associations()
 
+    def holidays(self) -> DataFrame:
+        """The dates of public holidays."""
+        return self._declared("feriados", schemas.HOLIDAYS)
+
     def workbooks(self) -> DataFrame:
         """Submitted route workbooks, one row per file."""
         return self._declared("libros_catalogo", schemas.WORKBOOK_FILES)
 
     def refresh_stamps(self) -> DataFrame | None:
-        """When each period's averages were last computed; None if they never were."""
+        """When each period's averages were last computed, by column or by row; None if they never were."""
         name = "promedio_diario_operacion"
         if name not in self.sources or not source_exists(self.spark, self.sources[name]):
             return None
-        return self._declared(name, schemas.REFRESH_STAMPS)
+        by_row = "periodo" in map(str.lower, read_source(self.spark, self.sources[name]).columns)
+        return self._declared(name, schemas.PUBLISHED_STAMPS if by_row else schemas.REFRESH_STAMPS)
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         if name not in self.sources:
@@ -87,7 +120,7 @@ class Inputs:
         if (name, schema) in self._listed:
             return self._listed[name, schema]
         rows, table = read_source(self.spark, self.sources[name], schema), self._parquet_table(name)
-        if table is not None and not table.exists():
+        if table is not None and not table.is_managed():
             self._listed[name, schema] = rows
         return rows
 
@@ -98,3 +131,7 @@ class Inputs:
 
     def _declared(self, name: str, schema: StructType) -> DataFrame:
         return self._read(name, schema).select(*schema.names)
+
+
+def _event_schema(columns: Sequence[str]) -> StructType:
+    return StructType([schemas.RECEIVED_EVENTS[name] for name in columns])

@@ -67,8 +67,12 @@ class JdbcQuery:
 
 def time_slices(column: str, start: dt.datetime, end: dt.datetime, count: int) -> list[str]:
     """Up to `count` predicates that cut `start` to `end` evenly; every row meets exactly one."""
-    steps = (start + (end - start) * number / count for number in range(1, count))
-    cuts = sorted({f"'{step:%Y-%m-%d %H:%M:%S}'" for step in steps})
+    return slices_at(column, [start + (end - start) * number / count for number in range(1, count)])
+
+
+def slices_at(column: str, times: Sequence[dt.datetime]) -> list[str]:
+    """Predicates that cut a time column at the given whole seconds; none if there is no cut."""
+    cuts = sorted({f"'{time.replace(microsecond=0)}'" for time in times})
     if not cuts:
         return []
     inner = [f"{column} >= {lo} AND {column} < {hi}" for lo, hi in pairwise(cuts)]

@@ -6,11 +6,13 @@ that does not change meanwhile, such as files.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from farelane.operators.lookups import join_null_safe
+from farelane.operators.lookups import join_lookup, join_null_safe
 from farelane.sources.parquet import Load, ParquetTable
 from farelane.workspace import scratch_table
 
@@ -47,9 +49,18 @@ def upsert(table: ParquetTable, rows: DataFrame, keys: Sequence[str]) -> None:
         table.update(kept.unionByName(incoming), replacing=touched)
 
 
-def missing_from(table: ParquetTable, rows: DataFrame) -> DataFrame:
-    """The `rows` that no stored row equals in their columns."""
+@contextmanager
+def missing_from(table: ParquetTable, rows: DataFrame, near: Sequence[Column | str]) -> Iterator[DataFrame]:
+    """The `rows` that no row of a divided table equals in their columns, until the block ends.
+
+    Only stored rows that agree with some new row in the coarse values `near`, such as device and date,
+    are compared, so what is shuffled follows the size of the batch and not that of the table.
+    """
     if not table.exists():
-        return rows
-    stored = table.read(table.partitions_in(rows)).select(*rows.columns)
-    return join_null_safe(rows, stored, rows.columns, "left_anti")
+        yield rows
+        return
+    place = F.xxhash64(*near).alias("_near")
+    with scratch_table(rows.select(table.partition_by, place).distinct()) as wanted:
+        stored = table.read(table.partitions_in(wanted)).select(*rows.columns, place)
+        stored = join_lookup(stored, wanted.select("_near"), ["_near"], "left_semi").drop("_near")
+        yield join_null_safe(rows, stored, rows.columns, "left_anti")

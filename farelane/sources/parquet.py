@@ -1,14 +1,17 @@
-"""Result tables in Parquet that change all at once or not at all.
+"""Plain Parquet folders that are changed safely.
 
-Overwriting a folder in place leaves no table if the job fails halfway, and cannot be done while the
-job reads that folder. So each write goes to a new folder, and a small record then names the folders
-that make up the table and its backup:
+A table is an ordinary folder of Parquet files, which any tool can read and may have written.
+Overwriting such a folder in place leaves no table if the job fails halfway, and cannot be done while
+the job reads it. So rows are written beside it, and files change places only when all are there:
 
-    <path>/data/write=<number>-<id>/[<partition>=<value>/]part-*.parquet
-    <path>/commits/<number>.json
+    <path>/[<partition>=<value>/]part-*.parquet    the current rows
+    <path>/_staged/<number>-<id>/                  rows that are being written
+    <path>/_changes/<number>.json                  which files a change moves, noted before it starts
+    <path>/_replaced/<number>/                     the files that it replaced; one such folder is the backup
 
-Stored rows are never moved or deleted; `unused_folders` lists what retention may clear. A table has
-one writer at a time.
+Other readers pass over names that start with `_`. A run that stops amid the moves is finished by the
+next. Stored rows are never deleted; `unused_folders` lists what retention may clear. A table has one
+writer at a time.
 """
 
 from __future__ import annotations
@@ -16,7 +19,6 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections import Counter
 from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
@@ -26,11 +28,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
 
 from farelane.functions.codes import as_column
-from farelane.sources.errors import MissingBackupError, MissingTableError
+from farelane.sources.errors import MissingBackupError, MissingTableError, UnfinishedChangeError
 from farelane.sources.storage import Storage
 
 log = logging.getLogger(__name__)
 
+# Once appends have left a partition more files under this size, they are merged.
+MAX_SMALL_FILES = 16
+SMALL_FILE_BYTES = 16 << 20
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -43,41 +49,38 @@ class Load(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """The contents of a table at one time, and the last load of each source that they include."""
+    """Rows in a `folder` below the table's path, and the last load of each source that they include."""
 
     number: int
+    folder: str
     schema: dict
     partition_by: str | None
-    folders: list[str]
     loads: dict[str, int] = field(default_factory=dict)
 
     @property
-    def column_types(self) -> dict[str, str]:
-        return {column.name: column.dataType.simpleString() for column in StructType.fromJson(self.schema)}
-
-    def folders_of(self, partitions: Iterable[object] | None) -> list[str]:
-        """The folders that hold the given partitions; all of them for None."""
-        if partitions is None:
-            return self.folders
-        names = {f"{self.partition_by}={_NULL_PARTITION if value is None else value}" for value in partitions}
-        return [folder for folder in self.folders if folder.partition("/")[2] in names]
+    def shape(self) -> tuple[dict[str, str], str | None]:
+        return {c.name: c.dataType.simpleString() for c in StructType.fromJson(self.schema)}, self.partition_by
 
 
 @dataclass(frozen=True)
-class _Commit:
+class _Change:
+    """The `outgoing` files and partitions make way for those in the folder of `live`."""
+
     number: int = 0
     live: Version | None = None
     backup: Version | None = None
+    outgoing: list[str] = field(default_factory=list)
 
 
 class ParquetTable:
-    """A table under `path`, optionally divided by one date or integer column."""
+    """The writer's view of the table at `path`, optionally divided by one date or integer column."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.partition_by = partition_by
         self._storage = Storage(spark, self.path)
+        self._known = _Change()
 
     def __str__(self) -> str:
         return self.path
@@ -87,14 +90,14 @@ class ParquetTable:
         return ParquetTable(self.spark, f"{self.path}_{suffix}")
 
     def exists(self) -> bool:
-        return self._latest().live is not None
+        return self._latest().number > 0 or bool(self._entries(self.path))
 
-    def writes(self) -> list[str]:
-        """The folders of all writes so far, finished or not."""
-        return [name for name in self._storage.names(f"{self.path}/data") if name.startswith("write=")]
+    def is_managed(self) -> bool:
+        """Whether this library has ever begun a write here."""
+        return self._storage.exists(f"{self.path}/_staged")
 
     def divided_by(self) -> str | None:
-        """The column by which the stored rows are divided, if any."""
+        """The column by which this library divided the stored rows, if it did."""
         live = self._latest().live
         return live and live.partition_by
 
@@ -103,41 +106,46 @@ class ParquetTable:
 
     def includes(self, load: Load) -> bool:
         """Whether `load` has been applied already."""
-        live = self._latest().live
+        live = self._settled().live
         return live is not None and live.loads.get(load.source, -1) >= load.number
 
+    def require_settled(self) -> None:
+        """For readers, who must not move files: raise if a change is under way or was interrupted."""
+        if self._is_unfinished(self._latest()):
+            raise UnfinishedChangeError(f"{self} is in the middle of a change; wait, or rerun the job that writes it")
+
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions. Later writes do not affect the result."""
-        live = self._live()
-        return self.read_version(replace(live, folders=live.folders_of(partitions)))
+        """The current rows, or those of some partitions. Use the result before its files are replaced."""
+        if (live := self._current()) is None:
+            raise MissingTableError(f"{self} holds no table")
+        return self._read(live, self.path, self._entries(self.path, live.partition_by, partitions))
 
     def read_backup(self) -> DataFrame:
-        return self.read_version(self._backup_of(self._latest()))
+        return self.read_version(self._backup())
 
     def read_version(self, version: Version) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        rows = reader.parquet(*(f"{self.path}/data/{folder}" for folder in version.folders))
-        return rows.select(*map(as_column, schema.names))
+        """The rows of a staged version."""
+        folder = f"{self.path}/{version.folder}"
+        return self._read(version, folder, self._entries(folder))
 
     def stage(self, df: DataFrame) -> Version:
         """Write `df` beside the table without making it visible. It can go live only as the next change."""
-        number = self._latest().number + 1
-        folders = [f"{_write_prefix(number)}{uuid.uuid4().hex}"]
-        path = f"{self.path}/data/{folders[0]}"
+        number = self._settled().number + 1
+        folder = f"_staged/{number:010d}-{uuid.uuid4().hex}"
         if self.partition_by is None:
-            df.write.parquet(path)
+            writer = df.write
         elif isinstance(df.schema[self.partition_by].dataType, DateType | IntegralType):
             # Rebalancing gives a small partition one file and splits a large one between tasks.
-            df.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(path)
-            folders = [f"{folders[0]}/{name}" for name in self._storage.names(path)]
+            writer = df.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
         else:
             raise TypeError(f"{self} can only be divided by a date or an integer")
-        return Version(number, df.schema.jsonValue(), self.partition_by, folders)
+        writer.parquet(f"{self.path}/{folder}")
+        return Version(number, folder, df.schema.jsonValue(), self.partition_by)
 
     def promote(self, staged: Version) -> None:
         """Make a staged version the table, and the rows it replaces the backup."""
-        self._commit(staged.number, live=staged, backup=self._latest().live)
+        old = self._current()
+        self._commit(staged, old and replace(old, folder=_replaced_by(staged.number)), self._entries(self.path))
 
     def publish(self, df: DataFrame) -> None:
         """Replace rows and schema, keeping the version just before as the backup."""
@@ -145,50 +153,56 @@ class ParquetTable:
 
     def overwrite(self, df: DataFrame) -> None:
         """Replace rows and schema, leaving any backup as it is."""
-        staged = self.stage(df)
-        self._commit(staged.number, live=staged, backup=self._latest().backup)
+        self._commit(self.stage(df), self._latest().backup, self._entries(self.path))
 
     def update(self, rows: DataFrame | Version, replacing: Collection[object] | None, load: Load | None = None) -> None:
-        """In one step, drop the partitions `replacing` (all if None), add `rows` and note `load`."""
+        """In one change, drop the partitions `replacing` (all if None), add `rows` and note `load`."""
         new = rows if isinstance(rows, Version) else self.stage(rows)
-        before = self._latest()
-        old = before.live or replace(new, folders=[])
-        dropped = set(old.folders_of(replacing))
-        kept = [folder for folder in old.folders if folder not in dropped]
-        if kept and (old.column_types, old.partition_by) != (new.column_types, new.partition_by):
+        old = self._current() or new
+        dropped = self._entries(self.path, old.partition_by, replacing)
+        kept = set(self._entries(self.path)).difference(dropped)
+        if kept and old.shape != new.shape:
             raise ValueError(f"The new rows do not have the columns and partitions of {self}")
+        added_to = kept.intersection(self._entries(f"{self.path}/{new.folder}"))
         loads = old.loads | ({load.source: load.number} if load else {})
-        self._commit(new.number, live=replace(new, folders=kept + new.folders, loads=loads), backup=before.backup)
+        self._commit(replace(new, loads=loads), self._latest().backup, dropped)
+        if kept:
+            self.compact(partitions=added_to)
 
     def append(self, df: DataFrame, load: Load | None = None) -> None:
         """Add rows, unless they are those of a load that has been applied already."""
         if load is None or not self.includes(load):
             self.update(df, replacing=(), load=load)
 
-    def compact(self, max_folders: int = 8) -> None:
-        """Rewrite each partition that appends have spread over more than `max_folders` folders."""
-        live = self._live()
-        folders = Counter(folder.partition("/")[2].partition("=")[2] for folder in live.folders)
-        if scattered := [value for value, count in folders.items() if count > max_folders]:
-            partitions = scattered if live.partition_by else None
-            ParquetTable(self.spark, self.path, live.partition_by).update(self.read(partitions), partitions)
+    def compact(self, max_files: int = MAX_SMALL_FILES, partitions: Iterable[str] | None = None) -> None:
+        """Merge the small files of the named partition folders, or of all, where there are over `max_files`."""
+        live, small = self._current(), []
+        named = self._entries(self.path) if partitions is None else partitions
+        for prefix in [f"{name}/" for name in named] if live and live.partition_by else [""]:
+            files = [prefix + name for name in self._entries(f"{self.path}/{prefix}")]
+            if len(files) > max_files:
+                files = [name for name in files if self._storage.size(f"{self.path}/{name}") < SMALL_FILE_BYTES]
+                small += files if len(files) > max_files else []
+        if small:
+            rows = self._read(live, self.path, small).hint("rebalance")
+            merged = ParquetTable(self.spark, self.path, live.partition_by).stage(rows)
+            self._commit(replace(merged, loads=live.loads), self._latest().backup, small)
 
     def restore(self) -> None:
         """Put the backup in place of the table. Raises `MissingBackupError` if there is none."""
-        before = self._latest()
-        self._commit(before.number + 1, live=self._backup_of(before), backup=None)
+        self._record(_Change(self._latest().number + 1, self._backup(), None, self._entries(self.path)))
 
     def recover(self) -> None:
-        """Discard what a stopped run wrote but never committed.
+        """Finish a change that a stopped run had noted, and discard rows that it had only staged.
 
-        Taking that run's commit number also keeps it from publishing, should it ever wake up.
+        Taking that run's change number also keeps it from publishing, should it ever wake up.
         """
-        latest = self._latest()
-        prefix = _write_prefix(latest.number + 1)
-        unfinished = [name for name in self.writes() if name.startswith(prefix)]
-        if unfinished:
+        latest = self._settled()
+        following = f"{latest.number + 1:010d}"
+        unfinished = [name for name in self._storage.names(f"{self.path}/_staged") if name.startswith(following)]
+        if unfinished and (live := self._current()):
             log.warning("Discarding unfinished writes of %s: %s", self, ", ".join(unfinished))
-            self._commit(latest.number + 1, latest.live, latest.backup)
+            self._record(_Change(latest.number + 1, replace(live, folder="_staged/nothing"), latest.backup))
 
     def partitions_in(self, df: DataFrame) -> list[str | None] | None:
         """The partitions that the rows of `df` belong to; None if the table is undivided."""
@@ -198,42 +212,97 @@ class ParquetTable:
         return [row[0] for row in values.collect()]
 
     def unused_folders(self) -> list[str]:
-        """Folders of finished or discarded writes that neither the table nor its backup needs."""
-        latest = self._latest()
-        used = {folder for version in (latest.live, latest.backup) if version for folder in version.folders}
-        partly_used = {folder.partition("/")[0] for folder in used} - used
-        folders = []
-        for write in self.writes():
-            if write in partly_used:
-                folders += [f"{write}/{name}" for name in self._storage.names(f"{self.path}/data/{write}")]
-            elif write < _write_prefix(latest.number + 1):
-                folders.append(write)
-        return [f"{self.path}/data/{folder}" for folder in folders if folder not in used]
-
-    def _live(self) -> Version:
-        live = self._latest().live
-        if live is None:
-            raise MissingTableError(f"{self} holds no table")
-        return live
-
-    def _backup_of(self, commit: _Commit) -> Version:
-        if commit.backup is None:
+        """Folders of replaced or discarded rows that neither the table nor its backup needs."""
+        self.require_settled()
+        latest, names = self._latest(), self._storage.names
+        folders = (f"{kind}/{name}" for kind in ("_replaced", "_staged") for name in names(f"{self.path}/{kind}"))
+        past = (folder for folder in folders if folder.partition("/")[2] < f"{latest.number + 1:010d}")
+        unused = (f"{self.path}/{folder}" for folder in past if not latest.backup or folder != latest.backup.folder)
+        return [folder for folder in unused if names(folder)]
+
+    def _entries(self, folder: str, column: str | None = None, values: Iterable[object] | None = None) -> list[str]:
+        """The Parquet files and partition folders in a folder, or only the partitions with the given `values`."""
+        names = self._storage.names(folder)
+        if values is not None:
+            wanted = {f"{column}={_NULL_PARTITION if value is None else value}" for value in values}
+            return [name for name in names if name in wanted]
+        is_parquet = self._storage.is_parquet_file
+        return [name for name in names if "=" in name or name.endswith(".parquet") or is_parquet(f"{folder}/{name}")]
+
+    def _read(self, version: Version, folder: str, entries: list[str]) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        reader, paths = self.spark.read.schema(schema), [f"{folder}/{name}" for name in entries]
+        if entries and entries == self._storage.names(folder):
+            paths = [folder]
+        elif entries:
+            reader = reader.option("basePath", folder)
+        return reader.parquet(*paths).select(*map(as_column, schema.names))
+
+    def _current(self) -> Version | None:
+        """The shape of the current rows, be they ours or another tool's."""
+        live = self._settled().live
+        if live is not None or not (entries := self._entries(self.path)):
+            return live
+        column, divided, _ = entries[0].partition("=")
+        first = f"{self.path}/{entries[0]}"
+        sample = self.spark.read.parquet(first if not divided and self._storage.exists(first) else self.path)
+        return Version(0, "", sample.schema.jsonValue(), column if divided else None)
+
+    def _backup(self) -> Version:
+        if (backup := self._settled().backup) is None:
             raise MissingBackupError(f"{self} has no backup")
-        return commit.backup
-
-    def _latest(self) -> _Commit:
-        names = self._storage.names(f"{self.path}/commits")
-        if not names:
-            return _Commit()
-        record = json.loads(self._storage.read_text(f"{self.path}/commits/{names[-1]}"))
-        live, backup = (record[role] and Version(**record[role]) for role in ("live", "backup"))
-        return _Commit(record["number"], live, backup)
-
-    def _commit(self, number: int, live: Version | None, backup: Version | None) -> None:
-        """Record change `number`. Raises `FileExistsError` if another writer has taken it."""
-        record = json.dumps(asdict(_Commit(number, live, backup)))
-        self._storage.create_file(f"{self.path}/commits/{number:010d}.json", record.encode())
-
-
-def _write_prefix(number: int) -> str:
-    return f"write={number:010d}-"
+        return backup
+
+    def _note(self, number: int, kind: str = "json") -> str:
+        return f"{self.path}/_changes/{number:010d}.{kind}"
+
+    def _latest(self) -> _Change:
+        """The last change. It is found by probing on from the last one known, never by listing them all."""
+        number, step = self._known.number, 1
+        while step:
+            found = self._storage.exists(self._note(number + step))
+            number, step = (number + step, 2 * step) if found else (number, step // 2)
+        if number != self._known.number:
+            record = json.loads(self._storage.read_text(self._note(number)))
+            versions = {role: record[role] and Version(**record[role]) for role in ("live", "backup")}
+            self._known = _Change(**record | versions)
+        return self._known
+
+    def _is_unfinished(self, change: _Change) -> bool:
+        return change.number > 0 and not self._storage.exists(self._note(change.number, "done"))
+
+    def _settled(self) -> _Change:
+        if self._is_unfinished(change := self._latest()):
+            self._carry_out(change)
+        return change
+
+    def _commit(self, staged: Version, backup: Version | None, outgoing: list[str]) -> None:
+        self._record(_Change(staged.number, staged, backup, outgoing))
+        self._storage.remove_emptied(f"{self.path}/{staged.folder}")
+
+    def _record(self, change: _Change) -> None:
+        """Note a change and make it. Raises `FileExistsError` if another writer has taken its number."""
+        self._storage.create_file(self._note(change.number), json.dumps(asdict(change)).encode())
+        self._known = change
+        self._carry_out(change)
+
+    def _carry_out(self, change: _Change) -> None:
+        """Move the files. This can be repeated from the start, wherever it stopped."""
+        storage, source = self._storage, f"{self.path}/{change.live.folder}"
+        for name in change.outgoing:
+            if not storage.exists(aside := f"{self.path}/{_replaced_by(change.number)}/{name}"):
+                storage.move(f"{self.path}/{name}", aside)
+        present = set(storage.names(self.path))
+        for name in storage.names(source):
+            parts = [f"{name}/{file}" for file in storage.names(f"{source}/{name}")] if name in present else [name]
+            for part in parts:
+                storage.move(f"{source}/{part}", f"{self.path}/{part}")
+        self._changed()
+        storage.create_file(self._note(change.number, "done"), b"")
+
+    def _changed(self) -> None:
+        """What else must follow the files when they have changed places."""
+
+
+def _replaced_by(number: int) -> str:
+    return f"_replaced/{number:010d}"

@@ -5,14 +5,10 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from pathlib import Path
 
 import pyarrow.fs
 from pyspark.sql import SparkSession
 
-# By default a file stream ignores files dated a week before the newest it has seen.
-ANY_FILE_AGE = "36500d"
-
 
 def locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The file system through which a Python task reaches `path`, and the path within it."""
@@ -37,8 +33,9 @@ class Storage:
     """The file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._system = spark._jvm.java.lang.System
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_text = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString
         self._files = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, path: str) -> bool:
@@ -50,9 +47,11 @@ class Storage:
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without the hidden ones; none if it does not exist."""
-        if not self.exists(folder):
+        if not self.exists(folder) or not (paths := self._paths_of(self._files.listStatus(self._path(folder)))):
             return []
-        found = (status.getPath().getName() for status in self._files.listStatus(self._path(folder)))
+        # One text crosses from the JVM, where asking for each name would take several calls apiece.
+        separator = f",{paths[0].toString().rpartition('/')[0]}/"
+        found = f",{self._as_text(paths)[1:-1]}".split(separator)[1:]
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
     def require_empty(self, folder: str) -> None:
@@ -60,12 +59,30 @@ class Storage:
         if self.names(folder):
             raise FileExistsError(f"{folder} is not empty")
 
-    def require_visible_names(self, folder: str) -> None:
-        """Raise if Spark would silently miss files: outside a UTF-8 locale it cannot list accented local names."""
-        scheme, _, local = self.qualified(folder).partition(":")
-        if scheme == "file" and self._system.getProperty("sun.jnu.encoding") != "UTF-8":
-            if hidden := next((path for path in Path(local).rglob("*") if not str(path).isascii()), None):
-                raise RuntimeError(f"Spark cannot see {hidden}: start it in a UTF-8 locale, such as LC_ALL=C.UTF-8")
+    def size(self, file: str) -> int:
+        return self._files.getFileStatus(self._path(file)).getLen()
+
+    def is_parquet_file(self, path: str) -> bool:
+        """Whether `path` is a file that starts as Parquet files do, whatever its name."""
+        if not self._files.isFile(self._path(path)):
+            return False
+        stream = self._files.open(self._path(path))
+        try:
+            return stream.readNBytes(4) == b"PAR1"
+        finally:
+            stream.close()
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a new path at which there is nothing yet."""
+        target_path = self._path(target)
+        self._files.mkdirs(target_path.getParent())
+        if not self._files.rename(self._path(source), target_path):
+            raise OSError(f"Could not move {source} to {target}")
+
+    def remove_emptied(self, folder: str) -> None:
+        """Remove a folder that this run made and has moved all data out of."""
+        if not self._files.getContentSummary(self._path(folder)).getLength():
+            self._files.delete(self._path(folder), True)
 
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))

@@ -14,7 +14,7 @@ from farelane.sources.errors import MissingBackupError, TableExistsError
 from farelane.sources.jdbc import JdbcQuery, JdbcTable
 from farelane.sources.parquet import ParquetTable
 from farelane.sources.storage import Storage
-from farelane.sources.workbooks import workbook_files
+from farelane.sources.submissions import workbook_files
 
 
 @dataclass(frozen=True)
@@ -42,10 +42,7 @@ def open_table(spark: SparkSession, target: Target) -> Table:
 
 
 def read_source(spark: SparkSession, source: Source, schema: StructType | None = None) -> DataFrame:
-    """Read a source; with a `schema`, refuse it if a column is missing and apply the declared types.
-
-    A path is either plain Parquet or a table that this library wrote.
-    """
+    """Read a source; with a `schema`, refuse it if a column is missing and apply the declared types."""
     if isinstance(source, str | PathLike):
         rows = _read_path(spark, str(source), schema)
     elif isinstance(source, CatalogTable):
@@ -66,7 +63,8 @@ def read_source(spark: SparkSession, source: Source, schema: StructType | None =
 
 def _read_path(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
     table = ParquetTable(spark, path)
-    if table.exists() or table.writes():
+    if table.is_managed():
+        table.require_settled()
         return table.read()
     rows = spark.read.parquet(path)
     if schema is None:
@@ -82,7 +80,7 @@ def source_exists(spark: SparkSession, source: Source) -> bool:
         return spark.catalog.tableExists(source.name)
     if isinstance(source, str | PathLike):
         table = ParquetTable(spark, str(source))
-        return table.exists() or (not table.writes() and bool(Storage(spark, table.path).names(table.path)))
+        return table.exists() or bool(Storage(spark, table.path).names(table.path))
     return source.exists() if isinstance(source, Table) else True
 
 
@@ -100,6 +98,13 @@ def publish_table(df: DataFrame, target: Target) -> DataFrame:
     return table.read()
 
 
+def publish_partitions(df: DataFrame, table: ParquetTable) -> DataFrame:
+    """Add or replace the partitions that `df` has rows for, such as days, and leave all others as they are."""
+    staged = table.stage(df)
+    table.update(staged, replacing=table.partitions_in(table.read_version(staged)))
+    return table.read()
+
+
 def restore_table(spark: SparkSession, target: Target, snapshot: Target | None = None) -> DataFrame:
     """Undo the last publish, using up the backup, or go back to a `snapshot`, which is kept.
 
@@ -120,9 +125,8 @@ def snapshot_table(spark: SparkSession, source: Source, backup: Target, if_not_e
 
     An existing copy is never changed: it is returned, or refused if `if_not_exists` is false.
     """
-    copy = open_table(spark, backup)
-    if not copy.exists():
-        copy.overwrite(read_source(spark, source))
+    if not source_exists(spark, backup):
+        overwrite_table(read_source(spark, source), backup)
     elif not if_not_exists:
-        raise TableExistsError(f"{copy} exists already")
-    return copy.read()
+        raise TableExistsError(f"{backup} exists already")
+    return read_source(spark, backup)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from farelane.sources.parquet import ParquetTable, Version
+from farelane.sources.parquet import ParquetTable
 
 
 class CatalogView(ParquetTable):
-    """An undivided table under `path` whose live rows are also the view `name` in the session's catalog.
+    """A table at `path` whose rows are also the view `name` in the session's catalog.
 
     Replacing a view is a single step, where overwriting a catalog table drops it first.
     """
@@ -18,17 +18,11 @@ class CatalogView(ParquetTable):
         self.name = name
 
     def recover(self) -> None:
-        """Also bring the view up to date, in case a run stopped just before replacing it."""
+        """Also bring the view's columns up to date, in case the table was changed by its path."""
         super().recover()
         if self.exists():
-            self._show(self._live())
+            self._changed()
 
-    def _commit(self, number: int, live: Version | None, backup: Version | None) -> None:
-        super()._commit(number, live, backup)
-        if live is not None:
-            self._show(live)
-
-    def _show(self, version: Version) -> None:
-        data = self._storage.qualified(f"{self.path}/data").replace("`", "``")
-        rows = " UNION ALL ".join(f"SELECT * FROM parquet.`{data}/{folder}`" for folder in version.folders)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {rows}")
+    def _changed(self) -> None:
+        folder = self._storage.qualified(self.path).replace("`", "``")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS SELECT * FROM parquet.`{folder}`")

@@ -11,21 +11,20 @@ ordinary DataFrame work. Sheet rows have the file's `archivo`, `carpeta` and `mo
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from farelane.sources import xlsx
-from farelane.sources.storage import ANY_FILE_AGE, Storage
-from farelane.workspace import materialize, task_count
+from farelane.sources.submissions import workbook_files
+from farelane.workspace import materialize, ship_package, task_count
 
-# Tasks carry the cell codec with them, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(xlsx)
+log = logging.getLogger(__name__)
 
 FILE_COLUMNS = ["archivo", "carpeta", "modificado"]
 REJECTED = ("unreadable", "header_clash")
@@ -37,51 +36,31 @@ _SHEET_ROWS = (
 )
 _ROWS_PER_BATCH = 10_000
 
-_INFERRED_TYPES = {
+# So many of the most widespread headers become columns. Cells under the others share one map column.
+MAX_COLUMNS = 256
+_OTHER_CELLS = T.MapType(T.StringType(), T.StringType())
+
+# A column is stored as the first of these types that holds all its cells unchanged, or else as text.
+_STORED_TYPES = {
     "bigint": T.LongType(),
+    "decimal": T.DecimalType(38, 0),
     "double": T.DoubleType(),
     "date": T.DateType(),
+    "timestamp": T.TimestampNTZType(),
     "boolean": T.BooleanType(),
-    "string": T.StringType(),
 }
 
 
-def workbook_files(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """One row per .xlsx file at or below `path`, or a stream of them as they appear.
-
-    `archivo` is the path below `path`, and `carpeta` its first folder, which names the sender. Like
-    every Spark file source, this passes over files of no bytes and names that start with `_` or `.`.
-    """
-    storage = Storage(spark, str(path))
-    storage.require_visible_names(str(path))
-    reader = spark.readStream if streaming else spark.read
-    files = (
-        reader.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS][xX]", maxFileAge=ANY_FILE_AGE)
-        .load(str(path))
-    )
-    root = storage.qualified(str(path))
-    below = F.substr("path", F.lit(len(root) + 2))
-    archivo = F.when(below == "", F.substring_index("path", "/", -1)).otherwise(below)
-    return files.select(
-        archivo.alias("archivo"),
-        F.regexp_extract(archivo, "^([^/]*)/", 1).alias("carpeta"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modificado"),
-        F.col("content").alias("contenido"),
-    )
-
-
 def read_sheets(files: DataFrame) -> DataFrame:
     """The sheet rows of every file. A bad file gives only its row 1 and never stops the job."""
     schema = T.StructType.fromDDL(_SHEET_ROWS)
     arrow_schema = to_arrow_schema(schema)
 
-    def unpack(content: bytes) -> list[dict]:
+    def unpack(content: bytes | None) -> list[dict]:
+        if content is None:
+            return [{"row_no": 1, "status": "unreadable", "reason": "The file could not be opened"}]
         try:
             rows = xlsx.read_first_sheet(content)
-        except MemoryError:
-            raise
         except Exception as error:
             return [{"row_no": 1, "status": "unreadable", "reason": f"{type(error).__name__}: {error}"}]
         columns: dict[str, int] = {}
@@ -107,6 +86,7 @@ def read_sheets(files: DataFrame) -> DataFrame:
                     pending = []
         yield pa.RecordBatch.from_pylist(pending, arrow_schema)
 
+    ship_package(files.sparkSession)
     # Unpacking costs far more per byte than reading, so the files are spread over all cores first.
     spread = files.select(*FILE_COLUMNS, "contenido").repartition(task_count(files.sparkSession), "archivo")
     return spread.mapInArrow(unpack_all, schema)
@@ -144,15 +124,21 @@ def cell(header: str, kind: T.DataType | None = None) -> Column:
     return text if kind is None else text.try_cast(kind)
 
 
+def _cells_by_header(sheets: DataFrame) -> DataFrame:
+    """The `column_name`, `kind` and `text` of every cell, and of every header with the kind `header`."""
+
+    def entry(name: Column, kind: Column, text: Column) -> Column:
+        return F.struct(name.alias("column_name"), kind.alias("kind"), text.alias("text"))
+
+    headings = F.transform("headers", lambda name: entry(name, F.lit("header"), name))
+    values = F.transform(F.map_entries("cells"), lambda at: entry(at["key"], at["value"]["kind"], at["value"]["text"]))
+    return sheets.select(F.inline(F.coalesce(headings, values)))
+
+
 def profile_columns(sheets: DataFrame) -> DataFrame:
-    """Per header: the `files` that have it, its cells by stored kind, and the type that fits them all."""
-    headings = F.transform("headers", lambda name: F.struct(name.alias("column_name"), F.lit("header").alias("kind")))
-    values = F.transform(
-        F.map_entries("cells"),
-        lambda entry: F.struct(entry["key"].alias("column_name"), entry["value"]["kind"].alias("kind")),
-    )
+    """Per header: the `files` that have it, its cells by stored kind, and the broad type of them all."""
     counts = (
-        sheets.select(F.inline(F.coalesce(headings, values)))
+        _cells_by_header(sheets)
         .groupBy("column_name")
         .agg(
             F.count_if(F.col("kind") == "header").alias("files"),
@@ -173,29 +159,59 @@ def profile_columns(sheets: DataFrame) -> DataFrame:
 
 
 def infer_schema(sheets: DataFrame) -> T.StructType:
-    """One schema for all the sheets, with its columns in code-point order."""
-    columns = profile_columns(sheets).select("column_name", "inferred_type").take(xlsx.SHEET_COLUMNS + 1)
-    if len(columns) > xlsx.SHEET_COLUMNS:
-        raise ValueError(f"The workbooks have over {xlsx.SHEET_COLUMNS} different headers: they are not one table")
-    return T.StructType([T.StructField(name, _INFERRED_TYPES[kind]) for name, kind in sorted(columns)])
+    """One schema that loses no cell of any sheet, with its columns in code-point order.
+
+    Beyond `MAX_COLUMNS` headers, it ends with the map `other_cells`.
+    """
+    kind, text = F.col("kind"), F.col("text")
+    whole, number = kind == "whole", text.try_cast(_STORED_TYPES["decimal"])
+    dated = (kind == "date") & text.try_cast("timestamp_ntz").isNotNull()
+    fits = {
+        "bigint": whole & text.try_cast("bigint").isNotNull(),
+        "decimal": whole & number.isNotNull(),
+        "double": (kind == "fraction") | whole & (F.abs(number) <= 2**53),
+        "date": dated & (F.length(text) == len("YYYY-MM-DD")),
+        "timestamp": dated,
+        "boolean": kind == "boolean",
+    }
+    cells = F.count_if(kind != "header")
+    first_fit = F.coalesce(*(F.when((cells > 0) & (F.count_if(fits[name]) == cells), name) for name in _STORED_TYPES))
+    columns = (
+        _cells_by_header(sheets)
+        .groupBy("column_name")
+        .agg(first_fit, F.count_if(kind == "header").alias("files"), cells.alias("cells"))
+        .orderBy(F.desc("files"), F.desc("cells"), "column_name")
+        .take(MAX_COLUMNS + 1)
+    )
+    schema = T.StructType()
+    for name, stored_as, *_ in sorted(columns[:MAX_COLUMNS]):
+        schema.add(name, _STORED_TYPES.get(stored_as, T.StringType()))
+    return schema.add(_unused_name("other_cells", schema), _OTHER_CELLS) if len(columns) > MAX_COLUMNS else schema
 
 
 def typed_rows(sheets: DataFrame, schema: T.StructType) -> DataFrame:
     """`archivo` and the columns of `schema` for every data row.
 
-    A sheet column that is itself called `archivo` gets underscores appended.
+    A map column takes the texts of all cells without a column of their own. A sheet column that is
+    itself called `archivo` gets underscores appended.
     """
-    spare = "archivo_"
-    while spare in schema.names:
-        spare += "_"
-    columns = (cell(f.name, f.dataType).alias(spare if f.name == "archivo" else f.name) for f in schema)
-    return data_rows(sheets).select("archivo", *columns)
+    named = [column.name for column in schema if column.dataType != _OTHER_CELLS]
+    others = F.transform_values(F.map_filter("cells", lambda name, _: ~name.isin(named)), lambda _, kept: kept["text"])
+    values = (others if column.dataType == _OTHER_CELLS else cell(column.name, column.dataType) for column in schema)
+    names = (_unused_name(name, schema) if name == "archivo" else name for name in schema.names)
+    return data_rows(sheets).select("archivo", *values).toDF("archivo", *names)
+
+
+def _unused_name(name: str, schema: T.StructType) -> str:
+    return _unused_name(f"{name}_", schema) if name in schema.names else name
 
 
 def ingest_workbooks(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """The data rows of all sound workbooks under `path` as one table, inferring a schema if none is given."""
-    sheets = read_sheets(workbook_files(spark, path))
-    if schema is None:
-        sheets = materialize(sheets)
-        schema = infer_schema(sheets)
-    return typed_rows(sheets, schema)
+    """The data rows of all sound workbooks under `path` as one table, inferring a schema if none is given.
+
+    A warning counts the rejected files; `jobs.catalog.load_route_catalog` also stores their reasons.
+    """
+    sheets = materialize(read_sheets(workbook_files(spark, path)))
+    if rejected := rejected_files(sheets).count():
+        log.warning("%d workbooks under %s cannot be loaded", rejected, path)
+    return typed_rows(sheets, infer_schema(sheets) if schema is None else schema)

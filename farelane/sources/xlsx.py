@@ -15,7 +15,9 @@ from xml.etree.ElementTree import Element
 from xml.sax.saxutils import quoteattr
 
 SHEET_ROWS = 1_048_576
-SHEET_COLUMNS = 16_384
+
+# A sheet is held in memory, so a workbook that unpacks to more than this is refused.
+MAX_UNPACKED_BYTES = 1 << 30
 
 # A cell is its stored kind and its value as text.
 KINDS = ("text", "boolean", "date", "whole", "fraction")
@@ -33,15 +35,18 @@ _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
 
 
-def read_first_sheet(content: bytes) -> dict[int, dict[int, Cell]]:
+def read_first_sheet(content: bytes, keep_empty_text: bool = False) -> dict[int, dict[int, Cell]]:
     """The non-empty cells of the first tab, by row and column number. Raises if it is unreadable."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        if sum(part.file_size for part in archive.infolist()) > MAX_UNPACKED_BYTES:
+            raise ValueError(f"The workbook unpacks to over {MAX_UNPACKED_BYTES} bytes")
         book_path = dict(_links(archive, "").values())["officeDocument"]
         book, links = ElementTree.fromstring(archive.read(book_path)), _links(archive, book_path)
         tabs = (links[value] for tab in book.find("{*}sheets") for key, value in tab.items() if key.endswith("}id"))
         parts = {kind: ElementTree.fromstring(archive.read(path)) for kind, path in links.values() if kind in _LOOKUPS}
         with archive.open(next(path for kind, path in tabs if kind == "worksheet")) as sheet:
-            return _SheetReader(book, *(parts.get(kind, Element(kind)) for kind in _LOOKUPS)).rows(sheet)
+            reader = _SheetReader(book, *(parts.get(kind, Element(kind)) for kind in _LOOKUPS))
+            return reader.rows(sheet, keep_empty_text)
 
 
 def _links(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
@@ -70,7 +75,7 @@ class _SheetReader:
         from_1904 = any(item.get("date1904") in ("1", "true") for item in book.iterfind("{*}workbookPr"))
         self._day_zero = dt.datetime.combine(_DAY_ZERO_1904 if from_1904 else DAY_ZERO, dt.time())
 
-    def rows(self, sheet: BinaryIO) -> dict[int, dict[int, Cell]]:
+    def rows(self, sheet: BinaryIO, keep_empty_text: bool) -> dict[int, dict[int, Cell]]:
         rows: dict[int, dict[int, Cell]] = {}
         row_no = 0
         for _, row in ElementTree.iterparse(sheet):
@@ -80,7 +85,7 @@ class _SheetReader:
             for element in row:
                 column_no = _column_number(element.get("r", "")) or column_no + 1
                 cell = self._cell(element)
-                if cell[1]:
+                if cell[1] or (keep_empty_text and len(element)):
                     rows.setdefault(row_no, {})[column_no] = cell
             row.clear()
         return rows
@@ -99,7 +104,7 @@ class _SheetReader:
             return "date", value
         number = int(value) if value.lstrip("-").isdigit() else Decimal(repr(float(value)))
         if cell.get("s", "0") in self._date_styles and 0 <= number < (dt.datetime.max - self._day_zero).days + 1:
-            moment = self._day_zero + dt.timedelta(seconds=round(number * 86_400))
+            moment = self._day_zero + dt.timedelta(milliseconds=round(number * 86_400_000))
             return "date", moment.isoformat(" ").removesuffix(" 00:00:00")
         return ("whole", str(int(number))) if number == int(number) else ("fraction", f"{number:f}")
 

@@ -53,13 +53,13 @@ def start_device_shifts(
 ) -> StreamingQuery:
     """Keep each device's shifts, extending and joining them when late events fill a pause.
 
-    `<path>/legs` holds each shift's events per route, from which its distinct routes can be recounted.
-    Both tables are divided by the week in which a shift starts. The few rows of `<path>/spans` say
+    `_state/legs` holds each shift's events per route, from which its distinct routes can be recounted.
+    Both tables are divided by the week in which a shift starts. The few rows of `_state/spans` say
     which weeks those shifts run into, so a batch finds the shifts it can change without a scan.
     """
     table = ParquetTable(events.sparkSession, path, "week_start")
-    legs = ParquetTable(events.sparkSession, f"{path}/legs", "week_start")
-    spans = ParquetTable(events.sparkSession, f"{path}/spans")
+    legs = ParquetTable(events.sparkSession, f"{path}/_state/legs", "week_start")
+    spans = ParquetTable(events.sparkSession, f"{path}/_state/spans")
     week_start = period_start("started", "week")
 
     def apply(batch: DataFrame, load: Load) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farelane.functions.codes import normalize_route
 from farelane.functions.periods import period_start
+from farelane.functions.times import event_date
 from farelane.operators.activity import hourly_activity
 from farelane.operators.filters import device_sightings, filter_present, operating_events
 from farelane.plans.regularity import daily_presence, weekly_regularity
@@ -33,8 +34,9 @@ def start_hourly_services(
 
     def apply(batch: DataFrame, load: Load) -> None:
         hours = hourly_activity(batch).withColumnRenamed("idrutaestacion", "route_as_written")
-        new = missing_from(table, hours.withColumn("week_start", period_start("fecha", "week")))
-        table.append(with_route_details(new.withColumn("idrutaestacion", F.col("route_as_written")), routes), load)
+        hours = hours.withColumn("week_start", period_start("fecha", "week"))
+        with missing_from(table, hours, near=["idsam", "fecha"]) as new:
+            table.append(with_route_details(new.withColumn("idrutaestacion", F.col("route_as_written")), routes), load)
 
     return start_batches(filter_present(operating_events(events), EVENT_TIME), path, apply, every)
 
@@ -48,11 +50,11 @@ def start_sliding_fleet(
 ) -> StreamingQuery:
     """Keep the exact number of `devices` on each route in every window of `length`, one per `step`.
 
-    `<path>/members` records which devices a window has counted. It is committed last, so a batch that
+    `_state/members` records which devices a window has counted. It is committed last, so a batch that
     comes again still finds its newcomers, and the counts know the load and ignore it.
     """
     table = ParquetTable(events.sparkSession, path, "week_start")
-    members = ParquetTable(events.sparkSession, f"{path}/members", "week_start")
+    members = ParquetTable(events.sparkSession, f"{path}/_state/members", "week_start")
     window = ["route", "window_start", "window_end", "week_start"]
 
     def add_up(both: DataFrame) -> DataFrame:
@@ -67,7 +69,8 @@ def start_sliding_fleet(
             .withColumn("week_start", period_start("window_start", "week"))
         )
         if not members.includes(load):
-            newcomers = members.stage(missing_from(members, seen))
+            with missing_from(members, seen, near=["idsam", event_date("window_start")]) as new:
+                newcomers = members.stage(new)
             counts = members.read_version(newcomers).groupBy(*window).agg(F.count("*").alias("devices"))
             merge_into(table, counts, add_up, load)
             members.update(newcomers, replacing=(), load=load)
@@ -79,14 +82,15 @@ def start_weekly_regularity(events: DataFrame, path: str, every: dt.timedelta |
     """Keep every week's operating averages current.
 
     One event can change the divisor of every route, so each touched week is recomputed whole from the
-    device-days in `<path>/presence`.
+    device-days in `_state/presence`.
     """
     table = ParquetTable(events.sparkSession, path, "week_start")
-    presence = ParquetTable(events.sparkSession, f"{path}/presence", "week_start")
+    presence = ParquetTable(events.sparkSession, f"{path}/_state/presence", "week_start")
 
     def apply(batch: DataFrame, load: Load) -> None:
         with scratch_table(daily_presence(batch).withColumn("week_start", period_start("fecha", "week"))) as incoming:
-            presence.append(missing_from(presence, incoming), load)
+            with missing_from(presence, incoming, near=["idsam", "fecha"]) as new:
+                presence.append(new, load)
             weeks = presence.partitions_in(incoming)
         table.update(weekly_regularity(presence.read(weeks)), replacing=weeks)
 

@@ -62,8 +62,14 @@ def scratch_table(df: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Hold a setting of the session at `value` until the block ends."""
+    """Set an option of the session until the block ends, unless it has that value already.
+
+    Other threads share the session, so use this only for options that change no result.
+    """
     before = spark.conf.get(name)
+    if before == value:
+        yield
+        return
     spark.conf.set(name, value)
     try:
         yield

@@ -12,7 +12,7 @@ from farelane.queries.common import REPORT_DAYS, RUN_DATE
 from farelane.queries.regularity import REGULARITY_REPORT_SQL
 from farelane.queries.services import COMPANY_SERVICES_SQL, DAILY_SERVICES_SQL, export_company_workbooks
 from farelane.queries.validations import VALIDATION_REPORT_SQL
-from farelane.schemas import EVENT_COLUMNS, REFRESH_STAMPS, MissingColumnsError
+from farelane.schemas import REFRESH_STAMPS, MissingColumnsError
 from farelane.sources.inputs import Inputs
 from farelane.sources.jdbc import JdbcTable
 from farelane.sources.parquet import ParquetTable
@@ -111,19 +111,19 @@ def test_a_refresh_takes_over_a_database_table_that_holds_only_stamps(spark, inp
     assert bag(later, "periodo", "fecha_calculo") == {("anual", RUN_DATE): 1, ("semanal", day("2024-07-08")): 1}
 
 
-def test_loads_merge_in_any_order_and_rewrite_only_their_weeks(spark, tmp_path):
-    old, recent, untimed = event("2024-01-05"), event("2024-07-02"), event(None)
+def test_loads_merge_in_any_order_and_rewrite_only_their_days(spark, tmp_path):
+    old, recent, untimed = event("2024-07-01"), event("2024-07-02"), event(None)
     event_jobs.merge_received_events(events(spark, old, recent, recent, untimed), 2, tmp_path)
     store = ParquetTable(spark, tmp_path)
-    january = store.read([day("2024-01-01")]).inputFiles()
+    day_before = store.read([day("2024-07-01")]).inputFiles()
     for _ in range(2):
         event_jobs.merge_received_events(events(spark, recent, untimed), 1, tmp_path)
     assert bag(store.read(), "fechahoraevento", "copies", "first_load") == {
-        (at("2024-01-05"), 1, 2): 1,
+        (at("2024-07-01"), 1, 2): 1,
         (at("2024-07-02"), 3, 1): 1,
         (None, 2, 1): 1,
     }
-    assert store.read([day("2024-01-01")]).inputFiles() == january != []
+    assert store.read([day("2024-07-01")]).inputFiles() == day_before != []
 
 
 def test_landing_and_screening_keep_every_row_unchanged(spark, inputs, tmp_path):
@@ -136,16 +136,13 @@ def test_landing_and_screening_keep_every_row_unchanged(spark, inputs, tmp_path)
     assert bag(read_source(spark, tmp_path / "unusable"), "verdict") == {"no_time": 1, "no_device": 1}
 
 
-def test_an_extract_replaces_exactly_its_days_in_the_store(spark, database, tmp_path):
-    times = ["2024-06-23 23:59:59.999999", "2024-06-24", "2024-06-24 12:00", "2024-06-25 23:59:59.5", "2024-06-26"]
-    source = events(spark, *map(event, times * 2)).select(*EVENT_COLUMNS)
-    typed = source.toDF(*(name.upper() for name in EVENT_COLUMNS))
-    as_text = typed.withColumn("FECHAHORAEVENTO", typed["FECHAHORAEVENTO"].cast("string"))
-    for rows in (typed.limit(0), as_text):
-        rows.write.jdbc(database.url, "c_transacciones", "append")
-    event_jobs.land_extract(spark, database, day("2024-06-24"), day("2024-06-25"), tmp_path / "store")
-    event_jobs.land_extract(spark, database, day("2024-06-25"), day("2024-06-25"), tmp_path / "store")
-    assert bag(read_source(spark, tmp_path / "store"), "fechahoraevento") == dict.fromkeys(map(at, times[1:4]), 2)
+def test_a_landing_that_does_not_add_up_changes_neither_table(spark, tmp_path, monkeypatch):
+    event_jobs.land_events(events(spark, event(), event(None)), tmp_path / "store", tmp_path / "untimed")
+    rows = events(spark, event(device="new"), event(None, device="new"))
+    monkeypatch.setattr(rows, "count", lambda: 3)
+    with pytest.raises(RuntimeError, match="Stored 2 of 3"):
+        event_jobs.land_events(rows, tmp_path / "store", tmp_path / "untimed")
+    assert [bag(read_source(spark, path), "idsam") for path in tmp_path.iterdir()] == [{"S1": 1}] * 2
 
 
 def test_the_nightly_run_resumes_after_a_failure_and_then_writes_nothing(spark, inputs, duck, tmp_path):

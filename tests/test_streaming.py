@@ -12,8 +12,8 @@ from farelane.queries import live
 from farelane.queries.events import DISTINCT_EVENTS_SQL
 from farelane.schemas import EVENTS
 from farelane.sources.parquet import ParquetTable
+from farelane.sources.submissions import workbook_files
 from farelane.sources.tables import read_source
-from farelane.sources.workbooks import workbook_files
 from farelane.streaming import catalog, devices, routes
 from farelane.streaming import events as event_streams
 from farelane.streaming.runner import read_inbox, replay
@@ -70,7 +70,7 @@ def test_a_batch_that_fails_after_its_first_commit_is_applied_once(
 
     duck = connect(data_dir)
     duck.execute(f"CREATE OR REPLACE VIEW c_transacciones AS FROM '{inbox}/*.parquet'")
-    assert_matches_sql(read_source(spark, path).select(*duck.sql(sql).columns), duck, sql)
+    assert_matches_sql(spark.read.parquet(path).select(*duck.sql(sql).columns), duck, sql)
 
 
 def test_a_late_event_joins_two_shifts_across_the_end_of_a_week(spark, tmp_path):
@@ -144,3 +144,5 @@ def test_only_a_newer_sound_workbook_replaces_a_companys_routes(spark, tmp_path)
     # The newer file of x is deliberately cut short.
     assert submit(("x/2.xlsx", "2024-07-01", twice[:99]), ("y/0.xlsx", "2024-01-01", twice)) == {("x/1.xlsx", "a1"): 2}
     assert bag(read_source(spark, f"{path}_rejected"), "archivo", "status") == {("x/2.xlsx", "unreadable"): 1}
+    assert submit(("x/_3.xlsx", "2024-07-02", twice), ("y/.3.xlsx", "2024-07-02", b"")) == {("x/_3.xlsx", "a1"): 2}
+    assert bag(read_source(spark, f"{path}_rejected"), "archivo") == {"x/2.xlsx": 1, "y/.3.xlsx": 1}

@@ -1,18 +1,20 @@
 """Stored tables: replacing, backing up, restoring, and surviving failures."""
 
 import datetime as dt
-from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from farelane.operators.staleness import stale_units
 from farelane.schemas import ASSOCIATIONS, MissingColumnsError
 from farelane.sources import tables
-from farelane.sources.errors import MissingBackupError, MissingTableError, TableExistsError
+from farelane.sources.errors import MissingBackupError, MissingTableError, TableExistsError, UnfinishedChangeError
 from farelane.sources.inputs import Inputs
 from farelane.sources.jdbc import Database, JdbcQuery, JdbcTable, time_slices
-from farelane.sources.parquet import Load, ParquetTable
+from farelane.sources.parquet import MAX_SMALL_FILES, Load, ParquetTable
+from farelane.sources.storage import Storage
 from farelane.sources.views import CatalogView
 from tests.support.frames import at, bag, day, failing, frame
 
@@ -104,7 +106,7 @@ def test_an_update_replaces_only_the_named_partitions(spark, tmp_path):
     table.update(dated(spark, (None, "new")), replacing=[day("2024-01-02"), None])
     assert bag(table.read()) == {(day("2024-01-01"), "kept"): 1, (None, "new"): 1}
     assert table.read([day("2024-01-01")]).inputFiles() == untouched
-    assert len(table.unused_folders()) == 2
+    assert bag(spark.read.parquet(*table.unused_folders()), "name") == {"emptied": 1, "old": 1}
 
 
 def test_rows_of_another_shape_cannot_be_added(spark, tmp_path):
@@ -122,15 +124,15 @@ def test_a_load_is_appended_once(spark, tmp_path):
     assert bag(table.read()) == {"a": 2, "b": 1}
 
 
-@pytest.mark.parametrize(("partition_by", "folders"), [("fecha", 3), (None, 1)])
-def test_compacting_keeps_rows_and_loads(spark, tmp_path, partition_by, folders):
+@pytest.mark.parametrize(("partition_by", "files"), [("fecha", 3), (None, 1)])
+def test_compacting_keeps_rows_and_loads(spark, tmp_path, partition_by, files):
     table = ParquetTable(spark, tmp_path, partition_by)
     for number, date in enumerate(["2024-01-01", "2024-01-01", "2024-01-02"]):
         table.append(dated(spark, (date, "a"), (None, "b")), Load("stream", number))
     before = bag(table.read())
-    ParquetTable(spark, tmp_path).compact(max_folders=1)
+    ParquetTable(spark, tmp_path).compact(max_files=1)
     assert bag(table.read()) == before and table.includes(Load("stream", 2))
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == folders
+    assert len(table.read().inputFiles()) == files
 
 
 def test_an_empty_divided_table_keeps_its_schema(spark, tmp_path):
@@ -147,7 +149,7 @@ def test_a_discarded_write_can_never_go_live(spark, tmp_path):
     stopped = table.stage(version(spark, "unfinished"))
     assert table.unused_folders() == []
     ParquetTable(spark, tmp_path).recover()
-    assert [Path(folder).name for folder in table.unused_folders()] == stopped.folders
+    assert table.unused_folders() == [f"{tmp_path}/{stopped.folder}"]
     with pytest.raises(FileExistsError):
         table.promote(stopped)
     assert bag(table.read()) == {"good": 1}
@@ -161,6 +163,61 @@ def test_nothing_that_was_in_the_target_folder_is_removed(spark, tmp_path):
     assert bag(spark.read.parquet(*ParquetTable(spark, tmp_path).unused_folders())) == {"first": 1}
 
 
+def from_outside(path):
+    """The names that a reader without this library sees."""
+    return sorted(pq.read_table(path)["name"].to_pylist())
+
+
+@pytest.mark.parametrize("partition_by", ["fecha", None])
+def test_another_tools_table_is_taken_over_and_stays_readable(spark, tmp_path, partition_by):
+    dated(spark, ("2024-01-01", "theirs")).write.parquet(str(tmp_path), "append", partition_by)
+    table = ParquetTable(spark, tmp_path, "fecha")
+    tables.publish_table(dated(spark, ("2024-01-01", "ours"), ("2024-01-02", "too")), table)
+    assert from_outside(tmp_path) == ["ours", "too"]
+    for _ in range(2):
+        tables.publish_partitions(dated(spark, ("2024-01-02", "redone"), ("2024-01-03", "added")), table)
+    assert from_outside(tmp_path) == sorted(bag(spark.read.parquet(str(tmp_path)), "name")) == ["added", "ours", "redone"]
+    assert bag(tables.restore_table(spark, tmp_path), "fecha", "name") == {(day("2024-01-01"), "theirs"): 1}
+    assert from_outside(tmp_path) == ["theirs"]
+
+
+def test_a_plain_snapshot_is_left_alone_whatever_its_files_are_called(spark, tmp_path):
+    pq.write_table(version(spark, "theirs").toArrow(), tmp_path / "000000_0")
+    assert bag(tables.snapshot_table(spark, version(spark, "live"), tmp_path)) == {"theirs": 1}
+    assert [path.name for path in tmp_path.iterdir()] == ["000000_0"]
+    assert bag(tables.snapshot_table(spark, version(spark, "live"), tmp_path / "000000_0")) == {"theirs": 1}
+
+
+@pytest.mark.parametrize("moves", range(4))
+def test_a_run_that_stops_amid_the_moves_is_finished_by_the_next(spark, tmp_path, monkeypatch, moves):
+    ParquetTable(spark, tmp_path, "fecha").publish(dated(spark, ("2024-01-01", "old"), ("2024-01-02", "old")))
+    move, allowed = Storage.move, iter(range(moves))
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(Storage, "move", lambda *args: (next(allowed), move(*args)))
+        ParquetTable(spark, tmp_path, "fecha").publish(dated(spark, ("2024-01-02", "new"), ("2024-01-03", "new")))
+    with pytest.raises(UnfinishedChangeError):
+        tables.read_source(spark, tmp_path)
+    ParquetTable(spark, tmp_path).recover()
+    assert from_outside(tmp_path) == ["new", "new"]
+    assert bag(ParquetTable(spark, tmp_path).read_backup(), "name") == {"old": 2}
+
+
+def test_many_appends_leave_few_files_and_the_changes_are_never_listed(spark, tmp_path, monkeypatch):
+    listed, names = [], Storage.names
+    monkeypatch.setattr(Storage, "names", lambda storage, folder: listed.append(folder) or names(storage, folder))
+    for number in range(MAX_SMALL_FILES + 2):
+        ParquetTable(spark, tmp_path, "fecha").append(dated(spark, ("2024-01-01", "a")), Load("stream", number))
+    assert len(from_outside(tmp_path)) == MAX_SMALL_FILES + 2
+    assert len(list(tmp_path.glob("fecha=*/*.parquet"))) == 2 and not list(tmp_path.glob("_staged/*"))
+    assert not [folder for folder in listed if "_changes" in folder or "_replaced" in folder]
+
+
+def test_stamps_are_read_from_a_published_table_too(spark):
+    published = frame(spark, "periodo string, promedio int, fecha_calculo date", [("anual", 1, day("2024-01-02"))])
+    stamps = Inputs(spark, {"promedio_diario_operacion": published}).refresh_stamps()
+    assert stale_units(stamps, day("2024-07-03")) == ["month", "week"]
+
+
 def test_a_database_table_is_recovered_from_a_half_done_swap(spark, database):
     table = JdbcTable(spark, database, "results")
     table.sibling("backup").overwrite(version(spark, "good"))

@@ -1,7 +1,5 @@
 """Reading and writing .xlsx files."""
 
-import datetime as dt
-import logging
 import os
 from decimal import Decimal
 from pathlib import Path
@@ -83,14 +81,33 @@ def test_a_folder_becomes_one_table_with_an_inferred_schema(spark, tmp_path):
     }
 
 
-def test_a_locale_that_would_hide_accented_files_is_refused(spark, tmp_path):
-    folder, system = save(tmp_path, {"x/Líneas.xlsx": workbook(["eot"])}), spark._jvm.java.lang.System
-    encoding = system.setProperty("sun.jnu.encoding", "ANSI_X3.4-1968")
-    try:
-        with pytest.raises(RuntimeError, match="Líneas.xlsx.*UTF-8 locale"):
-            ingest_workbooks(spark, folder)
-    finally:
-        system.setProperty("sun.jnu.encoding", encoding)
+def test_every_file_is_loaded_or_rejected_and_no_cell_is_lost(spark, tmp_path):
+    def text_row(*texts):
+        return "<row>" + "".join(f'<c t="inlineStr"><is><t>{text}</t></is></c>' for text in texts) + "</row>"
+
+    numbers = f'<row><c s="1"><v>45444.739583333336</v></c><c><v>{10**22 + 1}</v></c><c><v>{10**40}</v></c></row>'
+    files = {
+        "x/_v2.xlsx": raw_workbook(text_row("Desde", "Folio", "Enorme") + numbers * 2),
+        "_old/.hidden.xlsx": workbook(["ruta_hex", "desde"], ["a1", day("2024-06-02")]),
+        "x/zero.xlsx": b"",
+        "x/wide.xlsx": raw_workbook(text_row(*(f"h{n:05d}" for n in range(16_384))) + text_row(*range(16_384))),
+    }
+    load = load_route_catalog(spark, save(tmp_path / "in", files), tmp_path / "catalog")
+    assert bag(load.rejected, "archivo", "status") == {("x/zero.xlsx", "unreadable"): 1}
+    assert bag(load.rows, "archivo", "desde", "folio", "enorme") == {
+        ("x/_v2.xlsx", at("2024-06-01 17:45"), 10**22 + 1, str(10**40)): 2,
+        ("_old/.hidden.xlsx", at("2024-06-02"), None, None): 1,
+        ("x/wide.xlsx", None, None, None): 1,
+    }
+    wide = load.rows.where("archivo = 'x/wide.xlsx'").first().asDict()
+    cells = {name: value for name, value in (wide | wide["other_cells"]).items() if name.startswith("h")}
+    assert cells == {f"h{n:05d}": str(n) for n in range(16_384)}
+
+
+def test_a_workbook_that_unpacks_beyond_the_limit_is_refused(monkeypatch):
+    monkeypatch.setattr(xlsx, "MAX_UNPACKED_BYTES", 5_000)
+    with pytest.raises(ValueError, match="unpacks to over"):
+        xlsx.read_first_sheet(workbook(["x" * 5_000]))
 
 
 def test_the_catalogue_load_keeps_further_columns_and_reports_bad_files(spark, tmp_path):
@@ -153,9 +170,13 @@ def test_a_rerun_replaces_the_workbook_and_a_failure_does_not(spark, tmp_path):
     assert os.listdir(tmp_path) == ["report.xlsx"]
 
 
-def test_files_of_others_are_reported_and_left_alone(spark, tmp_path, caplog):
-    save(tmp_path, {"mine.xlsx": b"mine"})
-    with caplog.at_level(logging.WARNING):
-        export_report(frame(spark, "owner int, fecha date", [(1, dt.date.today())]), tmp_path, ["owner"])
-    assert "not part of this export" in caplog.text
-    assert (tmp_path / "mine.xlsx").read_bytes() == b"mine"
+def test_a_rerun_leaves_exactly_its_own_workbooks_and_those_of_others(spark, tmp_path):
+    save(tmp_path, {"mine.xlsx": b"mine", "report-2.xlsx": b"mine"})
+    rows = frame(spark, "owner string, n int", [(owner, n) for owner in ("shrinks", "vanishes ñ", None) for n in range(3)])
+    for kept in (rows, rows.where("owner = 'shrinks' AND n = 0")):
+        by_owner = export_report(kept, tmp_path, ["owner"], start_row=0, sheet_rows=2)
+        whole = export_report(kept, tmp_path / "report.xlsx", start_row=0, sheet_rows=2)
+    current = {Path(row.path) for row in by_owner.collect() + whole.collect()}
+    others = set(tmp_path.glob("*.xlsx")) - current
+    assert len(current) == 2 and [path.read_bytes() for path in others] == [b"mine"] * 2
+    assert len(list(tmp_path.glob("_replaced/*/*.xlsx"))) == 16
