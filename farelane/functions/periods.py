@@ -15,6 +15,9 @@ DAY_TYPES = ("lun_vie", "sab", "dom")
 
 UNITS = tuple(PERIOD_LABELS)
 
+# The weight of a day that has not aged at all.
+FULL_WEIGHT = 1 << 16
+
 _MONTHS_IN = {"year": 12, "month": 1}
 _DAYS_IN = {"week": 7, "day": 1}
 
@@ -43,6 +46,11 @@ def day_type(day: Day) -> Column:
     return F.when(number == 0, sunday).when(number < 6, weekday).when(number == 6, saturday)
 
 
+def fading_weight(day: Day, latest: Day, half_life_days: float) -> Column:
+    """A weight that halves with a day's age but never reaches 0. It is whole, so sums are exact in any order."""
+    return F.floor((FULL_WEIGHT - 1) * F.pow(0.5, F.datediff(_as_date(latest), _as_date(day)) / half_life_days)) + 1
+
+
 def period_start(day: Day, unit: str) -> Column:
     """The first date of the year, month, week or day that holds a date or a timestamp."""
     return _as_date(day) if unit == "day" else F.trunc(_as_date(day), _checked(unit))

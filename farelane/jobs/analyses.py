@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from farelane.models import clocks, day_types, device_faults, device_routes, forecasts, route_clusters, timetables
+from farelane.models.late_arrivals import estimate_unreceived_validations
 from farelane.operators import activity
 from farelane.operators.filters import operating_events
 from farelane.operators.staleness import recompute_stale
@@ -36,6 +37,7 @@ _ARGUMENTS: dict[str, Callable[[Inputs, dt.date], object]] = {
     "routes": lambda inputs, _: inputs.routes(),
     "companies": lambda inputs, _: inputs.companies(),
     "associations": lambda inputs, _: inputs.associations(),
+    "holidays": lambda inputs, _: inputs.holidays(),
     "stamps": lambda inputs, _: inputs.refresh_stamps(),
     "sheets": lambda inputs, _: materialize(read_sheets(inputs.workbooks())),
     "date": lambda _, as_of: as_of,
@@ -60,6 +62,7 @@ ANALYSES: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
     "device_service_streaks": (fleet.device_service_streaks, ("events",)),
     "devices_across_companies": (fleet.devices_across_companies, ("events", "routes")),
     "distinct_events": (activity.distinct_events, ("operating",)),
+    "estimate_unreceived_validations": (estimate_unreceived_validations, ("received",)),
     "event_key_conflicts": (integrity.event_key_conflicts, ("events",)),
     "fare_totals": (validations.fare_totals, ("events",)),
     "fleet_pools": (fleet.fleet_pools, ("events", "routes", "date")),
@@ -81,6 +84,7 @@ ANALYSES: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
     "regularity_rollup": (regularity.regularity_rollup, ("events", "routes", "companies", "associations", "date")),
     "regularity_shortfall": (regularity.regularity_shortfall, ("events", "date")),
     "regularity_wide": (regularity.regularity_wide, ("events", "date")),
+    "regularity_without_holidays": (regularity.regularity_without_holidays, ("events", "holidays", "date")),
     "repair_device_clocks": (clocks.repair_device_clocks, ("received",)),
     "resend_inflation": (integrity.resend_inflation, ("events",)),
     "rolling_route_fleet": (fleet.rolling_route_fleet, ("events",)),
@@ -91,6 +95,7 @@ ANALYSES: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
     "score_faulty_devices": (device_faults.score_faulty_devices, ("received",)),
     "sequence_gaps": (integrity.sequence_gaps, ("events",)),
     "service_gaps": (runs.service_gaps, ("events",)),
+    "shared_route_split": (fleet.shared_route_split, ("events", "routes")),
     "timetable_adherence": (timetables.timetable_adherence, ("events", "routes", "date")),
     "top_routes_per_company": (validations.top_routes_per_company, ("events", "routes")),
     "uncatalogued_traffic": (catalog.uncatalogued_traffic, ("events", "routes")),

@@ -8,6 +8,9 @@ bounds a reset clock moves by whole days and a clock that is ahead by whole hour
 wrong time zones do. If no such step fits, or the clock has merely drifted by a few minutes, the
 episode goes as late as it can.
 
+A reading without an arrival time is judged by its neighbours alone. It is faulty if it lies far from
+all of the device's trusted days, while the readings just before and after it in the counter agree.
+
 A clock that is ahead by less than its upload delay leaves no such evidence and is not repaired.
 """
 
@@ -15,12 +18,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.functions.times import DAY, HOUR, interval, seconds_between
+from farelane.functions.times import DAY, HOUR, event_date, interval, seconds_between
 from farelane.operators.filters import filter_present
-from farelane.operators.lookups import join_lookup
+from farelane.operators.lookups import join_lookup, join_null_safe
 from farelane.operators.sequences import in_ranges, with_running
 from farelane.schemas import ARRIVAL_TIME, EVENT_TIME
 from farelane.workspace import materialize
@@ -52,9 +55,9 @@ def repair_device_clocks(received: DataFrame, longest_delay: dt.timedelta = LONG
     faulty = materialize(_faulty_readings(rows, longest_delay))
     shifts = materialize(_episode_shifts(faulty))
     repaired = F.greatest(F.col(EVENT_TIME) + F.make_dt_interval(secs=F.col("shift")), "before.time").alias("repaired")
-    repairs = join_lookup(faulty, shifts, _EPISODE).select(*_READING, "clock_fault", "repaired_from", repaired)
+    repairs = join_null_safe(faulty, shifts, _EPISODE).select(*_READING, "clock_fault", "repaired_from", repaired)
     return (
-        join_lookup(rows, materialize(repairs), _READING)
+        join_null_safe(rows, materialize(repairs), _READING, "left")
         .withColumns({"device_time": F.col(EVENT_TIME), EVENT_TIME: F.coalesce("repaired", EVENT_TIME)})
         .select(*received.columns, "device_time", "clock_fault", "repaired_from")
     )
@@ -65,7 +68,8 @@ def _faulty_readings(rows: DataFrame, longest_delay: dt.timedelta) -> DataFrame:
 
     Counters restart, so a neighbour counts only if it is from the weeks around the reading's arrival.
     """
-    suspects = materialize(rows.where(clock_fault(longest_delay).isNotNull()).select("idsam").distinct())
+    doubted = clock_fault(longest_delay).isNotNull() | F.col(ARRIVAL_TIME).isNull()
+    suspects = materialize(rows.where(doubted).select("idsam").distinct())
     readings = (
         join_lookup(filter_present(rows, EVENT_TIME).select(*_READING, ARRIVAL_TIME), suspects, ["idsam"], "inner")
         .groupBy(*_READING)
@@ -73,22 +77,55 @@ def _faulty_readings(rows: DataFrame, longest_delay: dt.timedelta) -> DataFrame:
         .withColumn("clock_fault", clock_fault(longest_delay))
     )
     forward, backward = [_COUNTER, EVENT_TIME], [F.desc(_COUNTER), F.desc(EVENT_TIME)]
-    readings = in_ranges(filter_present(readings, ARRIVAL_TIME), keys=["idsam"], order=forward)
-    sound = F.when(F.col("clock_fault").isNull(), F.struct(_COUNTER, F.col(EVENT_TIME).alias("time"), ARRIVAL_TIME))
-    placed, stretch = _with_whole_uploads_ahead(readings.where(F.col("unplaced_arrival").isNull())), F.col("range_no")
+    time, arrival, reach = F.col(EVENT_TIME), F.col(ARRIVAL_TIME), interval(longest_delay)
+    readings = in_ranges(readings, keys=["idsam"], order=forward)
+    placed, stretch = filter_present(readings, "idsam", _COUNTER), F.col("range_no")
+    strays = materialize(_stray_days(placed, longest_delay))
+    placed = _with_whole_uploads_ahead(placed).withColumn("fecha", event_date()).join(strays, ["idsam", "fecha"], "left")
+    sound = F.when(F.coalesce("clock_fault", "stray").isNull(), F.struct(_COUNTER, time.alias("time"), ARRIVAL_TIME))
     placed = with_running(placed, "before", F.max, sound, keys=["idsam"], order=forward, slice_by=stretch)
     placed = with_running(placed, "after", F.min, sound, keys=["idsam"], order=backward, slice_by=-stretch)
 
-    arrival, earliest = F.col(ARRIVAL_TIME), F.col(ARRIVAL_TIME) - interval(longest_delay)
+    # A counter value that a sound reading has too belongs to another run of the counter, and proves nothing.
+    before, after, counter = F.col("before"), F.col("after"), F.col(_COUNTER)
+    agreeing = after["time"].between(before["time"], before["time"] + reach)
+    exposed = F.col("stray").isNotNull() & agreeing & (before[_COUNTER] < counter) & (counter < after[_COUNTER])
+    placed = placed.withColumns(
+        {
+            "clock_fault": F.coalesce("clock_fault", F.when(exposed, F.col("stray"))),
+            ARRIVAL_TIME: F.coalesce(arrival, F.when(exposed, after["time"])),
+        }
+    )
     return (
         placed.unionByName(filter_present(readings, "unplaced_arrival"), allowMissingColumns=True)
         .where(F.col("clock_fault").isNotNull())
-        .withColumn("before", F.when(F.col("before.time").between(earliest, arrival), F.col("before")))
-        .withColumn("after", F.when(F.col("after.time") >= F.coalesce("before.time", earliest), F.col("after")))
+        .withColumn("before", F.when(before["time"].between(arrival - reach, arrival), before))
+        .withColumn("after", F.when(after["time"] >= F.coalesce(before["time"], arrival - reach), after))
         .withColumn("days_off", (seconds_between(EVENT_TIME, ARRIVAL_TIME) / DAY.total_seconds()).cast("int"))
     )
 
 
+def _stray_days(readings: DataFrame, longest_delay: dt.timedelta) -> DataFrame:
+    """A device's days that lie over `longest_delay` from its trusted ones, with the fault, `stray`, they would be.
+
+    Days closer than that form a spell. Spells with a reading that its arrival confirms are trusted,
+    or else the spell with the most readings.
+    """
+    by_day, spell = Window.partitionBy("idsam").orderBy("fecha"), Window.partitionBy("idsam", "spell")
+    standing = F.struct((F.sum("confirmed").over(spell) > 0).alias("trusted"), F.sum("readings").over(spell), "spell")
+    return (
+        readings.where(F.col("clock_fault").isNull())
+        .groupBy("idsam", event_date().alias("fecha"))
+        .agg(F.count("*").alias("readings"), F.count(ARRIVAL_TIME).alias("confirmed"))
+        .withColumn("apart", F.datediff("fecha", F.lag("fecha").over(by_day)) > longest_delay.days)
+        .withColumn("spell", F.count_if("apart").over(by_day))
+        .withColumn("standing", standing)
+        .withColumn("main", F.max("standing").over(Window.partitionBy("idsam"))["spell"])
+        .where(~F.col("standing.trusted") & (F.col("spell") != F.col("main")))
+        .select("idsam", "fecha", F.when(F.col("spell") < F.col("main"), "reset").otherwise("ahead").alias("stray"))
+    )
+
+
 def _with_whole_uploads_ahead(readings: DataFrame) -> DataFrame:
     """Also mark the early readings of an upload that ends ahead, unless the clock jumped after them."""
     time, ahead = F.col(EVENT_TIME), F.col("clock_fault") == "ahead"
@@ -96,7 +133,7 @@ def _with_whole_uploads_ahead(readings: DataFrame) -> DataFrame:
     lead = F.max(seconds_between(ARRIVAL_TIME, time))
     uploads = readings.groupBy("idsam", ARRIVAL_TIME).agg((jump < lead).alias("all_ahead")).where("all_ahead")
     return (
-        join_lookup(readings, materialize(uploads), ["idsam", ARRIVAL_TIME])
+        readings.join(materialize(uploads), ["idsam", ARRIVAL_TIME], "left")
         .withColumn("clock_fault", F.coalesce("clock_fault", F.when(F.col("all_ahead"), "ahead")))
         .drop("all_ahead")
     )

@@ -77,7 +77,7 @@ def attribute_missing_routes(tx: DataFrame, routes: DataFrame, within: dt.timede
     coded = join_lookup(operating_events(tx).withColumn("code", F.upper("idrutaestacion")), known, {"code": "route"})
     lost = coded.where(F.col("route").isNull()).drop("route").withColumn("loose", loose_route("code"))
     lost = join_lookup(lost, filter_present(spellings, "loose"), ["loose"])
-    lost = join_lookup(lost, materialize(_nearest_routes(device_sightings(coded), within)), ["idsam", EVENT_TIME])
+    lost = lost.join(materialize(_nearest_routes(device_sightings(coded), within)), ["idsam", EVENT_TIME], "left")
     basis = F.when(F.col("respelled").isNotNull(), "spelling").when(F.col("nearest").isNotNull(), "neighbour")
     return lost.select(*tx.columns, F.coalesce("respelled", "nearest").alias("route"), basis.alias("basis"))
 

@@ -14,23 +14,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.functions.periods import dates_between, day_type
+from farelane.functions.periods import FULL_WEIGHT, dates_between, day_type, fading_weight
 from farelane.functions.times import DAY, WEEK, every_hour
 from farelane.operators.activity import count_devices
-from farelane.operators.filters import device_sightings, filter_dates
+from farelane.operators.filters import device_sightings, filter_before, filter_dates
 from farelane.operators.lookups import join_null_safe
 from farelane.plans.services import route_hours
 from farelane.plans.validations import daily_validations
 from farelane.workspace import materialize
 
-# A day's weight falls with its age, from this in the last week to 1 in the first.
-TRAINING_WEEKS = 10
+# All history is learned from, but a day counts half as much as one this many days later.
+HALF_LIFE_DAYS = 21
 
 # Routes with traffic in this many days before the forecast get one.
 ACTIVE_DAYS = 30
 
-# A day with less than this share of the median traffic of its day type is an outage or a holiday.
+# A day with less than this share of the median traffic of like days this near is an outage or a holiday.
 ORDINARY_SHARE = 0.55
+NEARBY_DAYS = 35
 
 # The network's shape counts for as much as this many recent days of the route's own.
 PRIOR_DAYS = 30
@@ -65,7 +66,7 @@ def forecast_hourly_fleet(tx: DataFrame, first_day: dt.date) -> DataFrame:
 
 
 def _in_scope(tx: DataFrame, first_day: dt.date) -> DataFrame:
-    return filter_dates(tx, (first_day - TRAINING_WEEKS * WEEK, first_day + WEEK))
+    return filter_before(tx, first_day + WEEK)
 
 
 def _recent(counts: DataFrame, first_day: dt.date) -> DataFrame:
@@ -90,7 +91,7 @@ def _forecast(
     )
     network = own.groupBy(*slot, "exposure").agg((F.sum("own") / F.col("exposure")).alias("network_rate"))
     shares = own.groupBy(route).agg((F.sum("own") / F.max("network_total")).alias("share"))
-    prior_weight = PRIOR_DAYS * TRAINING_WEEKS
+    prior_weight = PRIOR_DAYS * FULL_WEIGHT
     evidence = F.coalesce("own", F.lit(0)) + prior_weight * F.col("share") * F.col("network_rate")
 
     rows = grid.withColumn("tipo_dia", day_type("fecha")).join(F.broadcast(network), slot, "left")
@@ -102,18 +103,15 @@ def _forecast(
 
 
 def _weighted_days(counts: DataFrame, first_day: dt.date) -> DataFrame:
-    """The ordinary training days: their `weight`, their day type's `exposure` and the weighted traffic.
-
-    There are no more of them than days in `TRAINING_WEEKS`.
-    """
+    """The ordinary training days: their `weight`, their day type's `exposure` and the weighted traffic."""
     like_days = Window.partitionBy("tipo_dia")
-    age = F.floor((F.datediff(F.lit(first_day), "fecha") - 1) / 7)
+    nearby = like_days.orderBy(F.unix_date("fecha")).rangeBetween(-NEARBY_DAYS, NEARBY_DAYS)
     days = (
         counts.where(F.col("fecha") < first_day)
         .groupBy("fecha")
         .agg(F.sum("actual").alias("traffic"))
-        .withColumns({"tipo_dia": day_type("fecha"), "weight": TRAINING_WEEKS - age})
-        .withColumn("typical", F.median("traffic").over(like_days))
+        .withColumns({"tipo_dia": day_type("fecha"), "weight": fading_weight("fecha", first_day, HALF_LIFE_DAYS)})
+        .withColumn("typical", F.percentile("traffic", 0.5).over(nearby))
         .where(F.col("traffic") >= ORDINARY_SHARE * F.col("typical"))
         .withColumn("exposure", F.sum("weight").over(like_days))
     )

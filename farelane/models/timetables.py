@@ -10,15 +10,22 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.functions.periods import day_type, previous_dates
-from farelane.functions.times import DAY, HOUR, WEEK, event_date, interval, midnight, seconds_between
-from farelane.operators.filters import filter_dates
+from farelane.functions.periods import day_type, fading_weight, previous_dates
+from farelane.functions.times import DAY, HOUR, event_date, interval, midnight, seconds_between
+from farelane.operators.filters import filter_before, filter_dates
 from farelane.operators.joins import catalogued_routes
 from farelane.operators.lookups import join_lookup
 from farelane.plans.runs import device_runs
 from farelane.workspace import materialize
 
-TRAINING_WEEKS = 8
+# All history is learned from, but a day counts half as much as one this many days later.
+HALF_LIFE_DAYS = 28
+
+# A route without a run for this long is taken to be retired, and is not judged.
+RETIRED_AFTER = dt.timedelta(weeks=5)
+
+# Service counts as short if chance would give so few departures less often than this.
+SIGNIFICANCE = 0.05
 
 # A timetable's day begins at this hour, so a run at 01:10 belongs to the day before, as 25:10.
 DAY_BEGINS = 3
@@ -29,13 +36,13 @@ FREQUENCIES = {"frequent": 15, "regular": 30, "hourly": 60, "sparse": 180}
 _TIMETABLE = ["route", "tipo_dia"]
 
 
-def scheduled_runs(tx: DataFrame, routes: DataFrame, first_day: dt.date, end_day: dt.date) -> DataFrame:
-    """Runs on catalogued routes by timetable day, `fecha`, from `first_day` until before `end_day`.
+def scheduled_runs(tx: DataFrame, routes: DataFrame, end_day: dt.date) -> DataFrame:
+    """Runs on catalogued routes by timetable day, `fecha`, before `end_day`.
 
     `minute` is the departure in minutes after that day's midnight, and `minutes` the running time,
     null for a run seen at a single instant.
     """
-    runs = device_runs(filter_dates(tx, (first_day, end_day + DAY)))
+    runs = device_runs(filter_before(tx, end_day + DAY))
     fecha = event_date(F.col("started") - interval(DAY_BEGINS * HOUR))
     dated = join_lookup(runs, catalogued_routes(routes), ["route"], "inner").select(
         "route",
@@ -44,36 +51,47 @@ def scheduled_runs(tx: DataFrame, routes: DataFrame, first_day: dt.date, end_day
         F.floor(seconds_between(midnight(fecha), "started") / 60).cast("int").alias("minute"),
         F.when(F.col("instants") > 1, F.round(seconds_between("started", "ended") / 60).cast("int")).alias("minutes"),
     )
-    return filter_dates(dated, (first_day, end_day))
+    return filter_before(dated, end_day)
 
 
-def infer_route_timetables(tx: DataFrame, routes: DataFrame, as_of: dt.date, weeks: int = TRAINING_WEEKS) -> DataFrame:
+def infer_route_timetables(tx: DataFrame, routes: DataFrame, as_of: dt.date) -> DataFrame:
     """One row per route, day type and band of consecutive hours with the same `frequency`.
 
-    It is learned from the last complete `weeks`. The service hours, `first_departure` to
-    `last_departure`, hold on four in five of the days the route ran. The bands cover those hours, each
-    from `from_hour` until before `to_hour`, with its mean `departures_per_hour` and `headway_minutes`.
-    `running_minutes` is the median run. `days_run` out of the network's `service_days` tells how far
-    the figures can be trusted.
+    It is learned from all complete weeks before `as_of`, a route's latest days weighing most. The
+    service hours, `first_departure` to `last_departure`, hold on four in five of the days the route
+    ran. The bands cover those hours, each from `from_hour` until before `to_hour`, with its mean
+    `departures_per_hour` and `headway_minutes`. `running_minutes` is the median run. `service_days` are
+    the days of that type on which the network ran, from the route's `first_day` to its `last_day`, and
+    `days_run` of them tells how far the figures can be trusted.
     """
     _, monday = previous_dates(as_of, "week")
-    runs = materialize(scheduled_runs(tx, routes, monday - weeks * WEEK, monday))
-    three_day_types = runs.groupBy("tipo_dia").agg(F.count_distinct("fecha").alias("service_days"))
+    runs = materialize(scheduled_runs(tx, routes, monday))
+    spans = runs.groupBy("route").agg(F.min("fecha").alias("first_day"), F.max("fecha").alias("last_day"))
+    spans, weight = materialize(spans), fading_weight("fecha", "last_day", HALF_LIFE_DAYS)
+    # The calendar bounds the network's days.
+    service = (
+        spans.withColumn("fecha", F.explode(F.sequence("first_day", "last_day")))
+        .join(F.broadcast(runs.select("fecha", "tipo_dia").distinct()), "fecha")
+        .groupBy(*_TIMETABLE, "first_day", "last_day")
+        .agg(F.count("*").alias("service_days"), F.sum(weight).alias("exposure"))
+    )
+    runs = join_lookup(runs, spans, ["route"], "inner").withColumn("weight", weight)
     # An exact percentile keeps one count per distinct value, and whole minutes have few.
-    running = runs.groupBy(*_TIMETABLE).agg(F.median("minutes").alias("running_minutes"))
+    running = runs.groupBy(*_TIMETABLE).agg(F.percentile("minutes", 0.5, F.col("weight")).alias("running_minutes"))
     timetables = (
-        runs.groupBy(*_TIMETABLE, "fecha")
+        runs.groupBy(*_TIMETABLE, "fecha", "weight")
         .agg(F.min("minute").alias("earliest"), F.max("minute").alias("latest"))
         .groupBy(*_TIMETABLE)
         .agg(
-            F.expr("int(percentile_disc(0.2) WITHIN GROUP (ORDER BY earliest))").alias("first_departure"),
-            F.expr("int(percentile_disc(0.8) WITHIN GROUP (ORDER BY latest))").alias("last_departure"),
+            F.percentile("earliest", 0.2, F.col("weight")).cast("int").alias("first_departure"),
+            F.percentile("latest", 0.8, F.col("weight")).cast("int").alias("last_departure"),
             F.count("*").alias("days_run"),
         )
-        .join(F.broadcast(three_day_types), "tipo_dia")
+        .join(service, _TIMETABLE)
         .join(running, _TIMETABLE)
     )
-    return _bands(timetables, runs).withColumns({end: _clock(end) for end in ("first_departure", "last_departure")})
+    bands = _bands(timetables, runs).drop("exposure")
+    return bands.withColumns({end: _clock(end) for end in ("first_departure", "last_departure")})
 
 
 def _hour(minute: str) -> Column:
@@ -84,8 +102,8 @@ def _clock(minute: str) -> Column:
     return F.format_string("%02d:%02d", _hour(minute), F.col(minute) % 60)
 
 
-def _hourly_departures(runs: DataFrame) -> DataFrame:
-    return runs.groupBy(*_TIMETABLE, _hour("minute").alias("hour")).agg(F.count("*").alias("departures"))
+def _hourly_departures(runs: DataFrame, weight: Column) -> DataFrame:
+    return runs.groupBy(*_TIMETABLE, _hour("minute").alias("hour")).agg(F.sum(weight).alias("departures"))
 
 
 def _bands(timetables: DataFrame, runs: DataFrame) -> DataFrame:
@@ -93,11 +111,11 @@ def _bands(timetables: DataFrame, runs: DataFrame) -> DataFrame:
     by_hour = Window.partitionBy(*_TIMETABLE).orderBy("hour")
     around = [F.coalesce(F.lag("departures", step).over(by_hour), "departures") for step in (-1, 0, 1)]
     typical = F.sort_array(F.array(*around))[1]
-    earned = (F.when(typical * limit >= 60 * F.col("service_days"), name) for name, limit in FREQUENCIES.items())
-    rate = F.avg("departures") / F.col("service_days")
+    earned = (F.when(typical * limit >= 60 * F.col("exposure"), name) for name, limit in FREQUENCIES.items())
+    rate = F.avg("departures") / F.col("exposure")
     return (
         timetables.withColumn("hour", F.explode(F.sequence(_hour("first_departure"), _hour("last_departure"))))
-        .join(_hourly_departures(runs), [*_TIMETABLE, "hour"], "left")
+        .join(_hourly_departures(runs, F.col("weight")), [*_TIMETABLE, "hour"], "left")
         .fillna(0, ["departures"])
         .withColumn("frequency", F.coalesce(*earned, F.lit("occasional")))
         .withColumn("changes", F.col("frequency") != F.lag("frequency").over(by_hour))
@@ -116,18 +134,44 @@ def _bands(timetables: DataFrame, runs: DataFrame) -> DataFrame:
 def timetable_adherence(tx: DataFrame, routes: DataFrame, as_of: dt.date) -> DataFrame:
     """Yesterday's `departures` in each band of the timetable learned before, against those `expected`.
 
-    A band is `under_served` if it fell short by more than two standard deviations of a Poisson count.
+    A band is `under_served` if a Poisson count would be so low with a `chance` under `SIGNIFICANCE`.
+    `route_under_served` says the same of the route's whole day, which shows an outage that thin bands
+    cannot. Either is null if not even the loss of all departures would be that unlikely, or if the
+    route had been retired.
     """
     yesterday = as_of - DAY
     bands = infer_route_timetables(tx, routes, yesterday).where(F.col("tipo_dia") == day_type(yesterday))
-    made = _hourly_departures(scheduled_runs(tx, routes, yesterday, as_of))
+    runs = scheduled_runs(filter_dates(tx, (yesterday, as_of + DAY)), routes, as_of)
+    made = _hourly_departures(runs.where(F.col("fecha") == yesterday), F.lit(1))
+    whole_day = {f"route_{name}": F.sum(name).over(Window.partitionBy("route")) for name in ("expected", "departures")}
+
+    def verdict(chance: Column, expected: str) -> Column:
+        telling = (F.exp(-F.col(expected)) < SIGNIFICANCE) & (F.col("last_day") >= yesterday - RETIRED_AFTER)
+        return F.when(telling, chance < SIGNIFICANCE)
+
     return (
         bands.withColumn("hour", F.explode(F.sequence("from_hour", F.col("to_hour") - 1)))
         .join(made, [*_TIMETABLE, "hour"], "left")
-        .groupBy("route", F.lit(yesterday).alias("fecha"), "from_hour", "to_hour", "frequency")
+        .groupBy("route", F.lit(yesterday).alias("fecha"), "from_hour", "to_hour", "frequency", "last_day")
         .agg(
             (F.max("departures_per_hour") * F.count("*")).alias("expected"),
             F.coalesce(F.sum("departures"), F.lit(0)).alias("departures"),
         )
-        .withColumn("under_served", F.col("expected") - F.col("departures") > 2 * F.sqrt("expected"))
+        .withColumn("chance", poisson_at_most("departures", "expected"))
+        .withColumn("under_served", verdict(F.col("chance"), "expected"))
+        .withColumns(whole_day)
+        .withColumn("route_chance", poisson_at_most("route_departures", "route_expected"))
+        .withColumn("route_under_served", verdict(F.col("route_chance"), "route_expected"))
     )
+
+
+def poisson_at_most(count: str, mean: str) -> Column:
+    """The exact chance that a Poisson variable is at most `count`. Its terms are built as logarithms."""
+    mean = F.col(mean)
+
+    def add_term(so_far: Column, value: Column) -> Column:
+        following = so_far["log_term"] + F.log(mean / (value + 1))
+        return F.struct(following.alias("log_term"), (so_far["total"] + F.exp(so_far["log_term"])).alias("total"))
+
+    start = F.struct((-mean).alias("log_term"), F.lit(0.0).alias("total"))
+    return F.least(F.aggregate(F.sequence(F.lit(0), count), start, add_term)["total"], F.lit(1.0))

@@ -1,26 +1,24 @@
 """Connected groups and PageRank over tables of links.
 
-Both work in passes over blocks of bounded size: a task settles what its own block can decide, and
-joins carry the results between blocks. Every pass is stored, so a lost executor costs one at most.
+Both work in passes, and every pass is stored, so a lost executor costs one at most.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.operators.filters import filter_present
-from farelane.operators.lookups import join_lookup
 from farelane.workspace import materialize
 
 EDGES_PER_BLOCK = 500_000
 
-# A block's inner edges number at most the square of its nodes.
-NODES_PER_BLOCK = 2_000
+STEPS_PER_PASS = 8
 
 
 def linked_groups(links: DataFrame, member: str, via: str, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
@@ -91,56 +89,49 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return found.withColumn(column, F.coalesce("_next", column)).drop("_next")
 
 
-def page_rank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    nodes_per_block: int = NODES_PER_BLOCK,
-) -> DataFrame:
-    """The weighted PageRank `score` of each `node`, from edges `source`, `target` and `weight`.
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
+    """The weighted PageRank `score` of each `node`, from edges `source`, `target` and `weight` between them.
 
     A walker with no edge to follow jumps to any node, so the scores are proportional to the solution
-    of `visits = 1 + damping * inflow(visits)`. Block Jacobi iteration solves that, until a pass moves
-    less than `tolerance` of the total.
+    of `visits = 1 + damping * inflow(visits)`. That is iterated, a join and a sum per step, until a
+    step moves less than `tolerance` of the total. Each pass starts from the mix of the last pass's
+    steps that would move least (reduced rank extrapolation), for as long as that helps.
     """
     if not 0 < damping < 1:
         raise ValueError("The damping factor must lie between 0 and 1")
-    linked = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    blocks = max(math.ceil(linked.count() / nodes_per_block), 1)
-    leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
-    flows = join_lookup(edges, leaving, ["source"]).select(
-        "source", "target", (damping * F.col("weight") / F.col("leaving")).alias("share")
-    )
-    sweeps = math.ceil(math.log(np.finfo(float).eps, damping))
-    settled = _settle_visits(linked, materialize(flows), blocks, sweeps, tolerance)
-    visits = nodes.join(settled, "node", "left").select("node", F.coalesce("visits", F.lit(1.0)).alias("visits"))
-    total = visits.agg(F.sum("visits")).first()[0]
-    return visits.select("node", (F.col("visits") / F.lit(total)).alias("score"))
-
-
-def _settle_visits(nodes: DataFrame, flows: DataFrame, blocks: int, sweeps: int, tolerance: float) -> DataFrame:
-    def settle(members: pd.DataFrame, inner: pd.DataFrame) -> pd.DataFrame:
-        index = pd.Index(members["node"])
-        source, target = index.get_indexer(inner["source"]), index.get_indexer(inner["target"])
-        share, before = inner["share"].to_numpy(float), members["visits"].to_numpy(float)
-        outside, visits = 1 + members["inflow"].to_numpy(float, na_value=0.0), before
-        for _ in range(sweeps):
-            visits = outside + np.bincount(target, share * visits[source], len(index))
-        return pd.DataFrame({"node": index, "visits": visits, "moved": np.abs(visits - before)})
-
-    block_of = {end: F.pmod(F.xxhash64(end), F.lit(blocks)) for end in ("node", "source", "target")}
-    inner = flows.where(block_of["source"] == block_of["target"]).groupBy(block_of["target"].alias("block"))
-    crossing = flows.where(block_of["source"] != block_of["target"])
-    state = nodes.withColumns({"visits": F.lit(0.0), "inflow": F.lit(0.0)})
+    leaving = materialize(edges.groupBy("source").agg(F.sum("weight").alias("leaving")))
+    share = (damping * F.col("weight") / F.col("leaving")).alias("share")
+    # An edge without a share leads from each node to itself, and carries its earlier steps along.
+    loops = nodes.select("node", "node", F.lit(None))
+    flows = materialize(edges.join(leaving, "source").select("source", "target", share).union(loops))
+    steps = [F.col(f"visits_{step}") for step in range(STEPS_PER_PASS + 1)]
+    moves = [later - earlier for earlier, later in pairwise(steps)]
+    products = F.array(*(F.sum(one * other) for one in moves for other in moves))
+
+    state, start, extrapolating, moved_before = nodes, F.lit(1.0), True, math.inf
     while True:
-        members = state.groupBy(block_of["node"].alias("block"))
-        state = materialize(members.cogroup(inner).applyInPandas(settle, "node string, visits double, moved double"))
-        if blocks == 1 or state.agg(F.sum("moved") / F.sum("visits")).first()[0] < tolerance:
-            return state
-        inflow = (
-            join_lookup(crossing, state.select("node", "visits"), {"source": "node"})
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("share") * F.col("visits")).alias("inflow"))
-        )
-        state = state.join(inflow, "node", "left")
+        state = materialize(_walk(state.select("node", start.alias("visits_0")), flows))
+        sums = state.agg(F.sum(steps[-1]), F.sum(F.abs(moves[-1])), products)
+        total, moved, overlaps = sums.first()
+        if total is None or moved < tolerance * total:
+            return state.select("node", (steps[-1] / F.lit(total)).alias("score"))
+        # Plain steps are sure to shrink the move by the damping factor each.
+        extrapolating &= moved <= moved_before * damping**STEPS_PER_PASS
+        start, moved_before = _steadiest_mix(steps[1:], overlaps) if extrapolating else steps[-1], moved
+
+
+def _walk(state: DataFrame, flows: DataFrame) -> DataFrame:
+    """From each node's `visits_0`, add its visits after each step of a pass."""
+    for step in range(STEPS_PER_PASS):
+        earlier = (F.max(F.when(F.col("share").isNull(), F.col(name))).alias(name) for name in state.columns[1:])
+        inflow = F.coalesce(F.sum(F.col("share") * F.col(f"visits_{step}")), F.lit(0.0))
+        arriving = state.withColumnRenamed("node", "source").join(flows, "source").groupBy(F.col("target").alias("node"))
+        state = arriving.agg(*earlier, (1 + inflow).alias(f"visits_{step + 1}"))
+    return state
+
+
+def _steadiest_mix(steps: list[Column], overlaps: list[float]) -> Column:
+    """The mean of `steps` under the weights that give their moves, with the inner products `overlaps`, the least sum."""
+    gram = np.reshape(overlaps, (len(steps), -1))
+    weights = np.linalg.solve(gram + 1e-13 * np.diag(gram.diagonal()), np.ones(len(steps)))
+    return sum(step * weight for step, weight in zip(steps, (weights / weights.sum()).tolist(), strict=True))

@@ -9,14 +9,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.functions.periods import period_start
+from farelane.functions.times import event_hour
 from farelane.operators.activity import daily_activity, date_of
 from farelane.operators.filters import device_sightings, filter_before, filter_present, filter_previous_period
 from farelane.operators.graphs import linked_groups
 from farelane.operators.joins import catalogued_routes
-from farelane.operators.lookups import join_lookup
+from farelane.operators.lookups import join_lookup, join_null_safe
 from farelane.schemas import EVENT_TIME
 from farelane.workspace import materialize
 
+# Routes that many companies run together, whoever the catalogue lists them under.
+JOINT_TRUNKS = ("00A0",)
+
 
 def rolling_route_fleet(tx: DataFrame, spans: Sequence[int] = (7, 28)) -> DataFrame:
     """Each route's exact number of distinct devices on a day and over the trailing `spans` of days.
@@ -131,7 +135,7 @@ def vehicle_groups(tx: DataFrame) -> DataFrame:
     sizes = links.groupBy("group_id").agg(
         F.count_distinct("idsam").alias("modules"), F.count_distinct("iddispositivo").alias("validators")
     )
-    return join_lookup(links.select("idsam", "group_id").distinct(), sizes, ["group_id"])
+    return join_null_safe(links.select("idsam", "group_id").distinct(), materialize(sizes), ["group_id"])
 
 
 def fleet_pools(tx: DataFrame, routes: DataFrame, as_of: dt.date) -> DataFrame:
@@ -145,3 +149,36 @@ def fleet_pools(tx: DataFrame, routes: DataFrame, as_of: dt.date) -> DataFrame:
     )
     members = links.select("route", "pool").distinct()
     return members.join(sizes, "pool").select("route", "pool", "pool_routes", "pool_devices")
+
+
+def shared_route_split(tx: DataFrame, routes: DataFrame, joint: Sequence[str] = JOINT_TRUNKS) -> DataFrame:
+    """Each month's device-hours on shared routes, divided among the companies whose devices ran them.
+
+    A route is shared if it is one of `joint` or is listed under several companies. In each month a
+    device belongs to the company on whose own routes it has most device-hours: the smallest id on a
+    tie, and null if it ran on nobody's own route. `share` is of the route's total that month.
+    """
+    company, by_device = "id_eot_catalogo", ["month_start", "idsam"]
+    listed = filter_present(routes, "ruta_hex", company).groupBy(F.upper("ruta_hex").alias("route"))
+    listed = listed.agg(F.min(company).alias("owner"), (F.min(company) != F.max(company)).alias("disputed"))
+    hours = filter_present(device_sightings(tx), "idrutaestacion").select(
+        "idsam", F.upper("idrutaestacion").alias("route"), date_of(tx), event_hour()
+    )
+    monthly = hours.distinct().groupBy(period_start("fecha", "month").alias("month_start"), "idsam", "route").count()
+    is_shared = F.col("route").isin([code.upper() for code in joint]) | F.col("disputed")
+    served = materialize(join_lookup(monthly, listed, ["route"]).withColumn("shared", is_shared))
+    employers = (
+        served.where(~F.col("shared"))
+        .groupBy(*by_device, "owner")
+        .agg(F.sum("count").alias("hours"))
+        .groupBy(*by_device)
+        .agg(F.min(F.struct(-F.col("hours"), "owner"))["owner"].alias(company))
+    )
+    total = F.sum("device_hours").over(Window.partitionBy("month_start", "route"))
+    return (
+        served.where("shared")
+        .join(employers, by_device, "left")
+        .groupBy("month_start", "route", company)
+        .agg(F.count("*").alias("devices"), F.sum("count").alias("device_hours"))
+        .withColumn("share", F.col("device_hours") / total)
+    )

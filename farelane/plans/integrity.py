@@ -35,7 +35,7 @@ def event_key_conflicts(tx: DataFrame) -> DataFrame:
     hashed = keyed.withColumn("hash", F.xxhash64(event_key()))
     repeated = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
     return (
-        count_copies(join_lookup(hashed, repeated, ["hash"], "inner"))
+        count_copies(hashed.join(repeated, "hash", "left_semi"))
         .groupBy(event_key().alias("evento"))
         .agg(F.count("*").alias("versions"), F.sum("copies").alias("copies"), differing.alias("differing_columns"))
         .where(F.col("versions") > 1)

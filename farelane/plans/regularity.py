@@ -17,7 +17,7 @@ from farelane.functions.periods import (
     shift_period,
 )
 from farelane.functions.times import event_date, midnight
-from farelane.operators.activity import count_devices, daily_activity, observed_dates
+from farelane.operators.activity import count_devices, daily_activity, date_of, observed_dates
 from farelane.operators.averages import (
     CELL,
     ROUTE_CELL,
@@ -59,6 +59,26 @@ def regularity_report(
     return report.withColumn("fecha_calculo", F.lit(as_of))
 
 
+def regularity_without_holidays(tx: DataFrame, holidays: DataFrame, as_of: dt.date) -> DataFrame:
+    """Each route's operating averages with every `fecha` of `holidays` counted as a Sunday.
+
+    Beside `promedio` stand its `devices` and `observed_days`, and how many of those days are `holidays`.
+    """
+    events = filter_previous_period(tx, UNITS, as_of)
+    # The three periods bound the holidays within them, and have nine cells.
+    listed = filter_previous_period(holidays.select("fecha"), UNITS, as_of).distinct().withColumn("holiday", F.lit(True))
+
+    def in_cells(dated: DataFrame) -> DataFrame:
+        cells = assign_cells(dated.join(F.broadcast(listed), "fecha", "left"), UNITS, as_of)
+        return cells.withColumn("tipo_dia", F.when(F.col("holiday"), "dom").otherwise(F.col("tipo_dia")))
+
+    days = in_cells(observed_dates(events)).groupBy(*CELL)
+    days = days.agg(F.count("*").alias("observed_days"), F.count("holiday").alias("holidays"))
+    served = in_cells(operating_events(events).select("idsam", "idrutaestacion", date_of(events)))
+    measures = count_devices(served, ROUTE_CELL).join(F.broadcast(days), CELL)
+    return measures.select(*ROUTE_CELL, "devices", "observed_days", "holidays", truncated_average().alias("promedio"))
+
+
 def daily_mean_devices(tx: DataFrame, as_of: dt.date) -> DataFrame:
     """The true mean of devices per day beside the published average, with the counts behind both."""
     return count_device_days(tx, UNITS, as_of).withColumns(

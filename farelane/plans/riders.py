@@ -4,22 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.functions.times import event_date, interval, seconds_between, time_slice
+from farelane.functions.times import event_date, midnight, seconds_between
 from farelane.operators.filters import filter_present, timed_validations
 from farelane.operators.graphs import page_rank
-from farelane.operators.lookups import join_lookup
-from farelane.operators.sequences import with_recent, with_running
+from farelane.operators.sequences import overlapping_slices, with_recent
 from farelane.schemas import EVENT_TIME
 from farelane.workspace import materialize
 
 TRANSFER_WINDOW = dt.timedelta(minutes=120)
 
-# A card with more validations than this has its journeys found by many tasks instead of one.
-TAPS_PER_TASK = 50_000
-
 
 def _tap_rows(tx: DataFrame) -> DataFrame:
     return filter_present(timed_validations(tx), "serialmediopago", "idrutaestacion").select(
@@ -65,122 +61,80 @@ def route_transfer_rank(tx: DataFrame, window: dt.timedelta = TRANSFER_WINDOW) -
     return ranked.select(F.col("node").alias("route"), "transfers_in", "score")
 
 
-def card_journeys(
-    tx: DataFrame, window: dt.timedelta = TRANSFER_WINDOW, taps_per_task: int = TAPS_PER_TASK
-) -> DataFrame:
+def card_journeys(tx: DataFrame, window: dt.timedelta = TRANSFER_WINDOW) -> DataFrame:
     """Journeys by the date and route of their opening tap.
 
     A journey holds a card's taps up to `window` after its opening tap, and the next tap opens the
-    next. Each opening thus depends on the one before, which one task follows for an ordinary card.
-    Busier cards get the same result from `_busy_journeys`.
+    next. Each opening thus depends on the one before, but only within a *burst* of taps with no
+    longer pause than `window`. No task sees more than a day or so of one card.
     """
-    rows = _tap_rows(tx)
-    busy = materialize(rows.groupBy("card").count().where(F.col("count") > taps_per_task))
-    if busy.isEmpty():
-        journeys = _ordinary_journeys(rows, window)
-    else:
-        marked = join_lookup(rows, busy, ["card"])
-        ordinary = _ordinary_journeys(marked.where(F.col("count").isNull()).drop("count"), window)
-        journeys = ordinary.unionByName(_busy_journeys(filter_present(marked, "count").drop("count"), window))
-    return journeys.groupBy(event_date("opened").alias("fecha"), "route").agg(
-        F.count("*").alias("journeys"),
-        F.sum("taps").alias("taps"),
-        F.count_if("multi_route").alias("multi_route_journeys"),
-    )
-
-
-def _ordinary_journeys(rows: DataFrame, window: dt.timedelta) -> DataFrame:
-    """Journeys of cards with few taps, folded over each burst of taps with no longer pause than `window`."""
-
-    def opened_by(tap: Column) -> Column:
-        return F.struct(
-            tap["time"].alias("opened"),
-            tap["route"].alias("route"),
-            F.lit(1).alias("taps"),
-            F.lit(False).alias("multi_route"),
-        )
-
-    def step(state: Column, tap: Column) -> Column:
-        journey = state["open"]
-        changed = journey["multi_route"] | (tap["route"] != journey["route"])
-        extended = journey.withField("taps", journey["taps"] + 1).withField("multi_route", changed)
-        closed = F.struct(F.array_append(state["closed"], journey).alias("closed"), opened_by(tap).alias("open"))
-        return F.when(tap["time"] - journey["opened"] <= length, state.withField("open", extended)).otherwise(closed)
-
-    length = interval(window)
-    by_time = Window.partitionBy("card").orderBy("time")
-    first = opened_by(F.col("taps")[0])
-    journeys = F.aggregate(
-        F.slice("taps", 2, F.size("taps")),
-        F.struct(F.array_repeat(first, 0).alias("closed"), first.alias("open")),
-        step,
-        lambda state: F.array_append(state["closed"], state["open"]),
-    )
+    possible = materialize(_possible_journeys(_tap_rows(tx), window))
+    later = possible.join(_later_openings(possible), ["card", "tick"], "left_semi")
     return (
-        rows.withColumn("paused", F.col("time") - F.lag("time").over(by_time) > length)
-        .withColumn("burst", F.count_if("paused").over(by_time))
-        .groupBy("card", "burst")
-        .agg(F.sort_array(F.collect_set(F.struct("time", "route"))).alias("taps"))
-        .select(F.inline(journeys))
+        possible.where("opens")
+        .unionByName(later)
+        .groupBy("fecha", "route")
+        .agg(
+            F.count("*").alias("journeys"),
+            F.sum("taps").alias("taps"),
+            F.count_if("multi_route").alias("multi_route_journeys"),
+        )
     )
 
 
-def _busy_journeys(rows: DataFrame, window: dt.timedelta) -> DataFrame:
-    """Journeys of cards with too many taps for one task; no task sees more than a `window` of them."""
-    taps = materialize(rows.distinct())
-    openings = _openings(taps.select("card", "time").distinct(), window).toDF("card", "opened")
-    # A journey lies in its opening's slice and the next, so a slice meets two journeys at most.
-    first_slice = time_slice("opened", window)
-    spans = openings.withColumn("slice", F.explode(F.array(first_slice, first_slice + 1)))
+def _possible_journeys(rows: DataFrame, window: dt.timedelta) -> DataFrame:
+    """For each instant at which a card tapped, `tick` in microseconds, the journey that it would open.
+
+    It surely `opens` one at the start of a burst. `target` is the instant that would then open the
+    next journey of the same burst, if any.
+    """
+    length, tick = window // dt.timedelta.resolution, F.col("tick")
+    in_slice = Window.partitionBy("card", "slice")
+    in_order = in_slice.orderBy("tick", "route")
+    in_reach = in_slice.orderBy("tick").rangeBetween(Window.unboundedPreceding, length)
+    end = F.col("end")
     return (
-        join_lookup(taps.withColumn("slice", time_slice("time", window)), spans, ["card", "slice"], "inner")
-        .where(F.col("time").between(F.col("opened"), F.col("opened") + interval(window)))
-        .groupBy("card", "opened", "route")
-        .agg(F.min("time").alias("time"), F.count("*").alias("taps"))
-        .groupBy("card", "opened")
-        .agg(
-            F.min(F.struct("time", "route"))["route"].alias("route"),
-            F.sum("taps").alias("taps"),
-            (F.count("*") > 1).alias("multi_route"),
+        overlapping_slices(rows, "time", back=window, ahead=2 * window)
+        .repartition("card", "slice")
+        .distinct()
+        .withColumn("tick", (seconds_between(midnight(dt.date.min), "time") * 10**6).cast("bigint"))
+        .withColumns(
+            {
+                "place": F.row_number().over(in_order),
+                "pause": F.coalesce(tick - F.lag(tick).over(in_order), F.lit(length + 1)),
+                "following": F.lead(tick).over(in_order),
+                "changed": F.col("route") != F.lag("route").over(in_order),
+            }
+        )
+        .withColumn("changes", F.count_if("changed").over(in_order))
+        .withColumn("end", F.max(F.struct("place", "changes", "tick", "following")).over(in_reach))
+        .where(F.col("at_home") & (F.col("pause") > 0))
+        .select(
+            "card",
+            "tick",
+            event_date("time").alias("fecha"),
+            "route",
+            (end["place"] - F.col("place") + 1).alias("taps"),
+            (end["changes"] > F.col("changes")).alias("multi_route"),
+            (F.col("pause") > length).alias("opens"),
+            F.when(end["following"] - end["tick"] <= length, end["following"]).alias("target"),
         )
-        .drop("card")
     )
 
 
-def _openings(instants: DataFrame, window: dt.timedelta) -> DataFrame:
-    """The `card` and `time` of every opening, by pointer doubling.
+def _later_openings(possible: DataFrame) -> DataFrame:
+    """The `card` and `tick` of every opening but the first of its burst, by pointer doubling.
 
-    Each instant points to the one that would open the next journey if it opened one itself. Every
-    pass marks the targets of the known openings and doubles the pointers' reach, so a chain of n
-    journeys takes log n passes. Instants that nothing points to any more are dropped.
+    Every pass marks the targets of the known openings and doubles the pointers' reach, so a burst of
+    n journeys takes log n passes. Only instants with a target take part, and they thin out each time.
     """
-    probes = instants.withColumns({"at": F.col("time") + interval(window), "is_probe": F.lit(True)})
-    marks = instants.withColumns({"at": F.col("time"), "is_probe": F.lit(False)})
-    pointers = with_running(
-        probes.unionByName(marks),
-        "target",
-        F.min,
-        F.when(~F.col("is_probe"), F.col("time")),
-        keys=["card"],
-        order=[F.desc("at"), F.desc("is_probe")],
-        slice_by=-time_slice("at"),
-    ).where("is_probe")
-    # A card's first tap opens a journey, and so does any tap after a longer pause than the window.
-    pause = F.col("time") - F.lag("last").over(Window.partitionBy("card").orderBy("time"))
-    sure = (
-        instants.groupBy("card", time_slice("time", window))
-        .agg(F.min("time").alias("time"), F.max("time").alias("last"))
-        .select("card", "time", F.coalesce(pause > interval(window), F.lit(True)).alias("opens"))
-    )
-    nodes = materialize(pointers.select("card", "time", "target").join(sure, ["card", "time"], "left").fillna(False))
-    known, before = nodes.where("opens").count(), 0
-    while known > before:
-        pointed_at = nodes.groupBy("card", F.col("target").alias("time")).agg(F.bool_or("opens").alias("reached"))
-        kept = nodes.join(pointed_at, ["card", "time"], "left").where(F.col("opens") | F.col("reached").isNotNull())
-        onward = nodes.select("card", F.col("time").alias("target"), F.col("target").alias("further"))
-        # The end of a chain looks itself up, which keeps all such rows from sharing one join key.
-        doubled = kept.withColumn("target", F.coalesce("target", "time")).join(onward, ["card", "target"], "left")
-        opens = F.col("opens") | F.coalesce("reached", F.lit(False))
-        nodes = materialize(doubled.select("card", "time", F.col("further").alias("target"), opens.alias("opens")))
-        known, before = nodes.where("opens").count(), known
-    return nodes.where("opens").select("card", "time")
+    links = filter_present(possible, "target").select("card", "tick", "target", "opens")
+    found = links.select("card", "tick").limit(0)
+    while not links.where("opens").isEmpty():
+        found = found.union(links.where("opens").select("card", "target"))
+        pointed_at = links.groupBy("card", F.col("target").alias("tick")).agg(F.bool_or("opens").alias("reached"))
+        kept = links.join(pointed_at, ["card", "tick"], "left").where(F.col("opens") | F.col("reached").isNotNull())
+        onward = links.select("card", F.col("tick").alias("target"), F.col("target").alias("further"))
+        doubled = kept.join(onward, ["card", "target"]).withColumn("opens", F.col("opens") | F.col("reached"))
+        links = materialize(doubled.select("card", "tick", F.col("further").alias("target"), "opens"))
+    return found

@@ -104,6 +104,34 @@ FROM grouped JOIN sizes USING (smallest)
 """
 
 
+def shared_route_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The operation of shared routes, divided among the companies whose vehicles ran it."""
+    inputs = Inputs.from_folder(spark, data_dir)
+    return fleet.shared_route_split(inputs.events(), inputs.routes())
+
+
+SHARED_ROUTE_SPLIT_SQL = f"""{WITH_EVENTS},
+listed AS (
+    SELECT upper(ruta_hex) AS route, count(DISTINCT id_eot_catalogo) AS owners, min(id_eot_catalogo) AS id_eot_catalogo
+    FROM catalogo_rutas GROUP BY ALL
+),
+hours AS (
+    SELECT DISTINCT month_start, idsam, route, fecha, hora, id_eot_catalogo, owners,
+           route = '00A0' OR owners > 1 AS shared
+    FROM e LEFT JOIN listed USING (route) WHERE sighting AND idrutaestacion IS NOT NULL
+),
+employers AS (
+    SELECT month_start, idsam, id_eot_catalogo FROM hours WHERE owners = 1 AND NOT shared
+    GROUP BY month_start, idsam, id_eot_catalogo
+    QUALIFY row_number() OVER (PARTITION BY month_start, idsam ORDER BY count(*) DESC, id_eot_catalogo) = 1
+)
+SELECT month_start, route, employers.id_eot_catalogo, count(DISTINCT idsam) AS devices, count(*) AS device_hours,
+       count(*) / sum(count(*)) OVER (PARTITION BY month_start, route) AS share
+FROM hours LEFT JOIN employers USING (month_start, idsam) WHERE shared
+GROUP BY month_start, route, employers.id_eot_catalogo
+"""
+
+
 def fleet_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of routes that shared vehicles last month, each with its fleet counted once."""
     inputs = Inputs.from_folder(spark, data_dir)

@@ -6,7 +6,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelane.models import clocks, day_types, device_faults, device_routes, forecasts, route_clusters, timetables
+from farelane.models import (
+    clocks,
+    day_types,
+    device_faults,
+    device_routes,
+    forecasts,
+    late_arrivals,
+    route_clusters,
+    timetables,
+)
 from farelane.queries.common import CATALOGUED, EVENT_FIELDS, RUN_DATE, WITH_EVENTS
 from farelane.sources.inputs import Inputs
 
@@ -25,6 +34,11 @@ def forecast_hourly_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.forecast_hourly_fleet(Inputs.from_folder(spark, data_dir).events(), FORECAST_FROM)
 
 
+def estimate_unreceived_validations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every day and ticketing operator, the validations likely still on their way at the morning report."""
+    return late_arrivals.estimate_unreceived_validations(Inputs.from_folder(spark, data_dir).received_events())
+
+
 def cluster_route_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes in four groups by the shape of their weekday demand."""
     return route_clusters.cluster_route_profiles(Inputs.from_folder(spark, data_dir).events())

@@ -81,6 +81,31 @@ FROM measures
 """
 
 
+def regularity_without_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's averages for last year, month and week, with holidays counted as Sundays."""
+    inputs = Inputs.from_folder(spark, data_dir)
+    return regularity.regularity_without_holidays(inputs.events(), inputs.holidays(), RUN_DATE)
+
+
+REGULARITY_WITHOUT_HOLIDAYS_SQL = f"""{WITH_EVENTS},
+cells AS (
+    SELECT idsam, idrutaestacion, fecha, operating, periodo, holiday,
+           CASE WHEN holiday THEN 'dom' ELSE tipo_dia END AS tipo_dia
+    FROM e LEFT JOIN (SELECT fecha, true AS holiday FROM feriados) USING (fecha)
+    JOIN (VALUES {LAST_YEAR}, {LAST_MONTH}, {LAST_WEEK}) p(periodo, lo, hi)
+        ON fecha BETWEEN CAST(lo AS DATE) AND CAST(hi AS DATE)
+),
+days AS (
+    SELECT periodo, tipo_dia, count(DISTINCT fecha) AS observed_days, count(DISTINCT fecha) FILTER (holiday) AS holidays
+    FROM cells GROUP BY ALL
+)
+SELECT idrutaestacion, periodo, tipo_dia, count(DISTINCT idsam) AS devices, observed_days, holidays,
+       devices // observed_days AS promedio
+FROM cells JOIN days USING (periodo, tipo_dia) WHERE operating
+GROUP BY idrutaestacion, periodo, tipo_dia, observed_days, holidays
+"""
+
+
 def recompute_stale_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the averages whose stamps are stale, and mark the periods that were skipped."""
     inputs = Inputs.from_folder(spark, data_dir)

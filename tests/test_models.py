@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from farelane.functions.periods import dates_between
 from farelane.functions.times import DAY, HOUR, event_date, midnight
 from farelane.models import clocks, day_types, device_faults, device_routes, forecasts, route_clusters, timetables
+from farelane.models.late_arrivals import estimate_unreceived_validations
 from farelane.operators.filters import filter_before, filter_present
 from farelane.operators.joins import catalogued_routes
 from farelane.queries import models
@@ -229,7 +230,76 @@ def test_a_regular_service_is_learned_and_a_missed_peak_is_noticed(spark):
     judged = timetables.timetable_adherence(tx, catalog, RUN_DATE)
     assert bag(judged, "from_hour", "expected", "departures", "under_served") == {
         (6, 12.0, 0, True): 1,
-        (8, 2.0, 2, False): 1,
-        (10, 0.0, 0, False): 1,
-        (24, 1.0, 1, False): 1,
+        (8, 2.0, 2, None): 1,
+        (10, 0.0, 0, None): 1,
+        (24, 1.0, 1, None): 1,
     }
+    chances = dict(judged.select("from_hour", "chance").collect())
+    assert chances == pytest.approx({6: np.exp(-12), 8: 5 * np.exp(-2), 10: 1, 24: 2 * np.exp(-1)})
+
+
+def test_old_and_new_routes_get_their_true_frequency_and_an_outage_is_flagged(spark):
+    def service(route, first, end, hours=range(6, 10)):
+        weekdays = (at(f"{date}") for date in dates_between(day(first), day(end)) if date.weekday() < 5)
+        return [event(date + hour * HOUR, f"{route} {hour}", route) for date in weekdays for hour in hours]
+
+    tx = events(
+        spark,
+        *service("OLD", "2023-10-02", "2023-10-14"),
+        *service("STEADY", "2024-05-01", "2024-07-03"),
+        *service("NEW", "2024-06-26", "2024-07-03"),
+        *service("OUT", "2024-05-01", "2024-07-02", hours=[6, 7, 12, 13, 18, 19]),
+    )
+    catalog = routes(spark, *({"ruta_hex": code} for code in ("OLD", "STEADY", "NEW", "OUT")))
+    learned = timetables.infer_route_timetables(tx, catalog, RUN_DATE).where("route IN ('OLD', 'NEW')")
+    assert bag(learned, "route", "headway_minutes", "service_days", "last_day") == {
+        ("OLD", 60.0, 10, day("2023-10-13")): 1,
+        ("NEW", 60.0, 3, day("2024-06-28")): 1,
+    }
+    judged = bag(timetables.timetable_adherence(tx, catalog, RUN_DATE), "route", "under_served", "route_under_served")
+    assert judged.keys() == {("OLD", None, None), ("STEADY", False, False), ("NEW", False, False), ("OUT", None, True)}
+
+
+def test_forecasts_learn_from_history_of_any_age(spark):
+    recent = [event("2024-06-28")]
+    found = forecasts.forecast_route_validations(events(spark, *recent, event("2021-01-03")), day("2024-07-01"))
+    assert found.where("fecha = '2024-07-07'").first().predicted > 0
+
+
+def test_clocks_are_repaired_from_neighbours_when_no_arrival_is_known(spark):
+    def reading(device, counter, said, arrived=False):
+        return event(said, device, consecutivoevento=counter, fecharecepcion=at(said) if arrived else None)
+
+    def between(device, said, arrived):
+        ends = reading(device, 1, "2024-04-15 10:00", arrived), reading(device, 3, "2024-04-15 10:10", arrived)
+        return [*ends, reading(device, 2, said)]
+
+    # The counter of the last device restarted after half a year, so its old readings are sound.
+    restarted = [reading("restarted", n, f"2023-10-0{n}") for n in (1, 2, 3)] + between("restarted", "2024-04-15 10:05", True)
+    rows = [*between("a", "2000-01-01 10:05", True), *between("b", "2000-01-01", False), *restarted]
+    repaired = clocks.repair_device_clocks(events(spark, *rows, *between("c", "2031-04-15 10:07", True)))
+    assert bag(repaired.where("device_time != fechahoraevento"), "idsam", "fechahoraevento", "clock_fault") == {
+        ("a", at("2024-04-15 10:05"), "reset"): 1,
+        ("b", at("2024-04-15 10:10"), "reset"): 1,
+        ("c", at("2024-04-15 10:07"), "ahead"): 1,
+    }
+
+
+def test_unreceived_validations_are_estimated_far_better_than_by_zero(spark, sample_tables):
+    folder = str(sample_tables / "sf0.1")
+    estimate = models.estimate_unreceived_validations(spark, folder)
+    sql = f"""{WITH_EVENTS}
+        SELECT fecha, identidad, count(*) FILTER ((fecharecepcion > fecha + INTERVAL 30 HOUR) IS NOT TRUE) AS seen,
+               count(*) - seen AS unreceived
+        FROM e WHERE reported GROUP BY fecha, identidad HAVING seen > 0"""
+    assert_matches_sql(estimate.drop("predicted"), connect(folder), sql)
+    rows = estimate.toPandas().rename(columns={"unreceived": "actual"})
+    assert (rows["predicted"] >= 0).all()
+    assert squared_error(rows, rows["predicted"]) <= 0.5 * squared_error(rows, 0)
+
+
+def test_an_estimate_uses_nothing_that_its_report_could_not_see(inputs):
+    received, last = inputs.received_events(), day("2024-06-23")
+    then = received.where("fecharecepcion IS NULL OR fecharecepcion <= TIMESTAMP_NTZ '2024-06-24 06:00:00'")
+    with_hindsight, blind = (estimate_unreceived_validations(rows).drop("unreceived") for rows in (received, then))
+    assert bag(with_hindsight.where(F.col("fecha") <= last)) == bag(blind.where(F.col("fecha") <= last))

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelane.jobs.events import land_events
-from farelane.plans import regularity, services, validations
+from farelane.models import clocks, device_routes
+from farelane.operators.lookups import BROADCAST_LIMIT_SETTING
+from farelane.plans import integrity, regularity, services, validations
 from farelane.queries.common import REPORT_DAYS, RUN_DATE
 from farelane.sources.inputs import Inputs
 from tests.support.frames import bag, day, event, events
@@ -42,7 +44,7 @@ def test_reports_read_only_their_days_of_the_event_store(spark, inputs, tmp_path
     land_events(rows, tmp_path / "store", tmp_path / "untimed")
     raw, landed = (Inputs(spark, inputs.sources | {"c_transacciones": each}) for each in (rows, tmp_path / "store"))
     result = REPORTS[report](landed)
-    scans = [node for node in explained(result, capsys).split("\n\n") if re.search(r"Output.*write#", node)]
+    scans = [node for node in explained(result, capsys).split("\n\n") if re.search(r"Output.*fecha#.*\nBatched", node)]
     assert all(("fechahoraevento" in scan) == (report != "regularity") for scan in scans)
     assert scans and all(re.search(r"PartitionFilters: .*fecha#\d+ (>=|IN)", scan) for scan in scans)
     assert bag(result) == bag(REPORTS[report](raw))
@@ -51,3 +53,18 @@ def test_reports_read_only_their_days_of_the_event_store(spark, inputs, tmp_path
 def test_a_foreign_column_called_fecha_is_not_taken_for_the_event_date(spark, inputs, tmp_path):
     events(spark, event()).withColumn("fecha", F.lit(day("2020-01-01"))).write.parquet(str(tmp_path), "append", "fecha")
     assert REPORTS["services"](Inputs(spark, inputs.sources | {"c_transacciones": tmp_path})).count() > 0
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        lambda inputs: integrity.event_key_conflicts(inputs.events()),
+        lambda inputs: clocks.repair_device_clocks(inputs.received_events()),
+        lambda inputs: device_routes.attribute_missing_routes(inputs.events(), inputs.routes()),
+    ],
+    ids=["conflicts", "clocks", "routes"],
+)
+def test_joins_with_tables_that_grow_scan_the_events_once(inputs, configure, capsys, plan):
+    configure(BROADCAST_LIMIT_SETTING, "-1")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert len(re.findall("Location: .*c_transacciones", explained(plan(inputs), capsys))) == 1

@@ -121,14 +121,13 @@ def stationary_shares(nodes, edges):
     return dict(zip(nodes, np.linalg.matrix_power(walk, 512)[0], strict=True))
 
 
-def test_page_rank_converges_across_blocks(spark):
+def test_page_rank_converges_with_cycles_dead_ends_and_lone_nodes(spark):
     nodes = list("abcdefgh")
     edges = [("a", "b", 3), ("a", "c", 1), ("b", "c", 1), ("c", "a", 1), ("c", "d", 200), ("e", "d", 1), ("f", "g", 1)]
     found = graphs.page_rank(
         frame(spark, "node string", [(node,) for node in nodes]),
         frame(spark, "source string, target string, weight bigint", edges),
-        tolerance=1e-6,
-        nodes_per_block=3,
+        tolerance=1e-7,
     )
     assert dict(found.collect()) == pytest.approx(stationary_shares(nodes, edges), abs=1e-6)
 
@@ -146,13 +145,18 @@ def test_route_ranks_are_the_long_run_shares_of_the_walk(spark, data_dir, duck):
     assert all(row.transfers_in == sum(count for _, to, count in edges if to == row.route) for row in found)
 
 
-def test_busy_cards_get_the_same_journeys_as_ordinary_ones(inputs, duck):
-    assert_matches_sql(riders.card_journeys(inputs.events(), taps_per_task=20), duck, CARD_JOURNEYS_SQL)
+def test_cards_that_never_pause_get_the_journeys_of_a_plain_walk(spark, data_dir):
+    pick, start = random.Random(8), at("2024-03-08")
+    rows = [
+        event(start + pick.randrange(900) * HOUR / 6, route=pick.choice("AAAAAAb"), serialmediopago=card)
+        for card in pick.choices(["house", "busy", "rider"], [20, 5, 1], k=1_500)
+    ]
+    duck = connect(data_dir)
+    duck.register("c_transacciones", events(spark, *rows).toArrow())
+    assert_matches_sql(riders.card_journeys(events(spark, *rows)), duck, CARD_JOURNEYS_SQL)
 
 
-@pytest.mark.parametrize("taps_per_task", [1, 1_000])
-def test_a_journey_is_measured_from_its_opening_tap(spark, taps_per_task):
+def test_a_journey_is_measured_from_its_opening_tap(spark):
     # A tap every 20 minutes without a pause: journeys open every 140 minutes and hold seven taps each.
     tx = events(spark, *(event(at("2024-06-01") + step * HOUR / 3) for step in range(70)))
-    found = riders.card_journeys(tx, taps_per_task=taps_per_task)
-    assert bag(found, "journeys", "taps", "multi_route_journeys") == {(10, 70, 0): 1}
+    assert bag(riders.card_journeys(tx), "journeys", "taps", "multi_route_journeys") == {(10, 70, 0): 1}
