@@ -31,7 +31,7 @@ _FOLDED = bytes(byte if _WORD.match(chr(byte)) else 0x20 for byte in range(256))
 
 _FINDINGS = (
     "n_words bigint, n_hit bigint, longest_match bigint, item_ids array<string>,"
-    " spans array<struct<first_word: int, stop_word: int, start: int, stop: int>>, clean_text string"
+    " spans array<struct<first_word: int, stop_word: int, start: int, stop: int>>, clean_text string, rejoined boolean"
 )
 
 
@@ -67,12 +67,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, limits: Limits = L
     - `item_ids`: the items with a window that occurs, as distinct texts in sorted order.
     - `spans`: the runs of hit words, as half-open ranges of words and of characters, from 0.
     - `clean_text`: the text with a line break in place of each span; null if there are none.
+    - `rejoined`: whether that cut brings together the two halves of another window.
 
     A null text has no words, and an item without words matches nothing. An item with a null id is
     matched but not listed. Repeated items change nothing, and an empty benchmark hits nothing.
     """
     name = spare_name(docs, "findings")
-    found = _scan(docs, F.col("text"), name, benchmark, limits)
+    found = _scan(docs, name, benchmark, limits)
     return found.withColumns({field: F.col(name)[field] for field in found.schema[name].dataType.names}).drop(name)
 
 
@@ -81,29 +82,30 @@ def decontaminate(
 ) -> DataFrame:
     """The documents with the spans of `find_contamination` cut from their `text`; an `n_chars` follows a cut.
 
-    A document goes altogether if more than `max_coverage` of its words are hit, or if a cut brings
-    together the two halves of another window. Clean documents stay as they are, null texts included.
+    A document goes altogether if more than `max_coverage` of its words are hit, or if it is `rejoined`.
+    Clean documents stay as they are, null texts included.
     """
-    first, second = spare_name(docs, "findings"), spare_name(docs, "remains")
-    findings = F.col(first)
-    cut = _scan(docs, F.col("text"), first, benchmark, limits)
-    cut = cut.where(findings["n_hit"] <= max_coverage * findings["n_words"])
-    checked = _scan(cut, findings["clean_text"], second, benchmark, limits).where(F.col(second)["n_hit"] == 0)
+    name = spare_name(docs, "findings")
+    findings = F.col(name)
+    curable = (findings["n_hit"] <= max_coverage * findings["n_words"]) & ~findings["rejoined"]
     changes = {"text": findings["clean_text"], "n_chars": F.length(findings["clean_text"])}
-    changed = {name: F.coalesce(changes[name].cast(kind), name) for name, kind in docs.dtypes if name in changes}
-    return checked.withColumns(changed).drop(first, second)
+    changed = {key: F.coalesce(changes[key].cast(kind), key) for key, kind in docs.dtypes if key in changes}
+    return _scan(docs, name, benchmark, limits).where(curable).withColumns(changed).drop(name)
+
 
+def _scan(docs: DataFrame, name: str, benchmark: DataFrame, limits: Limits) -> DataFrame:
+    """Add the struct `name` of findings. Each block of items adds to those of the blocks before.
 
-def _scan(docs: DataFrame, text: Column, name: str, benchmark: DataFrame, limits: Limits) -> DataFrame:
-    """Add the struct `name` of findings in `text`. Each block of items adds to those of the blocks before."""
+    The cuts are final only with the last block, so the others then look once more at the cut texts.
+    """
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 1
     blocks = math.ceil(size / limits.block_bytes)
     docs = docs.withColumn(name, F.lit(None).cast(f"struct<{_FINDINGS}>"))
-    for block in range(blocks):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        scanner = _Scanner([tuple(item) for item in chosen.collect()], limits)
-        docs = scanner.apply(materialize(docs) if block else docs, text, name)
+    for turn in range(2 * blocks - 1):
+        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == turn % blocks)
+        scanner = _Scanner([tuple(item) for item in chosen.collect()], limits, second_look=turn >= blocks)
+        docs = scanner.apply(materialize(docs) if turn else docs, name)
     return docs
 
 
@@ -194,20 +196,26 @@ class _Scanner:
 
     items: list[tuple[str | None, str]]
     limits: Limits
+    second_look: bool
 
-    def apply(self, docs: DataFrame, text: Column, name: str) -> DataFrame:
+    def apply(self, docs: DataFrame, name: str) -> DataFrame:
         shared, column = docs.sparkSession.sparkContext.broadcast(self), f"{name} struct<{_FINDINGS}>"
 
         def scan(texts: pa.Array, earlier: pa.Array) -> list[list[dict]]:
             return [list(map(shared.value.findings, texts.cast(pa.binary()).to_pylist(), earlier.to_pylist()))]
 
-        return with_computed(docs, scan, column, whole_text(text), F.col(name))
+        return with_computed(docs, scan, column, F.lit("") if self.second_look else whole_text(), F.col(name))
 
     @cached_property
     def _automaton(self) -> SuffixAutomaton:
         return SuffixAutomaton([(item_id, _words(text.encode())) for item_id, text in self.items], self.limits)
 
     def findings(self, text: bytes, earlier: dict | None) -> dict:
+        found = earlier if self.second_look else self._search(text, earlier)
+        _, remaining = self._automaton.stream(_words((found["clean_text"] or "").encode()))
+        return found | {"rejoined": found.get("rejoined") or bool(remaining)}
+
+    def _search(self, text: bytes, earlier: dict | None) -> dict:
         earlier, words = earlier or {"longest_match": 0, "item_ids": [], "spans": []}, _words(text)
         longest, occurrences = self._automaton.stream(words)
         runs = _merged(

@@ -52,10 +52,11 @@ def test_spans_ignore_ascii_case_and_punctuation_and_count_characters(spark):
     assert [(row.n_hit, row.longest_match, row.clean_text) for row in missed] == [(0, 9, None), (0, 6, None)]
 
 
-def test_passages_are_cut_and_hopeless_documents_dropped(spark):
+@pytest.mark.parametrize("limits", [Limits(), Limits(block_bytes=25)], ids=["usual", "blocks"])
+def test_passages_are_cut_and_hopeless_documents_dropped(spark, limits):
     clean, nested = prose(1), ITEM.replace("six", f"six {ITEM}")
     texts = [clean, f"{clean} {ITEM}. {clean}", f"{ITEM} and little else", f"{clean} {nested}"]
-    kept = decontaminate(documents(spark, texts), benchmark(spark, (1, ITEM)))
+    kept = decontaminate(documents(spark, texts), benchmark(spark, (1, ITEM)), limits)
     cut = f"{clean} \n. {clean}"
     assert bag(kept, "doc_id", "text", "n_chars") == {(0, clean, len(clean)): 1, (1, cut, len(cut)): 1}
 
