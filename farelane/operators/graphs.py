@@ -85,7 +85,7 @@ def _choose_leaders(edges: DataFrame, blocks: int, seed: int) -> DataFrame:
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their leaders, where they have one."""
-    found = rows.join(leaders.toDF(column, "_next"), column, "left")
+    found = rows.join(leaders.select("node", "leader").toDF(column, "_next"), column, "left")
     return found.withColumn(column, F.coalesce("_next", column)).drop("_next")
 
 

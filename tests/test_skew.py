@@ -17,7 +17,7 @@ from farelane.queries.fleet import VEHICLE_GROUPS_SQL, vehicle_groups
 from farelane.queries.riders import CARD_JOURNEYS_SQL, ROUTE_TRANSFERS_SQL, route_transfer_rank
 from farelane.queries.services import DAILY_SERVICES_SQL, daily_services
 from farelane.sources.parquet import ParquetTable
-from tests.support.frames import assert_matches_sql, at, bag, event, events, frame
+from tests.support.frames import assert_matches_sql, at, bag, connect, event, events, frame
 
 
 def by_time():
