@@ -81,7 +81,8 @@ def _faulty_readings(rows: DataFrame, longest_delay: dt.timedelta) -> DataFrame:
     readings = in_ranges(readings, keys=["idsam"], order=forward)
     placed, stretch = filter_present(readings, "idsam", _COUNTER), F.col("range_no")
     strays = materialize(_stray_days(placed, longest_delay))
-    placed = _with_whole_uploads_ahead(placed).withColumn("fecha", event_date()).join(strays, ["idsam", "fecha"], "left")
+    placed = _with_whole_uploads_ahead(placed).withColumn("fecha", event_date())
+    placed = placed.join(strays, ["idsam", "fecha"], "left")
     sound = F.when(F.coalesce("clock_fault", "stray").isNull(), F.struct(_COUNTER, time.alias("time"), ARRIVAL_TIME))
     placed = with_running(placed, "before", F.max, sound, keys=["idsam"], order=forward, slice_by=stretch)
     placed = with_running(placed, "after", F.min, sound, keys=["idsam"], order=backward, slice_by=-stretch)

@@ -125,13 +125,13 @@ def _walk(state: DataFrame, flows: DataFrame) -> DataFrame:
     for step in range(STEPS_PER_PASS):
         earlier = (F.max(F.when(F.col("share").isNull(), F.col(name))).alias(name) for name in state.columns[1:])
         inflow = F.coalesce(F.sum(F.col("share") * F.col(f"visits_{step}")), F.lit(0.0))
-        arriving = state.withColumnRenamed("node", "source").join(flows, "source").groupBy(F.col("target").alias("node"))
-        state = arriving.agg(*earlier, (1 + inflow).alias(f"visits_{step + 1}"))
+        arriving = state.withColumnRenamed("node", "source").join(flows, "source")
+        state = arriving.groupBy(F.col("target").alias("node")).agg(*earlier, (1 + inflow).alias(f"visits_{step + 1}"))
     return state
 
 
 def _steadiest_mix(steps: list[Column], overlaps: list[float]) -> Column:
-    """The mean of `steps` under the weights that give their moves, with the inner products `overlaps`, the least sum."""
+    """The weighted mean of `steps` whose moves, with the inner products `overlaps`, cancel out best."""
     gram = np.reshape(overlaps, (len(steps), -1))
     weights = np.linalg.solve(gram + 1e-13 * np.diag(gram.diagonal()), np.ones(len(steps)))
     return sum(step * weight for step, weight in zip(steps, (weights / weights.sum()).tolist(), strict=True))

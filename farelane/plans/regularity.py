@@ -66,7 +66,8 @@ def regularity_without_holidays(tx: DataFrame, holidays: DataFrame, as_of: dt.da
     """
     events = filter_previous_period(tx, UNITS, as_of)
     # The three periods bound the holidays within them, and have nine cells.
-    listed = filter_previous_period(holidays.select("fecha"), UNITS, as_of).distinct().withColumn("holiday", F.lit(True))
+    listed = filter_previous_period(holidays.select("fecha"), UNITS, as_of).distinct()
+    listed = listed.withColumn("holiday", F.lit(True))
 
     def in_cells(dated: DataFrame) -> DataFrame:
         cells = assign_cells(dated.join(F.broadcast(listed), "fecha", "left"), UNITS, as_of)

@@ -119,7 +119,7 @@ class EventTable:
         if not days:
             raise ValueError("A report needs at least one day")
         product = self._text("idproducto")
-        reported = " OR ".join(f"{product} = '{code}' AND LENGTH({product}) = {len(code)}" for code in REPORTED_PRODUCTS)
+        reported = " OR ".join(f"{product} = '{p}' AND LENGTH({product}) = {len(p)}" for p in REPORTED_PRODUCTS)
         slices = [
             f"{EVENT_TIME} BETWEEN '{day} 00:00:00' AND '{day} 23:59:59' AND tipoevento = {FARE_TAP} AND ({reported})"
             for day in set(days)

@@ -275,7 +275,8 @@ def test_clocks_are_repaired_from_neighbours_when_no_arrival_is_known(spark):
         return [*ends, reading(device, 2, said)]
 
     # The counter of the last device restarted after half a year, so its old readings are sound.
-    restarted = [reading("restarted", n, f"2023-10-0{n}") for n in (1, 2, 3)] + between("restarted", "2024-04-15 10:05", True)
+    restarted = [reading("restarted", n, f"2023-10-0{n}") for n in (1, 2, 3)]
+    restarted += between("restarted", "2024-04-15 10:05", True)
     rows = [*between("a", "2000-01-01 10:05", True), *between("b", "2000-01-01", False), *restarted]
     repaired = clocks.repair_device_clocks(events(spark, *rows, *between("c", "2031-04-15 10:07", True)))
     assert bag(repaired.where("device_time != fechahoraevento"), "idsam", "fechahoraevento", "clock_fault") == {

@@ -176,7 +176,8 @@ def test_another_tools_table_is_taken_over_and_stays_readable(spark, tmp_path, p
     assert from_outside(tmp_path) == ["ours", "too"]
     for _ in range(2):
         tables.publish_partitions(dated(spark, ("2024-01-02", "redone"), ("2024-01-03", "added")), table)
-    assert from_outside(tmp_path) == sorted(bag(spark.read.parquet(str(tmp_path)), "name")) == ["added", "ours", "redone"]
+    assert from_outside(tmp_path) == ["added", "ours", "redone"]
+    assert bag(spark.read.parquet(str(tmp_path)), "name") == {"added": 1, "ours": 1, "redone": 1}
     assert bag(tables.restore_table(spark, tmp_path), "fecha", "name") == {(day("2024-01-01"), "theirs"): 1}
     assert from_outside(tmp_path) == ["theirs"]
 

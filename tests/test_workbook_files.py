@@ -172,7 +172,8 @@ def test_a_rerun_replaces_the_workbook_and_a_failure_does_not(spark, tmp_path):
 
 def test_a_rerun_leaves_exactly_its_own_workbooks_and_those_of_others(spark, tmp_path):
     save(tmp_path, {"mine.xlsx": b"mine", "report-2.xlsx": b"mine"})
-    rows = frame(spark, "owner string, n int", [(owner, n) for owner in ("shrinks", "vanishes ñ", None) for n in range(3)])
+    owners = "shrinks", "vanishes ñ", None
+    rows = frame(spark, "owner string, n int", [(owner, n) for owner in owners for n in range(3)])
     for kept in (rows, rows.where("owner = 'shrinks' AND n = 0")):
         by_owner = export_report(kept, tmp_path, ["owner"], start_row=0, sheet_rows=2)
         whole = export_report(kept, tmp_path / "report.xlsx", start_row=0, sheet_rows=2)
