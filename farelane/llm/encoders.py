@@ -11,6 +11,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from farelane.llm.batches import bounds_of, lists, offsets, utf8
@@ -18,7 +19,7 @@ from farelane.llm.batches import bounds_of, lists, offsets, utf8
 MAX_VOCABULARY_BYTES = 64 << 20
 
 # A worker remembers the first words it meets, which include all frequent ones, up to so many bytes.
-_REMEMBERED_BYTES = 8 << 20
+_REMEMBERED_BYTES = 12 << 20
 
 
 class Encoder(Protocol):
@@ -62,14 +63,24 @@ class WordMemo:
 
     def encode(self, texts: pa.Array, encode_words: Callable[[pa.StringArray], pa.ListArray]) -> pa.ListArray:
         words, bounds = cut_at_spaces(texts)
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, encode_words(coded.dictionary[known:])])
-        kept = int(np.searchsorted(offsets(coded.dictionary), _REMEMBERED_BYTES, "right")) - 1
-        self._words, self._ids = coded.dictionary[:kept], ids[:kept]
-        by_word = ids.take(coded.indices[known:])
+        coded = words.dictionary_encode()
+        places = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        recalled = np.flatnonzero(places >= 0)
+        is_new = np.ones(len(coded.dictionary), bool)
+        is_new[places[recalled]] = False
+        new_words = coded.dictionary.filter(is_new)
+        new_ids = encode_words(new_words)
+        order = np.argsort(np.concatenate([places[recalled], np.flatnonzero(is_new)]))
+        by_word = pa.concat_arrays([self._ids.take(recalled), new_ids]).take(order).take(coded.indices)
+        self._remember(new_words, new_ids)
         return lists(by_word.values, offsets(by_word)[bounds])
 
+    def _remember(self, words: pa.StringArray, ids: pa.ListArray) -> None:
+        fitting = int(np.searchsorted(offsets(words), _REMEMBERED_BYTES - offsets(self._words)[-1], "right")) - 1
+        if fitting > 0:
+            self._words = pa.concat_arrays([self._words, words[:fitting]])
+            self._ids = pa.concat_arrays([self._ids, ids[:fitting]])
+
 
 class JsonEncoder:
     """A tokenizer of the `tokenizers` library, from its JSON file. It neither truncates nor pads."""

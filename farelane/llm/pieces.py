@@ -20,6 +20,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -37,9 +38,17 @@ _Boundary = tuple[float, str]
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Add the `ids` of each whole `text` and their number, `n_pieces`. A null or empty text has none."""
+    """Add the `ids` of each whole `text`, their number `n_pieces`, and whether they decode to it: `round_trip`.
+
+    A null or empty text has no ids, and passes.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    encoded = with_computed(docs, lambda texts: [shared.value.encode(texts)], "ids array<int>", whole_text())
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        ids = shared.value.encode(texts)
+        return [ids, pc.equal(pa.array(shared.value.decode(ids), texts.type), texts)]
+
+    encoded = with_computed(docs, there_and_back, "ids array<int>, round_trip boolean", whole_text())
     return encoded.withColumn("n_pieces", F.size("ids").cast("bigint"))
 
 

@@ -11,12 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.llm.archiving import write_warc
-from farelane.llm.batches import whole_text
 from farelane.llm.decontamination import find_contamination
 from farelane.llm.encoders import JsonEncoder
 from farelane.llm.jaccard import JaccardJoin
 from farelane.llm.language import LanguageModel, fit_languages, identify_languages
-from farelane.llm.pieces import PieceModel, decode_pieces, encode_pieces
+from farelane.llm.pieces import PieceModel, encode_pieces
 from farelane.llm.sharding import write_shards
 from farelane.llm.token_files import read_token_files, write_token_files
 from farelane.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -88,9 +87,8 @@ def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
-    model = PieceModel.from_file(SENTENCEPIECE_FILE)
-    decoded = decode_pieces(encode_pieces(read_table(spark, data_dir), model), model)
-    return decoded.select("doc_id", "n_pieces", "ids", (F.col("decoded") == whole_text()).alias("round_trip"))
+    encoded = encode_pieces(read_table(spark, data_dir), PieceModel.from_file(SENTENCEPIECE_FILE))
+    return encoded.select("doc_id", "n_pieces", "ids", "round_trip")
 
 
 def mixture_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,11 +81,15 @@ def test_odd_rows_survive_a_round_trip(odd, empty, model, sentencepiece):
     both_ways = decode_pieces(encode_pieces(odd, model), model)
     for row in both_ways.collect():
         ids = sentencepiece.encode(row.text or "")
-        assert (row.ids, row.n_pieces, row.decoded) == (ids, len(ids), row.text or "")
+        assert (row.ids, row.n_pieces, row.decoded, row.round_trip) == (ids, len(ids), row.text or "", True)
     assert_untouched(both_ways, "ids", "decoded")
     assert decode_pieces(encode_pieces(empty, model), model).collect() == []
 
 
+def test_a_text_that_decodes_differently_is_marked(spark, model):
+    assert not encode_pieces(frame(spark, "text string", [("a▁b",)]), model).first().round_trip
+
+
 def test_odd_ids_are_decoded(spark, model, sentencepiece):
     hello, half = sentencepiece.encode("Hello"), sentencepiece.piece_to_id("<0xC3>")
     rows = frame(spark, "ids array<int>", [(None,), ([1, *hello, 2],), ([*hello, None, -1, 32_000],), ([half],)])
