@@ -29,7 +29,7 @@ def plain_findings(text, items, limits):
     return len(words), len(hit), longest, sorted(found), hit
 
 
-@pytest.mark.parametrize("limits", [Limits(), Limits(7, 0.8), Limits(block_bytes=250)], ids=["usual", "cover", "blocks"])
+@pytest.mark.parametrize("limits", [Limits(), Limits(7, 0.8), Limits(block_bytes=250)], ids=repr)
 def test_findings_equal_a_search_for_every_window(spark, limits):
     # Two words give many overlapping repeats, which make the automaton split its states.
     pick = random.Random(4)

@@ -21,8 +21,8 @@ def shingles(text, size=5):
 
 
 def all_links(sets, percent=80):
-    pairs = combinations(enumerate(sets), 2)
-    return {(i, j): len(a & b) / len(a | b) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= percent * len(a | b)}
+    pairs = (((i, j), len(a & b), len(a | b)) for (i, a), (j, b) in combinations(enumerate(sets), 2))
+    return {pair: common / union for pair, common, union in pairs if common and 100 * common >= percent * union}
 
 
 def expected_groups(texts, size=5, percent=80):
@@ -51,7 +51,8 @@ def edited_copies(seed, count):
 def texts():
     passage = prose("passage", 55)
     quoting = [f"{passage} {prose(n, n % 12)}" for n in range(60)]
-    found = [*edited_copies(1, 120), *edited_copies(2, 30), *quoting, *[prose("copy")] * 70, None, "", " ", "a b", "A\tB"]
+    found = [*edited_copies(1, 120), *edited_copies(2, 30), *quoting, *[prose("copy")] * 70]
+    found += [None, "", " ", "a b", "A\tB"]
     random.Random(0).shuffle(found)
     return found
 
@@ -73,7 +74,8 @@ def test_groups_and_link_counts_equal_those_of_all_pairs(spark, texts, join, con
 
 def test_each_link_between_different_texts_is_listed_once_and_the_threshold_is_included(spark, texts):
     # Sets of 8 and 10 shingles link at exactly 0.8; sets of 79 and 100 just fail to.
-    runs = [" ".join(f"{name}{n}" for n in range(size + 4)) for name, size in zip("xxyy", (8, 10, 79, 100), strict=True)]
+    sizes = [("x", 8), ("x", 10), ("y", 79), ("y", 100)]
+    runs = [" ".join(f"{name}{n}" for n in range(size + 4)) for name, size in sizes]
     distinct = list({frozenset(shingles(text)): text for text in runs + texts}.values())
     found = bag(JaccardJoin(block_shingles=5_000).pairs(documents(spark, distinct * 2)))
     assert found == {(*pair, share): 1 for pair, share in all_links([*map(shingles, distinct)]).items()}

@@ -50,7 +50,8 @@ def test_a_long_enough_passage_is_always_found_and_a_short_one_never(spark):
     sure = winnowing.GRAM_WORDS + winnowing.WINDOW_GRAMS - 1
     rows = [pair(n, length) for n in range(41) for length in (sure, winnowing.GRAM_WORDS - 1)]
     marks = winnowing.shared_marks(winnowing.winnow("a"), winnowing.winnow("b"))["position"]
-    for n, length, places in frame(spark, "n int, size int, a string, b string", rows).select("n", "size", marks).collect():
+    pairs = frame(spark, "n int, size int, a string, b string", rows)
+    for n, length, places in pairs.select("n", "size", marks).collect():
         assert bool(places) == (length == sure)
         assert all(n <= at <= n + length - winnowing.GRAM_WORDS for at in places)
 
