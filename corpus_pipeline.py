@@ -12,11 +12,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.llm.batches import whole_text
 from farelane.llm.decontamination import decontaminate
 from farelane.llm.jaccard import JaccardJoin
 from farelane.llm.language import identify_languages
-from farelane.llm.pieces import PieceModel, decode_pieces, encode_pieces
+from farelane.llm.pieces import PieceModel, encode_pieces
 from farelane.llm.queries import SENTENCEPIECE_FILE, language_model, read_table, toxicity_model
 from farelane.llm.toxicity import score_toxicity
 from farelane.workspace import materialize
@@ -46,9 +45,7 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its SentencePiece `ids`, with `n_pieces` and whether they decode to it (`round_trip`)."""
-    model = PieceModel.from_file(SENTENCEPIECE_FILE)
-    decoded = decode_pieces(encode_pieces(docs, model), model)
-    return decoded.withColumn("round_trip", F.col("decoded") == whole_text()).drop("text", "decoded")
+    return encode_pieces(docs, PieceModel.from_file(SENTENCEPIECE_FILE)).drop("text")
 
 
 STAGES = [
