@@ -11,10 +11,11 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelane.llm.batches import prepare_workers
 from farelane.llm.warc import gzip_member
 from farelane.operators.lookups import join_lookup
 from farelane.sources.storage import Storage, drafted_file
-from farelane.workspace import materialize, ship_package
+from farelane.workspace import materialize
 
 MIN_REVISIT_BYTES = 1000
 
@@ -53,7 +54,7 @@ def write_warc(
                     count += 1
             yield pa.record_batch({"file": [path], "n_records": [count]})
 
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     date = (captured or dt.datetime.now(dt.UTC)).astimezone(dt.UTC)
     records = _with_originals(pages, min_revisit_bytes).select(_record(f"{date:%Y-%m-%dT%H:%M:%SZ}").alias("record"))
     with storage.temporary_folder(folder, "_drafts") as drafts:

@@ -16,12 +16,23 @@ from farelane.functions.codes import spare_name
 from farelane.workspace import ship_package
 
 # Working arrays take some twenty times the text they describe.
-SLICE_SIZE = 6 << 20
+SLICE_SIZE = 4 << 20
 
 # LOW_BYTES[n] masks the first n bytes of a little-endian 64-bit word.
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the package to the executors, and size their Arrow batches for texts unless the session does.
+
+    A batch is copied several times outside the JVM's heap, and Spark's default suits narrow rows.
+    """
+    ship_package(spark)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(SLICE_SIZE * 7 // 8))
+
+
 def whole_text(column: Column | str = "text") -> Column:
     """The text as Python can read it: empty for null, and with U+FFFD for invalid UTF-8."""
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
@@ -41,7 +52,7 @@ def with_computed(rows: DataFrame, compute: Callable[..., Sequence], schema: str
             results = zip(compute(*part.columns), fields, strict=True)
             yield pa.StructArray.from_arrays([pa.array(values, field.type) for values, field in results], fields=fields)
 
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     name = spare_name(rows, "computed")
     # Otherwise a filter on a result is pushed below this projection, and computes everything again.
     once = computed.asNondeterministic()(F.struct(*inputs))
@@ -56,6 +67,8 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str | int) -> Iterator[pa.
             stop = max(int(np.searchsorted(bounds, bounds[start] + SLICE_SIZE, "right")) - 1, start + 1)
             yield batch[start:stop]
             start = stop
+        # Arrow's allocator would keep what has been freed, though NumPy and later tasks cannot use it.
+        pa.default_memory_pool().release_unused()
 
 
 def offsets(values: pa.Array) -> np.ndarray:

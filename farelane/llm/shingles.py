@@ -20,8 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from farelane.llm.batches import bounds_of, find_words, hash_words, lists, scramble, sliced, utf8, whole_text
-from farelane.workspace import materialize, ship_package
+from farelane.llm.batches import (
+    bounds_of,
+    find_words,
+    hash_words,
+    lists,
+    prepare_workers,
+    scramble,
+    sliced,
+    utf8,
+    whole_text,
+)
+from farelane.workspace import materialize
 
 TEXT_BYTES_PER_BUCKET = 24 << 20
 
@@ -62,8 +72,8 @@ def shared_shingles(docs: DataFrame, size: int) -> DataFrame:
     """Store each document's set, as a 128-bit `digest`, and the shingles that it shares with other sets.
 
     There is one row with `doc_id`, `digest` (null for an empty set) and `n_shingles` per document.
-    Further rows have only a digest. The `shingles` of all rows with one digest, which may overlap,
-    are together those that a different set holds too.
+    Further rows, the buckets' answers, have only a digest. The `shingles` of all rows with one digest
+    are together those that a different set holds too; only those of documents may overlap.
     """
     spark = docs.sparkSession
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -73,7 +83,7 @@ def shared_shingles(docs: DataFrame, size: int) -> DataFrame:
         for part in sliced(batches, "text"):
             yield from _dispatch(part["doc_id"], shingle_sets(part["text"], size), buckets)
 
-    ship_package(spark)
+    prepare_workers(spark)
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     # The sort makes a repeated task cut the same slices, and so send the same parcels.
     sent = texts.sortWithinPartitions("doc_id", "text").mapInArrow(send, from_arrow_schema(_SENT))

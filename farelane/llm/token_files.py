@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelane.llm import simple8b
-from farelane.llm.batches import bounds_of, lists, sliced, whole_text
+from farelane.llm.batches import bounds_of, lists, prepare_workers, sliced, whole_text
 from farelane.llm.encoders import Encoder
 from farelane.sources.storage import Storage, drafted_file, locate
-from farelane.workspace import ship_package, task_count
+from farelane.workspace import task_count
 
 BLOCK_IDS = 1 << 17
 
@@ -62,7 +62,7 @@ def write_token_files(
                 row = {"file": name, "n_docs": len(lengths), "n_tokens": int(lengths.sum()), "n_bytes": stream.tell()}
             yield pa.RecordBatch.from_pylist([row])
 
-    ship_package(spark)
+    prepare_workers(spark)
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     ordered = texts.repartitionByRange(task_count(spark), "doc_id").sortWithinPartitions("doc_id", "text")
     start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
@@ -85,7 +85,7 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
             with files.open_input_file(path) as stream:
                 yield from TokenFile(stream).documents(entry["start"], as_bytes)
 
-    ship_package(spark)
+    prepare_workers(spark)
     columns = f"doc_id bigint, start bigint, n_tokens bigint, ids {'binary' if as_bytes else 'array<int>'}"
     return _read_manifest(spark, folder).repartitionByRange(task_count(spark), "file").mapInArrow(read, columns)
 
