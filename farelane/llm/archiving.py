@@ -4,17 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterator
-from itertools import chain
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelane.llm.batches import prepare_workers
+from farelane.llm.files import write_partitions
 from farelane.llm.warc import gzip_member
 from farelane.operators.lookups import join_lookup
-from farelane.sources.storage import Storage, drafted_file
 from farelane.workspace import materialize
 
 MIN_REVISIT_BYTES = 1000
@@ -30,7 +27,7 @@ def write_warc(
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
     level: int = 3,
 ) -> DataFrame:
-    """Write a record per row (`page_id`, `url`, `html`) to an empty or new `folder`; return `file` and `n_records`.
+    """Write a record per row (`page_id`, `url`, `html`) to an empty or new `folder`, and list the files.
 
     Of pages with one payload of `min_revisit_bytes` or more, that with the largest id is a `response`
     and the others are `revisit` records that refer to it. Records are dated `captured`, by default
@@ -38,27 +35,19 @@ def write_warc(
 
     Null html is an empty payload, a null url is `about:blank`, and a null id is the smallest and
     leaves no field. Repeated rows give equal records. Other columns are ignored, and an empty table
-    gives no files. Each partition becomes one file, which a repeated task replaces whole.
+    gives no files. Each partition becomes one file.
     """
-    storage = Storage(pages.sparkSession, str(folder))
-    folder = storage.qualified(str(folder))
-    storage.require_empty(folder)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        members = (gzip_member(record.as_py(), level) for batch in batches for record in batch["record"])
-        if first := next(members, None):
-            path, count = f"{folder}/part-{TaskContext.get().partitionId():08d}.warc.gz", 0
-            with drafted_file(path, drafts) as stream:
-                for member in chain([first], members):
-                    stream.write(member)
-                    count += 1
-            yield pa.record_batch({"file": [path], "n_records": [count]})
-
-    prepare_workers(pages.sparkSession)
+
+    def write(stream: pa.NativeFile, batches: Iterator[pa.RecordBatch]) -> dict[str, int]:
+        count = 0
+        for record in (record for batch in batches for record in batch["record"]):
+            stream.write(gzip_member(record.as_py(), level))
+            count += 1
+        return {"n_records": count}
+
     date = (captured or dt.datetime.now(dt.UTC)).astimezone(dt.UTC)
     records = _with_originals(pages, min_revisit_bytes).select(_record(f"{date:%Y-%m-%dT%H:%M:%SZ}").alias("record"))
-    with storage.temporary_folder(folder, "_drafts") as drafts:
-        return materialize(records.mapInArrow(write, "file string, n_records bigint"))
+    return write_partitions(records, folder, ".warc.gz", write, "n_records bigint")
 
 
 def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:

@@ -18,14 +18,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelane.llm import simple8b
 from farelane.llm.batches import bounds_of, lists, prepare_workers, sliced, whole_text
 from farelane.llm.encoders import Encoder
-from farelane.sources.storage import Storage, drafted_file, locate
+from farelane.llm.files import write_partitions
+from farelane.sources.storage import Storage, locate
 from farelane.workspace import task_count
 
 BLOCK_IDS = 1 << 17
@@ -35,7 +35,6 @@ _SIGNATURE = b"S8BIDS01"
 _TRAILER = struct.Struct("<QQQ8s")
 _BLOCK = np.dtype([("offset", "<u8"), ("size", "<u4"), ("crc", "<u4")])
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("length", "<u4")])
-_MANIFEST = "file string, n_docs bigint, n_tokens bigint, n_bytes bigint"
 
 
 def write_token_files(
@@ -45,29 +44,21 @@ def write_token_files(
 
     Returns the manifest: `file`, `n_docs`, `n_tokens`, `n_bytes` and `start`. A null text is just the
     end id. Null ids come first, and rows with one id are all written, in the order of their texts.
-    Other columns are ignored, and an empty table gives an empty manifest. A repeated task replaces
-    its file with the same bytes.
+    Other columns are ignored, and an empty table gives an empty manifest.
     """
     spark = docs.sparkSession
-    storage = Storage(spark, str(folder))
-    folder, shared = storage.qualified(str(folder)), spark.sparkContext.broadcast(encoder)
-    storage.require_empty(folder)
+    shared = spark.sparkContext.broadcast(encoder)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(stream: pa.NativeFile, batches: Iterator[pa.RecordBatch]) -> dict[str, int]:
         encoded = ((part["doc_id"], shared.value.encode(part["text"])) for part in sliced(batches, "text"))
-        if first := next(encoded, None):
-            name = f"part-{TaskContext.get().partitionId():08d}.s8b"
-            with drafted_file(f"{folder}/{name}", drafts) as stream:
-                lengths = _write_file(stream, chain([first], encoded), end_id, block_ids)
-                row = {"file": name, "n_docs": len(lengths), "n_tokens": int(lengths.sum()), "n_bytes": stream.tell()}
-            yield pa.RecordBatch.from_pylist([row])
+        lengths = _write_file(stream, encoded, end_id, block_ids)
+        return {"n_docs": len(lengths), "n_tokens": int(lengths.sum())}
 
-    prepare_workers(spark)
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     ordered = texts.repartitionByRange(task_count(spark), "doc_id").sortWithinPartitions("doc_id", "text")
+    files = write_partitions(ordered, folder, ".s8b", write, "n_docs bigint, n_tokens bigint")
     start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
-    with storage.temporary_folder(folder, "_drafts") as drafts:
-        ordered.mapInArrow(write, _MANIFEST).withColumn("start", start).write.parquet(f"{folder}/manifest")
+    files.withColumn("start", start).write.parquet(f"{folder}/manifest")
     return _read_manifest(spark, folder)
 
 

@@ -113,8 +113,8 @@ def test_odd_pages_are_written_as_standard_records(spark, tmp_path):
     large = "ñ" * 500
     rows = [(1, "http://a.example/x y\r\nX: 1", large), *[(2, None, large)] * 2, (None, "", large), (3, None, None)]
     pages = with_clashing_columns(frame(spark, PAGES, rows)).coalesce(1)
-    [(path, written)] = write_warc(pages, tmp_path, dt.datetime(2024, 7, 3, tzinfo=dt.UTC)).collect()
-    content = gzip.decompress((tmp_path / path.rpartition("/")[2]).read_bytes())
+    [(name, _, written)] = write_warc(pages, tmp_path, dt.datetime(2024, 7, 3, tzinfo=dt.UTC)).collect()
+    content = gzip.decompress((tmp_path / name).read_bytes())
     assert content.count(b"WARC/1.1\r\n") == content.count(b"WARC-Date: 2024-07-03T00:00:00Z\r\n") == written == 5
     assert content.count(hashlib.sha1(large.encode()).hexdigest().encode()) == 4
     found = read_warc(spark, tmp_path, ["page_id", "record_type", "target_uri", "payload"])
