@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelane.functions.times import DAY
 from farelane.jobs import services as jobs
-from farelane.operators.ordering import sort_by_company
 from farelane.plans import services
 from farelane.queries.common import CATALOGUED, RUN_DATE, WITH_EVENTS
 from farelane.sources.inputs import Inputs
@@ -21,7 +20,7 @@ details AS (
 def daily_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish which devices ran on which route in each hour of yesterday, with the route's details."""
     target = f"{new_folder(spark, 'services')}/servicios_diarios"
-    return sort_by_company(jobs.publish_daily_services(Inputs.from_folder(spark, data_dir), RUN_DATE, target))
+    return jobs.publish_daily_services(Inputs.from_folder(spark, data_dir), RUN_DATE, target)
 
 
 DAILY_SERVICES_SQL = f"""{WITH_EVENTS}, {ROUTE_DETAILS},
@@ -53,7 +52,7 @@ def daily_services_from_workbooks(spark: SparkSession, data_dir: str) -> DataFra
     """Publish yesterday's services against each company's newest sound workbook."""
     inputs, folder = Inputs.from_folder(spark, data_dir), new_folder(spark, "services")
     catalog, target = f"{folder}/catalogo_rutas", f"{folder}/servicios_diarios"
-    return sort_by_company(jobs.publish_services_from_workbooks(inputs, RUN_DATE, catalog, target))
+    return jobs.publish_services_from_workbooks(inputs, RUN_DATE, catalog, target)
 
 
 def export_company_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
