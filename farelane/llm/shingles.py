@@ -1,9 +1,10 @@
 """Sets of word shingles, reduced to the shingles that more than one set holds.
 
 Most shingles of a corpus occur once and can be in no intersection. Finding the others is the one
-step of a similarity join that touches every shingle, so they travel packed, eight bytes each, to a
-bucket chosen by their hash. A shingle that already repeats within a slice of texts is known to be
-shared: it stays with its documents and is sent just once, so a common passage makes no hot key.
+step of a similarity join that touches every shingle, so their hashes travel packed in parcels to a
+bucket chosen by hash, and the shared ones travel back the same way. A shingle that already repeats
+within a slice of texts is known to be shared: it stays with its documents and is sent just once, so a
+common passage makes no hot key.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -72,8 +73,8 @@ def shared_shingles(docs: DataFrame, size: int) -> DataFrame:
     """Store each document's set, as a 128-bit `digest`, and the shingles that it shares with other sets.
 
     There is one row with `doc_id`, `digest` (null for an empty set) and `n_shingles` per document.
-    Further rows, the buckets' answers, have only a digest. The `shingles` of all rows with one digest
-    are together those that a different set holds too; only those of documents may overlap.
+    A set may have one further row, with only its digest. The `shingles` of all rows with one digest,
+    which may overlap, are together those that a different set holds too.
     """
     spark = docs.sparkSession
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -83,12 +84,16 @@ def shared_shingles(docs: DataFrame, size: int) -> DataFrame:
         for part in sliced(batches, "text"):
             yield from _dispatch(part["doc_id"], shingle_sets(part["text"], size), buckets)
 
+    def by_bucket(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(buckets, F.col("bucket")).groupBy("bucket")
+
     prepare_workers(spark)
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     # The sort makes a repeated task cut the same slices, and so send the same parcels.
     sent = texts.sortWithinPartitions("doc_id", "text").mapInArrow(send, from_arrow_schema(_SENT))
-    by_bucket = sent.repartitionById(buckets, F.col("bucket")).groupBy("bucket")
-    return materialize(by_bucket.applyInArrow(_answer, from_arrow_schema(_SHARED)))
+    answered = materialize(by_bucket(sent).applyInArrow(lambda held: _answer(held, buckets), sent.schema))
+    answers = by_bucket(answered.where(F.col("hashes").isNotNull())).applyInArrow(_gather, from_arrow_schema(_SHARED))
+    return answered.where(F.col("n_shingles").isNotNull()).select(*_SHARED.names).union(materialize(answers))
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -126,11 +131,12 @@ def _dispatch(doc_ids: pa.Array, sets: list[np.ndarray], buckets: int) -> Iterat
     common = _distinct(hashes[repeated])
     hashes = np.concatenate([hashes[~repeated], common])
     owner = np.concatenate([owner[~repeated], np.full(len(common), len(sets), np.int32)])
-    yield _parcels(hashes, owner, np.frombuffer(b"".join([*digests, _SEVERAL_SETS]), _DIGEST), buckets)
+    yield _pack(hashes, owner, np.frombuffer(b"".join([*digests, _SEVERAL_SETS]), _DIGEST), hashes, buckets)
 
 
-def _parcels(hashes: np.ndarray, owner: np.ndarray, digests: np.ndarray, buckets: int) -> pa.RecordBatch:
-    bucket = (((hashes >> 33) + (1 << 30)) * buckets >> 31).astype(np.min_scalar_type(-buckets))
+def _pack(hashes: np.ndarray, owner: np.ndarray, digests: np.ndarray, keys: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Parcels of `hashes`, each owned by one of the `digests`, for the buckets that their 64-bit `keys` choose."""
+    bucket = (((keys >> 33) + (1 << 30)) * buckets >> 31).astype(np.min_scalar_type(-buckets))
     order = np.argsort(bucket, kind="stable")
     hashes, owner, bucket = hashes[order], owner[order], bucket[order]
     opens_parcel = np.diff(bucket, prepend=-1, append=-2) != 0
@@ -149,19 +155,30 @@ def _parcels(hashes: np.ndarray, owner: np.ndarray, digests: np.ndarray, buckets
     )
 
 
-def _answer(bucket: pa.Table) -> pa.Table:
-    """Pass on a bucket's documents, and tell each set which of its hashes another set sent too."""
+def _unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The `hashes`, `owner` and distinct `digests` of all parcels together."""
 
     def unpacked(column: str, kind: np.dtype | type) -> np.ndarray:
-        return np.frombuffer(b"".join(utf8(chunk)[0] for chunk in bucket[column].chunks), kind)
+        return np.frombuffer(b"".join(utf8(chunk)[0] for chunk in parcels[column].chunks), kind)
 
     digests, run_owner = np.unique(unpacked("owners", _DIGEST), return_inverse=True)
-    hashes, owner = unpacked("hashes", np.int64), np.repeat(run_owner.astype(np.int32), unpacked("runs", np.int32))
+    return unpacked("hashes", np.int64), np.repeat(run_owner.astype(np.int32), unpacked("runs", np.int32)), digests
+
+
+def _answer(bucket: pa.Table, buckets: int) -> pa.Table:
+    """Pass on a bucket's documents, and send each set, at a bucket of its own, the hashes that another set sent too."""
+    hashes, owner, digests = _unpack(bucket)
     repeated = _repeats(hashes)
-    held = pd.DataFrame({"owner": owner[repeated], "hash": hashes[repeated]}).drop_duplicates()
+    held = pd.DataFrame({"hash": hashes[repeated], "owner": owner[repeated]}).drop_duplicates()
     real = digests[held["owner"]] != np.void(_SEVERAL_SETS)
-    held = held[held.duplicated("hash", keep=False) & real].sort_values("owner", kind="stable")
-    owners, counts = np.unique(held["owner"], return_counts=True)
-    answers = _batch(_SHARED, digest=digests[owners].tolist(), shingles=lists(held["hash"].values, bounds_of(counts)))
-    documents = bucket.select(_SHARED.names).filter(bucket["n_shingles"].is_valid()).cast(_SHARED)
-    return pa.Table.from_batches([*documents.to_batches(), answers], _SHARED)
+    hashes, owner = held[held.duplicated("hash", keep=False) & real].sort_values("owner").to_numpy().T
+    answers = _pack(hashes, owner, digests, digests.view(np.int64)[2 * owner], buckets)
+    documents = bucket.filter(bucket["n_shingles"].is_valid()).cast(_SENT)
+    return pa.Table.from_batches([*documents.to_batches(), answers], _SENT)
+
+
+def _gather(answers: pa.Table) -> pa.Table:
+    """One row for each set, with all the answers that it got."""
+    hashes, owner, digests = _unpack(answers)
+    shingles = lists(hashes[np.argsort(owner, kind="stable")], bounds_of(np.bincount(owner)))
+    return pa.table(_batch(_SHARED, digest=digests.tolist(), shingles=shingles))
