@@ -3,8 +3,8 @@
 Most shingles of a corpus occur once and can be in no intersection. Finding the others is the one
 step of a similarity join that touches every shingle, so their hashes travel packed in parcels to a
 bucket chosen by hash, and the shared ones travel back the same way. A shingle that already repeats
-within a slice of texts is known to be shared: it stays with its documents and is sent just once, so a
-common passage makes no hot key.
+within a slice of texts is known to be shared: it stays with its documents and each task sends it just
+once, so a common passage makes no hot key.
 """
 
 from __future__ import annotations
@@ -81,8 +81,9 @@ def shared_shingles(docs: DataFrame, size: int) -> DataFrame:
     buckets = max(math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET), spark.sparkContext.defaultParallelism)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent_before: set[bytes | int] = set()
         for part in sliced(batches, "text"):
-            yield from _dispatch(part["doc_id"], shingle_sets(part["text"], size), buckets)
+            yield from _dispatch(part["doc_id"], shingle_sets(part["text"], size), buckets, sent_before)
 
     def by_bucket(rows: DataFrame) -> GroupedData:
         return rows.repartitionById(buckets, F.col("bucket")).groupBy("bucket")
@@ -113,12 +114,15 @@ def _batch(schema: pa.Schema, **columns) -> pa.RecordBatch:
     return pa.record_batch([pa.array(columns.get(field.name, absent), field.type) for field in schema], schema=schema)
 
 
-def _dispatch(doc_ids: pa.Array, sets: list[np.ndarray], buckets: int) -> Iterator[pa.RecordBatch]:
-    """One slice's rows: the documents with the shingles that repeat here, then a parcel per bucket."""
+def _dispatch(doc_ids: pa.Array, sets: list[np.ndarray], buckets: int, sent_before: set) -> Iterator[pa.RecordBatch]:
+    """One slice's rows: the documents with the shingles that repeat here, then a parcel per bucket.
+
+    The digests and repeated hashes in `sent_before` are not sent again, and the new ones are added to it.
+    """
     digests = [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets]
-    rows = sorted({digest: row for row, digest in enumerate(digests)}.values())
-    hashes = np.concatenate([sets[row] for row in rows])
-    owner = np.repeat(np.array(rows, np.int32), [len(sets[row]) for row in rows])
+    rows = sorted({digest: row for row, digest in enumerate(digests) if digest not in sent_before}.values())
+    hashes = np.concatenate([sets[0][:0], *(sets[row] for row in rows)])
+    owner = np.repeat(np.array(rows, np.int32), np.array([len(sets[row]) for row in rows], int))
     repeated = _repeats(hashes)
     yield _batch(
         _SENT,
@@ -128,7 +132,8 @@ def _dispatch(doc_ids: pa.Array, sets: list[np.ndarray], buckets: int) -> Iterat
         n_shingles=[len(shingles) for shingles in sets],
         shingles=lists(hashes[repeated], bounds_of(np.bincount(owner[repeated], minlength=len(sets)))),
     )
-    common = _distinct(hashes[repeated])
+    common = np.array([value for value in _distinct(hashes[repeated]).tolist() if value not in sent_before], np.int64)
+    sent_before.update(digests, common.tolist())
     hashes = np.concatenate([hashes[~repeated], common])
     owner = np.concatenate([owner[~repeated], np.full(len(common), len(sets), np.int32)])
     yield _pack(hashes, owner, np.frombuffer(b"".join([*digests, _SEVERAL_SETS]), _DIGEST), hashes, buckets)

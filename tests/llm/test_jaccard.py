@@ -69,6 +69,7 @@ def test_only_ascii_letters_and_ascii_white_space_are_normalised():
 )
 def test_groups_and_link_counts_equal_those_of_all_pairs(spark, texts, join, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     assert bag(join.groups(documents(spark, texts))) == expected_groups(texts, join.words, join.percent)
 
 
