@@ -7,6 +7,7 @@ the columns they were given, and every stage turns an empty table into an empty
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _keep(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], passes: Column) -> DataFrame:
     """The rows that pass, unchanged. They travel packed, so that no verdict replaces a column of its name."""
     return judge(docs.select("text", F.struct("*").alias("document"))).where(passes).select("document.*")
+
+
+def main() -> None:
+    """Run the pipeline on the tables in a folder, and write its result to a new path."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("folder", help="holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("target", help="where the encoded documents go, as Parquet")
+    args = parser.parse_args()
+    run(SparkSession.builder.appName("corpus_pipeline").getOrCreate(), args.folder).write.parquet(args.target)
+
+
+if __name__ == "__main__":
+    main()
