@@ -10,8 +10,8 @@ the job reads it. So rows are written beside it, and files change places only wh
     <path>/_replaced/<number>/                     the files that it replaced; one such folder is the backup
 
 Other readers pass over names that start with `_`. A run that stops amid the moves is finished by the
-next. Stored rows are never deleted; `unused_folders` lists what retention may clear. A table has one
-writer at a time.
+next. An earlier run's rows are never deleted; `unused_folders` lists what retention may clear. A
+table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -304,5 +304,30 @@ class ParquetTable:
         """What else must follow the files when they have changed places."""
 
 
+class LiveTable(ParquetTable):
+    """A table that changes with every batch of a stream. Files that this run wrote go when it replaces them."""
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+        super().__init__(spark, path, partition_by)
+        self._own_files: set[str] = set()
+
+    def _commit(self, staged: Version, backup: Version | None, outgoing: list[str]) -> None:
+        self._own_files |= self._files_in(staged.folder)
+        super()._commit(staged, backup, outgoing)
+        aside = _replaced_by(staged.number)
+        if outgoing and (backup is None or backup.folder != aside):
+            for name in self._own_files & self._files_in(aside):
+                self._storage.remove_file(f"{self.path}/{aside}/{name}")
+                self._own_files.remove(name)
+            self._storage.remove_emptied(f"{self.path}/{aside}")
+
+    def _files_in(self, folder: str) -> set[str]:
+        root = f"{self.path}/{folder}"
+        names = self._storage.names(root)
+        if self.partition_by is None:
+            return set(names)
+        return {f"{name}/{file}" for name in names for file in self._storage.names(f"{root}/{name}")}
+
+
 def _replaced_by(number: int) -> str:
     return f"_replaced/{number:010d}"

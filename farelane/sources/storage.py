@@ -79,6 +79,10 @@ class Storage:
         if not self._files.rename(self._path(source), target_path):
             raise OSError(f"Could not move {source} to {target}")
 
+    def remove_file(self, file: str) -> None:
+        """Remove a file that this run made."""
+        self._files.delete(self._path(file), False)
+
     def remove_emptied(self, folder: str) -> None:
         """Remove a folder that this run made and has moved all data out of."""
         if not self._files.getContentSummary(self._path(folder)).getLength():

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farelane.operators.filters import filter_present
 from farelane.plans.versions import ENTRY_COLUMNS, newest, route_entries
-from farelane.sources.parquet import Load, ParquetTable
+from farelane.sources.parquet import LiveTable, Load
 from farelane.sources.workbooks import FILE_COLUMNS, read_sheets, rejected_files, sound_files
 from farelane.streaming.runner import start_batches
 from farelane.workspace import scratch_table
@@ -22,7 +22,7 @@ def start_catalog_workbooks(files: DataFrame, path: str, every: dt.timedelta | N
     headers still outranks older files that come later; `listed_routes` leaves those rows out.
     Rejected files are added to the table `<path>_rejected`.
     """
-    table = ParquetTable(files.sparkSession, path)
+    table = LiveTable(files.sparkSession, path)
 
     def apply(batch: DataFrame, load: Load) -> None:
         with scratch_table(read_sheets(batch)) as sheets:

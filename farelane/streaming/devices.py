@@ -14,7 +14,7 @@ from farelane.operators.filters import device_sightings
 from farelane.plans.runs import SHIFT_PAUSE, join_legs, shift_legs, summarize_shifts
 from farelane.schemas import EVENT_TIME
 from farelane.sources.merging import merge_into, upsert
-from farelane.sources.parquet import Load, ParquetTable
+from farelane.sources.parquet import LiveTable, Load
 from farelane.streaming.runner import start_batches
 from farelane.workspace import scratch_table
 
@@ -24,7 +24,7 @@ def start_device_status(events: DataFrame, path: str, every: dt.timedelta | None
 
     The table is divided by the month of the last sighting, so retired devices are not rewritten.
     """
-    table = ParquetTable(events.sparkSession, path, "month_start")
+    table = LiveTable(events.sparkSession, path, "month_start")
     latest = F.max(F.struct(EVENT_TIME, "consecutivoevento", "idrutaestacion"))
     status = (
         device_sightings(events)
@@ -57,9 +57,9 @@ def start_device_shifts(
     Both tables are divided by the week in which a shift starts. The few rows of `_state/spans` say
     which weeks those shifts run into, so a batch finds the shifts it can change without a scan.
     """
-    table = ParquetTable(events.sparkSession, path, "week_start")
-    legs = ParquetTable(events.sparkSession, f"{path}/_state/legs", "week_start")
-    spans = ParquetTable(events.sparkSession, f"{path}/_state/spans")
+    table = LiveTable(events.sparkSession, path, "week_start")
+    legs = LiveTable(events.sparkSession, f"{path}/_state/legs", "week_start")
+    spans = LiveTable(events.sparkSession, f"{path}/_state/spans")
     week_start = period_start("started", "week")
 
     def apply(batch: DataFrame, load: Load) -> None:

@@ -17,7 +17,7 @@ from farelane.plans.regularity import daily_presence, weekly_regularity
 from farelane.plans.services import with_route_details
 from farelane.schemas import EVENT_TIME
 from farelane.sources.merging import merge_into, missing_from
-from farelane.sources.parquet import Load, ParquetTable
+from farelane.sources.parquet import LiveTable, Load
 from farelane.streaming.runner import start_batches
 from farelane.workspace import scratch_table
 
@@ -30,7 +30,7 @@ def start_hourly_services(
     The table also keeps `route_as_written`, which tells a new device-hour from a known one. Rows keep
     the details they were published with; restart the stream to use a newer catalogue for later ones.
     """
-    table = ParquetTable(events.sparkSession, path, "week_start")
+    table = LiveTable(events.sparkSession, path, "week_start")
 
     def apply(batch: DataFrame, load: Load) -> None:
         hours = hourly_activity(batch).withColumnRenamed("idrutaestacion", "route_as_written")
@@ -53,8 +53,8 @@ def start_sliding_fleet(
     `_state/members` records which devices a window has counted. It is committed last, so a batch that
     comes again still finds its newcomers, and the counts know the load and ignore it.
     """
-    table = ParquetTable(events.sparkSession, path, "week_start")
-    members = ParquetTable(events.sparkSession, f"{path}/_state/members", "week_start")
+    table = LiveTable(events.sparkSession, path, "week_start")
+    members = LiveTable(events.sparkSession, f"{path}/_state/members", "week_start")
     window = ["route", "window_start", "window_end", "week_start"]
 
     def add_up(both: DataFrame) -> DataFrame:
@@ -84,8 +84,8 @@ def start_weekly_regularity(events: DataFrame, path: str, every: dt.timedelta |
     One event can change the divisor of every route, so each touched week is recomputed whole from the
     device-days in `_state/presence`.
     """
-    table = ParquetTable(events.sparkSession, path, "week_start")
-    presence = ParquetTable(events.sparkSession, f"{path}/_state/presence", "week_start")
+    table = LiveTable(events.sparkSession, path, "week_start")
+    presence = LiveTable(events.sparkSession, f"{path}/_state/presence", "week_start")
 
     def apply(batch: DataFrame, load: Load) -> None:
         with scratch_table(daily_presence(batch).withColumn("week_start", period_start("fecha", "week"))) as incoming:

@@ -13,7 +13,7 @@ from farelane.sources import tables
 from farelane.sources.errors import MissingBackupError, MissingTableError, TableExistsError, UnfinishedChangeError
 from farelane.sources.inputs import Inputs
 from farelane.sources.jdbc import Database, JdbcQuery, JdbcTable, time_slices
-from farelane.sources.parquet import MAX_SMALL_FILES, Load, ParquetTable
+from farelane.sources.parquet import MAX_SMALL_FILES, LiveTable, Load, ParquetTable
 from farelane.sources.storage import Storage
 from farelane.sources.views import CatalogView
 from tests.support.frames import at, bag, day, failing, frame
@@ -213,6 +213,19 @@ def test_many_appends_leave_few_files_and_the_changes_are_never_listed(spark, tm
     assert not [folder for folder in listed if "_changes" in folder or "_replaced" in folder]
 
 
+@pytest.mark.parametrize("partition_by", ["fecha", None])
+def test_a_live_table_drops_the_files_it_wrote_and_replaced_but_no_others(spark, tmp_path, partition_by):
+    LiveTable(spark, tmp_path, partition_by).overwrite(dated(spark, ("2024-01-01", "earlier run")))
+    table = LiveTable(spark, tmp_path, partition_by)
+    table.append(dated(spark, ("2024-01-01", "appended")))
+    for name in ("first", "second", "third"):
+        table.update(dated(spark, ("2024-01-01", name)), replacing=None)
+    table.publish(dated(spark, ("2024-01-01", "fourth")))
+    assert len(list(tmp_path.glob("_replaced/*"))) == 2
+    assert bag(spark.read.parquet(*table.unused_folders()), "name") == {"earlier run": 1}
+    assert (from_outside(tmp_path), bag(table.read_backup(), "name")) == (["fourth"], {"third": 1})
+
+
 def test_stamps_are_read_from_a_published_table_too(spark):
     published = frame(spark, "periodo string, promedio int, fecha_calculo date", [("anual", 1, day("2024-01-02"))])
     stamps = Inputs(spark, {"promedio_diario_operacion": published}).refresh_stamps()
