@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.llm.batches import whole_text, with_computed
-from farelane.workspace import materialize, session_setting
+from farelane.workspace import materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
@@ -119,26 +119,29 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 900, seed: int =
         .where(F.col("room") <= DICTIONARY_BYTES)
         .groupBy("lang")
         .agg(content)
-        .orderBy("lang")
-        .take(MAX_LANGUAGES + 1)
+        .collect()
     )
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
     return LanguageModel({lang: f" {found} ".encode() for lang, found in languages})
 
 
 def _passages(labelled: DataFrame, rows_per_language: int, seed: int) -> DataFrame:
-    """A `passage` of `PASSAGE_CHARS` characters, from a seeded place, of each text in the sample."""
+    """A `passage` of `PASSAGE_CHARS` characters, from a seeded place, of each text in the sample.
+
+    Each language is first thinned to about twice its sample, so no task gets more than that.
+    """
+    labelled = labelled.select("doc_id", "text", F.col("lang").cast("string")).where(F.col("lang").isNotNull())
+    sizes = materialize(labelled.groupBy("lang").count())
+    if sizes.count() > MAX_LANGUAGES:
+        raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
     text, draw = whole_text(), F.xxhash64(F.lit(seed), "doc_id", "text")
-    place = F.pmod(draw, F.greatest(F.length(text) - PASSAGE_CHARS + 1, F.lit(1))).cast("int") + 1
-    passages = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
-        F.col("lang").cast("string"), draw.alias("draw"), F.substring(text, place, PASSAGE_CHARS).alias("passage")
+    place = F.pmod(F.xxhash64(draw), F.greatest(F.length(text) - PASSAGE_CHARS + 1, F.lit(1))).cast("int") + 1
+    return (
+        labelled.join(F.broadcast(sizes), "lang")
+        .where(F.when(F.pmod(draw, "count") < 2 * rows_per_language, F.col("text").rlike(r"\p{L}")))
+        .select("lang", draw.alias("draw"), F.substring(text, place, PASSAGE_CHARS).alias("passage"))
+        .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "passage")))
+        .where(F.col("turn") <= rows_per_language)
     )
-    # Spark applies this limit within each input partition first, so no task gets a whole language.
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "passage"))
-    sample = passages.withColumn("turn", turn).where(F.col("turn") <= rows_per_language)
-    with session_setting(sample.sparkSession, "spark.sql.optimizer.windowGroupLimitThreshold", str(rows_per_language)):
-        return materialize(sample)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_margin: float = 0.01) -> DataFrame:
