@@ -30,8 +30,8 @@ _STRETCH_BYTES = 1024
 # Ends every stretch. The compressor seeks no match in its last bytes, and stores a text as it is if it gains little.
 _PADDING = b" " + bytes(40)
 
-# A byte saved multiplies a language's odds by e to this power.
-_EVIDENCE_PER_BYTE = 1.0
+# A language's odds against another are e to this power times its margin over it.
+_SHARPNESS = 20.0
 
 _LETTERS_ONLY = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256))
 
@@ -87,9 +87,10 @@ class LanguageModel:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts)), np.zeros(len(texts))
         readable = np.array([any(map(str.isalpha, text)) for text in texts.to_pylist()])
         sizes = self.compressed_sizes(texts)
-        ranked = np.sort(sizes, axis=1)
-        score = 1 / np.exp(_EVIDENCE_PER_BYTE * (ranked[:, :1] - ranked)).sum(axis=1)
-        margin = 1 - ranked[:, 0] / np.maximum(ranked[:, 1], 1) if len(self.dictionaries) > 1 else 1.0
+        ranked = np.sort(np.maximum(sizes, 1), axis=1)
+        margins = 1 - ranked[:, :1] / ranked
+        score = 1 / np.exp(-_SHARPNESS * margins).sum(axis=1)
+        margin = margins[:, 1] if len(self.dictionaries) > 1 else 1.0
         best = np.array(sorted(self.dictionaries), object)[sizes.argmin(axis=1)]
         return np.where(readable, best, UNDETERMINED), score * readable, margin * readable
 
@@ -148,7 +149,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_margin: float
     """Add `lang_pred`, `score`, `margin` and `rejected`, from each whole `text` alone.
 
     `margin` is the share of the runner-up's compressed size that the best language saves, and a text
-    is `rejected` if that is under `min_margin`. `score`, from 0 to 1, grows with the bytes saved. A
+    is `rejected` if that is under `min_margin`. `score`, from 0 to 1, grows with all the margins. A
     tie goes to the first language in sorted order and is rejected. A text that is null or has no
     letter, and every text if no language is known, is `und` with score 0 and is rejected.
     """
