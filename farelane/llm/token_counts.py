@@ -56,7 +56,7 @@ class TokenTotals:
     def __init__(self, spark: SparkSession, path: str):
         self._table = ParquetTable(spark, path)
 
-    def commit(self, batch: int, *changes: DataFrame, feed: str = "default") -> bool:
+    def commit(self, batch: int, changes: DataFrame, *more: DataFrame, feed: str = "default") -> bool:
         """Apply batch number `batch` of a `feed` wholly or not at all, and say whether it was new.
 
         A feed numbers its batches from 0, as `foreachBatch` does. A batch that is in the totals
@@ -67,7 +67,7 @@ class TokenTotals:
             return False
         if batch and not self._table.includes(Load(feed, batch - 1)):
             raise ValueError(f"Batch {batch} of {feed} comes before batch {batch - 1} has been committed")
-        merge_into(self._table, reduce(DataFrame.unionByName, changes), _add_up, Load(feed, batch))
+        merge_into(self._table, reduce(DataFrame.unionByName, more, changes), _add_up, Load(feed, batch))
         return True
 
     def read(self) -> DataFrame:

@@ -59,10 +59,14 @@ def select_minima(hashes: Column, window: int) -> Column:
     def better(left: Column, right: Column) -> Column:
         return F.when(hashes[left] < hashes[right], left).otherwise(right)
 
-    winners, span = F.sequence(F.lit(0), F.size(hashes) - 1), 1
-    while span < window:
-        step = min(span, window - span)
-        winners, span = _with_later(winners, step, better), span + step
+    def widened(winners: Column, step: Column) -> Column:
+        # In too short an array, the first winner meets the last.
+        count = F.greatest(F.size(winners) - step, F.lit(1))
+        return F.zip_with(F.slice(winners, 1, count), F.slice(winners, -count, count), better)
+
+    steps = [min(1 << power, window - (1 << power)) for power in range((window - 1).bit_length())]
+    singles = F.sequence(F.lit(0), F.size(hashes) - 1).cast("array<int>")
+    winners = F.aggregate(F.lit(steps).cast("array<int>"), singles, widened)
     return F.transform(F.array_distinct(winners), lambda at: F.struct(at.alias("position"), hashes[at].alias("hash")))
 
 
@@ -76,8 +80,17 @@ def likeness(first: Column | str, second: Column | str) -> Column:
 def shared_marks(first: Column | str, second: Column | str) -> Column:
     """The marks of `first` whose hash `second` has too: they locate the passages that the texts share."""
     ours = as_column(first)
-    common = F.array_intersect(ours["hash"], as_column(second)["hash"])
-    return _let(common, lambda hashes: F.filter(ours, lambda mark: F.array_contains(hashes, mark["hash"])))
+    # An array can only be searched from end to end, so the common hashes are first dealt into bins.
+    count = F.sqrt(F.size(ours)).cast("int") + 1
+
+    def binned(common: Column) -> Column:
+        numbers = F.sequence(F.lit(0), count - 1)
+        return F.transform(numbers, lambda number: F.filter(common, lambda value: F.pmod(value, count) == number))
+
+    def found_in(bins: Column) -> Column:
+        return F.filter(ours, lambda mark: F.array_contains(bins[F.pmod(mark["hash"], count)], mark["hash"]))
+
+    return _let(_let(F.array_intersect(ours["hash"], as_column(second)["hash"]), binned), found_in)
 
 
 def as_text(fingerprint: Column | str) -> Column:
@@ -102,16 +115,6 @@ def _rolling_hashes(words: Column, gram: int) -> Column:
     return F.aggregate(places, first, lambda so_far, place: F.zip_with(so_far, F.slice(words, place, count), roll_in))
 
 
-def _with_later(items: Column, step: int, combine: Callable[[Column, Column], Column]) -> Column:
-    """Combine each item with the one `step` places on; in too short an array, the first with the last."""
-
-    def combined(array: Column) -> Column:
-        count = F.greatest(F.size(array) - step, F.lit(1))
-        return F.zip_with(F.slice(array, 1, count), F.slice(array, -count, count), combine)
-
-    return _let(items, combined)
-
-
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once, where an expression inside a lambda would be evaluated for every item."""
     return F.transform(F.array(value), use)[0]
