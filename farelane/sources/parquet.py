@@ -39,6 +39,9 @@ SMALL_FILE_BYTES = 16 << 20
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Where other tools keep their own list of a folder's files.
+_FILE_LISTS = ("_delta_log", "_spark_metadata", "_metadata", "_common_metadata")
+
 
 class Load(NamedTuple):
     """One delivery of rows. A source's deliveries are applied in the order of their numbers."""
@@ -131,6 +134,8 @@ class ParquetTable:
     def stage(self, df: DataFrame) -> Version:
         """Write `df` beside the table without making it visible. It can go live only as the next change."""
         number = self._settled().number + 1
+        if number == 1 and (found := [n for n in _FILE_LISTS if self._storage.exists(f"{self.path}/{n}")]):
+            raise ValueError(f"{self} cannot be taken over: its readers follow {found[0]}, and would miss the change")
         folder = f"_staged/{number:010d}-{uuid.uuid4().hex}"
         if self.partition_by is None:
             writer = df.write

@@ -182,6 +182,12 @@ def test_another_tools_table_is_taken_over_and_stays_readable(spark, tmp_path, p
     assert from_outside(tmp_path) == ["theirs"]
 
 
+def test_a_folder_whose_readers_follow_a_list_of_files_is_refused(spark, tmp_path):
+    (tmp_path / "_spark_metadata").mkdir()
+    with pytest.raises(ValueError, match="_spark_metadata"):
+        tables.overwrite_table(version(spark, "ours"), tmp_path)
+
+
 def test_a_plain_snapshot_is_left_alone_whatever_its_files_are_called(spark, tmp_path):
     pq.write_table(version(spark, "theirs").toArrow(), tmp_path / "000000_0")
     assert bag(tables.snapshot_table(spark, version(spark, "live"), tmp_path)) == {"theirs": 1}
