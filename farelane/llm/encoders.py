@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import batched, chain
 from pathlib import Path
 from typing import Protocol
@@ -21,6 +21,8 @@ MAX_VOCABULARY_BYTES = 64 << 20
 # A worker remembers the first words it meets, which include all frequent ones, up to so many bytes.
 _REMEMBERED_BYTES = 12 << 20
 
+_WORDS_PER_RUN = 256
+
 
 class Encoder(Protocol):
     """A tokenizer that can be broadcast."""
@@ -43,43 +45,51 @@ def read_vocabulary(path: str | os.PathLike) -> bytes:
 def cut_at_spaces(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     """The texts cut before spaces that follow no white space, and the bounds of each text's parts."""
     data, bounds = utf8(texts)
+    is_cut = _safe_cuts(data)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return _strings(data, cuts), np.searchsorted(cuts, bounds)
+
+
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each place in UTF-8 bytes, the end included, whether a space follows there on no white space."""
     spaces = np.flatnonzero(data[3:] == 0x20) + 3
     # Beyond ASCII, all white space is two bytes led by C2 or three bytes led by E1 to E3.
-    lead = data[spaces - 3]
-    safe = (data[spaces - 1] > 0x20) & (data[spaces - 2] != 0xC2) & ((lead < 0xE1) | (lead > 0xE3))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[safe]] = is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return words, np.searchsorted(cuts, bounds)
+    lead, is_cut = data[spaces - 3], np.zeros(len(data) + 1, bool)
+    is_cut[spaces] = (data[spaces - 1] > 0x20) & (data[spaces - 2] != 0xC2) & ((lead < 0xE1) | (lead > 0xE3))
+    return is_cut
+
+
+def _strings(data: np.ndarray, cuts: np.ndarray) -> pa.StringArray:
+    return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))
 
 
 class WordMemo:
     """Encodes texts word by word, for a tokenizer whose tokens never span a cut of `cut_at_spaces`."""
 
     def __init__(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._known = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.list_(pa.int32()))})
+        self._room = _REMEMBERED_BYTES
 
     def encode(self, texts: pa.Array, encode_words: Callable[[pa.StringArray], pa.ListArray]) -> pa.ListArray:
         words, bounds = cut_at_spaces(texts)
         coded = words.dictionary_encode()
-        places = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
-        recalled = np.flatnonzero(places >= 0)
-        is_new = np.ones(len(coded.dictionary), bool)
-        is_new[places[recalled]] = False
-        new_words = coded.dictionary.filter(is_new)
+        places = pc.index_in(self._known["word"], coded.dictionary)
+        recalled, recalled_ids = places.drop_null().to_numpy(), self._known["ids"].filter(places.is_valid())
+        new = np.delete(np.arange(len(coded.dictionary)), recalled)
+        new_words = coded.dictionary.take(new)
         new_ids = encode_words(new_words)
-        order = np.argsort(np.concatenate([places[recalled], np.flatnonzero(is_new)]))
-        by_word = pa.concat_arrays([self._ids.take(recalled), new_ids]).take(order).take(coded.indices)
         self._remember(new_words, new_ids)
+        by_spelling = pa.concat_arrays([*recalled_ids.chunks, new_ids]).take(np.argsort(np.append(recalled, new)))
+        by_word = by_spelling.take(coded.indices)
         return lists(by_word.values, offsets(by_word)[bounds])
 
     def _remember(self, words: pa.StringArray, ids: pa.ListArray) -> None:
-        fitting = int(np.searchsorted(offsets(words), _REMEMBERED_BYTES - offsets(self._words)[-1], "right")) - 1
-        if fitting > 0:
-            self._words = pa.concat_arrays([self._words, words[:fitting]])
-            self._ids = pa.concat_arrays([self._ids, ids[:fitting]])
+        sizes = offsets(words)
+        if fitting := int(np.searchsorted(sizes, self._room, "right")) - 1:
+            self._room -= sizes[fitting]
+            added = pa.table([words, ids], schema=self._known.schema).take(np.arange(fitting))
+            self._known = pa.concat_tables([self._known, added])
 
 
 class JsonEncoder:
@@ -135,10 +145,11 @@ class JsonEncoder:
         return sizes
 
     def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
-        """Encode many words per call, then tell their ids apart by the bytes that the tokens cover."""
-        encodings = (
-            self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0]
-            for some in batched(words.to_pylist(), 256)
-        )
+        """Encode words joined into runs, then tell their ids apart by the bytes that the tokens cover."""
+        data, bounds = utf8(words)
+        ends_run = ~_safe_cuts(data)[bounds]
+        ends_run[::_WORDS_PER_RUN] = True
+        runs = batched(_strings(data, bounds[ends_run]).to_pylist(), 16)
+        encodings = chain.from_iterable(map(partial(self._tokenizer.encode_batch_fast, add_special_tokens=False), runs))
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
-        return lists(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), utf8(words)[1]))
+        return lists(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))

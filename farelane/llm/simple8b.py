@@ -22,8 +22,8 @@ _MAX_PALETTE = (1 << 15) - 1
 def pack(numbers: np.ndarray) -> np.ndarray:
     """Words that hold unsigned 32-bit `numbers`, each word taking as many as fit it."""
     selectors = _best_selectors(np.frexp(numbers)[1].astype(np.uint8))
-    steps, starts, position = COUNTS.astype(np.uint8)[selectors].tobytes(), [], 0
-    while position < len(steps):
+    steps, starts, position, end = COUNTS.astype(np.uint8).take(selectors).tobytes(), [], 0, len(numbers)
+    while position < end:
         starts.append(position)
         position += steps[position]
     starts = np.array(starts, np.int64)
