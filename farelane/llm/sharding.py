@@ -12,6 +12,7 @@ documents themselves move once, to their bucket. It is all Spark SQL.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,24 +24,27 @@ from farelane.workspace import materialize, task_count
 ROWS_PER_BUCKET = 20_000
 
 
-def assign_shards(docs: DataFrame, shards: int, seed: int = 0, by: str = "source") -> DataFrame:
+def assign_shards(
+    docs: DataFrame, shards: int, seed: int = 0, by: str = "source", key: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """Add each row's `shard`, from 0, and its `slot` there, gapless from 0.
 
     The shards' row counts differ by one at most; with fewer rows than shards, some stay empty. The
     result depends only on the rows and the `seed`. A null in `by` is a source like any other. Rows
-    with one `doc_id`, null included, get neighbouring ranks, in the order of their texts.
+    with one `key`, null included, get neighbouring ranks in the order of their texts, and so meet in
+    one task: where ids are missing or repeat very often, add `text` to the key.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
     total = docs.count()
     buckets = max(math.ceil(total / ROWS_PER_BUCKET), 2 * task_count(docs.sparkSession))
     bucket, turn, places = (spare_name(docs, stem) for stem in ("bucket", "turn", "places"))
-    draw = F.xxhash64(F.lit(seed), "doc_id")
+    draw = F.xxhash64(F.lit(seed), *key)
     dealt = docs.withColumn(bucket, F.floor(_fraction(draw) * buckets))
     counts = materialize(dealt.groupBy(bucket, as_column(by)).count().toDF("bucket", "source", "rows"))
     seating = _seating(counts, buckets, seed).toDF(bucket, places)
 
-    in_bucket = Window.partitionBy(bucket).orderBy(as_column(by), draw, "doc_id", "text")
+    in_bucket = Window.partitionBy(bucket).orderBy(as_column(by), draw, *key, "text")
     place = F.element_at(places, F.col(turn))
     shard = _quotient(place * shards, max(total, 1))
     slot = place - _quotient(shard * total + shards - 1, shards)
@@ -52,13 +56,13 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0, by: str = "source
     )
 
 
-def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0, by: str = "source") -> DataFrame:
+def write_shards(docs: DataFrame, path: str, shards: int, **shuffle) -> DataFrame:
     """Store the rows of `assign_shards` as Parquet in `shard=<n>` under a new `path`, and return them from there.
 
     A bucket's rows lie close together in the sequence, so a task writes to few shards. Each file is
     sorted by `slot`.
     """
-    assigned = assign_shards(docs, shards, seed, by)
+    assigned = assign_shards(docs, shards, **shuffle)
     assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(str(path))
     return docs.sparkSession.read.schema(assigned.schema).parquet(str(path)).select(*map(as_column, assigned.columns))
 

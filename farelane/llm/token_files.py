@@ -55,7 +55,9 @@ def write_token_files(
         return {"n_docs": len(lengths), "n_tokens": int(lengths.sum())}
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    ordered = texts.repartitionByRange(task_count(spark), "doc_id").sortWithinPartitions("doc_id", "text")
+    # The start of the text splits the rows of a missing or much repeated id between tasks.
+    ranges = texts.repartitionByRange(task_count(spark), "doc_id", F.substring("text", 1, 32))
+    ordered = ranges.sortWithinPartitions("doc_id", "text")
     files = write_partitions(ordered, folder, ".s8b", write, "n_docs bigint, n_tokens bigint")
     start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
     files.withColumn("start", start).write.parquet(f"{folder}/manifest")

@@ -49,9 +49,9 @@ def test_texts_are_shuffled_once_and_without_python(docs, capsys):
     assert len(re.findall(r"\) Exchange\nInput.*text#", plan)) == 1 and "Python" not in plan
 
 
-@pytest.mark.parametrize("shards", [5, 24])
-def test_odd_rows_are_all_written(odd, shards, tmp_path):
-    stored = write_shards(odd, tmp_path / "shards", shards)
+@pytest.mark.parametrize(("shards", "key"), [(5, ["doc_id"]), (24, ["doc_id", "text"])])
+def test_odd_rows_are_all_written(odd, shards, key, tmp_path):
+    stored = write_shards(odd, tmp_path / "shards", shards, key=key)
     assert bag(stored, "doc_id", "text", "lang", "source") == Counter(odd_rows())
     assert_even_and_gapless(stored.collect(), shards)
     assert_untouched(stored, "shard", "slot")
