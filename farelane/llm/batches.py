@@ -16,7 +16,7 @@ from farelane.functions.codes import spare_name
 from farelane.workspace import ship_package
 
 # Working arrays take some twenty times the text they describe.
-SLICE_SIZE = 4 << 20
+SLICE_SIZE = 3 << 20
 
 # LOW_BYTES[n] masks the first n bytes of a little-endian 64-bit word.
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)

@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import io
 import os
+import sys
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache
 from itertools import pairwise
@@ -33,6 +35,9 @@ _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # How far below the worst piece a unigram model scores a character that it lacks.
 _UNKNOWN_PENALTY = 10.0
 
+_REMEMBERED_STEPS = 1 << 17
+_REMEMBERED_PAIRS = 1 << 20
+
 # The score of the best path to a boundary, and that path's last piece.
 _Boundary = tuple[float, str]
 
@@ -71,8 +76,9 @@ class Viterbi:
         self._longest = max(map(len, scores))
         self._unknown = min(scores.values()) - _UNKNOWN_PENALTY
         self._extend = self._by_merges if merging else self._by_scores
-        self._advance = lru_cache(1 << 17)(self._advance)
-        self._stay_apart = lru_cache(1 << 18)(self._stay_apart)
+        self._advance = lru_cache(_REMEMBERED_STEPS)(self._advance)
+        self._may_follow: defaultdict[str, dict[str, bool]] = defaultdict(dict)
+        self._pairs_judged = 0
 
     def pieces(self, characters: Iterable[str]) -> Iterator[list[str]]:
         """Yield the pieces as they become final. A character outside the vocabulary is a piece of its own.
@@ -92,21 +98,30 @@ class Viterbi:
                 limit = len(window) + max(self._longest, len(window))
         yield _path_to(window, len(window) - 1)
 
-    def _advance(self, text: str) -> tuple[str, list[str]]:
+    def _advance(self, text: str) -> tuple[str, tuple[str, ...]]:
         """The longest end of `text` that begins a piece, and the pieces that end `text`, longest first."""
-        ends = [text[start:] for start in range(len(text) - 1) if text[start:] in self._prefixes]
-        return (ends or text[-1])[0], [end for end in ends if end in self._scores] + [text[-1]]
+        ends = (text[start:] for start in range(len(text)))
+        begun = [sys.intern(end) for end in ends if end in self._prefixes or len(end) == 1]
+        return begun[0], tuple(end for end in begun if end in self._scores or len(end) == 1)
 
-    def _by_scores(self, window: list[_Boundary], endings: list[str]) -> _Boundary:
+    def _by_scores(self, window: list[_Boundary], endings: tuple[str, ...]) -> _Boundary:
         paths = ((window[-len(piece)][0] + self._scores.get(piece, self._unknown), piece) for piece in endings)
         return max(paths, key=lambda path: path[0])
 
-    def _by_merges(self, window: list[_Boundary], endings: list[str]) -> _Boundary:
+    def _by_merges(self, window: list[_Boundary], endings: tuple[str, ...]) -> _Boundary:
         for piece in endings:
-            if len(piece) == 1 or self._stay_apart(window[-len(piece)][1], piece):
+            left = window[-len(piece)][1]
+            known = self._may_follow[piece].get(left)
+            if known or (known is None and self._judge(left, piece)):
                 break
         return 0.0, piece
 
+    def _judge(self, left: str, right: str) -> bool:
+        self._pairs_judged += 1
+        if self._pairs_judged % _REMEMBERED_PAIRS == 0:
+            self._may_follow.clear()
+        return self._may_follow[right].setdefault(left, self._stay_apart(left, right))
+
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of two pieces, best pair first, gives those two pieces."""
         symbols, score_of, never = list(left + right), self._scores.get, -np.inf
