@@ -1,23 +1,27 @@
 """Sets of word shingles, reduced to the shingles that more than one set holds.
 
 Most shingles of a corpus occur once and can be in no intersection. Finding the others is the one
-step of a similarity join that touches every shingle, so their hashes travel packed in parcels to a
-bucket chosen by hash, and the shared ones travel back the same way. A shingle that already repeats
-within a slice of texts is known to be shared: it stays with its documents and each task sends it just
-once, so a common passage makes no hot key.
+step of a similarity join that touches every shingle. Each slice of texts packs its hashes in parcels,
+one for each bucket that a hash chooses, and gets the parcels back with only the hashes that arrived
+more than once. A hash travels with its set's place in the slice, so it takes ten bytes however
+thinly a set is spread over the buckets.
+
+A shingle that already repeats within a slice is known to be shared: it stays with its documents and
+each task sends it just once, so a common passage makes no hot key.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, GroupedData
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -37,18 +41,24 @@ from farelane.workspace import materialize
 TEXT_BYTES_PER_BUCKET = 24 << 20
 
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
-_DIGEST = np.dtype("V16")
 
-# Stands for the sets of one slice that share a shingle among themselves.
-_SEVERAL_SETS = bytes(_DIGEST.itemsize)
+# The place of no single set: it stands for those of one slice that share a shingle among themselves.
+_SEVERAL_SETS = np.iinfo(np.uint16).max
 
 _SHARED = pa.schema(
     {"doc_id": pa.int64(), "digest": pa.binary(), "n_shingles": pa.int64(), "shingles": pa.list_(pa.int64())}
 )
 
-# A parcel holds runs of hashes, with the digest of each run's set and the run's length.
-_PARCEL = pa.schema({"owners": pa.binary(), "runs": pa.binary(), "hashes": pa.binary()})
-_SENT = pa.schema([pa.field("bucket", pa.int32()), *_SHARED, *_PARCEL])
+# A receipt says that the set with a `digest` was sent from a `place` of a slice, and by how many `senders` in all.
+_RECEIPT = pa.schema({"place": pa.int32(), "senders": pa.int64()})
+
+# A parcel packs hashes and the places of their sets; on its way back, also how often each hash arrived.
+_PACKED = {"hashes": np.int64, "places": np.uint16, "arrivals": np.int32}
+
+# Each row is a document, a receipt or a parcel, and null in the columns of the other two.
+_SENT = pa.schema(
+    [("bucket", pa.int32()), ("slice", pa.int64()), *_SHARED, *_RECEIPT, *((name, pa.binary()) for name in _PACKED)]
+)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -82,18 +92,18 @@ def shared_shingles(docs: DataFrame, size: int) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent_before: set[bytes | int] = set()
-        for part in sliced(batches, "text"):
-            yield from _dispatch(part["doc_id"], shingle_sets(part["text"], size), buckets, sent_before)
-
-    def by_bucket(rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(buckets, F.col("bucket")).groupBy("bucket")
+        short = (batch[at : at + _SEVERAL_SETS] for batch in batches for at in range(0, len(batch), _SEVERAL_SETS))
+        for number, part in enumerate(sliced(short, "text"), TaskContext.get().partitionId() << 32):
+            yield from _dispatch(number, part["doc_id"], shingle_sets(part["text"], size), buckets, sent_before)
 
     prepare_workers(spark)
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     # The sort makes a repeated task cut the same slices, and so send the same parcels.
     sent = texts.sortWithinPartitions("doc_id", "text").mapInArrow(send, from_arrow_schema(_SENT))
-    answered = materialize(by_bucket(sent).applyInArrow(lambda held: _answer(held, buckets), sent.schema))
-    answers = by_bucket(answered.where(F.col("hashes").isNotNull())).applyInArrow(_gather, from_arrow_schema(_SHARED))
+    by_bucket = sent.repartitionById(buckets, F.col("bucket")).groupBy("bucket")
+    answered = materialize(by_bucket.applyInArrow(_answer, sent.schema))
+    by_slice = answered.where(F.col("slice").isNotNull()).repartition(buckets, "slice").groupBy("slice")
+    answers = by_slice.applyInArrow(_gather, from_arrow_schema(_SHARED))
     return answered.where(F.col("n_shingles").isNotNull()).select(*_SHARED.names).union(materialize(answers))
 
 
@@ -114,15 +124,32 @@ def _batch(schema: pa.Schema, **columns) -> pa.RecordBatch:
     return pa.record_batch([pa.array(columns.get(field.name, absent), field.type) for field in schema], schema=schema)
 
 
-def _dispatch(doc_ids: pa.Array, sets: list[np.ndarray], buckets: int, sent_before: set) -> Iterator[pa.RecordBatch]:
-    """One slice's rows: the documents with the shingles that repeat here, then a parcel per bucket.
+def _pack(bounds: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
+    """The columns of parcels, which each hold the values between two of the `bounds`."""
+
+    def cut(values: np.ndarray) -> pa.Array:
+        offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
+        return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+
+    return {name: cut(np.ascontiguousarray(values, _PACKED[name])) for name, values in columns.items()}
+
+
+def _unpack(rows: pa.Table, column: str) -> np.ndarray:
+    """One column's values from all parcels among the rows, end to end."""
+    return np.frombuffer(b"".join(utf8(chunk)[0] for chunk in rows[column].chunks), _PACKED[column])
+
+
+def _dispatch(
+    number: int, doc_ids: pa.Array, sets: list[np.ndarray], buckets: int, sent_before: set
+) -> Iterator[pa.RecordBatch]:
+    """The rows of the slice `number`: its documents with the shingles that repeat here, its receipts and its parcels.
 
     The digests and repeated hashes in `sent_before` are not sent again, and the new ones are added to it.
     """
     digests = [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets]
-    rows = sorted({digest: row for row, digest in enumerate(digests) if digest not in sent_before}.values())
-    hashes = np.concatenate([sets[0][:0], *(sets[row] for row in rows)])
-    owner = np.repeat(np.array(rows, np.int32), np.array([len(sets[row]) for row in rows], int))
+    new = sorted({digest: place for place, digest in enumerate(digests) if digest not in sent_before}.values())
+    hashes = np.concatenate([sets[0][:0], *(sets[place] for place in new)])
+    places = np.repeat(np.array(new, np.uint16), np.array([len(sets[place]) for place in new], int))
     repeated = _repeats(hashes)
     yield _batch(
         _SENT,
@@ -130,60 +157,60 @@ def _dispatch(doc_ids: pa.Array, sets: list[np.ndarray], buckets: int, sent_befo
         doc_id=doc_ids,
         digest=[digest if len(shingles) else None for digest, shingles in zip(digests, sets, strict=True)],
         n_shingles=[len(shingles) for shingles in sets],
-        shingles=lists(hashes[repeated], bounds_of(np.bincount(owner[repeated], minlength=len(sets)))),
+        shingles=lists(hashes[repeated], bounds_of(np.bincount(places[repeated], minlength=len(sets)))),
+    )
+    yield _batch(
+        _SENT,
+        bucket=[int.from_bytes(digests[place]) % buckets for place in new],
+        slice=[number] * len(new),
+        digest=[digests[place] for place in new],
+        place=new,
     )
     common = np.array([value for value in _distinct(hashes[repeated]).tolist() if value not in sent_before], np.int64)
     sent_before.update(digests, common.tolist())
     hashes = np.concatenate([hashes[~repeated], common])
-    owner = np.concatenate([owner[~repeated], np.full(len(common), len(sets), np.int32)])
-    yield _pack(hashes, owner, np.frombuffer(b"".join([*digests, _SEVERAL_SETS]), _DIGEST), hashes, buckets)
+    places = np.concatenate([places[~repeated], np.full(len(common), _SEVERAL_SETS, np.uint16)])
+    yield _parcels(number, hashes, places, buckets)
 
 
-def _pack(hashes: np.ndarray, owner: np.ndarray, digests: np.ndarray, keys: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Parcels of `hashes`, each owned by one of the `digests`, for the buckets that their 64-bit `keys` choose."""
-    bucket = (((keys >> 33) + (1 << 30)) * buckets >> 31).astype(np.min_scalar_type(-buckets))
+def _parcels(number: int, hashes: np.ndarray, places: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """A parcel from the slice `number` for each bucket that some of the hashes choose."""
+    bucket = (((hashes >> 33) + (1 << 30)) * buckets >> 31).astype(np.min_scalar_type(-buckets))
     order = np.argsort(bucket, kind="stable")
-    hashes, owner, bucket = hashes[order], owner[order], bucket[order]
-    opens_parcel = np.diff(bucket, prepend=-1, append=-2) != 0
-    parcels = np.flatnonzero(opens_parcel)
-    runs = np.flatnonzero(opens_parcel | (np.diff(owner, prepend=-1, append=-1) != 0))
-
-    def packed(values: np.ndarray, bounds: np.ndarray) -> list[bytes]:
-        return [values[start:stop].tobytes() for start, stop in pairwise(bounds)]
-
-    return _batch(
-        _SENT,
-        bucket=bucket[parcels[:-1]],
-        owners=packed(digests[owner[runs[:-1]]], np.searchsorted(runs, parcels)),
-        runs=packed(np.diff(runs).astype(np.int32), np.searchsorted(runs, parcels)),
-        hashes=packed(hashes, parcels),
-    )
+    bounds = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-2))
+    packed = _pack(bounds, hashes=hashes[order], places=places[order])
+    return _batch(_SENT, bucket=bucket[order[bounds[:-1]]], slice=np.full(len(bounds) - 1, number), **packed)
 
 
-def _unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The `hashes`, `owner` and distinct `digests` of all parcels together."""
-
-    def unpacked(column: str, kind: np.dtype | type) -> np.ndarray:
-        return np.frombuffer(b"".join(utf8(chunk)[0] for chunk in parcels[column].chunks), kind)
-
-    digests, run_owner = np.unique(unpacked("owners", _DIGEST), return_inverse=True)
-    return unpacked("hashes", np.int64), np.repeat(run_owner.astype(np.int32), unpacked("runs", np.int32)), digests
+def _answer(bucket: pa.Table) -> pa.Table:
+    """Pass on a bucket's documents and the first receipt of each set, and return its parcels."""
+    documents = bucket.filter(bucket["n_shingles"].is_valid()).cast(_SENT)
+    receipts = bucket.select(["digest", "slice", "place"]).drop_null().to_pandas().sort_values("slice")
+    receipts["senders"] = receipts.groupby("digest", sort=False)["slice"].transform("size")
+    firsts = _batch(_SENT, **receipts.drop_duplicates("digest"))
+    return pa.Table.from_batches([*documents.to_batches(), firsts, _returned_parcels(bucket)], _SENT)
 
 
-def _answer(bucket: pa.Table, buckets: int) -> pa.Table:
-    """Pass on a bucket's documents, and send each set, at a bucket of its own, the hashes that another set sent too."""
-    hashes, owner, digests = _unpack(bucket)
-    repeated = _repeats(hashes)
-    held = pd.DataFrame({"hash": hashes[repeated], "owner": owner[repeated]}).drop_duplicates()
-    real = digests[held["owner"]] != np.void(_SEVERAL_SETS)
-    hashes, owner = held[held.duplicated("hash", keep=False) & real].sort_values("owner").to_numpy().T
-    answers = _pack(hashes, owner, digests, digests.view(np.int64)[2 * owner], buckets)
-    documents = bucket.filter(bucket["n_shingles"].is_valid()).cast(_SENT)
-    return pa.Table.from_batches([*documents.to_batches(), answers], _SENT)
+def _returned_parcels(bucket: pa.Table) -> pa.RecordBatch:
+    """The parcels with only the hashes that arrived more than once; those left empty are dropped."""
+    hashes, places = _unpack(bucket, "hashes"), _unpack(bucket, "places")
+    repeated = np.flatnonzero(_repeats(hashes))
+    codes, owned = pd.factorize(hashes[repeated])[0], places[repeated] != _SEVERAL_SETS
+    kept, arrivals = repeated[owned], np.bincount(codes)[codes[owned]]
+    lengths = pc.binary_length(bucket["hashes"]).fill_null(0).to_numpy() // hashes.itemsize
+    bounds = np.searchsorted(kept, bounds_of(lengths))
+    packed = _pack(bounds, hashes=hashes[kept], places=places[kept], arrivals=arrivals)
+    return _batch(_SENT, slice=bucket["slice"].combine_chunks(), **packed).filter(np.diff(bounds) > 0)
 
 
 def _gather(answers: pa.Table) -> pa.Table:
-    """One row for each set, with all the answers that it got."""
-    hashes, owner, digests = _unpack(answers)
-    shingles = lists(hashes[np.argsort(owner, kind="stable")], bounds_of(np.bincount(owner)))
-    return pa.table(_batch(_SHARED, digest=digests.tolist(), shingles=shingles))
+    """A row for each set whose receipt came back to this slice, with the hashes that not only its copies sent."""
+    hashes, places, arrivals = (_unpack(answers, column) for column in _PACKED)
+    receipts = answers.select(["digest", *_RECEIPT.names]).drop_null().sort_by("place")
+    senders = np.full(_SEVERAL_SETS, np.iinfo(np.int32).max)
+    senders[receipts["place"].to_numpy()] = receipts["senders"].to_numpy()
+    shared = np.flatnonzero(arrivals > senders[places])
+    shared = shared[np.argsort(places[shared], kind="stable")]
+    bounds = np.searchsorted(places[shared], np.append(receipts["place"].to_numpy(), _SEVERAL_SETS))
+    sets = _batch(_SHARED, digest=receipts["digest"].combine_chunks(), shingles=lists(hashes[shared], bounds))
+    return pa.table(sets.filter(np.diff(bounds) > 0))

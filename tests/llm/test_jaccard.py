@@ -1,7 +1,7 @@
 """The similarity join finds exactly the links that comparing all pairs finds."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -10,7 +10,7 @@ import pytest
 
 from farelane.llm.jaccard import JaccardJoin
 from farelane.llm.queries import NEAR_DUPLICATE_GROUPS_SQL, near_duplicate_groups
-from farelane.llm.shingles import shingle_sets
+from farelane.llm.shingles import _dispatch, shared_shingles, shingle_sets
 from tests.llm.corpus import assert_untouched, documents, odd_rows, prose, with_clashing_columns
 from tests.support.frames import assert_matches_sql, bag
 
@@ -64,6 +64,32 @@ def test_only_ascii_letters_and_ascii_white_space_are_normalised():
     assert sets[0] == sets[1] != sets[2] and sets[4] != sets[5]
 
 
+@pytest.mark.parametrize("slice_rows", [2, 1_000])
+def test_a_set_shares_what_a_different_set_holds_and_not_what_only_its_copies_do(spark, texts, slice_rows, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", str(slice_rows))
+    sets = [frozenset(found.tolist()) for found in shingle_sets(pa.array([text or "" for text in texts]), 5)]
+    holders = Counter(shingle for found in set(sets) for shingle in found)
+    rows, shared = shared_shingles(documents(spark, texts).repartition(5), 5).collect(), defaultdict(set)
+    for row in rows:
+        shared[row.digest].update(row.shingles)
+    assert {row.doc_id: shared[row.digest] for row in rows if row.n_shingles is not None} == {
+        doc_id: {shingle for shingle in found if holders[shingle] > 1} for doc_id, found in enumerate(sets)
+    }
+
+
+def test_a_batch_may_hold_more_rows_than_a_slice_has_places(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "0")
+    docs = spark.range(70_000, numPartitions=1).selectExpr("id AS doc_id", "concat(id, ' x', id % 69999) AS text")
+    assert sorted(bag(shared_shingles(docs, 1).selectExpr("explode(shingles)")).values()) == [2]
+
+
+@pytest.mark.parametrize("buckets", [8, 1_000])
+def test_a_shingle_costs_the_same_when_there_are_more_buckets_than_a_set_has_shingles(buckets):
+    sets = list(np.random.default_rng(0).integers(-(2**63), 2**63, (1_000, 300)))
+    sent = _dispatch(0, pa.array(range(len(sets))), sets, buckets, set())
+    assert sum(batch.nbytes for batch in sent) < 11 * 300 * len(sets)
+
+
 @pytest.mark.parametrize(
     "join", [JaccardJoin(block_shingles=5_000), JaccardJoin(words=2, percent=55, orders=1)], ids=["tiled", "loose"]
 )
