@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelane.functions.periods import period_start
-from farelane.functions.times import interval, midnight
+from farelane.functions.times import event_date, interval, midnight
 from farelane.operators.filters import device_sightings
 from farelane.plans.runs import SHIFT_PAUSE, join_legs, shift_legs, summarize_shifts
 from farelane.schemas import EVENT_TIME
@@ -54,31 +54,31 @@ def start_device_shifts(
     """Keep each device's shifts, extending and joining them when late events fill a pause.
 
     `_state/legs` holds each shift's events per route, from which its distinct routes can be recounted.
-    Both tables are divided by the week in which a shift starts. The few rows of `_state/spans` say
-    which weeks those shifts run into, so a batch finds the shifts it can change without a scan.
+    Both tables are divided by the day on which a shift starts. The few rows of `_state/spans` say
+    which days those shifts run into, so a batch finds the shifts it can change without a scan.
     """
-    table = LiveTable(events.sparkSession, path, "week_start")
-    legs = LiveTable(events.sparkSession, f"{path}/_state/legs", "week_start")
+    table = LiveTable(events.sparkSession, path, "fecha")
+    legs = LiveTable(events.sparkSession, f"{path}/_state/legs", "fecha")
     spans = LiveTable(events.sparkSession, f"{path}/_state/spans")
-    week_start = period_start("started", "week")
+    first_day = event_date("started")
 
     def apply(batch: DataFrame, load: Load) -> None:
         with scratch_table(shift_legs(batch, pause)) as incoming:
-            reach = _each_week(F.col("started") - interval(pause), F.col("ended") + interval(pause))
-            near = incoming.select(reach.alias("week")).distinct()
-            touched = near.union(spans.read().join(near, "week").select("week_start")) if spans.exists() else near
-            weeks = legs.partitions_in(touched.toDF("week_start"))
+            reach = _each_day(F.col("started") - interval(pause), F.col("ended") + interval(pause))
+            near = incoming.select(reach.alias("day")).distinct()
+            touched = near.union(spans.read().join(near, "day").select("fecha")) if spans.exists() else near
+            days = legs.partitions_in(touched.toDF("fecha"))
             if not legs.includes(load):
-                known = legs.read(weeks).drop("week_start").unionByName(incoming) if legs.exists() else incoming
-                legs.update(join_legs(known, pause).withColumn("week_start", week_start), weeks, load)
-        shifts = summarize_shifts(legs.read(weeks)).withColumn("week_start", week_start)
-        table.update(shifts, replacing=weeks)
-        covered = shifts.select("week_start", _each_week("started", "ended").alias("week")).distinct()
+                known = legs.read(days).drop("fecha").unionByName(incoming) if legs.exists() else incoming
+                legs.update(join_legs(known, pause).withColumn("fecha", first_day), days, load)
+        shifts = summarize_shifts(legs.read(days)).withColumn("fecha", first_day)
+        table.update(shifts, replacing=days)
+        covered = table.read(days).select("fecha", _each_day("started", "ended").alias("day")).distinct()
         merge_into(spans, covered, DataFrame.distinct)
 
     return start_batches(events, path, apply, every)
 
 
-def _each_week(first: Column | str, last: Column | str) -> Column:
-    """A generator of the Mondays of the weeks from one time to another."""
-    return F.explode(F.sequence(period_start(first, "week"), period_start(last, "week"), F.expr("INTERVAL 7 DAYS")))
+def _each_day(first: Column | str, last: Column | str) -> Column:
+    """A generator of the dates from one time to another."""
+    return F.explode(F.sequence(event_date(first), event_date(last)))

@@ -30,11 +30,10 @@ def start_hourly_services(
     The table also keeps `route_as_written`, which tells a new device-hour from a known one. Rows keep
     the details they were published with; restart the stream to use a newer catalogue for later ones.
     """
-    table = LiveTable(events.sparkSession, path, "week_start")
+    table = LiveTable(events.sparkSession, path, "fecha")
 
     def apply(batch: DataFrame, load: Load) -> None:
         hours = hourly_activity(batch).withColumnRenamed("idrutaestacion", "route_as_written")
-        hours = hours.withColumn("week_start", period_start("fecha", "week"))
         with missing_from(table, hours, near=["idsam", "fecha"]) as new:
             table.append(with_route_details(new.withColumn("idrutaestacion", F.col("route_as_written")), routes), load)
 
@@ -51,11 +50,12 @@ def start_sliding_fleet(
     """Keep the exact number of `devices` on each route in every window of `length`, one per `step`.
 
     `_state/members` records which devices a window has counted. It is committed last, so a batch that
-    comes again still finds its newcomers, and the counts know the load and ignore it.
+    comes again still finds its newcomers, and the counts know the load and ignore it. Both tables are
+    divided by the day on which a window starts.
     """
-    table = LiveTable(events.sparkSession, path, "week_start")
-    members = LiveTable(events.sparkSession, f"{path}/_state/members", "week_start")
-    window = ["route", "window_start", "window_end", "week_start"]
+    table = LiveTable(events.sparkSession, path, "fecha")
+    members = LiveTable(events.sparkSession, f"{path}/_state/members", "fecha")
+    window = ["route", "window_start", "window_end", "fecha"]
 
     def add_up(both: DataFrame) -> DataFrame:
         return both.groupBy(*window).agg(F.sum("devices").alias("devices"))
@@ -66,10 +66,10 @@ def start_sliding_fleet(
             .select("route", "window.*", "idsam")
             .withColumnsRenamed({"start": "window_start", "end": "window_end"})
             .distinct()
-            .withColumn("week_start", period_start("window_start", "week"))
+            .withColumn("fecha", event_date("window_start"))
         )
         if not members.includes(load):
-            with missing_from(members, seen, near=["idsam", event_date("window_start")]) as new:
+            with missing_from(members, seen, near=["idsam", "fecha"]) as new:
                 newcomers = members.stage(new)
             counts = members.read_version(newcomers).groupBy(*window).agg(F.count("*").alias("devices"))
             merge_into(table, counts, add_up, load)

@@ -73,6 +73,22 @@ def test_a_batch_that_fails_after_its_first_commit_is_applied_once(
     assert_matches_sql(spark.read.parquet(path).select(*duck.sql(sql).columns), duck, sql)
 
 
+@pytest.mark.parametrize(
+    "start", [event_streams.start_validation_counts, routes.start_sliding_fleet, devices.start_device_shifts]
+)
+def test_a_late_row_rewrites_only_its_own_day(spark, tmp_path, start):
+    week = events(spark, *(event(f"2024-06-{date} 12:00") for date in range(24, 31)))
+    replay(spark, [week, events(spark, event("2024-06-26 12:00", "late"))], EVENTS, lambda rows: start(rows, tmp_path))
+    assert {file.parent.name for file in tmp_path.rglob("_replaced/*/*/*.parquet")} == {"fecha=2024-06-26"}
+
+
+def test_a_late_event_extends_a_shift_that_began_days_before_and_crossed_a_skipped_midnight(spark, tmp_path):
+    *times, last = (at("2024-03-08 12:00") + dt.timedelta(hours=hours) for hours in range(0, 73, 2))
+    loads = [events(spark, *map(event, times)), events(spark, event(last))]
+    replay(spark, loads, EVENTS, lambda stream: devices.start_device_shifts(stream, tmp_path))
+    assert bag(read_source(spark, tmp_path), "started", "ended", "events") == {(times[0], last, 37): 1}
+
+
 def test_a_late_event_joins_two_shifts_across_the_end_of_a_week(spark, tmp_path):
     first = events(
         spark,
