@@ -30,6 +30,7 @@ from pyspark.sql.types import DateType, IntegralType, StructType
 from farelane.functions.codes import as_column
 from farelane.sources.errors import MissingBackupError, MissingTableError, UnfinishedChangeError
 from farelane.sources.storage import Storage
+from farelane.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -147,6 +148,18 @@ class ParquetTable:
         writer.parquet(f"{self.path}/{folder}")
         return Version(number, folder, df.schema.jsonValue(), self.partition_by)
 
+    def stage_dated(self, df: DataFrame) -> tuple[Version, DataFrame]:
+        """In one pass over `df`, stage the rows that have a partition value, and return the others apart."""
+        staged = self.stage(df)
+        folder = f"{self.path}/{staged.folder}"
+        undated = self._entries(folder, self.partition_by, [None])
+        others = materialize(self._read(staged, folder, undated))
+        for partition in undated:
+            for name in self._storage.names(f"{folder}/{partition}"):
+                self._storage.remove_file(f"{folder}/{partition}/{name}")
+            self._storage.remove_emptied(f"{folder}/{partition}")
+        return staged, others
+
     def promote(self, staged: Version) -> None:
         """Make a staged version the table, and the rows it replaces the backup."""
         old = self._current()

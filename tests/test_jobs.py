@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from farelane.jobs import events as event_jobs
 from farelane.jobs import nightly, regularity, services, validations
@@ -136,6 +137,17 @@ def test_landing_and_screening_keep_every_row_unchanged(spark, inputs, tmp_path)
     assert bag(read_source(spark, tmp_path / "unusable"), "verdict") == {"no_time": 1, "no_device": 1}
 
 
+@pytest.mark.parametrize(("timed", "untimed"), [(2, 1), (1, 0), (0, 1)])
+def test_landing_reads_each_value_once_and_leaves_no_untimed_row_in_the_store(spark, tmp_path, timed, untimed):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda device: reads.add(1) or device)
+    rows = events(spark, *[event()] * timed, *[event(None)] * untimed).withColumn("idsam", counted("idsam"))
+    event_jobs.land_events(rows, tmp_path / "store", tmp_path / "untimed")
+    assert reads.value == timed + untimed
+    assert [path.name for path in (tmp_path / "store").rglob("fecha=*")] == ["fecha=2024-07-02"][:timed]
+    assert [read_source(spark, tmp_path / name).count() for name in ("store", "untimed")] == [timed, untimed]
+
+
 def test_a_landing_that_does_not_add_up_changes_neither_table(spark, tmp_path, monkeypatch):
     event_jobs.land_events(events(spark, event(), event(None)), tmp_path / "store", tmp_path / "untimed")
     rows = events(spark, event(device="new"), event(None, device="new"))
