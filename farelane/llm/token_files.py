@@ -11,6 +11,7 @@ last, that says where each file starts in the sequence. All numbers in a file ar
 
 from __future__ import annotations
 
+import math
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
@@ -29,6 +30,7 @@ from farelane.sources.storage import Storage, locate
 from farelane.workspace import task_count
 
 BLOCK_IDS = 1 << 17
+DOCS_PER_FILE = 100_000
 
 _IDS_PER_READ = 1 << 21
 _SIGNATURE = b"S8BIDS01"
@@ -38,13 +40,20 @@ _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("length", "<u4")])
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, encoder: Encoder, end_id: int = 0, block_ids: int = BLOCK_IDS
+    docs: DataFrame,
+    folder: str,
+    encoder: Encoder,
+    end_id: int = 0,
+    block_ids: int = BLOCK_IDS,
+    docs_per_file: int = DOCS_PER_FILE,
 ) -> DataFrame:
     """Write each whole text's ids and then `end_id`, by ascending `doc_id`, to an empty or new `folder`.
 
     Returns the manifest: `file`, `n_docs`, `n_tokens`, `n_bytes` and `start`. A null text is just the
     end id. Null ids come first, and rows with one id are all written, in the order of their texts.
     Other columns are ignored, and an empty table gives an empty manifest.
+
+    A task sorts and writes one file of about `docs_per_file` documents, or fewer if cores would stay idle.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(encoder)
@@ -55,8 +64,9 @@ def write_token_files(
         return {"n_docs": len(lengths), "n_tokens": int(lengths.sum())}
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+    parts = max(math.ceil(docs.count() / docs_per_file), task_count(spark))
     # The start of the text splits the rows of a missing or much repeated id between tasks.
-    ranges = texts.repartitionByRange(task_count(spark), "doc_id", F.substring("text", 1, 32))
+    ranges = texts.repartitionByRange(parts, "doc_id", F.substring("text", 1, 32))
     ordered = ranges.sortWithinPartitions("doc_id", "text")
     files = write_partitions(ordered, folder, ".s8b", write, "n_docs bigint, n_tokens bigint")
     start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")

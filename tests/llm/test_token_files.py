@@ -85,6 +85,13 @@ def test_a_range_is_read_from_its_own_blocks_and_damage_is_noticed(spark, encode
         TokenFile(pa.BufferReader(content[:-1]))
 
 
+def test_the_number_of_files_follows_the_corpus_and_not_the_cores(spark, encoder, tmp_path):
+    files = 2 * spark.sparkContext.defaultParallelism
+    manifest = write_token_files(documents(spark, ["a"] * 5 * files), tmp_path, encoder, docs_per_file=5)
+    assert [entry.n_docs for entry in manifest.collect()] == [5] * files
+    assert read_token_files(spark, tmp_path).where("start = 2 * doc_id").count() == 5 * files
+
+
 def test_an_empty_table_gives_no_files(spark, empty, encoder, tmp_path):
     assert write_token_files(empty, tmp_path, encoder).count() == read_token_files(spark, tmp_path).count() == 0
 
