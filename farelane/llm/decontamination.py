@@ -14,9 +14,10 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from farelane.functions.codes import spare_name
 from farelane.llm.batches import whole_text, with_computed
-from farelane.workspace import materialize
+from farelane.workspace import materialize, scratch_table
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _FOLDED = bytes(byte if _WORD.match(chr(byte)) else 0x20 for byte in range(256)).lower()
@@ -96,17 +97,31 @@ def decontaminate(
 def _scan(docs: DataFrame, name: str, benchmark: DataFrame, limits: Limits) -> DataFrame:
     """Add the struct `name` of findings. Each block of items adds to those of the blocks before.
 
-    The cuts are final only with the last block, so the others then look once more at the cut texts.
+    The cuts are final only with the last block, so the others then look once more, at the cut texts alone.
     """
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 1
     blocks = math.ceil(size / limits.block_bytes)
+
+    def through(rows: DataFrame, block: int, second_look: bool = False) -> DataFrame:
+        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        return _Scanner([tuple(item) for item in chosen.collect()], limits, second_look).apply(rows, name)
+
     docs = docs.withColumn(name, F.lit(None).cast(f"struct<{_FINDINGS}>"))
-    for turn in range(2 * blocks - 1):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == turn % blocks)
-        scanner = _Scanner([tuple(item) for item in chosen.collect()], limits, second_look=turn >= blocks)
-        docs = scanner.apply(materialize(docs) if turn else docs, name)
-    return docs
+    if blocks == 1:
+        return through(docs, 0)
+    found, is_cut = _in_passes(docs, through, blocks), F.col(name)["n_hit"] > 0
+    checked = _in_passes(found.where(is_cut), partial(through, second_look=True), blocks - 1)
+    return found.where(~is_cut).union(checked)
+
+
+def _in_passes(rows: DataFrame, step: Callable[[DataFrame, int], DataFrame], passes: int) -> DataFrame:
+    """Store the result of each numbered pass and then free that of the one before, so at most two exist."""
+    with ExitStack() as stored:
+        for number in range(passes - 1):
+            with stored.pop_all():
+                rows = stored.enter_context(scratch_table(step(rows, number)))
+        return materialize(step(rows, passes - 1))
 
 
 class SuffixAutomaton:

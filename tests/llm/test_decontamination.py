@@ -2,11 +2,15 @@ import random
 import re
 from collections import Counter
 from difflib import SequenceMatcher
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from farelane.llm.decontamination import Limits, decontaminate, find_contamination
 from farelane.llm.queries import BENCHMARK_OVERLAP_SQL, benchmark_overlap
+from farelane.sources.storage import locate
+from farelane.workspace import shared_folder
 from tests.llm.corpus import assert_untouched, documents, odd_rows, prose
 from tests.support.frames import assert_matches_sql, bag, frame
 
@@ -61,6 +65,14 @@ def test_passages_are_cut_and_hopeless_documents_dropped(spark, limits):
     assert bag(kept, "doc_id", "text", "n_chars") == {(0, clean, len(clean)): 1, (1, cut, len(cut)): 1}
 
 
+def test_many_blocks_leave_one_stored_copy_of_the_corpus_and_one_of_the_cut_texts(spark):
+    shared = Path(locate(shared_folder(spark))[1])
+    before = set(shared.glob("scratch-*"))
+    docs = documents(spark, [ITEM, *map(prose, range(9))])
+    assert bag(find_contamination(docs, benchmark(spark, (1, ITEM)), Limits(block_bytes=16)), "n_hit") == {0: 9, 12: 1}
+    assert sorted(pq.read_table(folder).num_rows for folder in set(shared.glob("scratch-*")) - before) == [1, 10]
+
+
 def test_odd_rows_and_odd_items(spark, odd, empty, capsys):
     items = benchmark(spark, (1, None), (2, "..."), (None, "12"), *[(3, prose("twice"))] * 2)
     found = find_contamination(odd, items)
