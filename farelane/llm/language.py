@@ -95,15 +95,18 @@ class LanguageModel:
         return np.where(readable, best, UNDETERMINED), score * readable, margin * readable
 
 
-def fit_languages(labelled: DataFrame, rows_per_language: int = 900, seed: int = 0) -> LanguageModel:
+def fit_languages(
+    labelled: DataFrame, rows_per_language: int = 900, seed: int = 0, passage_chars: int = PASSAGE_CHARS
+) -> LanguageModel:
     """Build a dictionary for each `lang` from a seeded sample of at most `rows_per_language` texts.
 
+    Each text gives up to `passage_chars` characters from a seeded place, so a long one outweighs no other.
     A dictionary takes the language's commonest words up to `DICTIONARY_BYTES`, but not those that are
     over twice as common in another, such as quoted licences. Rows with a null `lang` or without a
     letter teach nothing; if all are such, no language is known. More than `MAX_LANGUAGES` languages
     are refused, which bounds the model.
     """
-    sample = _passages(labelled, rows_per_language, seed)
+    sample = _passages(labelled, rows_per_language, passage_chars, seed)
     words = with_computed(sample, lambda texts: [_distinct_words(texts)], "words string", F.col("passage"))
     language = Window.partitionBy("lang")
     room = F.sum(F.octet_length("word") + 1).over(language.orderBy(F.desc("count"), F.xxhash64("word")))
@@ -125,8 +128,8 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 900, seed: int =
     return LanguageModel({lang: f" {found} ".encode() for lang, found in languages})
 
 
-def _passages(labelled: DataFrame, rows_per_language: int, seed: int) -> DataFrame:
-    """A `passage` of `PASSAGE_CHARS` characters, from a seeded place, of each text in the sample.
+def _passages(labelled: DataFrame, rows_per_language: int, passage_chars: int, seed: int) -> DataFrame:
+    """A `passage` of `passage_chars` characters, from a seeded place, of each text in the sample.
 
     Each language is first thinned to about twice its sample, so no task gets more than that.
     """
@@ -135,11 +138,11 @@ def _passages(labelled: DataFrame, rows_per_language: int, seed: int) -> DataFra
     if sizes.count() > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
     text, draw = whole_text(), F.xxhash64(F.lit(seed), "doc_id", "text")
-    place = F.pmod(F.xxhash64(draw), F.greatest(F.length(text) - PASSAGE_CHARS + 1, F.lit(1))).cast("int") + 1
+    place = F.pmod(F.xxhash64(draw), F.greatest(F.length(text) - passage_chars + 1, F.lit(1))).cast("int") + 1
     return (
         labelled.join(F.broadcast(sizes), "lang")
         .where(F.when(F.pmod(draw, "count") < 2 * rows_per_language, F.col("text").rlike(r"\p{L}")))
-        .select("lang", draw.alias("draw"), F.substring(text, place, PASSAGE_CHARS).alias("passage"))
+        .select("lang", draw.alias("draw"), F.substring(text, place, passage_chars).alias("passage"))
         .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "passage")))
         .where(F.col("turn") <= rows_per_language)
     )

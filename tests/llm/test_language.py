@@ -36,6 +36,11 @@ def test_dictionaries_are_bounded_and_do_not_depend_on_partitioning(labelled, mo
     assert all(len(content) <= DICTIONARY_BYTES + 1 for content in model.dictionaries.values())
 
 
+def test_the_sample_is_bounded_in_rows_and_in_characters(labelled):
+    english = fit_languages(labelled, rows_per_language=2, passage_chars=50).dictionaries["en"]
+    assert 0 < len(english.replace(b" ", b"")) <= 2 * 50
+
+
 def test_the_whole_text_decides_in_any_case(spark, model):
     texts = [prose(1, 400, "es") + " " + prose(2, 4_000, "en"), prose(3, lang="ru").upper(), "ciónmente " * 500]
     assert verdicts(documents(spark, texts), model) == [("en", False), ("ru", False), ("es", False)]
