@@ -93,7 +93,8 @@ def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixture_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write shards of equally many rows that each match the mixture of sources, and list what they hold."""
-    stored = write_shards(read_table(spark, data_dir), f"{scratch_folder(spark, 'shards')}/documents", SHARDS)
+    path = f"{scratch_folder(spark, 'shards')}/documents"
+    stored = write_shards(read_table(spark, data_dir), path, SHARDS, key=["doc_id"])
     text = F.coalesce("text", F.lit(""))
     return stored.select(
         "doc_id",

@@ -25,14 +25,16 @@ ROWS_PER_BUCKET = 20_000
 
 
 def assign_shards(
-    docs: DataFrame, shards: int, seed: int = 0, by: str = "source", key: Sequence[str] = ("doc_id",)
+    docs: DataFrame, shards: int, seed: int = 0, by: str = "source", key: Sequence[str] = ("doc_id", "text")
 ) -> DataFrame:
     """Add each row's `shard`, from 0, and its `slot` there, gapless from 0.
 
     The shards' row counts differ by one at most; with fewer rows than shards, some stay empty. The
-    result depends only on the rows and the `seed`. A null in `by` is a source like any other. Rows
-    with one `key`, null included, get neighbouring ranks in the order of their texts, and so meet in
-    one task: where ids are missing or repeat very often, add `text` to the key.
+    result depends only on the rows and the `seed`. A null in `by` is a source like any other.
+
+    Rows with one `key` get neighbouring ranks in the order of their texts, and so meet in one task.
+    The text in the key spreads the rows of a missing or much repeated id. Where ids are unique, a key
+    of the id alone saves one scan of the texts.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

@@ -32,17 +32,26 @@ def test_every_shard_has_the_mixture(docs):
     assert all(abs(held[shard, source] - size / 24) < 2 for shard in range(24) for source, size in SIZES.items())
 
 
-def test_the_order_is_that_of_one_sort_by_fractional_rank(docs):
-    draws = docs.select("source", F.xxhash64(F.lit(7), "doc_id"), "doc_id", F.xxhash64(F.lit(7), "source")).collect()
+@pytest.mark.parametrize("key", [["doc_id"], ["doc_id", "text"]])
+def test_the_order_is_that_of_one_sort_by_fractional_rank(docs, key):
+    draws = docs.select("source", F.xxhash64(F.lit(7), *key), "doc_id", F.xxhash64(F.lit(7), "source")).collect()
     fractions = []
     for source, size in SIZES.items():
         ranked = sorted(row[1:] for row in draws if row.source == source)
         fractions += [((rank + (phase >> 32) / 2**32 + 0.5) / size, n) for rank, (_, n, phase) in enumerate(ranked)]
     for partitioned in (docs, docs.repartition(5)):
-        found = sorted(assign_shards(partitioned, 7, seed=7).select("shard", "slot", "doc_id").collect())
+        found = sorted(assign_shards(partitioned, 7, seed=7, key=key).select("shard", "slot", "doc_id").collect())
         assert [row.doc_id for row in found] == [doc_id for _, doc_id in sorted(fractions)]
 
 
+def test_rows_without_an_id_do_not_meet_in_one_task(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    nameless = documents(spark, [(None, f"text {n}", "en", "web") for n in range(900)])
+    rows = assign_shards(nameless, 3).withColumn("task", F.spark_partition_id()).collect()
+    assert_even_and_gapless(rows, 3)
+    assert max(Counter(row.task for row in rows).values()) < len(rows)
+
+
 def test_texts_are_shuffled_once_and_without_python(docs, capsys):
     assign_shards(docs, 24).explain("formatted")
     plan = capsys.readouterr().out
