@@ -12,15 +12,21 @@ from farelane.functions.codes import spare_name
 BROADCAST_LIMIT_SETTING = "spark.farelane.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 32 << 20
 
+# A row of a Bloom filter holds this many words of 64 bits.
+_BLOCK_WORDS = 64
+
+
+def _broadcast_limit(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure `df` and say whether it is within `spark.farelane.broadcastLimitBytes`.
 
     Rows are measured uncompressed, as JSON. This evaluates `df`, so materialize a costly one first.
     """
-    limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
     row = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    return (df.agg(F.sum(F.octet_length(row))).first()[0] or 0) <= limit
+    return (df.agg(F.sum(F.octet_length(row))).first()[0] or 0) <= _broadcast_limit(df)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -43,3 +49,26 @@ def join_lookup(
     if isinstance(on, Mapping):
         lookup = lookup.withColumns({key: F.col(on[key]) for key in keys})
     return join_null_safe(rows, F.broadcast(lookup) if fits_broadcast(lookup) else lookup, keys, how)
+
+
+def among_hashes(rows: DataFrame, hashes: DataFrame) -> DataFrame:
+    """The `rows` whose 64-bit `hash` is in the stored table `hashes`, for when few of them are.
+
+    A join with more hashes than can be broadcast shuffles and sorts every row. So a Bloom filter of at most about
+    half the broadcast limit first drops, where they are read, most rows that cannot match. The join settles the rest.
+    """
+    if (blocks := _broadcast_limit(rows) // (2 * 8 * _BLOCK_WORDS)) > 0:
+        block = F.pmod(F.shiftright("hash", 32), F.lit(blocks))
+        word = F.pmod(F.shiftright("hash", 24), F.lit(_BLOCK_WORDS)).cast("int")
+        bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {at}) & 63))" for at in range(0, 24, 6)))
+        every_word = F.sequence(F.lit(0), F.lit(_BLOCK_WORDS - 1))
+        bloom = (
+            hashes.groupBy(block.alias("_block"), word.alias("word"))
+            .agg(F.bit_or(bits).alias("bits"))
+            .groupBy("_block")
+            .agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("used"))
+            .select("_block", F.transform(every_word, lambda at: F.try_element_at("used", at)).alias("_words"))
+        )
+        may_match = (block == F.col("_block")) & (F.get("_words", word).bitwiseAND(bits) == bits)
+        rows = rows.join(F.broadcast(bloom), may_match, "left_semi")
+    return rows.join(hashes, "hash", "left_semi")

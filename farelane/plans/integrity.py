@@ -12,7 +12,7 @@ from farelane.functions.times import event_date, interval, time_slice
 from farelane.operators.activity import count_copies
 from farelane.operators.filters import filter_present, reported_validations
 from farelane.operators.joins import catalogued_routes
-from farelane.operators.lookups import join_lookup
+from farelane.operators.lookups import among_hashes, join_lookup
 from farelane.operators.sequences import with_neighbour
 from farelane.schemas import ARRIVAL_TIME, EVENT_COLUMNS, EVENT_TIME
 from farelane.workspace import materialize
@@ -24,7 +24,7 @@ USABLE = "ok"
 def event_key_conflicts(tx: DataFrame) -> DataFrame:
     """Event keys that stand for several versions of an event, with the columns that disagree.
 
-    Most keys have one row. A narrow pass over hashed keys rules those out before any row is compared.
+    Most keys have one row. A narrow pass over hashed keys rules those out before any row is shuffled.
     """
 
     def differs(name: str) -> Column:
@@ -35,7 +35,7 @@ def event_key_conflicts(tx: DataFrame) -> DataFrame:
     hashed = keyed.withColumn("hash", F.xxhash64(event_key()))
     repeated = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
     return (
-        count_copies(hashed.join(repeated, "hash", "left_semi"))
+        count_copies(among_hashes(hashed, repeated))
         .groupBy(event_key().alias("evento"))
         .agg(F.count("*").alias("versions"), F.sum("copies").alias("copies"), differing.alias("differing_columns"))
         .where(F.col("versions") > 1)

@@ -12,6 +12,7 @@ from farelane.plans import integrity, regularity, services, validations
 from farelane.queries.common import REPORT_DAYS, RUN_DATE
 from farelane.sources.inputs import Inputs
 from tests.support.frames import bag, day, event, events
+from tests.support.stages import recorded_stages
 
 REPORTS = {
     "services": lambda inputs: services.daily_services(inputs.events(), inputs.routes(), RUN_DATE),
@@ -68,3 +69,15 @@ def test_joins_with_tables_that_grow_scan_the_events_once(inputs, configure, cap
     configure(BROADCAST_LIMIT_SETTING, "-1")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert len(re.findall("Location: .*c_transacciones", explained(plan(inputs), capsys))) == 1
+
+
+@pytest.mark.parametrize(("limit", "shuffles_of_all_rows"), [(1 << 20, 1), (1 << 10, 1), (-1, 2)])
+def test_of_keys_that_come_once_only_the_hash_is_shuffled(spark, configure, limit, shuffles_of_all_rows):
+    configure(BROADCAST_LIMIT_SETTING, str(limit))
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [event(consecutivoevento=number) for number in range(4_000)]
+    tx = events(spark, *rows, *rows[:100], *(row | {"identidad": None} for row in rows[50:400]))
+    with recorded_stages(spark) as stages:
+        found = bag(integrity.event_key_conflicts(tx))
+    assert found == {(f"S1{number}C1", 2, 2 + (number < 100), "identidad"): 1 for number in range(50, 400)}
+    assert sum(stage.rows_out > 2_000 for stage in stages) == shuffles_of_all_rows
