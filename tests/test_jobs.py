@@ -20,6 +20,7 @@ from farelane.sources.parquet import ParquetTable
 from farelane.sources.tables import read_source
 from tests.support.books import first_sheet
 from tests.support.frames import at, bag, day, event, events, failing, frame
+from tests.support.stages import recorded_stages
 
 
 def replacing(inputs, **sources):
@@ -127,6 +128,17 @@ def test_loads_merge_in_any_order_and_rewrite_only_their_days(spark, tmp_path):
     assert store.read([day("2024-07-01")]).inputFiles() == day_before != []
 
 
+def test_a_merge_shuffles_each_row_once_and_leaves_few_files_a_day(spark, tmp_path):
+    rows = [event(f"2024-06-{1 + number % 30:02d}", consecutivoevento=number) for number in range(3_000)]
+    for load_no in (1, 2):
+        with recorded_stages(spark) as stages:
+            event_jobs.merge_received_events(events(spark, *rows).coalesce(2), load_no, tmp_path)
+        assert [stage.rows_out for stage in stages if stage.rows_out > 1_000] == [3_000 * load_no]
+    store = read_source(spark, tmp_path)
+    assert bag(store, "copies", "first_load") == {(2, 1): 3_000}
+    assert len(store.inputFiles()) < 30 + spark.sparkContext.defaultParallelism
+
+
 def test_landing_and_screening_keep_every_row_unchanged(spark, inputs, tmp_path):
     rows = events(spark, event(), event(), event(None), event("0001-01-01"), event("2024-03-10 00:30", device=" "))
     for _ in range(2):
