@@ -11,6 +11,7 @@ from farelane.functions.times import event_date, midnight, seconds_between
 from farelane.operators.filters import filter_present, timed_validations
 from farelane.operators.graphs import page_rank
 from farelane.operators.sequences import overlapping_slices, with_recent
+from farelane.operators.spreading import shuffles_for, tasks_for
 from farelane.schemas import EVENT_TIME
 from farelane.workspace import materialize
 
@@ -66,23 +67,28 @@ def card_journeys(tx: DataFrame, window: dt.timedelta = TRANSFER_WINDOW) -> Data
 
     A journey holds a card's taps up to `window` after its opening tap, and the next tap opens the
     next. Each opening thus depends on the one before, but only within a *burst* of taps with no
-    longer pause than `window`. No task sees more than a day or so of one card.
+    longer pause than `window`. No task sees more than a day or so of one card, and the taps are counted
+    first, so that the number of tasks follows them.
     """
-    possible = materialize(_possible_journeys(_tap_rows(tx), window))
-    later = possible.join(_later_openings(possible), ["card", "tick"], "left_semi")
-    return (
-        possible.where("opens")
-        .unionByName(later)
-        .groupBy("fecha", "route")
-        .agg(
-            F.count("*").alias("journeys"),
-            F.sum("taps").alias("taps"),
-            F.count_if("multi_route").alias("multi_route_journeys"),
+    spark, taps = tx.sparkSession, _tap_rows(tx)
+    count = taps.count()
+    with shuffles_for(spark, count):
+        # A tap near the edge of its slice is in two.
+        possible = materialize(_possible_journeys(taps, window, tasks_for(spark, 2 * count)))
+        later = possible.where(~F.col("opens")).join(_later_openings(possible), ["card", "tick"], "left_semi")
+        return materialize(
+            possible.where("opens")
+            .unionByName(later)
+            .groupBy("fecha", "route")
+            .agg(
+                F.count("*").alias("journeys"),
+                F.sum("taps").alias("taps"),
+                F.count_if("multi_route").alias("multi_route_journeys"),
+            )
         )
-    )
 
 
-def _possible_journeys(rows: DataFrame, window: dt.timedelta) -> DataFrame:
+def _possible_journeys(rows: DataFrame, window: dt.timedelta, tasks: int) -> DataFrame:
     """For each instant at which a card tapped, `tick` in microseconds, the journey that it would open.
 
     It surely `opens` one at the start of a burst. `target` is the instant that would then open the
@@ -95,7 +101,7 @@ def _possible_journeys(rows: DataFrame, window: dt.timedelta) -> DataFrame:
     end = F.col("end")
     return (
         overlapping_slices(rows, "time", back=window, ahead=2 * window)
-        .repartition("card", "slice")
+        .repartition(tasks, "card", "slice")
         .distinct()
         .withColumn("tick", (seconds_between(midnight(dt.date.min), "time") * 10**6).cast("bigint"))
         .withColumns(

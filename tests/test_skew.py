@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from farelane.functions.times import DAY, HOUR, time_slice
 from farelane.operators import graphs, sequences
 from farelane.operators.lookups import BROADCAST_LIMIT_SETTING, join_lookup
+from farelane.operators.spreading import ROWS_PER_TASK_SETTING
 from farelane.plans import riders
 from farelane.queries.fleet import VEHICLE_GROUPS_SQL, vehicle_groups
 from farelane.queries.riders import CARD_JOURNEYS_SQL, ROUTE_TRANSFERS_SQL, route_transfer_rank
 from farelane.queries.services import DAILY_SERVICES_SQL, daily_services
 from farelane.sources.parquet import ParquetTable
 from tests.support.frames import assert_matches_sql, at, bag, connect, event, events, frame
+from tests.support.stages import recorded_stages
 
 
 def by_time():
@@ -160,3 +162,12 @@ def test_a_journey_is_measured_from_its_opening_tap(spark):
     # A tap every 20 minutes without a pause: journeys open every 140 minutes and hold seven taps each.
     tx = events(spark, *(event(at("2024-06-01") + step * HOUR / 3) for step in range(70)))
     assert bag(riders.card_journeys(tx), "journeys", "taps", "multi_route_journeys") == {(10, 70, 0): 1}
+
+
+def test_more_taps_make_more_tasks_and_not_larger_ones(spark, configure):
+    configure(ROWS_PER_TASK_SETTING, "200")
+    times = ("2024-06-01 08:00", "2024-06-01 09:00")
+    tx = events(spark, *(event(time, serialmediopago=f"C{card}") for card in range(1_500) for time in times))
+    with recorded_stages(spark) as stages:
+        assert bag(riders.card_journeys(tx), "journeys", "taps") == {(1_500, 3_000): 1}
+    assert max(stage.rows_in / stage.tasks for stage in stages) <= 200
