@@ -11,7 +11,7 @@ from farelane.functions.codes import event_key
 from farelane.functions.periods import day_of_week
 from farelane.functions.times import event_date, event_hour
 from farelane.operators.filters import filter_present, is_validation
-from farelane.operators.spreading import TASK, spread_by_day
+from farelane.operators.spreading import spread_by_day
 from farelane.schemas import EVENT_COLUMNS
 
 
@@ -27,8 +27,11 @@ def distinct_events(tx: DataFrame) -> DataFrame:
     events come once, so a task that looked for copies before the shuffle would hold all it reads for nothing.
     """
     others = [name for name in EVENT_COLUMNS if name != "consecutivoevento"]
-    keyed = tx.select(event_key().alias("evento"), *others)
-    return spread_by_day(keyed, keyed.columns).distinct().drop(TASK)
+    # Beside the device and the card, the counter says all that the much longer key does, unless that is null.
+    counter = F.when(event_key().isNotNull(), F.col("consecutivoevento")).alias("consecutivoevento")
+    distinct = spread_by_day(tx.select(counter, *others), EVENT_COLUMNS).distinct()
+    # A device's keys differ in few digits, so side by side they compress well when stored.
+    return distinct.sortWithinPartitions("idsam", "consecutivoevento").select(event_key().alias("evento"), *others)
 
 
 def count_copies(tx: DataFrame) -> DataFrame:

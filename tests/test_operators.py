@@ -1,5 +1,6 @@
 """The rules that decide a reported value, each on a few rows with a result worked out by hand."""
 
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -45,6 +46,17 @@ def test_loads_hold_every_row_once(spark):
     assert [load.count() for load in loads] == [2, 1, 1]
 
 
+def test_event_keys_are_spelled_out_only_after_the_shuffle(spark, capsys):
+    rows = [event(consecutivoevento=counter, serialmediopago=card) for counter in (1, 12, None) for card in ("3", None)]
+    rows += [event(serialmediopago="23"), *(event(device=None, consecutivoevento=counter) for counter in (1, 2))]
+    found = activity.distinct_events(events(spark, *rows, *rows))
+    found.explain("formatted")
+    shuffles = [node for node in capsys.readouterr().out.split("\n\n") if ") Exchange" in node]
+    assert len(shuffles) == 1 and not re.search(r"\bevento#", shuffles[0])
+    kept = [("S113", "3"), ("S1123", "3"), ("S1123", "23"), (None, "3"), (None, None), (None, "C1")]
+    assert bag(found, "evento", "serialmediopago") == Counter(kept)
+
+
 def test_resends_are_one_event_but_count_as_validations(spark):
     tx = events(spark, event(), event(fecharecepcion=at("2024-07-09")), event(montoevento=None))
     assert activity.distinct_events(tx).count() == 2
