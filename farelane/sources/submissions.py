@@ -13,11 +13,14 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from farelane.sources.storage import Storage, locate
 from farelane.workspace import ship_package, task_count
 
+_FILES = pyarrow.schema({"archivo": pyarrow.string(), "saved": pyarrow.int64(), "contenido": pyarrow.binary()})
+
 
 def workbook_files(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """One row per .xlsx file at or below `path`, or a stream of them as they appear or change.
@@ -41,8 +44,8 @@ class _Submissions(DataSource):
     def name(cls) -> str:
         return "submitted_workbooks"
 
-    def schema(self) -> str:
-        return "archivo string, saved bigint, contenido binary"
+    def schema(self) -> StructType:
+        return from_arrow_schema(_FILES)
 
     def reader(self, schema: StructType) -> DataSourceReader:
         return _AllFiles(self.options)
@@ -55,15 +58,17 @@ class _Files:
     def __init__(self, options: dict[str, str]):
         self._root, self._tasks = options["path"], int(options["tasks"])
 
-    def read(self, partition: InputPartition) -> Iterator[tuple]:
+    def read(self, partition: InputPartition) -> Iterator[pyarrow.RecordBatch]:
+        """A batch per file. Of plain rows, Spark would gather ten thousand in memory whatever their size."""
         files, root = locate(self._root)
         for path, saved, _ in partition.value:
             name = path.rpartition("/")[2] if path == root else path.removeprefix(f"{root}/")
             try:
                 with files.open_input_file(path) as stream:
-                    yield name, saved, stream.read()
+                    content = stream.read()
             except (FileNotFoundError, PermissionError):
-                yield name, saved, None
+                content = None
+            yield pyarrow.record_batch([[name], [saved], [content]], schema=_FILES)
 
     def _listing(self) -> dict[str, tuple[str, int, int]]:
         """Each workbook's path, time and size, under a short key that changes with any of them."""

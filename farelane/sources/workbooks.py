@@ -78,7 +78,7 @@ def read_sheets(files: DataFrame) -> DataFrame:
 
     def unpack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
-        for file in (file for batch in batches for file in batch.to_pylist()):
+        for file in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch))):
             for row in unpack(file.pop("contenido")):
                 pending.append(file | row)
                 if len(pending) == _ROWS_PER_BATCH:

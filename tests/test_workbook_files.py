@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelane.jobs.catalog import load_route_catalog
-from farelane.sources import xlsx
+from farelane.sources import submissions, xlsx
 from farelane.sources.export import export_report
 from farelane.sources.workbooks import ingest_workbooks
 from tests.support.books import first_sheet, raw_workbook, workbook
@@ -181,3 +181,12 @@ def test_a_rerun_leaves_exactly_its_own_workbooks_and_those_of_others(spark, tmp
     others = set(tmp_path.glob("*.xlsx")) - current
     assert len(current) == 2 and [path.read_bytes() for path in others] == [b"mine"] * 2
     assert len(list(tmp_path.glob("_replaced/*/*.xlsx"))) == 16
+
+
+def test_a_task_hands_on_each_file_before_it_opens_the_next(tmp_path):
+    files = {f"{number}.xlsx": workbook(["n"], [number]) for number in range(3)}
+    source = submissions._Submissions({"path": save(tmp_path, files), "tasks": "1"})
+    reader = source.reader(source.schema())
+    (task,) = reader.partitions()
+    batches = [batch.select(["archivo", "contenido"]).to_pylist() for batch in reader.read(task)]
+    assert batches == [[{"archivo": name, "contenido": content}] for name, content in files.items()]
