@@ -30,7 +30,11 @@ def recorded_stages(spark: SparkSession) -> Iterator[list[Stage]]:
         context.removeJobTag(tag)
     core, tracker = context._jsc.sc(), context.statusTracker()
     core.listenerBus().waitUntilEmpty()
-    for number in {n for job in core.statusTracker().getJobIdsForTag(tag) for n in tracker.getJobInfo(job).stageIds}:
+    jobs = list(core.statusTracker().getJobIdsForTag(tag))
+    # A long session forgets its skipped stages first, even the newest. They ran no task.
+    for number in filter(tracker.getStageInfo, {n for job in jobs for n in tracker.getJobInfo(job).stageIds}):
         ran = core.statusStore().lastStageAttempt(number)
         if tasks := ran.numCompleteTasks():
             stages.append(Stage(tasks, ran.shuffleReadRecords(), ran.shuffleWriteRecords(), ran.shuffleWriteBytes()))
+    completed = sum(core.statusStore().job(job).numCompletedTasks() for job in jobs)
+    assert sum(stage.tasks for stage in stages) == completed, "A stage that ran is no longer recorded"
