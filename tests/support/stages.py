@@ -11,12 +11,13 @@ from pyspark.sql import SparkSession
 
 
 class Stage(NamedTuple):
-    """A stage's tasks, the rows it took from shuffles, and the rows and bytes it gave to one."""
+    """A stage's tasks, the rows it took from shuffles, the rows and bytes it gave to one, and the rows it scanned."""
 
     tasks: int
     rows_in: int
     rows_out: int
     bytes_out: int
+    rows_scanned: int
 
 
 @contextmanager
@@ -35,6 +36,7 @@ def recorded_stages(spark: SparkSession) -> Iterator[list[Stage]]:
     for number in filter(tracker.getStageInfo, {n for job in jobs for n in tracker.getJobInfo(job).stageIds}):
         ran = core.statusStore().lastStageAttempt(number)
         if tasks := ran.numCompleteTasks():
-            stages.append(Stage(tasks, ran.shuffleReadRecords(), ran.shuffleWriteRecords(), ran.shuffleWriteBytes()))
+            shuffled = ran.shuffleReadRecords(), ran.shuffleWriteRecords(), ran.shuffleWriteBytes()
+            stages.append(Stage(tasks, *shuffled, ran.inputRecords()))
     completed = sum(core.statusStore().job(job).numCompletedTasks() for job in jobs)
     assert sum(stage.tasks for stage in stages) == completed, "A stage that ran is no longer recorded"

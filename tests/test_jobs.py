@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farelane.jobs import events as event_jobs
 from farelane.jobs import nightly, regularity, services, validations
+from farelane.operators.spreading import ROWS_PER_TASK_SETTING
 from farelane.queries.common import REPORT_DAYS, RUN_DATE
 from farelane.queries.regularity import REGULARITY_REPORT_SQL
 from farelane.queries.services import COMPANY_SERVICES_SQL, DAILY_SERVICES_SQL, export_company_workbooks
@@ -139,6 +140,36 @@ def test_a_merge_shuffles_each_row_once_and_leaves_few_files_a_day(spark, tmp_pa
     assert len(store.inputFiles()) < 30 + spark.sparkContext.defaultParallelism
 
 
+def test_a_merge_scans_a_load_twice_and_a_replay_not_at_all(spark, tmp_path):
+    rows = [event(f"2024-06-{1 + number % 3:02d}", consecutivoevento=number) for number in range(300)]
+    events(spark, *rows).write.parquet(str(tmp_path / "load"))
+    load = spark.read.parquet(str(tmp_path / "load"))
+    event_jobs.merge_received_events(events(spark, *rows[:10]), 1, tmp_path / "store")
+    for scans in (2, 0):
+        with recorded_stages(spark) as stages:
+            event_jobs.merge_received_events(load, 2, tmp_path / "store")
+        assert sum(stage.rows_scanned for stage in stages) // len(rows) == scans
+    assert bag(read_source(spark, tmp_path / "store"), "copies", "first_load") == {(2, 1): 10, (1, 2): 290}
+
+
+def test_a_late_row_for_a_busy_day_is_merged_in_tasks_of_bounded_size(spark, configure, tmp_path):
+    rows = [event(consecutivoevento=number) for number in range(2_000)]
+    event_jobs.merge_received_events(events(spark, *rows), 1, tmp_path)
+    configure(ROWS_PER_TASK_SETTING, "100")
+    event_jobs.merge_received_events(events(spark, rows[0]), 2, tmp_path)
+    store = read_source(spark, tmp_path)
+    assert bag(store, "copies") == {1: 1_999, 2: 1}
+    assert max(bag(store, F.input_file_name()).values()) < 150
+
+
+def test_a_merge_takes_empty_loads_empty_rows_and_the_ends_of_the_calendar(spark, tmp_path):
+    odd = events(spark, dict.fromkeys(event()), event(device=None), event("0001-01-01"), event("9999-12-31"))
+    for load_no, load in enumerate([events(spark), odd, events(spark), odd.union(odd)], start=1):
+        event_jobs.merge_received_events(load, load_no, tmp_path)
+    stored = bag(read_source(spark, tmp_path), F.col("fecha").cast("string"), "copies", "first_load")
+    assert stored == {(date, 3, 2): 1 for date in (None, "0001-01-01", "2024-07-02", "9999-12-31")}
+
+
 def test_landing_and_screening_keep_every_row_unchanged(spark, inputs, tmp_path):
     rows = events(spark, event(), event(), event(None), event("0001-01-01"), event("2024-03-10 00:30", device=" "))
     for _ in range(2):
