resend_inflation: find copies and double taps in one shuffle

Symptom: The query shuffled 5.39 times the size of its input.
Evidence: Counting copies, grouping by minute and ordering each rider's taps each moved about 5.5 million rows: 282, 236 and 220 MB for 7.3 million events.
Fix: Gather taps once by route, device and overlapping half hour, in three tasks per shuffle partition, then count copies and compare neighbours in place.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1183 -> 956 s, shuffle 8.15 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 671 -> 638 MB; at 6 GB of input CPU 5461 -> 3839 s, shuffle 49.40 -> 15.85 GB, spill 0.00 -> 0.00 GB, read 7.68 -> 7.68 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 705 -> 638 MB; with hot keys, at 1 GB of input CPU 1163 -> 839 s, shuffle 8.16 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 705 -> 638 MB.

@@ -34,9 +34,9 @@ def distinct_events(tx: DataFrame) -> DataFrame:
     return distinct.sortWithinPartitions("idsam", "consecutivoevento").select(event_key().alias("evento"), *others)
 
 
-def count_copies(tx: DataFrame) -> DataFrame:
-    """One row per event with `copies`, the number of times it was received."""
-    return tx.groupBy(*EVENT_COLUMNS).agg(F.count("*").alias("copies"))
+def count_copies(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per event, in each group `by` if given, with `copies`: the number of times it was received."""
+    return tx.groupBy(*by, *EVENT_COLUMNS).agg(F.count("*").alias("copies"))
 
 
 def hourly_activity(events: DataFrame) -> DataFrame:

@@ -19,18 +19,31 @@ from farelane.functions.times import interval, time_slice
 from farelane.workspace import materialize
 
 
-def overlapping_slices(rows: DataFrame, time: str, back: dt.timedelta, ahead: dt.timedelta) -> DataFrame:
+def overlapping_slices(
+    rows: DataFrame, time: str, back: dt.timedelta, ahead: dt.timedelta, width: dt.timedelta | None = None
+) -> DataFrame:
     """Give each row a `slice` that also holds all rows up to `back` earlier and `ahead` later.
 
-    Rows near the edge of their slice are repeated in the neighbouring one, with `at_home` false.
+    Rows near the edge of their slice are repeated in the neighbouring one, with `at_home` false. By default
+    that is a third of them; a greater `width` repeats fewer rows but makes larger slices.
     """
-    moment, width = F.col(time), max(3 * (back + ahead), dt.timedelta(minutes=1))
+    moment, width = F.col(time), width or max(3 * (back + ahead), dt.timedelta(minutes=1))
     home = time_slice(moment, width)
     first = time_slice(moment - interval(ahead), width) if ahead else home
     slices = F.explode(F.sequence(first, time_slice(moment + interval(back), width))).alias("slice")
     return rows.select("*", slices).withColumn("at_home", F.col("slice") == home)
 
 
+def gather_slices(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring the rows of each key and `slice` together, so that dropping copies and ordering need no other shuffle.
+
+    A task that does both holds its rows three times, in the two steps of an aggregate and in a sort. So there
+    are three tasks for each of the session's shuffle partitions.
+    """
+    partitions = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sliced.repartition(3 * partitions, *keys, "slice")
+
+
 def with_recent(
     rows: DataFrame, name: str, value: Column | str, *, keys: Sequence[str], order: Sequence[str], within: dt.timedelta
 ) -> DataFrame:

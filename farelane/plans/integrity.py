@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.functions.codes import event_key, is_blank
-from farelane.functions.times import event_date, interval, time_slice
+from farelane.functions.times import event_date, interval
 from farelane.operators.activity import count_copies
 from farelane.operators.filters import filter_present, reported_validations
 from farelane.operators.joins import catalogued_routes
 from farelane.operators.lookups import among_hashes, join_lookup
-from farelane.operators.sequences import with_neighbour
+from farelane.operators.sequences import gather_slices, overlapping_slices, with_neighbour
 from farelane.schemas import ARRIVAL_TIME, EVENT_COLUMNS, EVENT_TIME
 from farelane.workspace import materialize
 
@@ -45,27 +45,25 @@ def event_key_conflicts(tx: DataFrame) -> DataFrame:
 def resend_inflation(tx: DataFrame, double_tap: dt.timedelta = DOUBLE_TAP) -> DataFrame:
     """Per day and route: reported validations, distinct ones, and boardings without double taps.
 
-    A card's taps on a device within one `double_tap`-long slice are surely one boarding, so only the
-    slices of a day are ordered. Taps without a device or card each count as a boarding.
+    One shuffle gathers each device's taps on a route in slices of time, half an hour by default, along with those
+    up to `double_tap` earlier. Both copies and double taps are found there. Taps without a device or card each
+    count as a boarding.
     """
-    rider = ["fecha", "idrutaestacion", "idsam", "serialmediopago"]
-    pause = F.col("first") - F.lag("last").over(Window.partitionBy(*rider).orderBy("first"))
+    place = ["idrutaestacion", "idsam"]
+    by_time = Window.partitionBy(*place, "slice", "fecha", "serialmediopago").orderBy(EVENT_TIME)
+    pause = F.col(EVENT_TIME) - F.lag(EVENT_TIME).over(by_time)
     anonymous = F.col("idsam").isNull() | F.col("serialmediopago").isNull()
+    taps = reported_validations(tx).select(*EVENT_COLUMNS)
+    sliced = overlapping_slices(taps, EVENT_TIME, back=double_tap, ahead=dt.timedelta(0), width=30 * double_tap)
     return (
-        count_copies(reported_validations(tx))
+        count_copies(gather_slices(sliced, place), by=["slice", "at_home"])
         .withColumn("fecha", event_date())
-        .groupBy(*rider, time_slice(width=double_tap))
-        .agg(
-            F.sum("copies").alias("copies"),
-            F.count("*").alias("taps"),
-            F.min(EVENT_TIME).alias("first"),
-            F.max(EVENT_TIME).alias("last"),
-        )
-        .withColumn("boardings", F.when(anonymous, F.col("taps")).when(pause <= interval(double_tap), 0).otherwise(1))
+        .withColumn("boardings", F.when(~anonymous & (pause <= interval(double_tap)), 0).otherwise(1))
+        .where("at_home")
         .groupBy("fecha", "idrutaestacion")
         .agg(
             F.sum("copies").alias("validaciones"),
-            F.sum("taps").alias("distinct_validations"),
+            F.count("*").alias("distinct_validations"),
             F.sum("boardings").alias("boardings"),
         )
         .withColumn("inflation", F.col("validaciones") / F.col("boardings"))

@@ -81,3 +81,11 @@ def test_of_keys_that_come_once_only_the_hash_is_shuffled(spark, configure, limi
         found = bag(integrity.event_key_conflicts(tx))
     assert found == {(f"S1{number}C1", 2, 2 + (number < 100), "identidad"): 1 for number in range(50, 400)}
     assert sum(stage.rows_out > 2_000 for stage in stages) == shuffles_of_all_rows
+
+
+def test_copies_and_double_taps_are_found_in_one_shuffle(spark):
+    rows = [event(serialmediopago=f"C{number // 2}", consecutivoevento=number) for number in range(2_000)]
+    with recorded_stages(spark) as stages:
+        found = bag(integrity.resend_inflation(events(spark, *rows, *rows[:500])))
+    assert found == {(day("2024-07-02"), "00A0", 2_500, 2_000, 1_000, 2.5): 1}
+    assert [stage.rows_out for stage in stages if stage.rows_out > 100] == [2_500]

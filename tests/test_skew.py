@@ -13,7 +13,8 @@ from farelane.functions.times import DAY, HOUR, time_slice
 from farelane.operators import graphs, sequences
 from farelane.operators.lookups import BROADCAST_LIMIT_SETTING, join_lookup
 from farelane.operators.spreading import ROWS_PER_TASK_SETTING
-from farelane.plans import riders
+from farelane.plans import integrity, riders
+from farelane.queries.events import RESEND_INFLATION_SQL
 from farelane.queries.fleet import VEHICLE_GROUPS_SQL, vehicle_groups
 from farelane.queries.riders import CARD_JOURNEYS_SQL, ROUTE_TRANSFERS_SQL, route_transfer_rank
 from farelane.queries.services import DAILY_SERVICES_SQL, daily_services
@@ -171,3 +172,21 @@ def test_more_taps_make_more_tasks_and_not_larger_ones(spark, configure):
     with recorded_stages(spark) as stages:
         assert bag(riders.card_journeys(tx), "journeys", "taps") == {(1_500, 3_000): 1}
     assert max(stage.rows_in / stage.tasks for stage in stages) <= 200
+
+
+def test_double_taps_chain_across_hours_but_not_across_midnight_or_without_ids(spark, data_dir):
+    pick, edges = random.Random(4), [at("2024-03-10 00:00"), at("2024-03-10 01:00"), at("2024-03-10 13:00")]
+    rows = [
+        event(
+            pick.choice(edges) + dt.timedelta(seconds=20 * pick.randrange(-9, 9), microseconds=pick.choice([-1, 0, 1])),
+            device=pick.choice(["S1", "S1", "", None]),
+            route=pick.choice(["A", "A", "a", None]),
+            serialmediopago=pick.choice(["C1", "C1", "", None]),
+            consecutivoevento=pick.choice([1, None]),
+        )
+        for _ in range(600)
+    ]
+    tx, duck = events(spark, *rows, *rows[:200], event(None), dict.fromkeys(event())), connect(data_dir)
+    duck.register("c_transacciones", tx.toArrow())
+    assert_matches_sql(integrity.resend_inflation(tx), duck, RESEND_INFLATION_SQL)
+    assert integrity.resend_inflation(events(spark)).count() == 0
