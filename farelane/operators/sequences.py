device_runs: shuffle sightings once and regroup only runs at a slice's edge

Symptom: The query shuffled 3.82 times the size of its input.
Evidence: For 7.3 million events, dropping copies moved 126 MB, ordering them with a third repeated as overlap moved 200 MB, and numbering and regrouping all pieces of runs moved 205 MB.
Fix: Finish runs in the shuffle that orders their sightings: drop copies there, use slices of six hours, and join only the pieces at a slice's edge before numbering.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1227 -> 934 s, shuffle 6.20 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 2.14 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 503 -> 369 MB; at 6 GB of input CPU 5785 -> 3095 s, shuffle 37.49 -> 12.17 GB, spill 0.00 -> 0.00 GB, read 8.12 -> 11.49 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1266 -> 818 s, shuffle 6.92 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 2.69 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 537 -> 369 MB.

@@ -45,16 +45,27 @@ def gather_slices(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def with_recent(
-    rows: DataFrame, name: str, value: Column | str, *, keys: Sequence[str], order: Sequence[str], within: dt.timedelta
+    rows: DataFrame,
+    name: str,
+    value: Column | str,
+    *,
+    keys: Sequence[str],
+    order: Sequence[str],
+    within: dt.timedelta,
+    width: dt.timedelta | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add `name`: the `value` of the key's previous row if that is at most `within` earlier, else null.
 
     `order` starts with a timestamp. The result has a `slice` column and is partitioned by the keys and that.
+    `width` is that of `overlapping_slices`. With `distinct`, repeated rows are dropped first, in the same shuffle.
     """
     time, window = F.col(order[0]), Window.partitionBy(*keys, "slice").orderBy(*order)
+    sliced = overlapping_slices(rows, order[0], back=within, ahead=dt.timedelta(0), width=width)
+    if distinct:
+        sliced = gather_slices(sliced, keys).distinct()
     return (
-        overlapping_slices(rows, order[0], back=within, ahead=dt.timedelta(0))
-        .withColumn(name, F.when(time - F.lag(time).over(window) <= interval(within), F.lag(value).over(window)))
+        sliced.withColumn(name, F.when(time - F.lag(time).over(window) <= interval(within), F.lag(value).over(window)))
         .where("at_home")
         .drop("at_home")
     )

@@ -22,31 +22,52 @@ RUN_PAUSE = dt.timedelta(minutes=30)
 SHIFT_PAUSE = dt.timedelta(minutes=120)
 
 
+def _slice_width(pause: dt.timedelta) -> dt.timedelta:
+    """A width at which one event in twelve is repeated in the next slice, and few runs cross into it."""
+    return max(12 * pause, dt.timedelta(minutes=1))
+
+
 def _positions(tx: DataFrame, pause: dt.timedelta) -> DataFrame:
     """The distinct `time` and `route` at which each device was seen, and whether a run `begins` there."""
     seen = device_sightings(tx).select("idsam", F.col(EVENT_TIME).alias("time"), normalize_route().alias("route"))
-    ordered = with_recent(seen.distinct(), "before", "route", keys=["idsam"], order=["time", "route"], within=pause)
-    return ordered.withColumn("begins", ~F.col("before").eqNullSafe(F.col("route"))).drop("before")
+    order, width = ["time", "route"], _slice_width(pause)
+    paired = with_recent(seen, "before", "route", keys=["idsam"], order=order, within=pause, width=width, distinct=True)
+    return paired.withColumn("begins", ~F.col("before").eqNullSafe(F.col("route"))).drop("before")
 
 
 def device_runs(tx: DataFrame, pause: dt.timedelta = RUN_PAUSE) -> DataFrame:
     """Each device's numbered runs: stretches on one route with no silence longer than `pause`.
 
     Each slice is first reduced to pieces of runs, of which piece 0 continues a run of the slice before.
+    Most pieces are whole runs. Only those at an edge, at most two a slice, are shuffled to be joined.
     """
-    so_far = Window.partitionBy("idsam", "slice").orderBy("time", "route").rowsBetween(Window.unboundedPreceding, 0)
+    width, in_slice = _slice_width(pause), Window.partitionBy("idsam", "slice").orderBy("time", "route")
+    piece_no = F.count_if("begins").over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
+    near_end = time_slice(F.col("time") + interval(pause), width) > F.col("slice")
     pieces = materialize(
         _positions(tx, pause)
-        .withColumn("piece_no", F.count_if("begins").over(so_far))
+        .withColumns({"piece_no": piece_no, "may_go_on": F.lead("time").over(in_slice).isNull() & near_end})
         .groupBy("idsam", "slice", "piece_no", "route")
-        .agg(F.min("time").alias("started"), F.max("time").alias("ended"), F.count("*").alias("instants"))
+        .agg(
+            F.min("time").alias("started"),
+            F.max("time").alias("ended"),
+            F.count("*").alias("instants"),
+            F.bool_or("may_go_on").alias("may_go_on"),
+        )
     )
-    begins = (F.col("piece_no") > 0).cast("int")
-    return (
-        with_running(pieces, "run_no", F.sum, begins, keys=["idsam"], order=["piece_no"], slice_by=F.col("slice"))
-        .groupBy("idsam", "run_no", "route")
+    at_edge = (F.col("piece_no") == 0) | F.col("may_go_on")
+    by_slice = Window.partitionBy("idsam").orderBy("slice", "piece_no")
+    joined = materialize(
+        pieces.where(at_edge)
+        .withColumn("chain", F.count_if(F.col("piece_no") > 0).over(by_slice))
+        .groupBy("idsam", "chain", "route")
         .agg(F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("instants").alias("instants"))
+        .drop("chain")
     )
+    whole = pieces.where(~at_edge).select(*joined.columns).unionByName(joined)
+    order, begun_in = ["started", "route"], time_slice("started", width)
+    numbered = with_running(whole, "run_no", F.sum, F.lit(1), keys=["idsam"], order=order, slice_by=begun_in)
+    return numbered.select("idsam", "run_no", "route", "started", "ended", "instants")
 
 
 def route_headways(tx: DataFrame, pause: dt.timedelta = RUN_PAUSE) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farelane.jobs.events import land_events
 from farelane.models import clocks, device_routes
 from farelane.operators.lookups import BROADCAST_LIMIT_SETTING
-from farelane.plans import integrity, regularity, services, validations
+from farelane.plans import integrity, regularity, runs, services, validations
 from farelane.queries.common import REPORT_DAYS, RUN_DATE
 from farelane.sources.inputs import Inputs
 from tests.support.frames import bag, day, event, events
@@ -89,3 +89,13 @@ def test_copies_and_double_taps_are_found_in_one_shuffle(spark):
         found = bag(integrity.resend_inflation(events(spark, *rows, *rows[:500])))
     assert found == {(day("2024-07-02"), "00A0", 2_500, 2_000, 1_000, 2.5): 1}
     assert [stage.rows_out for stage in stages if stage.rows_out > 100] == [2_500]
+
+
+def test_sightings_are_shuffled_once_and_so_are_whole_runs(spark):
+    times = ["2024-07-02 08:40", "2024-07-02 08:50", "2024-07-02 09:10"]
+    rows = [event(time, f"S{number}") for number in range(10) for time in times]
+    rows += [event(device="changing", route=f"R{number}") for number in range(500)]
+    with recorded_stages(spark) as stages:
+        found = runs.device_runs(events(spark, *rows, *rows)).collect()
+    assert sorted(run.run_no for run in found) == [1] * 10 + list(range(1, 501))
+    assert sorted(stage.rows_out for stage in stages if stage.rows_out > 100) == [510, 2 * len(rows)]

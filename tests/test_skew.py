@@ -13,10 +13,11 @@ from farelane.functions.times import DAY, HOUR, time_slice
 from farelane.operators import graphs, sequences
 from farelane.operators.lookups import BROADCAST_LIMIT_SETTING, join_lookup
 from farelane.operators.spreading import ROWS_PER_TASK_SETTING
-from farelane.plans import integrity, riders
+from farelane.plans import integrity, riders, runs
 from farelane.queries.events import RESEND_INFLATION_SQL
 from farelane.queries.fleet import VEHICLE_GROUPS_SQL, vehicle_groups
 from farelane.queries.riders import CARD_JOURNEYS_SQL, ROUTE_TRANSFERS_SQL, route_transfer_rank
+from farelane.queries.runs import DEVICE_RUNS_SQL
 from farelane.queries.services import DAILY_SERVICES_SQL, daily_services
 from farelane.sources.parquet import ParquetTable
 from tests.support.frames import assert_matches_sql, at, bag, connect, event, events, frame
@@ -190,3 +191,25 @@ def test_double_taps_chain_across_hours_but_not_across_midnight_or_without_ids(s
     duck.register("c_transacciones", tx.toArrow())
     assert_matches_sql(integrity.resend_inflation(tx), duck, RESEND_INFLATION_SQL)
     assert integrity.resend_inflation(events(spark)).count() == 0
+
+
+@pytest.mark.parametrize("minutes", [0, 30])
+def test_runs_that_span_many_slices_equal_those_of_a_plain_window(spark, data_dir, minutes):
+    pick, start = random.Random(6), at("2024-03-08")
+    steady = [event(start + step * HOUR / 2, "steady", "AB"[step // 60 % 2]) for step in range(200)]
+    erratic = [
+        event(
+            start + pick.randrange(150) * HOUR / 2 + dt.timedelta(microseconds=pick.choice([-1, 0, 0, 1])),
+            device=pick.choice(["hot", "hot", "hot", "", None]),
+            route=pick.choice([*"AAAAAaaB", "none", None]),
+        )
+        for _ in range(900)
+    ]
+    tx = events(spark, *steady, *erratic, *erratic[:300], event(None), dict.fromkeys(event()))
+    duck, sql = connect(data_dir), DEVICE_RUNS_SQL.replace("30 MINUTE", f"{minutes} MINUTE")
+    duck.register("c_transacciones", tx.toArrow())
+    assert_matches_sql(runs.device_runs(tx, dt.timedelta(minutes=minutes)), duck, sql)
+
+
+def test_no_sightings_make_no_runs(spark):
+    assert runs.device_runs(events(spark, event(None), event(device=None))).count() == 0
